@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import with_columns_once
+from logtally.functions.columns import nth_field, split_integers, with_columns_once
 from logtally.functions.times import clock_seconds, date_seconds, to_epoch
 
 # Why a line is refused, in the order in which the reasons are tried.
@@ -28,21 +28,26 @@ def line_text(raw_line: Column) -> Column:
     return F.try_validate_utf8(without_carriage_return(raw_line).cast("string"))
 
 
-def _three_parts(text: Column, separator: str) -> list[Column]:
-    """The first three numbers of a date or clock; a part that is no unsigned 32-bit number is 0."""
-    numbers = []
-    for index in (1, 2, 3):
-        part = F.split_part(text, F.lit(separator), F.lit(index))
-        value = part.try_cast("bigint")
-        numbers.append(F.when(part.rlike(r"^\+?[0-9]+\z") & (value <= _LARGEST_PART), value).otherwise(0))
-    return numbers
-
-
-def _lenient_clock(time_field: Column) -> Column:
-    """Seconds since midnight: 0 if the field has no clock, null if its clock is short or impossible."""
-    clock = F.split_part(time_field, F.lit(" "), F.lit(2))
-    seconds = clock_seconds(*_three_parts(clock, ":"))
-    return F.when(~time_field.contains(" "), 0).when(clock.rlike("^[^:]*:[^:]*:"), seconds)
+def _first_three(numbers: str) -> list[Column]:
+    """The first three parts of a date or clock; one that is missing or no unsigned 32-bit number is 0."""
+    parts = (F.get(numbers, index) for index in range(3))
+    return [F.when(part <= _LARGEST_PART, part).otherwise(0) for part in parts]
+
+
+def _with_time(lines: DataFrame, time_field: Column) -> DataFrame:
+    """Add ``_seconds``, null for an impossible time, and then ``_midnight``, null if the date is to blame."""
+    field, regular = F.col("_field"), F.col("_regular")
+    date = F.substring_index(field, " ", 1)
+    clock = F.when(field.contains(" "), nth_field(field, " ", 2)).otherwise("0:0:0")
+    lenient_clock = F.when(F.array_size("_clock") >= 3, clock_seconds(*_first_three("_clock")))
+    return (
+        lines.withColumn("_field", time_field)
+        .withColumn("_regular", F.when(field.rlike(REGULAR_TIME), to_epoch(field.try_cast("timestamp_ntz"))))
+        .withColumn("_date", F.when(regular.isNull(), split_integers(date, "-", signs="+")))
+        .withColumn("_clock", F.when(regular.isNull(), split_integers(clock, ":", signs="+")))
+        .withColumn("_midnight", date_seconds(*_first_three("_date")))
+        .withColumn("_seconds", F.coalesce(regular, F.col("_midnight") + lenient_clock))
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -53,22 +58,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     midnight, numbers need no padding, an unreadable number counts as 0, and surplus parts, tokens
     and fields are ignored. Well-formed times, the great majority, take one cast and skip these rules.
     """
-    text, time_field, regular, midnight = (F.col(name) for name in ("_text", "_time", "_regular", "_midnight"))
-    date_parts = _three_parts(F.substring_index(time_field, " ", 1), "-")
-    timed = (
-        lines.withColumn("_text", line_text(F.col("raw_line")))
-        .withColumn("_time", F.substring_index(text, "\t", 1))
-        .withColumn("_regular", F.when(time_field.rlike(REGULAR_TIME), to_epoch(time_field.try_cast("timestamp_ntz"))))
-        .withColumn("_midnight", F.when(regular.isNull(), date_seconds(*date_parts)))
-        .withColumn("_seconds", F.coalesce(regular, midnight + _lenient_clock(time_field)))
-    )
+    text = F.col("_text")
+    timed = _with_time(lines.withColumn("_text", line_text(F.col("raw_line"))), F.substring_index(text, "\t", 1))
     reason = (
         F.when(text.isNull(), "bad_encoding")
         .when(~text.contains("\t"), "missing_url")
-        .when(F.col("_seconds").isNull(), F.when(midnight.isNull(), "bad_date").otherwise("bad_time"))
+        .when(F.isnull("_seconds"), F.when(F.isnull("_midnight"), "bad_date").otherwise("bad_time"))
     )
-    url = F.substring_index(F.substring_index(text, "\t", 2), "\t", -1)
-    parsed = with_columns_once(timed, epoch_s=F.col("_seconds"), url=url, reason=reason)
+    parsed = with_columns_once(timed, epoch_s=F.col("_seconds"), url=nth_field(text, "\t", 2), reason=reason)
     usable = F.col("reason").isNull()
     return parsed.select(
         *lines.columns,

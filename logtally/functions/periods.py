@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import parse_int64
+from logtally.functions.columns import split_integers
 from logtally.functions.times import DAY, HOUR, MINUTE, clock_seconds, date_seconds, day_of, month_length
 
 # Numbers in requests wrap around like unsigned 32-bit integers.
@@ -79,13 +79,13 @@ def _first_three(parts: Column, missing: int) -> list[Column]:
 def with_period_bounds(df: DataFrame, prefix: Column, calendar_years: bool = False) -> DataFrame:
     """Add ``lo_s`` and ``hi_s``, the range that ``prefix`` names; both are null if it names none."""
     tokens, date, clock, lo_s = (F.col(name) for name in ("_tokens", "_date", "_clock", "lo_s"))
-    clock_parts = F.when(F.size(tokens) == 2, F.split(tokens[1], ":")).otherwise(F.array())
+    clock_parts = F.when(F.size(tokens) == 2, split_integers(tokens[1], ":")).otherwise(F.array())
     numbered = df.withColumn("_tokens", F.split(prefix, " ")).withColumns(
-        {"_date": F.transform(F.split(tokens[0], "-"), parse_int64), "_clock": F.transform(clock_parts, parse_int64)}
+        {"_date": split_integers(tokens[0], "-"), "_clock": clock_parts}
     )
 
     year, month, day = _first_three(date, missing=1)
-    readable = F.forall(F.concat(date, clock), F.isnotnull) & (year <= LAST_YEAR)
+    readable = F.sort_array(F.concat(date, clock))[0].isNotNull() & (year <= LAST_YEAR)  # nulls sort first
     start = F.when(readable, date_seconds(year, month, day) + clock_seconds(*_first_three(clock, missing=0)))
 
     n_parts = F.least(F.size(date), F.lit(3)) + F.least(F.size(clock), F.lit(3))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,6 +66,12 @@ def midnight_of(day: Column | str) -> Column:
     return F.unix_date(day).cast("bigint") * DAY
 
 
+def is_one_of(day: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the given dates."""
+    literals = ", ".join(f"DATE '{one.isoformat()}'" for one in days)
+    return F.expr(f"{day} IN ({literals})") if literals else F.lit(False)
+
+
 def period_start(seconds: Column | str, grain: str) -> Column:
     """The epoch second that starts the calendar period of the given grain."""
     if grain not in GRAINS:

@@ -36,10 +36,11 @@ def load_strict(spark: SparkSession, input_folder: str, output_folder: str) -> D
             .agg(F.min("line_no").alias("first_bad_line"), F.min_by("reason", "line_no").alias("reason"))
         )
         verdicts = sizes.join(faults, "file_name", "left").withColumn("accepted", F.col("reason").isNull())
-        verdicts = update.replace(VERDICTS, verdicts)
+        update.replace(VERDICTS, verdicts)
+        verdicts = update.read(VERDICTS)
         accepted = join_lookup(parsed, verdicts.where("accepted").select("file_name"), ["file_name"], "left_semi")
-        hits = update.replace(HIT_TABLE, as_hit_rows(kept_lines(accepted)))
-    loaded = hits.groupBy("file_name").agg(F.count("*").alias("rows_loaded"))
+        update.replace(HIT_TABLE, as_hit_rows(kept_lines(accepted)))
+    loaded = update.read(HIT_TABLE).groupBy("file_name").agg(F.count("*").alias("rows_loaded"))
     return verdicts.join(loaded, "file_name", "left").fillna(0, ["rows_loaded"])
 
 

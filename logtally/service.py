@@ -32,4 +32,5 @@ def ingest_and_answer(
     ingest(spark, log_folder, store_folder, chunk_rows)
     with updating(spark, f"{output_folder}/answers") as update:
         validated = validate_requests(requests, calendar_years)
-        return update.replace(RESPONSES, respond(open_store(spark, store_folder), validated, form))
+        update.replace(RESPONSES, respond(open_store(spark, store_folder), validated, form))
+    return update.read(RESPONSES)

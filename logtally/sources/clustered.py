@@ -20,11 +20,12 @@ def write_clustered(log: DataFrame, folder: str, file_rows: int = CHUNK_ROWS) ->
     """
     ordered = hits_of(log).select("seq", "ts", "url").repartitionByRange("ts", "seq").sortWithinPartitions("ts", "seq")
     with updating(log.sparkSession, folder) as update:
-        written = update.replace(CLUSTERED_LOG, ordered, maxRecordsPerFile=file_rows)
-        spans = written.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+        update.replace(CLUSTERED_LOG, ordered, maxRecordsPerFile=file_rows)
+        spans = update.read(CLUSTERED_LOG).groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
             F.count("*").alias("n_rows"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")
         )
-        return update.replace(FILE_SPANS, spans)
+        update.replace(FILE_SPANS, spans)
+    return update.read(FILE_SPANS)
 
 
 def read_clustered(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less those that Spark treats as hidden; none if there is no folder."""
     filesystem, location = locate(spark, folder)

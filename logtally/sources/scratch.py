@@ -16,6 +16,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.sources.files import locate, make_folder
+from logtally.sources.tables import write_table
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
@@ -57,6 +58,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return saved
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into Parquet: for wide rows that several later steps read a few columns of."""
+    return write_table(df, f"{work_folder(df.sparkSession, 'table')}/rows")
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder on the shared file system."""
     folder = f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"

@@ -4,7 +4,7 @@ Jobs that update several tables, or that must take effect exactly once, write th
 folders and then publish one small manifest that lists the folders now in use::
 
     <folder>/<table>/version=7/[<partition>=<value>/]part-*.parquet
-    <folder>/manifests/000000000007.json
+    <folder>/manifests/7.json
 
 Readers follow the newest manifest, so they never see half of an update. A run that stops early has
 published nothing, and the next run writes the same version again. Published files are never changed
@@ -15,28 +15,34 @@ may work on a folder.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logtally.sources.files import create_text, list_names, read_text
+from logtally.sources.files import create_text, exists, list_names, read_text
 from logtally.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
 class Table:
-    """The name and schema of a table, and the date column by which it is split, if any."""
+    """The name and columns of a table, and the date column by which it is split, if any."""
 
     name: str
-    schema: str
+    columns: str
     partition_by: str | None = None
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The columns as a Spark schema."""
+        return StructType.fromDDL(self.columns)
+
     def partition_folders(self, dates: Collection[date]) -> tuple[str, ...]:
         """How the folders of the given partitions end."""
         return tuple(f"/{self.partition_by}={value.isoformat()}" for value in dates)
@@ -46,8 +52,24 @@ class Table:
         return {row[0] for row in rows.select(self.partition_by).distinct().collect()}
 
     def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Gather rows into few files per partition before a write; Spark splits a busy partition among tasks."""
-        return rows.hint("rebalance", self.partition_by)
+        """Gather rows into few files of good size before a write; Spark splits a busy partition among tasks."""
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows.hint("rebalance")
+
+
+def _version_of(part: str) -> int:
+    return int(part.partition("/")[0].removeprefix("version="))
+
+
+def _latest_version(spark: SparkSession, folder: str) -> int:
+    """Versions count up from 1 without gaps, so the last is found without listing a stream's many manifests."""
+
+    def is_missing(version: int) -> bool:
+        return not exists(spark, f"{folder}/manifests/{version}.json")
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
 
 class TableSet:
@@ -60,9 +82,8 @@ class TableSet:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        manifests = list_names(spark, f"{folder}/manifests")
-        manifest = json.loads(read_text(spark, f"{folder}/manifests/{manifests[-1]}")) if manifests else {}
-        self.version: int = manifest.get("version", 0)
+        self.version = _latest_version(spark, folder)
+        manifest = json.loads(read_text(spark, f"{folder}/manifests/{self.version}.json")) if self.version else {}
         self.state: dict[str, Any] = manifest.get("state", {})
         self._parts: dict[str, list[str]] = manifest.get("tables", {})
 
@@ -84,71 +105,79 @@ class TableSet:
         for name, parts in self._parts.items():
             in_use, root = set(parts), f"{self.folder}/{name}"
             for version in list_names(self.spark, root):
-                if int(version.removeprefix("version=")) <= self.version:
+                if _version_of(version) <= self.version:
                     children = [child for child in list_names(self.spark, f"{root}/{version}") if "=" in child]
                     leaves = [f"{version}/{child}" for child in children] or [version]
                     unused += [f"{root}/{leaf}" for leaf in leaves if leaf not in in_use]
         return unused
 
     def _load(self, table: Table, parts: list[str]) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
         if not parts:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
         root = f"{self.folder}/{table.name}"
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{part}" for part in parts)).select(*schema.names)
+        reader = self.spark.read.schema(table.schema).option("basePath", root)
+        return reader.parquet(*(f"{root}/{part}" for part in parts)).select(*table.schema.names)
 
 
 class Update(TableSet):
-    """The next version of a :class:`TableSet` while it is being written; it reads its own writes.
+    """The next version of a :class:`TableSet` while it is being written.
 
-    Each table can be written once. The writing methods return the new rows as read back, which
-    spares later steps from computing them again.
+    It reads its own writes. Each table can be written once.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.version += 1
-        self._written: set[str] = set()
+        self._written: set[Table] = set()
         self._published_state = dict(self.state)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        return self._write(table, rows, keep=self._parts.get(table.name, []))
+        self._write(table, rows, keep=self._parts.get(table.name, []))
 
-    def replace(self, table: Table, rows: DataFrame, **options: Any) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, **options: Any) -> None:
         """Put rows in the place of a whole table; ``options`` go to the Parquet writer."""
-        return self._write(table, rows, keep=[], **options)
+        self._write(table, rows, keep=[], **options)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[date]) -> DataFrame:
+    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[date]) -> None:
         """Put rows in the place of some partitions, leaving the files of all others untouched."""
         replaced = table.partition_folders(partitions)
-        untouched = [part for part in self._parts.get(table.name, []) if not part.endswith(replaced)]
-        return self._write(table, rows, keep=untouched)
+        self._write(table, rows, keep=[part for part in self._parts.get(table.name, []) if not part.endswith(replaced)])
+
+    def consolidate(self, table: Table, after_version: int) -> None:
+        """Rewrite what later versions have added to a table as fewer, larger files."""
+        parts = self._parts.get(table.name, [])
+        recent = self._load(table, [part for part in parts if _version_of(part) > after_version])
+        self._write(table, table.rebalanced(recent), keep=[part for part in parts if _version_of(part) <= after_version])
+
+    def written(self, table: Table) -> DataFrame:
+        """The rows that this update has written to a table, read back so that they need not be computed again."""
+        return self._load(table, [part for part in self._parts.get(table.name, []) if _version_of(part) == self.version])
 
     def clear(self) -> None:
         """Start this version from empty tables."""
         self._parts = {name: [] for name in self._parts}
-        self.state = {}
+        self.state = {"cleared_in": self.version}
 
     def publish(self) -> None:
         """Make this version the current one, unless nothing has changed."""
         if self._written or self.state != self._published_state:
-            manifest = {"version": self.version, "state": self.state, "tables": self._parts}
-            create_text(self.spark, f"{self.folder}/manifests", f"{self.version:012d}.json", json.dumps(manifest))
+            manifest = json.dumps({"state": self.state, "tables": self._parts})
+            create_text(self.spark, f"{self.folder}/manifests", f"{self.version}.json", manifest)
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[str], **options: Any) -> DataFrame:
-        if table.name in self._written:
+    def _write(self, table: Table, rows: DataFrame, keep: list[str], **options: Any) -> None:
+        if table in self._written:
             raise ValueError(f"table {table.name!r} was already written in this update")
-        self._written.add(table.name)
+        if exists(self.spark, f"{self.folder}/manifests/{self.version}.json"):
+            raise FileExistsError(f"version {self.version} of {self.folder} was published by another writer")
+        self._written.add(table)
         version = f"version={self.version}"
         target = f"{self.folder}/{table.name}/{version}"
-        writer = rows.to(StructType.fromDDL(table.schema)).write.options(partitionOverwriteMode="static", **options)
+        writer = rows.to(table.schema).write.options(partitionOverwriteMode="static", **options)
         writer.parquet(target, mode="overwrite", partitionBy=table.partition_by)
         added = [f"{version}/{name}" for name in list_names(self.spark, target)] if table.partition_by else [version]
         self._parts[table.name] = keep + added
-        return self._load(table, added)
 
 
 @contextmanager

@@ -23,9 +23,10 @@ def compact(spark: SparkSession, folder: str, chunk_rows: int = CHUNK_ROWS) -> N
     """Merge all chunks, sorted or not, into full ones in global time order, numbered from 0 with fresh headers."""
     with updating(spark, folder) as update:
         old = update.read(HITS).selectExpr("row_id", "epoch_s", "url_id", "chunk_id AS old_chunk", "pos AS old_pos")
-        stored = update.replace(HITS, as_stored(cut_into_chunks(old, ["epoch_s", "old_chunk", "old_pos"], chunk_rows)))
+        update.replace(HITS, as_stored(cut_into_chunks(old, ["epoch_s", "old_chunk", "old_pos"], chunk_rows)))
+        update.replace(HEADERS, headers_of(update.read(HITS)))
         update.state.pop("next_chunk_id", None)
-        reserve_ids(update, update.replace(HEADERS, headers_of(stored)))
+        reserve_ids(update, update.read(HEADERS))
 
 
 def expire(spark: SparkSession, folder: str, cutoff_s: int) -> None:
@@ -69,10 +70,12 @@ def compact_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """
     with updating(spark, folder) as update:
         old_hits, old_urls = (update.read(table).withColumnRenamed("url_id", "old_url_id") for table in (HITS, URLS))
-        changes = update.replace(ID_CHANGES, number_rows(old_hits.select("old_url_id").distinct(), ["old_url_id"], "url_id"))
-        urls = update.replace(URLS, old_urls.join(changes, "old_url_id"))
-        hits = update.replace(HITS, as_stored(cluster_by_time(join_lookup(old_hits, changes, ["old_url_id"]))))
+        update.replace(ID_CHANGES, number_rows(old_hits.select("old_url_id").distinct(), ["old_url_id"], "url_id"))
+        changes = update.read(ID_CHANGES)
+        update.replace(URLS, old_urls.join(changes, "old_url_id"))
+        update.replace(HITS, as_stored(cluster_by_time(join_lookup(old_hits, changes, ["old_url_id"]))))
         update.state.pop("next_url_id", None)
         reserve_ids(update, changes)
-    report = changes.join(hits.groupBy("url_id").agg(hit_count()), "url_id").join(urls, "url_id", "left")
+    usage = update.read(HITS).groupBy("url_id").agg(hit_count())
+    report = changes.join(usage, "url_id").join(update.read(URLS), "url_id", "left")
     return report.select("old_url_id", F.col("url_id").alias("new_url_id"), "url", "hits")

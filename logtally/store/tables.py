@@ -7,6 +7,7 @@ disagree with the rows, so a wrong chunk header never changes an answer.
 
 from __future__ import annotations
 
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,12 +53,10 @@ def save_store(store: Store, folder: str) -> None:
     """Write a copy of a store, flaws and all, which can then be extended and maintained."""
     with updating(store.hits.sparkSession, folder) as update:
         update.clear()
-        reserve_ids(
-            update,
-            update.replace(URLS, store.urls),
-            update.replace(HITS, as_stored(cluster_by_time(store.hits))),
-            update.replace(HEADERS, store.headers),
-        )
+        update.replace(URLS, store.urls)
+        update.replace(HITS, as_stored(cluster_by_time(store.hits)))
+        update.replace(HEADERS, store.headers)
+        reserve_ids(update, *store)
 
 
 def cluster_by_time(hits: DataFrame) -> DataFrame:
@@ -83,11 +82,9 @@ def next_id(tables: TableSet, column: str) -> int:
 
 def reserve_ids(update: Update, *written: DataFrame) -> None:
     """Note the ids in newly written tables as used, so that an append need not scan the store to find free ones."""
-    ids = (df.selectExpr(*(name if name in df.columns else "NULL" for name in _ID_COLUMNS)) for df in written)
-    all_ids = next(ids).toDF(*_ID_COLUMNS)
-    for more in ids:
-        all_ids = all_ids.union(more)
-    for column, largest in zip(_ID_COLUMNS, all_ids.agg(*map(F.max, _ID_COLUMNS)).first()):
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), written)
+    columns = [name for name in _ID_COLUMNS if name in rows.columns]
+    for column, largest in zip(columns, rows.agg(*map(F.max, columns)).first()):
         if largest is not None:
             key = f"next_{column}"
             update.state[key] = max(largest + 1, update.state.get(key, largest + 1))

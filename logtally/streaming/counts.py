@@ -34,13 +34,13 @@ def start_hourly_counts(log: DataFrame, folder: str, every: str | None = None) -
     def step(batch: DataFrame, update: Update) -> None:
         counts = materialize(hourly_url_hits(hits_of(batch)).withColumn("hit_day", day_of("hour_s")))
         seen = update.read(URLS_SEEN, URLS_SEEN.partitions_of(counts))
-        first_seen = update.append(URLS_SEEN, URLS_SEEN.rebalanced(rows_not_in(counts, seen, ["hour_s", "url"])))
-        increments = counts.selectExpr("hour_s", "hits", "0 AS distinct_urls").union(first_seen.selectExpr("hour_s", "0", "1"))
-        increments = increments.select(from_epoch("hour_s").alias("hour_start"), "hits", "distinct_urls")
-        totals = update.read(HOURLY_COUNTS).unionByName(increments).groupBy("hour_start")
+        update.append(URLS_SEEN, URLS_SEEN.rebalanced(rows_not_in(counts, seen, ["hour_s", "url"])))
+        more_hits = counts.select(from_epoch("hour_s"), "hits", F.lit(0))
+        more_urls = update.written(URLS_SEEN).select(from_epoch("hour_s"), F.lit(0), F.lit(1))
+        totals = update.read(HOURLY_COUNTS).union(more_hits).union(more_urls).groupBy("hour_start")
         update.replace(HOURLY_COUNTS, totals.agg(hit_sum(), F.sum("distinct_urls").alias("distinct_urls")))
 
-    return start_updates(log, folder, step, every)
+    return start_updates(log, folder, step, every, appends_to=[URLS_SEEN])
 
 
 def _count_hours(url_hits: DataFrame) -> DataFrame:
@@ -66,13 +66,13 @@ def start_closing_hours(
             return
         update.state["clock_s"] = clock_s
         is_late = F.col("clock_s") >= closes_at
-        update.append(LATE_HITS, clocked.where(is_late).hint("rebalance"))
+        update.append(LATE_HITS, LATE_HITS.rebalanced(clocked.where(is_late)))
         on_time = clocked.where(~is_late).selectExpr("hour_s", "url", "1 AS hits").unionByName(update.read(OPEN_HOURS))
         counts = on_time.groupBy("hour_s", "url").agg(hit_sum())
         update.append(CLOSED_HOURS, _count_hours(counts.where(closes_at <= clock_s)))
         update.replace(OPEN_HOURS, counts.where(closes_at > clock_s))
 
-    return start_updates(log, folder, step, every)
+    return start_updates(log, folder, step, every, appends_to=[LATE_HITS, CLOSED_HOURS])
 
 
 def hour_status(spark: SparkSession, folder: str) -> DataFrame:

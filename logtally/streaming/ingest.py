@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.times import day_of, to_epoch
 from logtally.ingest.loads import HIT_TABLE, as_hit_rows
-from logtally.ingest.quarantine import parse_compactly, screen_lines
+from logtally.ingest.quarantine import QUARANTINE, parse_compactly, screen_lines
 from logtally.operators.dictionary import build_dictionary, encode
 from logtally.operators.hits import hit_count, hits_of
 from logtally.operators.joins import rows_matching, rows_not_in
-from logtally.sources.scratch import materialize
+from logtally.sources.scratch import materialize, materialize_columns
 from logtally.sources.snapshots import Table, TableSet, Update
 from logtally.sources.text import watch_lines
 from logtally.store.tables import URLS, next_id, reserve_ids
@@ -30,10 +30,11 @@ def start_file_ingest(
 ) -> StreamingQuery:
     """Load log files as they land into the hit table and the quarantine of :mod:`logtally.ingest`."""
 
-    def step(lines: DataFrame, update: Update) -> None:
-        update.append(HIT_TABLE, as_hit_rows(screen_lines(materialize(parse_compactly(lines)), update)))
+    def step(batch: DataFrame, update: Update) -> None:
+        update.append(HIT_TABLE, as_hit_rows(screen_lines(materialize_columns(parse_compactly(batch)), update)))
 
-    return start_updates(watch_lines(spark, input_folder, files_per_batch), folder, step, every)
+    lines = watch_lines(spark, input_folder, files_per_batch)
+    return start_updates(lines, folder, step, every, appends_to=[HIT_TABLE, QUARANTINE])
 
 
 def start_dedup(log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -45,7 +46,7 @@ def start_dedup(log: DataFrame, folder: str, every: str | None = None) -> Stream
         passed = update.read(UNIQUE_HITS, UNIQUE_HITS.partitions_of(firsts))
         update.append(UNIQUE_HITS, UNIQUE_HITS.rebalanced(rows_not_in(firsts, passed, ["ts", "url"])))
 
-    return start_updates(log, folder, step, every)
+    return start_updates(log, folder, step, every, appends_to=[UNIQUE_HITS])
 
 
 def start_encoding(log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -55,11 +56,12 @@ def start_encoding(log: DataFrame, folder: str, every: str | None = None) -> Str
         hits = hits_of(batch).select("seq", "epoch_s", "url")
         firsts = materialize(hits.groupBy("url").agg(F.min("seq").alias("seq")))
         known = materialize(rows_matching(update.read(URLS), firsts.select("url")))
-        new = update.append(URLS, build_dictionary(firsts, "seq", known, next_id(update, "url_id")))
+        update.append(URLS, build_dictionary(firsts, "seq", known, next_id(update, "url_id")))
+        new = update.written(URLS)
         reserve_ids(update, new)
         update.append(ENCODED_HITS, encode(hits, known.unionByName(new)))
 
-    return start_updates(log, folder, step, every)
+    return start_updates(log, folder, step, every, appends_to=[URLS, ENCODED_HITS])
 
 
 def dictionary_usage(spark: SparkSession, folder: str) -> DataFrame:

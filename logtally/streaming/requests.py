@@ -28,4 +28,4 @@ def start_responding(
         unanswered = rows_not_in(delivered, update.read(RESPONSES), ["request_id"])
         update.append(RESPONSES, respond(log, validate_requests(unanswered), form))
 
-    return start_updates(requests, folder, step, every)
+    return start_updates(requests, folder, step, every, appends_to=[RESPONSES])

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.sources.snapshots import Update, updating
+from logtally.sources.snapshots import Table, Update, updating
 
 BatchStep = Callable[[DataFrame, Update], None]
 
+# After this many batches, the small files that they have appended are merged.
+BATCHES_PER_CONSOLIDATION = 100
+
 
 def start_updates(
-    stream: DataFrame, folder: str, step: BatchStep, every: str | None = None, output_mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    step: BatchStep,
+    every: str | None = None,
+    appends_to: Sequence[Table] = (),
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Apply ``step`` to each batch of a stream as one atomic update of the tables in ``folder``.
 
     The batch's number is published with its output, so a batch that Spark replays after a stop is
     recognised and takes no effect. The query runs at the interval ``every``, such as ``"1 minute"``;
-    without one it works off what has arrived and ends.
+    without one it works off what has arrived and ends. The tables in ``appends_to`` are kept from
+    crumbling into one small file per batch.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -34,6 +43,13 @@ def start_updates(
                 step(batch, update)
                 update.state["batch_id"] = batch_id
 
+        consolidated = update.state.get("consolidated_in", 0)
+        if appends_to and update.version - consolidated >= BATCHES_PER_CONSOLIDATION:
+            with updating(batch.sparkSession, folder) as update:
+                for table in appends_to:
+                    update.consolidate(table, after_version=consolidated)
+                update.state["consolidated_in"] = update.version
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.foreachBatch(apply_once).start()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.functions.times import DAY, HOUR, day_of, from_epoch
+from logtally.functions.times import DAY, HOUR, day_of, from_epoch, is_one_of
 from logtally.ingest.rollup import DAILY_HITS, add_hits
 from logtally.operators.hits import hit_sum, hits_of
 from logtally.operators.joins import broadcast_if_small
@@ -38,7 +38,7 @@ def start_daily_top(log: DataFrame, folder: str, size: int, every: str | None =
     def step(batch: DataFrame, update: Update) -> None:
         days = add_hits(update, hits_of(batch))
         fresh = top_per_group(update.read(DAILY_HITS, days), ["hit_day"], by_hits(), size)
-        update.replace(DAILY_TOP, update.read(DAILY_TOP).where(~F.col("hit_day").isin(*days)).unionByName(fresh))
+        update.replace(DAILY_TOP, update.read(DAILY_TOP).where(~is_one_of("hit_day", days)).unionByName(fresh))
 
     return start_updates(log, folder, step, every)
 
@@ -67,11 +67,11 @@ def start_url_totals(log: DataFrame, folder: str, every: str | None = None, pend
             update.append(PENDING_TOTALS, upserts)
             update.state["pending_rows"] = pending_rows
         else:
-            merged = update.replace(URL_TOTALS, _merge_totals(_unmerged_totals(update).unionByName(upserts)))
+            update.replace(URL_TOTALS, _merge_totals(_unmerged_totals(update).unionByName(upserts)))
             update.replace(PENDING_TOTALS, upserts.limit(0))
-            update.state.update(merged_rows=merged.count(), pending_rows=0)
+            update.state.update(merged_rows=update.read(URL_TOTALS).count(), pending_rows=0)
 
-    return start_updates(log, folder, step, every)
+    return start_updates(log, folder, step, every, appends_to=[PENDING_TOTALS])
 
 
 def _unmerged_totals(tables: TableSet) -> DataFrame:
@@ -110,9 +110,9 @@ def start_spike_alerts(log: DataFrame, folder: str, every: str | None = None, mi
         days = _shifted(HOURLY_HITS.partitions_of(counts), 0, 1)
         urls = broadcast_if_small(counts.select("url").distinct())
         history = update.read(HOURLY_HITS, _shifted(days, -1, 0)).join(urls, "url", "left_semi")
-        fresh = spikes(history.unionByName(counts), min_hits).where(F.col("hit_day").isin(*days))
+        fresh = spikes(history.unionByName(counts), min_hits).where(is_one_of("hit_day", days))
         standing = update.read(ALERTS, days).join(urls, "url", "left_anti")
         update.replace_partitions(ALERTS, ALERTS.rebalanced(standing.unionByName(fresh)), days)
         update.append(HOURLY_HITS, HOURLY_HITS.rebalanced(counts))
 
-    return start_updates(log, folder, step, every)
+    return start_updates(log, folder, step, every, appends_to=[HOURLY_HITS])
