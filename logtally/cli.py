@@ -1,4 +1,4 @@
-"""The command line: ``python -m logtally <command>``, or the same arguments to ``spark-submit logtally/__main__.py``."""
+"""The command line: ``python -m logtally <command>``, or ``spark-submit logtally/__main__.py <command>``."""
 
 from __future__ import annotations
 

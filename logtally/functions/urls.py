@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.columns import with_columns_once
 
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def _percent_decode(text: Column) -> Column:

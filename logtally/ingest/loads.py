@@ -44,7 +44,7 @@ def load_strict(spark: SparkSession, input_folder: str, output_folder: str) -> D
     return verdicts.join(loaded, "file_name", "left").fillna(0, ["rows_loaded"])
 
 
-def load_step(update: Update, delivery_folder: str, n_files: int = FILES_PER_STEP, on_bad_line: str = "quarantine") -> bool:
+def load_step(update: Update, delivery_folder: str, n_files: int, on_bad_line: str = "quarantine") -> bool:
     """Write the next ``n_files`` new files into an update; false if none was waiting."""
     parsed = take_new_files(update, delivery_folder, n_files)
     if parsed is not None:
@@ -92,5 +92,6 @@ def outcome_report(spark: SparkSession, output_folder: str) -> DataFrame:
         F.min("ts").alias("min_ts"),
         F.max("ts").alias("max_ts"),
     )
-    refused = tables.read(QUARANTINE).groupBy("file_name", F.col("reason").alias("outcome")).agg(F.count("*").alias("n_lines"))
+    quarantined = tables.read(QUARANTINE).withColumnRenamed("reason", "outcome")
+    refused = quarantined.groupBy("file_name", "outcome").agg(F.count("*").alias("n_lines"))
     return kept.unionByName(refused, allowMissingColumns=True)

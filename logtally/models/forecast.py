@@ -38,12 +38,13 @@ def forecast_week(log: DataFrame, cutoff_s: int) -> DataFrame:
     all_hours = Window.partitionBy()
     hour_mean = F.avg(ordinary).over(Window.partitionBy(F.pmod("hour_s", F.lit(DAY))))
     weekday_mean = F.avg(ordinary).over(Window.partitionBy(F.pmod(floor_to("hour_s", DAY), F.lit(WEEK))))
+    weekday_factor = F.coalesce(F.try_divide(weekday_mean, F.avg(ordinary).over(all_hours)), F.lit(1))
     weight = F.when(ordinary.isNotNull(), F.pow(0.5, (cutoff_s - F.col("hour_s")) / LEVEL_HALF_LIFE))
     level = F.try_divide(F.sum(weight * ordinary).over(all_hours), F.sum(weight * rhythm).over(all_hours))
     fitted = (
         hours.withColumn("usual", F.median("hits").over(Window.partitionBy(F.pmod("hour_s", F.lit(WEEK)))))
         .withColumn("ordinary", F.when(F.isnotnull("hits"), F.greatest(F.least("hits", usual + band), usual - band)))
-        .withColumn("rhythm", hour_mean * F.coalesce(F.try_divide(weekday_mean, F.avg(ordinary).over(all_hours)), F.lit(1)))
+        .withColumn("rhythm", hour_mean * weekday_factor)
         .withColumn("predicted_hits", F.round(F.coalesce(level * rhythm, F.lit(0.0)), 6))
     )
     return fitted.where(F.col("hour_s") >= cutoff_s).select("hour_s", "predicted_hits")

@@ -47,7 +47,7 @@ def _observations(log: DataFrame, moments: Sequence[int]) -> DataFrame:
 
 def _features() -> Column:
     active_days = F.col("active_days").cast("double")
-    return array_to_vector(F.array(F.ln(active_days), active_days, F.ln("idle_days"), F.col("hit_level").cast("double")))
+    return array_to_vector(F.array(F.ln(active_days), active_days, F.ln("idle_days"), "hit_level"))
 
 
 def fit_return_model(log: DataFrame, cutoff_s: int) -> LogisticRegressionModel | None:

@@ -14,7 +14,7 @@ _HOURS = range(24)
 
 
 def daily_profiles(log: DataFrame, min_hits: int) -> DataFrame:
-    """For urls with at least ``min_hits`` hits, the ``profile`` of 24 shares by UTC hour and the earliest ``peak_hour``."""
+    """Per url with at least ``min_hits`` hits, its ``profile`` of 24 hourly shares and earliest ``peak_hour``."""
     counts = (
         hits_of(log)
         .withColumn("hour", hour_of_day("epoch_s"))
@@ -32,7 +32,8 @@ def daily_profiles(log: DataFrame, min_hits: int) -> DataFrame:
 def cluster_rhythms(log: DataFrame, k: int = 4, min_hits: int = 20) -> DataFrame:
     """Each frequent url's ``cluster_no`` and the ``sq_distance`` from its profile to that cluster's mean."""
     members = kmeans(materialize(daily_profiles(log, min_hits)), F.col("profile"), k).members
-    means = members.groupBy("cluster_no").agg(F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS)).alias("mean"))
+    mean_profile = F.array(*(F.expr(f"avg(profile[{hour}])") for hour in _HOURS))
+    means = members.groupBy("cluster_no").agg(mean_profile.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) * (share - mean))
     return members.join(F.broadcast(means), "cluster_no").select(
         "url",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.operators.components import FINISHING_EDGES, connected_components
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import join_lookup, spread_by
 from logtally.sources.scratch import materialize
 
 
@@ -16,7 +16,7 @@ def group_spellings(phrases: DataFrame, finishing_edges: int = FINISHING_EDGES)
     Two phrases are neighbours if inserting, deleting or replacing one character turns one into the
     other. A group is everything connected by chains of neighbours, named after its most searched member.
     """
-    nodes = materialize(phrases.select("phrase", "hits", F.monotonically_increasing_id().alias("node")))
+    nodes = materialize(spread_by(phrases, "phrase").withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(typo_edges(nodes), finishing_edges)
     members = join_lookup(nodes, components, ["node"], "left")
     groups = members.where("component IS NOT NULL").groupBy("component").agg(
@@ -48,28 +48,35 @@ def typo_edges(nodes: DataFrame) -> DataFrame:
 
 
 def _pattern_keys(nodes: DataFrame) -> DataFrame:
-    """A 128-bit key for every pattern that a phrase fits, covering the whole phrase however long it is.
+    """A 128-bit key for each pattern that a phrase may share, covering the whole phrase however long it is.
 
     Hashing each pattern from scratch would be quadratic in the length. Patterns are instead cut into
-    segments of about the square root of their length; what lies outside a segment is hashed once for
-    all wildcard positions inside it. ``extra`` is 1 where the wildcard stands for no character.
+    segments, and what lies outside a segment, its context, is hashed once. Wildcard positions are
+    spelled out only inside the few segments whose context also occurs in another phrase.
     """
-    shuffle_partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    segments = (
-        nodes.repartition(shuffle_partitions, "node")
-        .selectExpr("node", "phrase", "length(phrase) AS n_chars", "explode(array(0, 1)) AS extra")
-        .withColumn("width", F.expr("greatest(32, cast(sqrt(n_chars + extra) AS int))"))
-        .withColumn("start", F.expr("explode(sequence(0, n_chars + extra - 1, width))"))
+    segments = _segments(nodes)
+    shared = segments.groupBy("context_1").count().where("count > 1").select("context_1")
+    positions = join_lookup(segments, materialize(shared), ["context_1"], "left_semi").withColumn(
+        "at", F.expr("explode(sequence(0, length(segment) + extra - 1))")
+    )
+    around_wildcard = "at, left(segment, at), substring(segment, at + 2 - extra)"
+    return positions.selectExpr("node", *(f"xxhash64(context_{n}, {around_wildcard}) AS key_{n}" for n in (1, 2)))
+
+
+def _segments(nodes: DataFrame) -> DataFrame:
+    """Cut each phrase's patterns into segments of about the square root of their length.
+
+    ``extra`` is 1 for the patterns whose wildcard stands for no character; these are one longer than the phrase.
+    """
+    outside = "size, start, left(phrase, start), substring(phrase, start + width - extra + 1)"
+    return (
+        nodes.selectExpr("node", "phrase", "length(phrase) AS n_chars", "explode(array(0, 1)) AS extra")
+        .selectExpr("*", "n_chars + extra AS size", "cast(ceil(sqrt(n_chars + extra)) AS int) AS width")
+        .selectExpr("*", "explode(sequence(0, size - 1, width)) AS start")
         .selectExpr(
             "node",
             "extra",
-            "left(phrase, start) AS before",
             "substring(phrase, start + 1, width - extra) AS segment",
-            "substring(phrase, start + width - extra + 1) AS after",
+            *(f"xxhash64({n}, {outside}) AS context_{n}" for n in (1, 2)),
         )
     )
-    seeds = (1, 2)
-    contexts = segments.selectExpr("node", "extra", "segment", *(f"xxhash64({n}, before, after) AS context_{n}" for n in seeds))
-    positions = contexts.withColumn("at", F.expr("explode(sequence(0, length(segment) + extra - 1))"))
-    keys = (f"xxhash64(context_{n}, at, left(segment, at), substring(segment, at + 2 - extra)) AS key_{n}" for n in seeds)
-    return positions.selectExpr("node", *keys)

@@ -32,12 +32,7 @@ def encode(hits: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def decode(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``url`` and ``is_known`` to rows with a ``url_id``; unlisted ids read as :data:`UNKNOWN_URL`."""
-    joined = join_lookup(rows, dictionary.select("url_id", "url"), ["url_id"], "left")
-    return joined.select(
-        *rows.columns,
-        F.coalesce("url", F.lit(UNKNOWN_URL)).alias("url"),
-        F.col("url").isNotNull().alias("is_known"),
-    )
+    return _mark_unknown(join_lookup(rows, dictionary.select("url_id", "url"), ["url_id"], "left"), rows.columns)
 
 
 def decode_few(results: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -45,3 +40,16 @@ def decode_few(results: DataFrame, dictionary: DataFrame) -> DataFrame:
     results = materialize(results)
     entries = rows_matching(dictionary.select("url_id", "url"), results.select("url_id"))
     return decode(results, materialize(entries))
+
+
+def decode_handful(top: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """:func:`decode` for one short list. Its ids go into the scan, which skips nearly all of the dictionary."""
+    fetched = top.toArrow()
+    entries = dictionary.where(F.col("url_id").isin(fetched["url_id"].to_pylist()))
+    joined = top.sparkSession.createDataFrame(fetched, top.schema).join(F.broadcast(entries), "url_id", "left")
+    return _mark_unknown(joined, top.columns)
+
+
+def _mark_unknown(joined: DataFrame, columns: list[str]) -> DataFrame:
+    url = F.coalesce("url", F.lit(UNKNOWN_URL))
+    return joined.select(*columns, url.alias("url"), F.isnotnull("url").alias("is_known"))

@@ -8,7 +8,10 @@ Repeated hits all count, and urls compare byte for byte, the empty one included.
 from __future__ import annotations
 
 import operator
+from collections.abc import Iterable
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,15 +59,20 @@ def during(rows: DataFrame, *periods: Period) -> DataFrame:
                 condition &= F.col(name).between(partition_of(lo_s), partition_of(hi_s.cast("bigint") - 1))
         return condition
 
-    return rows.where(reduce(operator.or_, map(inside, _merged(periods)), F.lit(False)))
+    return rows.where(reduce(operator.or_, map(inside, merge_periods(periods)), F.lit(False)))
 
 
-def _merged(periods: tuple[Period, ...]) -> list[Period]:
-    """The same seconds as disjoint periods."""
+def merge_periods(periods: Iterable[Period], at_most: int | None = None) -> list[Period]:
+    """The same seconds as disjoint periods; to make ``at_most`` so many, the narrowest gaps are filled in too."""
     merged: list[Period] = []
     for period in sorted(periods):
         if merged and period.lo_s <= merged[-1].hi_s:
             merged[-1] = Period(merged[-1].lo_s, max(merged[-1].hi_s, period.hi_s))
         else:
             merged.append(period)
-    return merged
+    if at_most is None or len(merged) <= at_most:
+        return merged
+    gaps = (Period(before.hi_s, after.lo_s) for before, after in pairwise(merged))
+    kept = sorted(nlargest(at_most - 1, gaps, key=lambda gap: gap.hi_s - gap.lo_s))
+    bounds = [merged[0].lo_s, *(bound for gap in kept for bound in gap), merged[-1].hi_s]
+    return list(map(Period, bounds[::2], bounds[1::2]))

@@ -26,6 +26,19 @@ def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's number of shuffle partitions."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_by(df: DataFrame, key: str) -> DataFrame:
+    """Partition by a key ahead of a step that multiplies rows.
+
+    Left to itself, adaptive execution would merge the partitions by their small size before that step.
+    """
+    return df.repartition(shuffle_partitions(df), key)
+
+
 def _variable_bytes(field: StructField) -> str:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return f"coalesce(octet_length(`{field.name}`), 0L)"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import long_array
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import fits_broadcast, join_lookup, shuffle_partitions
 from logtally.sources.scratch import materialize
 
 _SMALLEST_LONG = -(2**63)
@@ -34,35 +34,42 @@ def _stretch_sizes(ordered: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return ordered.groupBy(*groups, "_stretch").agg(F.count("*").alias("_rows"), F.min("_tick").alias("_first_tick"))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
-    """Add ``name``, counting from ``start`` without gaps along ``order``, which must be free of ties.
+def number_rows(
+    df: DataFrame, order: Sequence[Column | str], name: str, start: int = 0, size_name: str | None = None
+) -> DataFrame:
+    """Add ``name``, counting from ``start`` without gaps along ``order``, and if wanted the number of all rows.
 
-    The result is physically in that order, partition by partition, and cheap to read repeatedly.
+    The order must be free of ties. The result is physically in it, partition by partition, and is
+    cheap to read repeatedly.
     """
     ordered = _sort_into_stretches(df, order)
     stretches = sorted(_stretch_sizes(ordered).collect())  # one row per partition
-    shifts = [0] * (stretches[-1]["_stretch"] + 1 if stretches else 1)
+    shifts, total = [0] * (stretches[-1]["_stretch"] + 1 if stretches else 1), 0
     for stretch, n_rows, first_tick in stretches:
-        shifts[stretch] = start - first_tick
-        start += n_rows
-    return ordered.select(*df.columns, (F.col("_tick") + long_array(shifts)[F.col("_stretch")]).alias(name))
+        shifts[stretch] = start + total - first_tick
+        total += n_rows
+    numbered = ordered.select(*df.columns, (F.col("_tick") + long_array(shifts)[F.col("_stretch")]).alias(name))
+    return numbered.withColumn(size_name, F.lit(total).cast("bigint")) if size_name else numbered
 
 
 def number_within(
-    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, size_name: str = "group_rows"
+    df: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, max_groups: int | None = None
 ) -> DataFrame:
-    """Add ``name``, each row's place from 0 in its group, and the group's size. A group may span many tasks."""
+    """Add ``name``, each row's place from 0 in its group, and ``group_rows``. A group may span many tasks.
+
+    A caller that knows an upper bound on the number of groups saves the jobs that would measure it.
+    """
     ordered = _sort_into_stretches(df, [*groups, *order])
-    group = Window.partitionBy(*groups)
+    group, keys = Window.partitionBy(*groups), [*groups, "_stretch"]
     rows_before = F.sum("_rows").over(group.orderBy("_stretch")) - F.col("_rows")
     shifts = _stretch_sizes(ordered, groups).select(
-        *groups,
-        "_stretch",
-        (rows_before - F.col("_first_tick")).alias("_shift"),
-        F.sum("_rows").over(group).alias(size_name),
+        *keys, (rows_before - F.col("_first_tick")).alias("_shift"), F.sum("_rows").over(group).alias("group_rows")
     )
-    shifted = join_lookup(ordered, materialize(shifts), [*groups, "_stretch"])
-    return shifted.select(*df.columns, (F.col("_tick") + F.col("_shift")).alias(name), size_name)
+    if max_groups is not None and fits_broadcast(shifts, max_groups + shuffle_partitions(df)):
+        shifted = ordered.join(F.broadcast(shifts), keys)
+    else:
+        shifted = join_lookup(ordered, materialize(shifts), keys)
+    return shifted.select(*df.columns, (F.col("_tick") + F.col("_shift")).alias(name), "group_rows")
 
 
 def quantile_cuts(df: DataFrame, key: str, n_slices: int) -> list[float]:
@@ -76,7 +83,7 @@ def with_slices(df: DataFrame, key: str, name: str) -> DataFrame:
 
     There are a few slices per shuffle partition, of similar size however the keys are distributed.
     """
-    n_slices = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = 4 * shuffle_partitions(df)
     splits = [float("-inf"), *(quantile_cuts(df, key, n_slices) or [0.0]), float("inf")]
     sliced = Bucketizer(splits=splits, inputCol=key, outputCol=name).transform(df)
     return sliced.withColumn(name, F.col(name).cast("int"))

@@ -38,18 +38,15 @@ def rank_urls(hits: DataFrame, key: str = "url") -> DataFrame:
 def top_urls(hits: DataFrame, size: int, key: str = "url") -> DataFrame:
     """The ``size`` most frequent urls among hits: ``rank_no``, url, ``hits`` and the list's length ``n_results``."""
     _check_size(size)
+    counts = hits.groupBy(key).agg(hit_count())
     if size > short_list_limit(hits.sparkSession):
-        ranking = rank_urls(hits, key)
-        n_results = F.lit(min(size, ranking.count())).cast("bigint")
-        return ranking.where(F.col("rank_no") < size).select("rank_no", key, "hits", n_results.alias("n_results"))
-    top = hits.groupBy(key).agg(hit_count()).orderBy(*by_hits(key)).limit(size)
+        ranking = number_rows(counts, by_hits(key), "rank_no", size_name="n_urls").where(F.col("rank_no") < size)
+        return ranking.select("rank_no", key, "hits", F.least("n_urls", F.lit(size)).alias("n_results"))
+    top = counts.orderBy(*by_hits(key)).limit(size)
     in_order = Window.orderBy(*by_hits(key))
-    return top.select(
-        (F.row_number().over(in_order) - 1).cast("bigint").alias("rank_no"),
-        key,
-        "hits",
-        F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n_results"),
-    )
+    whole_list = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rank_no = (F.row_number().over(in_order) - 1).cast("bigint")
+    return top.select(rank_no.alias("rank_no"), key, "hits", F.count("*").over(whole_list).alias("n_results"))
 
 
 def count(log: DataFrame, prefix: str, calendar_years: bool = False) -> DataFrame:

@@ -56,7 +56,7 @@ def respond_from_precomputed(
 
     # A period is asked at most stored_results + 2 different questions, so this join has no hot key.
     results = F.slice("results", 1, F.col("top_n").cast("int"))
-    body = F.when(F.col("top_n").isNull(), form.count_body(F.col("distinct_urls"))).otherwise(form.popular_body(results))
+    body = F.when(F.isnull("top_n"), form.count_body(F.col("distinct_urls"))).otherwise(form.popular_body(results))
     answers = questions_of(stored).join(precomputed, RANGE).withColumns({"n_results": F.size(results), "body": body})
     responses = with_bodies(stored, answers, form).unionByName(respond(log, others, form))
     return responses.select("request_id", "served_from", "body")

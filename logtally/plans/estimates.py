@@ -37,8 +37,9 @@ def approx_popular(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_url_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a fixed-size summary of the typed log, and estimate from it the hits of every url in the store's dictionary."""
-    table = write_table(frequency.count_min_table(read_table(spark, data_dir, "search_log")), output_path(spark, "count_min"))
+    """Write a fixed-size summary of the typed log, and estimate from it the hits of each of the store's urls."""
+    log = read_table(spark, data_dir, "search_log")
+    table = write_table(frequency.count_min_table(log), output_path(spark, "count_min"))
     return frequency.estimate_hits(table, read_table(spark, data_dir, "store_urls"), "url_id")
 
 

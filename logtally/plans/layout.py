@@ -15,7 +15,7 @@ from logtally.plans.shared_sql import HITS, LINES
 from logtally.plans.staging import output_path
 from logtally.reports.traffic import daily_totals
 from logtally.sources.clustered import read_clustered, write_clustered
-from logtally.sources.scratch import work_folder
+from logtally.sources.scratch import materialize_columns, work_folder
 from logtally.sources.tables import read_table, write_table
 from logtally.store.queries import decoded_log
 from logtally.store.tables import import_store
@@ -65,10 +65,11 @@ WINDOW run AS (PARTITION BY run_id)
 
 def merge_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the store, the typed log and the raw files as one log in global time order."""
+    files = kept_lines(parse_lines(read_table(spark, data_dir, "log_lines"))).selectExpr("line_id AS seq", "ts", "url")
     logs = {
         "store": decoded_log(import_store(spark, data_dir)).withColumnRenamed("row_id", "seq"),
         "log": read_table(spark, data_dir, "search_log"),
-        "files": kept_lines(parse_lines(read_table(spark, data_dir, "log_lines"))).withColumnRenamed("line_id", "seq"),
+        "files": materialize_columns(files),  # a range sort reads its input twice
     }
     return write_table(merge_in_time_order(logs), output_path(spark, "merged"))
 
@@ -95,7 +96,8 @@ def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLUSTERED_WRITE_SQL = f"""
 WITH {HITS}
-SELECT ts::DATE AS hit_day, count(*) AS hits, count(DISTINCT url) AS distinct_urls, sum(strlen(url))::BIGINT AS url_bytes,
+SELECT ts::DATE AS hit_day, count(*) AS hits, count(DISTINCT url) AS distinct_urls,
+       sum(strlen(url))::BIGINT AS url_bytes,
        min(ts) AS min_ts, max(ts) AS max_ts
 FROM hit GROUP BY 1
 """
@@ -110,7 +112,10 @@ ZONE_MAP_SQL = f"""
 WITH {HITS}
 SELECT chunk_rows::BIGINT AS chunk_rows, place // chunk_rows AS chunk_id, count(*) AS n_rows,
        min(ts) AS min_ts, max(ts) AS max_ts, arg_min(seq, place) AS first_seq, count(DISTINCT url) AS distinct_urls
-FROM (SELECT *, unnest([250001, 1000]) AS chunk_rows FROM (SELECT *, row_number() OVER (ORDER BY ts, seq) - 1 AS place FROM hit))
+FROM (
+    SELECT *, unnest([250001, 1000]) AS chunk_rows
+    FROM (SELECT *, row_number() OVER (ORDER BY ts, seq) - 1 AS place FROM hit)
+)
 GROUP BY 1, 2
 """
 

@@ -12,8 +12,8 @@ from logtally.ingest.quarantine import QUARANTINE, kept_lines, screen_lines
 from logtally.ingest.rollup import add_delivery, create_rollup, read_rollup, rollup_changes
 from logtally.plans.shared_sql import HITS, LINES
 from logtally.plans.staging import unpack_log_files
-from logtally.sources.scratch import scratch_scope, work_folder
-from logtally.sources.snapshots import Update, updating
+from logtally.sources.scratch import work_folder
+from logtally.sources.snapshots import drafting, updating
 from logtally.sources.tables import read_table
 from logtally.sources.text import read_lines, write_lines
 from logtally.streaming.replay import file_instalments
@@ -65,7 +65,8 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_QUALITY_REPORT_SQL = f"""
 WITH {LINES}
 SELECT line.file_name, count(*) AS n_lines, count(ts) AS kept,
-       count(*) FILTER (reason = 'bad_encoding') AS bad_encoding, count(*) FILTER (reason = 'missing_url') AS missing_url,
+       count(*) FILTER (reason = 'bad_encoding') AS bad_encoding,
+       count(*) FILTER (reason = 'missing_url') AS missing_url,
        count(*) FILTER (reason = 'bad_date') AS bad_date, count(*) FILTER (reason = 'bad_time') AS bad_time,
        count(*) FILTER (kept.fields[1] <> strftime(ts, '%Y-%m-%d %H:%M:%S')) AS irregular_time,
        count(*) FILTER (len(kept.fields) > 2) AS extra_fields, count(*) FILTER (url = '') AS empty_urls
@@ -114,8 +115,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     load_new_files(spark, inbox, output)
     for delivery in later:
         write_lines(delivery, inbox)
-        with scratch_scope():
-            load_step(Update(spark, output), inbox, n_files=2)
+        with drafting(spark, output) as stopped:
+            load_step(stopped, inbox, n_files=2)
         load_new_files(spark, inbox, output)
     load_new_files(spark, inbox, output)
     return load_report(spark, output)
@@ -123,7 +124,8 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_RESUME_SQL = f"""
 WITH {LINES}
-SELECT line.file_name, count(ts) AS rows_loaded, count(reason) AS rows_quarantined, min(ts) AS min_ts, max(ts) AS max_ts,
+SELECT line.file_name, count(ts) AS rows_loaded, count(reason) AS rows_quarantined, min(ts) AS min_ts,
+       max(ts) AS max_ts,
        1::BIGINT AS ledger_entries
 FROM line LEFT JOIN kept USING (line_id) GROUP BY 1
 """
@@ -142,6 +144,7 @@ def rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLUP_UPSERT_SQL = f"""
 WITH {HITS}, {LINES}
 SELECT ts::DATE AS hit_day, url, count(*) AS hits,
-       CASE WHEN bool_and(delivered) THEN 'inserted' WHEN bool_or(delivered) THEN 'updated' ELSE 'unchanged' END AS change_kind
+       CASE WHEN bool_and(delivered) THEN 'inserted'
+            WHEN bool_or(delivered) THEN 'updated' ELSE 'unchanged' END AS change_kind
 FROM (SELECT ts, url, false AS delivered FROM hit UNION ALL SELECT ts, url, true FROM kept) GROUP BY 1, 2
 """

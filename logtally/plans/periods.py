@@ -60,7 +60,8 @@ def count_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COUNT_PERIOD_SQL = f"""
 WITH {HITS}, {_PERIODS}
-SELECT prefix, lo, hi, count(DISTINCT url) AS distinct_urls FROM period LEFT JOIN hit ON ts >= lo AND ts < hi GROUP BY ALL
+SELECT prefix, lo, hi, count(DISTINCT url) AS distinct_urls
+FROM period LEFT JOIN hit ON ts >= lo AND ts < hi GROUP BY ALL
 """
 
 
@@ -84,7 +85,8 @@ def popular_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POPULAR_PERIOD_SQL = f"""
 WITH {HITS}, {_PERIODS}
-SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY count(*) DESC, url) - 1 AS rank_no, url, count(*) AS hits,
+SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY count(*) DESC, url) - 1 AS rank_no, url,
+       count(*) AS hits,
        least(size, count(*) OVER (PARTITION BY prefix)) AS n_results
 FROM period JOIN hit ON ts >= lo AND ts < hi GROUP BY prefix, size, url QUALIFY rank_no < size
 """

@@ -30,7 +30,8 @@ def new_urls_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEW_URLS_PER_DAY_SQL = f"""
 WITH {DAILY_HITS}
-SELECT hit_day, count(*) FILTER (hit_day = first_day) AS new_urls, count(*) FILTER (hit_day > first_day) AS returning_urls,
+SELECT hit_day, count(*) FILTER (hit_day = first_day) AS new_urls,
+       count(*) FILTER (hit_day > first_day) AS returning_urls,
        (sum(new_urls) OVER (ORDER BY hit_day))::BIGINT AS total_urls
 FROM daily JOIN (SELECT url, min(hit_day) AS first_day FROM daily GROUP BY url) USING (url) GROUP BY hit_day
 """
@@ -98,7 +99,8 @@ def trending_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRENDING_URLS_SQL = f"""
 WITH {DAILY_HITS}
-SELECT hit_day, row_number() OVER (PARTITION BY hit_day ORDER BY gain DESC, url) - 1 AS rank_no, url, hits, hits_before, gain
+SELECT hit_day, row_number() OVER (PARTITION BY hit_day ORDER BY gain DESC, url) - 1 AS rank_no, url, hits,
+       hits_before, gain
 FROM (
     SELECT today.*, coalesce(earlier.hits, 0) AS hits_before, today.hits - hits_before AS gain
     FROM daily AS today LEFT JOIN daily AS earlier ON earlier.url = today.url AND earlier.hit_day = today.hit_day - 1
@@ -120,8 +122,10 @@ ranked AS (
     FROM hit GROUP BY 1, 2
 )
 SELECT week_start, url, rank_no, previous_rank_no,
-       CASE WHEN rank_no < 20 AND previous_rank_no < 20 THEN 'stayed' WHEN rank_no < 20 THEN 'entered' ELSE 'left' END AS movement
-FROM ranked FULL JOIN (SELECT week_start + 7 AS week_start, url, rank_no AS previous_rank_no FROM ranked) USING (week_start, url)
+       CASE WHEN rank_no < 20 AND previous_rank_no < 20 THEN 'stayed'
+            WHEN rank_no < 20 THEN 'entered' ELSE 'left' END AS movement
+FROM ranked
+FULL JOIN (SELECT week_start + 7 AS week_start, url, rank_no AS previous_rank_no FROM ranked) USING (week_start, url)
 WHERE least(rank_no, previous_rank_no) < 20 AND week_start IN (SELECT week_start FROM ranked)
 """
 
@@ -140,7 +144,8 @@ running AS (
     FROM monthly
 )
 SELECT month_start, sum(n)::BIGINT AS hits, count(*) AS distinct_urls, count(*) FILTER (n = 1) AS single_hit_urls,
-       count(*) FILTER (100 * ahead < 50 * total) AS urls_for_50, count(*) FILTER (100 * ahead < 80 * total) AS urls_for_80,
+       count(*) FILTER (100 * ahead < 50 * total) AS urls_for_50,
+       count(*) FILTER (100 * ahead < 80 * total) AS urls_for_80,
        count(*) FILTER (100 * ahead < 95 * total) AS urls_for_95
 FROM running GROUP BY month_start
 """
@@ -202,7 +207,7 @@ SELECT *, (sum(hits) OVER (ORDER BY hour_start RANGE INTERVAL 23 HOUR PRECEDING)
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each hour's traffic judged against what is usual for its weekday and hour."""
+    """Each hour's traffic scored against what is usual for its weekday and hour."""
     return traffic.hourly_anomalies(read_table(spark, data_dir, "search_log"))
 
 

@@ -30,7 +30,7 @@ def _log_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return read_table(spark, data_dir, "search_log"), validate_requests(read_table(spark, data_dir, "api_requests"))
 
 
-def _write_answers(spark: SparkSession, data_dir: str, answer: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+def _write_answers(spark: SparkSession, data_dir: str, answer: Callable[..., DataFrame]) -> DataFrame:
     log, validated = _log_and_requests(spark, data_dir)
     folder = work_folder(spark, "batch")
     write_table(rejected_requests(validated), f"{folder}/rejected")
@@ -48,7 +48,8 @@ PERIOD_BOUNDS_SQL = f"WITH {REQUESTS} SELECT * FROM period"
 def request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's status and, if it is valid, its kind, time range and result size."""
     parsed = parse_requests(read_table(spark, data_dir, "api_requests").select("request_id", "request_path"))
-    return parsed.select("request_id", "status", "kind", from_epoch("lo_s").alias("lo"), from_epoch("hi_s").alias("hi"), "top_n")
+    lo, hi = from_epoch("lo_s").alias("lo"), from_epoch("hi_s").alias("hi")
+    return parsed.select("request_id", "status", "kind", lo, hi, "top_n")
 
 
 REQUEST_PARSE_SQL = f"WITH {REQUESTS} SELECT * EXCLUDE received_at FROM request"
@@ -64,7 +65,8 @@ WITH {REQUESTS}
 SELECT status, coalesce(kind, 'none') AS kind, coalesce(date_diff('second', lo, hi), 0) AS span_s,
        count(*) AS deliveries, count(DISTINCT request_id) AS n_requests, count(DISTINCT lo) AS distinct_ranges,
        max(same_range) AS top_range_requests
-FROM (SELECT *, count(lo) OVER (PARTITION BY kind, lo, hi) AS same_range FROM request) JOIN api_requests USING (request_id)
+FROM (SELECT *, count(lo) OVER (PARTITION BY kind, lo, hi) AS same_range FROM request)
+JOIN api_requests USING (request_id)
 GROUP BY 1, 2, 3
 """
 
@@ -131,7 +133,8 @@ def count_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNT_AS_OF_REQUEST_SQL = f"""
 WITH {HITS}, {REQUESTS},
 first_hit AS (
-    SELECT lo, hi, url, min(ts) AS ts FROM (SELECT DISTINCT lo, hi FROM request) JOIN hit ON ts >= lo AND ts < hi GROUP BY ALL
+    SELECT lo, hi, url, min(ts) AS ts FROM (SELECT DISTINCT lo, hi FROM request)
+    JOIN hit ON ts >= lo AND ts < hi GROUP BY ALL
 )
 SELECT request_id, if(received_at IS NULL, NULL, count(*) FILTER (ts < received_at)) AS distinct_then,
        count(ts) AS distinct_final

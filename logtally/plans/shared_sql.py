@@ -25,7 +25,7 @@ line_fields AS (
     SELECT *, string_split(line_text, chr(9)) AS fields, string_split(fields[1], ' ') AS tokens FROM line_text
 ),
 line_numbers AS (
-    SELECT *, [[CASE WHEN regexp_full_match(part, '\+?[0-9]+') THEN coalesce(try_cast(part AS UINTEGER), 0) ELSE 0 END::BIGINT
+    SELECT *, [[if(regexp_full_match(part, '\+?[0-9]+'), coalesce(try_cast(part AS UINTEGER), 0), 0)::BIGINT
                 FOR part IN parts]
                FOR parts IN [string_split(tokens[1], '-'), string_split(coalesce(tokens[2], '0:0:0'), ':')]] AS numbers
     FROM line_fields
@@ -56,13 +56,16 @@ prefix_numbers AS (
     SELECT prefix,
            [[CASE WHEN regexp_full_match(part, '[+-]?[0-9]+') THEN try_cast(part AS BIGINT) & 4294967295 END
              FOR part IN parts]
-            FOR parts IN [string_split(tokens[1], '-'), if(len(tokens) = 2, string_split(tokens[2], ':'), [])]] AS numbers
+            FOR parts IN [string_split(tokens[1], '-'), if(len(tokens) = 2, string_split(tokens[2], ':'), [])]
+           ] AS numbers
     FROM (SELECT DISTINCT prefix, string_split(prefix, ' ') AS tokens FROM request_segments WHERE prefix IS NOT NULL)
 ),
 prefix_start AS (
     SELECT prefix, numbers[1] AS d, numbers[2] || [0, 0, 0] AS c, len(d[:3]) + len(numbers[2][:3]) AS n_parts,
-           CASE WHEN list_count(d || c) = len(d || c) AND d[1] BETWEEN 1 AND 9998 AND c[1] < 24 AND c[2] < 60 AND c[3] < 60
-                THEN try(make_date(d[1], coalesce(d[2], 1), coalesce(d[3], 1))) + to_seconds(c[1] * 3600 + c[2] * 60 + c[3])
+           CASE WHEN list_count(d || c) = len(d || c) AND d[1] BETWEEN 1 AND 9998
+                     AND c[1] < 24 AND c[2] < 60 AND c[3] < 60
+                THEN try(make_date(d[1], coalesce(d[2], 1), coalesce(d[3], 1)))
+                     + to_seconds(c[1] * 3600 + c[2] * 60 + c[3])
            END AS lo
     FROM prefix_numbers
 ),
@@ -72,7 +75,9 @@ period AS (
 ),
 request_status AS (
     SELECT *, string_split(pieces[2], '=')[-1] AS size_text,
-           CASE WHEN prefix IS NULL THEN 'bad_path' WHEN segments[-1] = '' THEN 'empty' WHEN lo IS NULL THEN 'bad_period'
+           CASE WHEN prefix IS NULL THEN 'bad_path'
+                WHEN segments[-1] = '' THEN 'empty'
+                WHEN lo IS NULL THEN 'bad_period'
                 WHEN segments[-2] NOT IN ('count', 'popular') THEN 'unknown_kind' ELSE 'ok' END AS status
     FROM request_segments LEFT JOIN period USING (prefix)
 ),
@@ -81,7 +86,8 @@ request AS (
            if(status = 'ok', lo, NULL) AS lo, if(status = 'ok', hi, NULL) AS hi,
            CASE WHEN kind IS DISTINCT FROM 'popular' THEN NULL
                 WHEN size_text IS NULL THEN 0
-                WHEN regexp_full_match(size_text, '[+-]?[0-9]+') THEN coalesce(try_cast(size_text AS BIGINT) & 4294967295, 1)
+                WHEN regexp_full_match(size_text, '[+-]?[0-9]+')
+                THEN coalesce(try_cast(size_text AS BIGINT) & 4294967295, 1)
                 ELSE 1 END AS top_n
     FROM request_status
 )"""
@@ -89,7 +95,8 @@ request AS (
 # Answers and text bodies of the table `request` over the table `hit`.
 ANSWERS = """
 range_url AS (
-    SELECT lo, hi, url, count(*) AS hits, row_number() OVER (PARTITION BY lo, hi ORDER BY count(*) DESC, url) - 1 AS rank_no
+    SELECT lo, hi, url, count(*) AS hits,
+           row_number() OVER (PARTITION BY lo, hi ORDER BY count(*) DESC, url) - 1 AS rank_no
     FROM (SELECT DISTINCT lo, hi FROM request) JOIN hit ON ts >= lo AND ts < hi
     GROUP BY lo, hi, url
 ),
@@ -121,7 +128,7 @@ response AS (
 NORMAL_FORMS = f"""{HITS},
 url_bytes AS (
     SELECT url, unhex(array_to_string([if(len(piece) = 3, piece[2:], hex(piece))
-                                       FOR piece IN regexp_extract_all(url, '(?s)%[0-9A-Fa-f][0-9A-Fa-f]|.')], '')) AS bytes
+                                       FOR piece IN regexp_extract_all(url, '(?is)%[0-9a-f]{{2}}|.')], '')) AS bytes
     FROM (SELECT DISTINCT url FROM hit)
 ),
 normal_hit AS (
@@ -132,4 +139,6 @@ normal_hit AS (
         FROM url_bytes
     ) USING (url)
 ),
-phrases AS (SELECT normal_url AS phrase, count(*) AS hits FROM normal_hit WHERE NOT is_link AND normal_url <> '' GROUP BY ALL)"""
+phrases AS (
+    SELECT normal_url AS phrase, count(*) AS hits FROM normal_hit WHERE NOT is_link AND normal_url <> '' GROUP BY ALL
+)"""

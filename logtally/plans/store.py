@@ -20,7 +20,8 @@ from logtally.store.tables import import_store, open_store
 
 RETENTION_CUTOFF = "2024-11-15"
 
-_NEXT_URL_ID = "(SELECT coalesce(max(url_id) + 1, 0) FROM (SELECT url_id FROM store_urls UNION SELECT url_id FROM store_hits))"
+_URL_IDS = "(SELECT url_id FROM store_urls UNION SELECT url_id FROM store_hits)"
+_NEXT_URL_ID = f"(SELECT coalesce(max(url_id) + 1, 0) FROM {_URL_IDS})"
 _CHUNK_IDS = "(SELECT chunk_id FROM store_chunks UNION SELECT chunk_id FROM store_hits)"
 
 
@@ -152,7 +153,8 @@ stored AS (
            + (row_number() OVER (ORDER BY epoch_s, source_no) - 1) // 250001, url_id, epoch_s
     FROM source JOIN entry USING (url)
 )
-SELECT chunk_id, url_id, coalesce(url, 'ERROR') AS url, count(*) AS hits, min(epoch_s) AS first_s, max(epoch_s) AS last_s
+SELECT chunk_id, url_id, coalesce(url, 'ERROR') AS url, count(*) AS hits, min(epoch_s) AS first_s,
+       max(epoch_s) AS last_s
 FROM stored LEFT JOIN entry USING (url_id) GROUP BY 1, 2, 3
 """
 

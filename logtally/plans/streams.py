@@ -59,7 +59,8 @@ def stream_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_DICTIONARY_SQL = f"""
 WITH {HITS}
-SELECT row_number() OVER (ORDER BY min(seq)) - 1 AS url_id, url, min(seq) AS first_seq, count(*) AS hits FROM hit GROUP BY url
+SELECT row_number() OVER (ORDER BY min(seq)) - 1 AS url_id, url, min(seq) AS first_seq, count(*) AS hits
+FROM hit GROUP BY url
 """
 
 
@@ -84,7 +85,8 @@ WITH {HITS}
 SELECT hour_start, count(*) FILTER (NOT late) AS hits, count(DISTINCT url) FILTER (NOT late) AS distinct_urls,
        count(*) FILTER (late) AS late_hits, (SELECT max(ts) FROM hit) >= hour_start + INTERVAL 70 MINUTE AS is_closed
 FROM (
-    SELECT url, date_trunc('hour', ts) AS hour_start, max(ts) OVER (ORDER BY seq) >= hour_start + INTERVAL 70 MINUTE AS late
+    SELECT url, date_trunc('hour', ts) AS hour_start,
+           max(ts) OVER (ORDER BY seq) >= hour_start + INTERVAL 70 MINUTE AS late
     FROM hit
 )
 GROUP BY hour_start
@@ -114,7 +116,8 @@ def stream_url_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_URL_TOTALS_SQL = f"""
-WITH {HITS} SELECT url, count(*) AS hits, min(ts) AS first_ts, max(ts) AS last_ts, max(seq) AS last_seq FROM hit GROUP BY url
+WITH {HITS} SELECT url, count(*) AS hits, min(ts) AS first_ts, max(ts) AS last_ts, max(seq) AS last_seq
+FROM hit GROUP BY url
 """
 
 
@@ -124,7 +127,8 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SPIKE_ALERTS_SQL = f"""
-WITH {HITS}, busy AS (SELECT date_trunc('hour', ts) AS hour_start, url, count(*) AS hits FROM hit GROUP BY ALL HAVING hits >= 5)
+WITH {HITS},
+busy AS (SELECT date_trunc('hour', ts) AS hour_start, url, count(*) AS hits FROM hit GROUP BY ALL HAVING hits >= 5)
 SELECT busy.*, count(ts) AS hits_before
 FROM busy LEFT JOIN hit ON hit.url = busy.url AND ts >= hour_start - INTERVAL 24 HOUR AND ts < hour_start
 GROUP BY ALL HAVING hits > hits_before

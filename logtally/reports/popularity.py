@@ -25,7 +25,8 @@ def rolling_top(log: DataFrame, size: int) -> DataFrame:
     and ranked. That is exact, and spares the long tail from being multiplied by 24.
     """
     day_s = floor_to("epoch_s", DAY)
-    windows = (F.expr(f"count_if(epoch_s - day_s BETWEEN {end - DAY} AND {end - 1})") for end in range(HOUR, DAY + 1, HOUR))
+    ends = range(HOUR, DAY + 1, HOUR)
+    windows = (F.expr(f"count_if(epoch_s - day_s BETWEEN {end - DAY} AND {end - 1})") for end in ends)
     profiles = materialize(
         hits_of(log)
         .select("url", "epoch_s", F.explode(F.array(day_s, day_s + DAY)).alias("day_s"))
@@ -79,7 +80,8 @@ def monthly_concentration(log: DataFrame, percentages: Sequence[int] = (50, 80,
         missing = percentage * F.col("all_hits") - 100 * F.col("hits_above")
         more_urls = int_div(missing + 100 * hits - 1, 100 * hits)
         reached_here = (missing > 0) & (more_urls <= n_urls)
-        list_lengths.append(F.min(F.when(reached_here, F.col("urls_above") + more_urls)).alias(f"urls_for_{percentage}"))
+        list_length = F.min(F.when(reached_here, F.col("urls_above") + more_urls))
+        list_lengths.append(list_length.alias(f"urls_for_{percentage}"))
     return _hit_levels(counts, "month_start").groupBy("month_start").agg(
         F.max("all_hits").alias("hits"),
         F.sum(n_urls).alias("distinct_urls"),
@@ -103,7 +105,7 @@ def daily_gainers(log: DataFrame, size: int) -> DataFrame:
 
 
 def weekly_rank_changes(log: DataFrame, size: int) -> DataFrame:
-    """The urls that ``entered``, ``stayed`` in or ``left`` each week's top ``size``, with their full rank in both weeks."""
+    """The urls that ``entered``, ``stayed`` in or ``left`` each week's top ``size``, with both weeks' ranks."""
     counts = hits_of(log).groupBy(week_of("epoch_s").alias("week"), "url").agg(hit_count())
     ranking = number_within(counts, ["week"], by_hits(), "place")
     leaders = materialize(ranking.where(F.col("place") < size).select("week", "url"))

@@ -66,7 +66,8 @@ def _spread_over(hours: DataFrame, seconds: int) -> DataFrame:
 
 def hourly_series(log: DataFrame) -> DataFrame:
     """Hits, distinct urls and trailing ``hits_24h`` for all 24 hours of every day that has a hit."""
-    hours = hourly_url_hits(hits_of(log)).groupBy(F.col("hour_s").alias("hit_hour")).agg(hit_sum(), F.count("*").alias("urls"))
+    counts = hourly_url_hits(hits_of(log)).withColumnRenamed("hour_s", "hit_hour")
+    hours = counts.groupBy("hit_hour").agg(hit_sum(), F.count("*").alias("urls"))
     series = _spread_over(hours, 2 * DAY).groupBy("hour_s").agg(
         F.expr("sum(if(hit_hour = hour_s, hits, 0))").alias("hits"),
         F.expr("sum(if(hit_hour = hour_s, urls, 0))").alias("distinct_urls"),

@@ -83,7 +83,12 @@ def weekly_overlap(log: DataFrame) -> DataFrame:
     weeks = shared.where("week_a = week_b").selectExpr("week_a AS week", "shared_urls AS urls")
     pairs = period_pairs(weeks, "week").join(shared, ["week_a", "week_b"], "left").fillna(0, ["shared_urls"])
     return pairs.selectExpr(
-        "week_a", "week_b", "urls_a", "urls_b", "shared_urls", "shared_urls / (urls_a + urls_b - shared_urls) AS jaccard"
+        "week_a",
+        "week_b",
+        "urls_a",
+        "urls_b",
+        "shared_urls",
+        "shared_urls / (urls_a + urls_b - shared_urls) AS jaccard",
     )
 
 
@@ -102,15 +107,13 @@ def _shared_urls(log: DataFrame) -> DataFrame:
         .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("mask"))
     )
     calendars = masks.groupBy("url").agg(F.sort_array(F.collect_list(F.struct("base", "mask"))).alias("masks"))
-    bits = F.sequence(F.lit(0), F.lit(_WEEKS_PER_MASK - 1))
-    weeks_hit = F.flatten(
-        F.transform("masks", lambda m: F.transform(F.filter(bits, lambda b: F.getbit(m.mask, b) == 1), lambda b: m.base + b))
-    )
     sums = (
         calendars.groupBy("masks")
         .count()
-        .withColumn("week_a", F.explode(weeks_hit))
-        .select("week_a", "count", F.inline("masks"))
+        .selectExpr("*", "inline(masks)")
+        .selectExpr("*", f"explode(sequence(0, {_WEEKS_PER_MASK - 1})) AS bit")
+        .where("getbit(mask, bit) = 1")
+        .selectExpr("base + bit AS week_a", "count", "inline(masks)")
         .groupBy("week_a", "base")
         .agg(F.array(*(F.expr(f"sum(count * getbit(mask, {bit}))") for bit in range(_WEEKS_PER_MASK))).alias("sums"))
     )

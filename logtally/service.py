@@ -23,7 +23,7 @@ def ingest_and_answer(
     chunk_rows: int = CHUNK_ROWS,
     calendar_years: bool = False,
 ) -> DataFrame:
-    """Build ``<output_folder>/store`` from the log files, then answer all requests from it into ``<output_folder>/answers``.
+    """Build a ``store`` under ``output_folder`` from the log files, then write the ``answers`` to all requests.
 
     Malformed lines are quarantined and bad requests get a status; neither stops the job. A second
     run rebuilds the store and replaces the responses. Returns the responses as written.

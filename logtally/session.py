@@ -11,6 +11,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split well-compressed files among the cores even if they are small.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A job here has more stages than the default cache holds, so each stream batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation takes longer than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -20,7 +20,7 @@ PRECISION = 14
 
 
 def url_sketch(key: str = "url") -> Column:
-    """The aggregate ``sketch`` of a column's distinct values. They are hashed first, or the empty url would not count."""
+    """The aggregate ``sketch`` of a column's values. They are hashed first, or the empty url would not count."""
     return F.hll_sketch_agg(F.xxhash64(key), PRECISION).alias("sketch")
 
 

@@ -17,17 +17,20 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Collection, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logtally.sources.files import create_text, exists, list_names, read_text
 from logtally.sources.scratch import scratch_scope
+from logtally.sources.tables import PARQUET_OPTIONS
 
 
 @dataclass(frozen=True)
@@ -89,15 +92,19 @@ class TableSet:
 
     def read(self, table: Table, partitions: Collection[date] | None = None) -> DataFrame:
         """The rows of a table, or of some of its partitions only."""
-        parts = self._parts.get(table.name, [])
+        parts = self._parts_of(table)
         if partitions is not None:
             wanted = table.partition_folders(partitions)
             parts = [part for part in parts if part.endswith(wanted)]
         return self._load(table, parts)
 
+    def has(self, table: Table) -> bool:
+        """Whether anything was ever written to a table."""
+        return bool(self._parts_of(table))
+
     def partitions(self, table: Table) -> set[date]:
         """The partitions in which a table has rows."""
-        return {date.fromisoformat(part.rpartition("=")[2]) for part in self._parts.get(table.name, [])}
+        return {date.fromisoformat(part.rpartition("=")[2]) for part in self._parts_of(table)}
 
     def superseded(self) -> list[str]:
         """The folders that only earlier versions use. Their owner may delete them once no job reads those."""
@@ -111,6 +118,9 @@ class TableSet:
                     unused += [f"{root}/{leaf}" for leaf in leaves if leaf not in in_use]
         return unused
 
+    def _parts_of(self, table: Table) -> list[str]:
+        return self._parts.get(table.name, [])
+
     def _load(self, table: Table, parts: list[str]) -> DataFrame:
         if not parts:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
@@ -121,20 +131,22 @@ class TableSet:
 
 
 class Update(TableSet):
-    """The next version of a :class:`TableSet` while it is being written.
+    """The next version of a :class:`TableSet` while it is being written; made by :func:`updating`.
 
-    It reads its own writes. Each table can be written once.
+    Each table can be written once. Writes run in the background, so the small tables of an update
+    do not hold up the large ones. Reading a table waits for its write, and sees it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, background: ThreadPoolExecutor) -> None:
         super().__init__(spark, folder)
         self.version += 1
-        self._written: set[Table] = set()
+        self._background = background
+        self._writes: dict[str, Future[list[str]]] = {}
         self._published_state = dict(self.state)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._write(table, rows, keep=self._parts.get(table.name, []))
+        self._write(table, rows, keep=self._parts_of(table))
 
     def replace(self, table: Table, rows: DataFrame, **options: Any) -> None:
         """Put rows in the place of a whole table; ``options`` go to the Parquet writer."""
@@ -143,17 +155,16 @@ class Update(TableSet):
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[date]) -> None:
         """Put rows in the place of some partitions, leaving the files of all others untouched."""
         replaced = table.partition_folders(partitions)
-        self._write(table, rows, keep=[part for part in self._parts.get(table.name, []) if not part.endswith(replaced)])
+        self._write(table, rows, keep=[part for part in self._parts_of(table) if not part.endswith(replaced)])
 
     def consolidate(self, table: Table, after_version: int) -> None:
         """Rewrite what later versions have added to a table as fewer, larger files."""
-        parts = self._parts.get(table.name, [])
-        recent = self._load(table, [part for part in parts if _version_of(part) > after_version])
-        self._write(table, table.rebalanced(recent), keep=[part for part in parts if _version_of(part) <= after_version])
+        older = [part for part in self._parts_of(table) if _version_of(part) <= after_version]
+        self._write(table, table.rebalanced(self._added_after(table, after_version)), keep=older)
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this update has written to a table, read back so that they need not be computed again."""
-        return self._load(table, [part for part in self._parts.get(table.name, []) if _version_of(part) == self.version])
+        return self._added_after(table, self.version - 1)
 
     def clear(self) -> None:
         """Start this version from empty tables."""
@@ -161,29 +172,47 @@ class Update(TableSet):
         self.state = {"cleared_in": self.version}
 
     def publish(self) -> None:
-        """Make this version the current one, unless nothing has changed."""
-        if self._written or self.state != self._published_state:
-            manifest = json.dumps({"state": self.state, "tables": self._parts})
+        """Wait for all writes and make this version the current one, unless nothing has changed."""
+        if self._writes or self.state != self._published_state:
+            tables = self._parts | {name: write.result() for name, write in self._writes.items()}
+            manifest = json.dumps({"state": self.state, "tables": tables})
             create_text(self.spark, f"{self.folder}/manifests", f"{self.version}.json", manifest)
 
+    def _parts_of(self, table: Table) -> list[str]:
+        return self._writes[table.name].result() if table.name in self._writes else super()._parts_of(table)
+
+    def _added_after(self, table: Table, version: int) -> DataFrame:
+        return self._load(table, [part for part in self._parts_of(table) if _version_of(part) > version])
+
     def _write(self, table: Table, rows: DataFrame, keep: list[str], **options: Any) -> None:
-        if table in self._written:
+        if table.name in self._writes:
             raise ValueError(f"table {table.name!r} was already written in this update")
         if exists(self.spark, f"{self.folder}/manifests/{self.version}.json"):
             raise FileExistsError(f"version {self.version} of {self.folder} was published by another writer")
-        self._written.add(table)
         version = f"version={self.version}"
         target = f"{self.folder}/{table.name}/{version}"
-        writer = rows.to(table.schema).write.options(partitionOverwriteMode="static", **options)
-        writer.parquet(target, mode="overwrite", partitionBy=table.partition_by)
-        added = [f"{version}/{name}" for name in list_names(self.spark, target)] if table.partition_by else [version]
-        self._parts[table.name] = keep + added
+        writer = rows.to(table.schema).write.options(partitionOverwriteMode="static", **PARQUET_OPTIONS, **options)
+
+        def write() -> list[str]:
+            # All that can be in the way is what a stopped attempt at this same version has left.
+            writer.parquet(target, mode="overwrite", partitionBy=table.partition_by)
+            if table.partition_by is None:
+                return [*keep, version]
+            return [*keep, *(f"{version}/{name}" for name in list_names(self.spark, target))]
+
+        self._writes[table.name] = self._background.submit(inheritable_thread_target(self.spark)(write))
+
+
+@contextmanager
+def drafting(spark: SparkSession, folder: str) -> Iterator[Update]:
+    """An update that takes no effect unless it is published. Its writes end, and its scratch goes, with the block."""
+    with scratch_scope(), ThreadPoolExecutor() as background:
+        yield Update(spark, folder, background)
 
 
 @contextmanager
 def updating(spark: SparkSession, folder: str) -> Iterator[Update]:
-    """Publish everything written in the block at once, or nothing if it fails. Scratch data is removed either way."""
-    with scratch_scope():
-        update = Update(spark, folder)
+    """Publish everything written in the block at once, or nothing if it fails."""
+    with drafting(spark, folder) as update:
         yield update
         update.publish()

@@ -15,6 +15,10 @@ SCHEMAS = {
     "store_chunks": "chunk_id bigint, min_time bigint, max_time bigint",
 }
 
+# Logs compress so well that a row group of the default 128 MB would hold tens of millions of rows.
+# A row group is the smallest unit that a scan can give to a task, or skip by its time span.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": 250_000}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder."""
@@ -23,7 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. Refuses a path that exists."""
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -36,7 +36,8 @@ def _chunk_facts(store: Store) -> DataFrame:
     rows = with_slices(store.hits.select("chunk_id", "pos", "epoch_s", "url_id"), "pos", "slice")
     rows = join_lookup(rows, store.headers.dropna(), ["chunk_id"], "left")
     rows = join_lookup(rows, store.urls.select("url_id", F.lit(True).alias("listed")), ["url_id"], "left")
-    rows = rows.selectExpr("chunk_id", "slice", "pos", "epoch_s", "listed", "epoch_s NOT BETWEEN min_time AND max_time AS outside")
+    outside = ~F.col("epoch_s").between(F.col("min_time"), F.col("max_time"))
+    rows = rows.select("chunk_id", "slice", "pos", "epoch_s", "listed", outside.alias("outside"))
 
     in_slice = Window.partitionBy("chunk_id", "slice").orderBy("pos")
     time, previous, following = F.col("epoch_s"), F.col("previous"), F.col("following")
@@ -58,5 +59,9 @@ def _chunk_facts(store: Store) -> DataFrame:
     return (
         slices.withColumn("order_breaks", F.col("order_breaks") + F.when(broken_seam, 1).otherwise(0))
         .groupBy("chunk_id")
-        .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+        .agg(
+            *(F.sum(name).alias(name) for name in _COUNTS),
+            F.min("earliest").alias("earliest"),
+            F.max("latest").alias("latest"),
+        )
     )

@@ -9,11 +9,12 @@ from logtally.functions.periods import WRAP, parse_period
 from logtally.functions.responses import TEXT, Format
 from logtally.functions.times import from_epoch
 from logtally.operators.answers import questions_of, render_responses
-from logtally.operators.dictionary import decode, decode_few
+from logtally.operators.dictionary import decode, decode_few, decode_handful
 from logtally.operators.hits import during
 from logtally.operators.joins import join_lookup
 from logtally.operators.periods import count_urls, top_urls
 from logtally.operators.ranges import RangeScan
+from logtally.operators.ranking import short_list_limit
 from logtally.store.tables import Store
 
 
@@ -25,7 +26,8 @@ def count(store: Store, prefix: str, calendar_years: bool = False) -> DataFrame:
 def popular(store: Store, prefix: str, size: int, calendar_years: bool = False) -> DataFrame:
     """The ``size`` most searched urls of the period that ``prefix`` names; ties go to the smaller id."""
     top = top_urls(during(store.hits, parse_period(prefix, calendar_years)), size, "url_id")
-    return decode_few(top, store.urls).select("rank_no", "url_id", "url", "hits", "n_results")
+    decode_list = decode_handful if size <= short_list_limit(top.sparkSession) else decode_few
+    return decode_list(top, store.urls).select("rank_no", "url_id", "url", "hits", "n_results")
 
 
 def count_ranges(store: Store, ranges: DataFrame) -> DataFrame:

@@ -18,7 +18,11 @@ from logtally.sources.snapshots import Table, TableSet, Update, updating
 from logtally.sources.tables import read_table
 
 URLS = Table("urls", "url_id bigint, url string")
-HITS = Table("hits", "row_id bigint, chunk_id bigint, pos bigint, epoch_s bigint, url_id bigint, hit_week date", "hit_week")
+HITS = Table(
+    "hits",
+    "row_id bigint, chunk_id bigint, pos bigint, epoch_s bigint, url_id bigint, hit_week date",
+    partition_by="hit_week",
+)
 HEADERS = Table("headers", "chunk_id bigint, min_time bigint, max_time bigint")
 
 _ID_COLUMNS = ("url_id", "chunk_id", "row_id")

@@ -44,7 +44,8 @@ def start_hourly_counts(log: DataFrame, folder: str, every: str | None = None) -
 
 
 def _count_hours(url_hits: DataFrame) -> DataFrame:
-    return url_hits.groupBy(from_epoch("hour_s").alias("hour_start")).agg(hit_sum(), F.count("*").alias("distinct_urls"))
+    hours = url_hits.groupBy(from_epoch("hour_s").alias("hour_start"))
+    return hours.agg(hit_sum(), F.count("*").alias("distinct_urls"))
 
 
 def start_closing_hours(

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.operators.joins import join_lookup
 from logtally.operators.ordering import quantile_cuts
 from logtally.sources.scratch import materialize, work_folder
+from logtally.sources.tables import PARQUET_OPTIONS
 
 INSTALMENTS = 3
 
@@ -43,5 +44,5 @@ def replay(rows: DataFrame, key: str, start: Callable[[DataFrame], StreamingQuer
     spark = rows.sparkSession
     inbox = work_folder(spark, "inbox")
     for part in instalments(rows, key, n):
-        part.write.parquet(inbox, mode="append")
+        part.write.options(**PARQUET_OPTIONS).parquet(inbox, mode="append")
         start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()

@@ -26,7 +26,11 @@ URL_TOTALS = Table("url_totals", _TOTALS)
 PENDING_TOTALS = Table("pending_totals", _TOTALS)
 
 HOURLY_HITS = Table("hourly_hits", "hour_s bigint, url string, hits bigint, hit_day date", partition_by="hit_day")
-ALERTS = Table("alerts", "hour_start timestamp_ntz, url string, hits bigint, hits_before bigint, hit_day date", "hit_day")
+ALERTS = Table(
+    "alerts",
+    "hour_start timestamp_ntz, url string, hits bigint, hits_before bigint, hit_day date",
+    partition_by="hit_day",
+)
 
 
 def start_daily_top(log: DataFrame, folder: str, size: int, every: str | None = None) -> StreamingQuery:
@@ -52,7 +56,9 @@ def _merge_totals(totals: DataFrame) -> DataFrame:
     )
 
 
-def start_url_totals(log: DataFrame, folder: str, every: str | None = None, pending_share: float = 0.25) -> StreamingQuery:
+def start_url_totals(
+    log: DataFrame, folder: str, every: str | None = None, pending_share: float = 0.25
+) -> StreamingQuery:
     """Upsert each batch into a table of all-time hits and first and last sighting per url; see :func:`url_totals`.
 
     Rewriting every url for every batch would not scale. Upserts wait in a side table, which readers

@@ -13,7 +13,8 @@ URLS = [
     *("", " ", "null", "ERROR", "Hot", '"hot"', "h%6Ft", "hat", "hats", "hot  dog", "hot+dog", "hot%20dog"),
     *("100%", "%zz", "%FF", "%c3%a9", "é", "é", "É", "%EF%BF%BD%41", "�%FE", "%2541", "a%0Ab"),
     *("￮", "\U0001f600", "back\\slash", "inner\rreturn", "\x00\x1f", "x" * 5000),
-    *("http://", "http://www.", "http://www.www.a.test:80/x", "HTTPS%3A%2F%2FA.test?q", "https://a.test#f", "http://b c"),
+    *("http://", "http://www.", "http://www.www.a.test:80/x", "HTTPS%3A%2F%2FA.test?q"),
+    *("https://a.test#f", "http://b c"),
 ]
 
 MOMENTS = [
@@ -45,14 +46,15 @@ PREFIXES = [
     *("2024-12-12 14:05", "2024-12-12%2014:05:30", "2024-12%2010", "2024%2010", "2024%2010:30", "2024-12 10:00:00"),
     *("2024-12-12-09", "2024-12-12%2014%2005", "2024-12-12%20-4294967282", "4294969320", "2024-12-12%2014:05:30:7"),
     *("2024-03-10%2002", "1969-12-31%2023:59", "9998-12", "9999", "0", "", "x", "2024-13", "2024-12-12%20", "2024-"),
-    *("2024-12-12-x", "2024-12-12%2024", "2024-12-12%2014:05:60", "99999999999999999999", "2024\n", "2024-12-12%2014%3A05"),
+    *("2024-12-12-x", "2024-12-12%2024", "2024-12-12%2014:05:60", "9" * 20, "2024\n", "2024-12-12%2014%3A05"),
 ]
 
-ARGUMENTS = ["", "?", "?size=0", "?size=2", "?size=100", "?size=101", "?size=-1", "?size=1500", "?a=1=7", "?3?9", "?size=%204"]
+ARGUMENTS = ["", "?", *(f"?size={size}" for size in (0, 2, 100, 101, -1, 1500)), "?a=1=7", "?3?9", "?size=%204"]
 
 
 def _some_time(rng):
-    return seconds(rng.choice(MOMENTS)) + rng.choice([0, 0, 0, -1, 1, 30, 60, 61, -60, 120, 900, 1801, 3599, 3600, 4200])
+    offsets = [0, 0, 0, -1, 1, 30, 60, 61, -60, 120, 900, 1801, 3599, 3600, 4200]
+    return seconds(rng.choice(MOMENTS)) + rng.choice(offsets)
 
 
 def _search_log(rng):
@@ -87,7 +89,8 @@ def _log_lines(rng):
 
 
 def _api_requests(rng):
-    paths = [None, "", "count", "/", "/count/", "/count/2024/", "/2024", "count/2024", "/COUNT/2024", "/top/x", "/a?b/count/2024"]
+    paths = [None, "", "count", "/", "/count/", "/count/2024/", "/2024"]
+    paths += ["count/2024", "/COUNT/2024", "/top/x", "/a?b/count/2024"]
     for prefix in PREFIXES:
         paths += [f"/v1/count/{prefix}"] * 3 + [f"/popular/{prefix}{argument}" for argument in rng.sample(ARGUMENTS, 5)]
     data = [
@@ -100,12 +103,14 @@ def _api_requests(rng):
 def _report_ranges(rng):
     bounds = [(None, 5), (5, None), (7, 7), (-(2**63), 2**63 - 1), (2**62, 2**63 - 1), (-86400, 0), (0, 4102444800)]
     bounds += [(_some_time(rng), _some_time(rng)) for _ in range(50)]
-    return [(number, *pair, rng.choice([None, 0, -1, -2, 1, 3, 10])) for number, pair in enumerate(bounds + bounds[3:12])]
+    sizes = [None, 0, -1, -2, 1, 3, 10]
+    return [(number, *pair, rng.choice(sizes)) for number, pair in enumerate(bounds + bounds[3:12])]
 
 
 def _store(rng):
     urls = [(2 * number, url) for number, url in enumerate(sorted(set(URLS))[::2] + ["never hit"])]
-    hits = [(3 * number, rng.choice([0, 0, 0, 1, 2, 3, 5, 8]), _some_time(rng), rng.randrange(30)) for number in range(400)]
+    chunks = [0, 0, 0, 1, 2, 3, 5, 8]
+    hits = [(3 * number, rng.choice(chunks), _some_time(rng), rng.randrange(30)) for number in range(400)]
     hits += [(5000, 9, seconds(MOMENTS[1]), 77), (5001, 10, seconds(MOMENTS[5]), 0), (5002, 10, seconds(MOMENTS[6]), 0)]
 
     def span(chunk):

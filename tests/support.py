@@ -113,7 +113,7 @@ def assert_same_table(actual, expected):
     def counted(table):
         return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in tuples(table))
 
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     got, wanted = counted(actual), counted(expected)
     assert (list(got - wanted)[:3], list(wanted - got)[:3]) == ([], [])
 

@@ -64,7 +64,8 @@ def test_slices_are_even_although_keys_are_not(skewed):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(spark, skewed, either_route, how):
     table = skewed[1].union(frame(spark, "id bigint, key bigint, value bigint", [(n, None, 0) for n in range(20)]))
-    lookup = frame(spark, "key int, label string", [(0, "again"), (None, "none")] + [(n, str(n)) for n in range(0, 60, 2)])
+    labels = [(0, "again"), (None, "none")] + [(key, str(key)) for key in range(0, 60, 2)]
+    lookup = frame(spark, "key int, label string", labels)
     assert rows(join_lookup(table, lookup, ["key"], how)) == rows(table.join(lookup, "key", how))
 
 
@@ -86,7 +87,8 @@ def test_size_check_counts_bytes_and_not_only_rows(spark, settings):
 
 def test_second_shares_exactly_one_block_with_each_range_that_holds_it(spark):
     rng = random.Random(5)
-    times = sorted({unit * rng.randrange(-3, 4) + rng.choice([-1, 0, 1]) for unit in (7, 60, 3600, DAY, 1024 * DAY) * 20})
+    units = (7, 60, 3600, DAY, 1024 * DAY)
+    times = sorted({unit * rng.randrange(-3, 4) + rng.choice([-1, 0, 1]) for unit in units * 20})
     ranges = [(rng.choice(times), rng.choice(times)) for _ in range(150)] + [(-(2**63), 2**63 - 1)]
     points = with_enclosing_blocks(frame(spark, "time bigint", [(time,) for time in times]), "time")
     cover = with_covering_blocks(frame(spark, "lo_s bigint, hi_s bigint", [*ranges, (None, 5), (5, None)]))

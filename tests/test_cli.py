@@ -24,7 +24,8 @@ def test_store_is_built_asked_and_maintained(spark, run, tmp_path):
     assert run("ingest", logs, store, "--chunk-rows", 2) == "added 3 rows in 2 chunks, with 3 new urls\n"
     assert run("count", store, "2024") == "{ count: 2 }\n"
     assert json.loads(run("count", store, "2024", "--calendar-years", "--json")) == {"count": 3}
-    assert run("popular", store, "2024-12", "--size", 3) == '{\n\t "queries": [\n\t   { "query": "c","count":"1"}\n\t]\n}\n'
+    body = '{\n\t "queries": [\n\t   { "query": "c","count":"1"}\n\t]\n}\n'
+    assert run("popular", store, "2024-12", "--size", 3) == body
     assert "malformed period '2024-13'" in run("count", store, "2024-13", status=1)
 
     run("expire", store, "2024-03-02")

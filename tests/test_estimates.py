@@ -21,7 +21,9 @@ def crowded_dir(tmp_path_factory):
         SELECT n AS seq, TIMESTAMP '2024-11-30' + to_seconds(n * 7919 % 259200) AS ts,
                if(n < 200000, 'rare ' || n % 150000, 'frequent ' || floor(sqrt(n - 200000) / 8)) AS url
         FROM range(300000) AS numbers(n)"""
-    hits = f"SELECT seq AS row_id, 0::BIGINT AS chunk_id, epoch(ts)::BIGINT AS epoch_s, seq % 170000 AS url_id FROM ({log})"
+    hits = f"""
+        SELECT seq AS row_id, 0::BIGINT AS chunk_id, epoch(ts)::BIGINT AS epoch_s, seq % 170000 AS url_id
+        FROM ({log})"""
     for name, sql in (("search_log", log), ("store_hits", hits)):
         pq.write_table(duck(data_dir, sql), f"{data_dir}/{name}.parquet", row_group_size=40_000)
     return data_dir
@@ -58,7 +60,8 @@ def test_distinct_urls_of_sliding_windows(spark, data_dir):
     sql = f"""
         WITH {HITS}
         SELECT window_start, count(*), count(DISTINCT url)
-        FROM (SELECT url, ts::DATE + to_hours(hour(ts) // 6 * 6 - unnest([0, 6, 12, 18])) AS window_start FROM hit) GROUP BY 1"""
+        FROM (SELECT url, ts::DATE + to_hours(hour(ts) // 6 * 6 - unnest([0, 6, 12, 18])) AS window_start FROM hit)
+        GROUP BY 1"""
     assert_close_counts(rows(streams.stream_approx_count(spark, data_dir)), duck(data_dir, sql))
 
 
@@ -88,7 +91,9 @@ def test_heavy_hitters_of_months(spark, data_dir):
 
 
 def test_hits_of_given_urls(spark, data_dir):
-    sql = f"WITH {HITS} SELECT url_id, count(ts), (SELECT count(*) FROM hit) FROM store_urls LEFT JOIN hit USING (url) GROUP BY 1"
+    sql = f"""
+        WITH {HITS}
+        SELECT url_id, count(ts), (SELECT count(*) FROM hit) FROM store_urls LEFT JOIN hit USING (url) GROUP BY 1"""
     exact, estimated = sorted(tuples(duck(data_dir, sql))), rows(estimates.approx_url_hits(spark, data_dir))
     assert [row[0] for row in estimated] == [row[0] for row in exact]
     excess = [a[1] - b[1] for a, b in zip(estimated, exact)]
@@ -97,10 +102,12 @@ def test_hits_of_given_urls(spark, data_dir):
 
 
 def test_quantiles_of_hits_per_url(spark, data_dir):
-    exact = dict(tuples(duck(data_dir, f"WITH {DAILY_HITS} SELECT hit_day, list(hits ORDER BY hits) FROM daily GROUP BY 1")))
+    sql = f"WITH {DAILY_HITS} SELECT hit_day, list(hits ORDER BY hits) FROM daily GROUP BY 1"
+    exact = dict(tuples(duck(data_dir, sql)))
     estimated = rows(estimates.approx_hits_quantiles(spark, data_dir))
     assert [row[:2] for row in estimated] == [(day, len(exact[day])) for day in sorted(exact)]
     for day, n, *values in estimated:
         assert values == sorted(values)
         for share, value in zip((0.5, 0.9, 0.99), values):
-            assert value in {hits for place, hits in enumerate(exact[day], 1) if abs(place - share * n) <= 0.005 * n + 1}
+            places = [place for place, hits in enumerate(exact[day], 1) if hits == value]
+            assert any(abs(place - share * n) <= 0.005 * n + 1 for place in places)

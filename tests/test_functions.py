@@ -61,7 +61,10 @@ PERIODS = [
     ("4294969311-+8", "2015-08-01", "2015-09-01"),
 ]
 
-MALFORMED = ["", "abc", "2015-13", "2015-02-30", "2015-08-03 24", "2015-08-03 0:0:60", "2015-08-03 ", "0", "9999", "2015-1-1-x"]
+MALFORMED = [
+    *("", "abc", "0", "9999", "2015-13", "2015-02-30", "2015-1-1-x"),
+    *("2015-08-03 24", "2015-08-03 0:0:60", "2015-08-03 "),
+]
 
 
 def test_lines_are_read_leniently_and_refused_with_a_reason(spark):
@@ -92,7 +95,8 @@ def test_malformed_prefix_is_refused(prefix):
 @pytest.mark.parametrize("calendar_years", [False, True])
 def test_column_of_prefixes_is_read_like_a_single_one(spark, calendar_years):
     rng = random.Random(1)
-    parts = ["1", "02", "12", "23", "29", "+7", "0", "60"] * 4 + ["", "-1", "x", "4294967299", "-4294967291", "9" * 19, "1\n", "٣"]
+    odd_parts = ["", "-1", "x", "4294967299", "-4294967291", "9" * 19, "1\n", "٣"]
+    parts = ["1", "02", "12", "23", "29", "+7", "0", "60"] * 4 + odd_parts
     prefixes = {period[0] for period in PERIODS} | set(MALFORMED)
     for _ in range(3000):
         date = "-".join([rng.choice(["2024", "2023", "1", "9998", "1900"]), *rng.choices(parts, k=rng.randrange(4))])
@@ -136,7 +140,8 @@ def test_paths_are_classified_and_sized(spark):
 
 def test_normal_form_agrees_with_a_direct_decoder(spark):
     rng = random.Random(2)
-    pieces = ["%", "%2", "%25", "%20", "%22", "%4A", "%c3", "%A9", "%EF", "%bf", "%BD", "%ED%A0%80", "+", " ", '"', "Z", "İ", "�"]
+    escapes = ["%", "%2", "%25", "%20", "%22", "%4A", "%c3", "%A9", "%EF", "%bf", "%BD", "%ED%A0%80"]
+    pieces = [*escapes, "+", " ", '"', "Z", "İ", "\N{REPLACEMENT CHARACTER}"]
     urls = set(URLS) | {"".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(3000)}
 
     def normal(url):
@@ -146,7 +151,8 @@ def test_normal_form_agrees_with_a_direct_decoder(spark):
             pass
         return " ".join(filter(None, url.encode().lower().decode().split(" "))).strip(' "')
 
-    assert dict(rows(with_normal_url(frame(spark, "url string", [(url,) for url in urls])))) == {u: normal(u) for u in urls}
+    table = frame(spark, "url string", [(url,) for url in urls])
+    assert dict(rows(with_normal_url(table))) == {url: normal(url) for url in urls}
 
 
 def test_host_is_cut_from_a_link(spark):
@@ -156,7 +162,8 @@ def test_host_is_cut_from_a_link(spark):
 
 
 def test_bodies_in_both_forms(spark):
-    results = F.array(*(F.struct(F.lit(url).alias("url"), F.lit(hits).alias("hits")) for url, hits in (('a"\\%s', 7), ("", 2))))
+    entries = [('a"\\%s', 7), ("", 2)]
+    results = F.array(*(F.struct(F.lit(url).alias("url"), F.lit(hits).alias("hits")) for url, hits in entries))
     bodies = [body for form in (TEXT, JSON) for body in (form.count_body(F.lit(3)), form.popular_body(results))]
     count_text, popular_text, count_json, popular_json = spark.range(1).select(*bodies).first()
     assert count_text == "{ count: 3 }\n"

@@ -12,7 +12,8 @@ from tests.support import files_under, log_of, rows, stop_before_publishing, wri
 def test_stopped_load_resumes_without_losing_or_doubling_a_line(spark, tmp_path):
     # The malformed line is made up for this test.
     content = "2024-01-01\tu\n2024-01-01\tu\nbroken\n2024-01-02\tv\n"
-    inbox, output = write_files(tmp_path / "in", dict.fromkeys(["a.tsv", "b{1}.tsv", "c.tsv"], content)), str(tmp_path / "out")
+    inbox = write_files(tmp_path / "in", dict.fromkeys(["a.tsv", "b{1}.tsv", "c.tsv"], content))
+    output = str(tmp_path / "out")
     with stop_before_publishing(after=1):
         load_new_files(spark, inbox, output, files_per_step=1)
     assert load_report(spark, output).count() == 1

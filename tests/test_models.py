@@ -47,7 +47,7 @@ def test_spelling_groups_equal_brute_force(spark, finishing_edges):
     for length in [3, 4, 5, 8, 9, 15, 16, 17, 31, 32, 33, 63, 64, 65, 1088, 1089] * 3:
         phrase = "".join(rng.choices(letters, k=length))
         for _ in range(12):
-            place = rng.choice([0, len(phrase), len(phrase) - 1, 31, 32, 33, rng.randrange(length), rng.randrange(length)])
+            place = rng.choice([0, len(phrase), len(phrase) - 1, 31, 32, 33, *(rng.randrange(length) for _ in (1, 2))])
             phrase = phrase[:place] + rng.choice(["", *letters]) + phrase[place + rng.randrange(2) :] or "a"
             if rng.random() < 0.8:
                 phrases.add(phrase)
@@ -58,7 +58,8 @@ def test_spelling_groups_equal_brute_force(spark, finishing_edges):
 
 def test_forecast_beats_repeating_last_week_and_cannot_see_the_future(spark, sample_dir):
     week = models.traffic_forecast(spark, sample_dir).toArrow().to_pandas().sort_values("hour_start")
-    hourly = dict(tuples(duck(sample_dir, f"WITH {HITS} SELECT epoch(ts)::BIGINT // 3600 * 3600, count(*) FROM hit GROUP BY 1")))
+    sql = f"WITH {HITS} SELECT epoch(ts)::BIGINT // 3600 * 3600, count(*) FROM hit GROUP BY 1"
+    hourly = dict(tuples(duck(sample_dir, sql)))
     hours = range(CUTOFF, CUTOFF + WEEK, HOUR)
     assert list(week.actual_hits) == [hourly.get(hour, 0) for hour in hours]
     assert list(week.last_week_hits) == [hourly.get(hour - WEEK, 0) for hour in hours]
@@ -105,10 +106,12 @@ def test_return_model_with_little_to_learn_from(spark, hits):
 
 def test_rhythm_clusters_are_a_good_partition(spark, sample_dir):
     counts = defaultdict(lambda: np.zeros(24))
-    for url, hour, hits in tuples(duck(sample_dir, f"WITH {HITS} SELECT url, hour(ts), count(*) FROM hit GROUP BY ALL")):
+    sql = f"WITH {HITS} SELECT url, hour(ts), count(*) FROM hit GROUP BY ALL"
+    for url, hour, hits in tuples(duck(sample_dir, sql)):
         counts[url][hour] = hits
     result = rows(models.url_rhythm_clusters(spark, sample_dir))
-    assert [row[:3] for row in result] == sorted((url, c.sum(), c.argmax()) for url, c in counts.items() if c.sum() >= 20)
+    frequent = [(url, hours.sum(), hours.argmax()) for url, hours in counts.items() if hours.sum() >= 20]
+    assert [row[:3] for row in result] == sorted(frequent)
 
     profiles, clusters = np.array([counts[row[0]] / row[1] for row in result]), np.array([row[3] for row in result])
     assert set(clusters) == {0, 1, 2, 3}

@@ -70,9 +70,11 @@ def test_overlapping_ranges_equal_brute_force(spark, either_route):
     rng = random.Random(6)
     times = [unit * rng.randrange(-2, 3) + rng.choice([-1, 0, 1]) for unit in (60, 3600, DAY) * 10]
     hits = [(rng.choice(times), rng.choice(["hot", "hot", "", *"abcdefgh"])) for _ in range(300)]
-    ranges = [(number, rng.choice(times), rng.choice(times), rng.choice([None, 0, 2, 5, 2**31])) for number in range(60)]
+    sizes = [None, 0, 2, 5, 2**31]
+    ranges = [(number, rng.choice(times), rng.choice(times), rng.choice(sizes)) for number in range(60)]
     ranges += [(100 + number, -DAY, DAY, top_n) for number, top_n in enumerate([None, None, 1, 3, 3, 4, 8, 9, 5000])]
-    scan = RangeScan(hits_of(log_of(spark, hits)), frame(spark, "id bigint, lo_s bigint, hi_s bigint, top_n bigint", ranges))
+    table = frame(spark, "id bigint, lo_s bigint, hi_s bigint, top_n bigint", ranges)
+    scan = RangeScan(hits_of(log_of(spark, hits)), table)
 
     totals, lists = [], []
     for number, lo_s, hi_s, top_n in ranges:
@@ -87,7 +89,8 @@ def test_overlapping_ranges_equal_brute_force(spark, either_route):
 
 
 def test_bad_requests_get_a_status_and_do_not_stop_the_others(spark, log):
-    paths = ["/count/2024", "/count/2020", "/popular/2024?size=1", "/popular/2024", None, "/count/", "/count/x", "/top/2024"]
+    paths = ["/count/2024", "/count/2020", "/popular/2024?size=1", "/popular/2024"]
+    paths += [None, "/count/", "/count/x", "/top/2024"]
     validated = validate_requests(requests_of(spark, paths))
     assert rows(respond(log, validated, JSON), "request_id", "n_results", "body") == [
         (0, None, '{"count":5}'),
@@ -104,7 +107,8 @@ def test_bad_requests_get_a_status_and_do_not_stop_the_others(spark, log):
 
 
 def test_precomputed_requests_do_not_touch_the_log(spark, log):
-    validated = validate_requests(requests_of(spark, ["/count/2024", "/popular/2024-01?size=1", "/count/2024-01-01%2000:00"]))
+    paths = ["/count/2024", "/popular/2024-01?size=1", "/count/2024-01-01%2000:00"]
+    validated = validate_requests(requests_of(spark, paths))
     responses = respond_from_precomputed(log.limit(0), precompute_answers(log), validated, form=JSON)
     assert rows(responses) == [
         (0, "precomputed", '{"count":5}'),

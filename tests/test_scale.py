@@ -14,7 +14,8 @@ QUERIES = ready_made_queries()
 
 # The queries that choose between a broadcast and a shuffle, or between a short and a long list.
 SIZE_DEPENDENT = [
-    *("popular_period", "batch_count", "batch_popular", "answer_requests", "precomputed_answers", "count_as_of_request"),
+    *("popular_period", "batch_count", "batch_popular", "answer_requests"),
+    *("precomputed_answers", "count_as_of_request"),
     *("read_log_files", "duplicate_files", "ingest_strict", "dict_encode", "merge_logs", "zone_map", "chunk_prune"),
     *("ingest_log", "store_count", "store_popular", "store_audit", "store_append", "store_compact", "dict_compact"),
     *("rolling_popular", "popular_rank_changes", "stream_dictionary", "stream_dedup", "stream_spike_alerts"),
@@ -25,8 +26,11 @@ LARGEST_COMPILED_METHOD = 8000
 
 
 def test_routes_for_large_tables_give_the_same_results(spark, odd_dir, as_if_large, subtests):
+    def run(name):
+        return QUERIES[name](spark, odd_dir).toArrow()
+
     with ThreadPoolExecutor(max_workers=6) as pool:
-        results = {name: pool.submit(lambda query: query(spark, odd_dir).toArrow(), QUERIES[name]) for name in SIZE_DEPENDENT}
+        results = {name: pool.submit(run, name) for name in SIZE_DEPENDENT}
     for name, result in results.items():
         with subtests.test(name):
             assert_same_table(result.result(), duck(odd_dir, checking_sql(QUERIES[name])))

@@ -27,10 +27,10 @@ def days(spark, start, end):
     return spark.range(start, end).selectExpr("id", "date_add('2024-01-01', cast(id % 3 AS int)) AS day")
 
 
-def test_lines_keep_their_bytes_and_places_across_splits(spark, tmp_path, settings):
+def test_lines_keep_their_bytes_and_places_across_splits(spark, tmp_path, settings, monkeypatch, as_if_large):
     # The corrupt bytes are made up for this test.
     odd = [b"", b"\r", b"a\rb", b'"quoted"\t\\', b"\xff\x00", b""]
-    files = {"b long.tsv": odd + [b"line %d" % n for n in range(3000)], "a.tsv.gz": odd * 300, "c%41.tsv": [b""]}
+    files = {"b long.tsv": odd + [b"line %d" % n for n in range(3000)], "a.tsv.gz": odd * 300, "c%41.gz": [b""]}
     lines = [(name, line) for name, content in files.items() for line in content]
     table = frame(spark, SCHEMAS["log_lines"], [(number - 99, *line) for number, line in enumerate(lines)][::-1])
     folder = tmp_path / "my logs"
@@ -38,6 +38,7 @@ def test_lines_keep_their_bytes_and_places_across_splits(spark, tmp_path, settin
     assert sorted(path.name for path in folder.iterdir()) == sorted(files)
     assert gzip.decompress((folder / "a.tsv.gz").read_bytes()) == b"\n".join(files["a.tsv.gz"]) + b"\n"
 
+    monkeypatch.setattr("logtally.sources.text.LARGE_GZIP_BYTES", 100)
     settings({"spark.sql.files.maxPartitionBytes": "2500", "spark.sql.files.openCostInBytes": "1"})
     expected = [(line_no, name, line) for name in sorted(files) for line_no, line in enumerate(files[name], 1)]
     assert rows(read_lines(spark, str(folder))) == [(line_id, *line) for line_id, line in enumerate(expected, 1)]
@@ -65,7 +66,8 @@ def test_failed_update_publishes_nothing_and_is_written_over(spark, tmp_path):
 
     with updating(spark, folder) as update:
         update.append(NUMBERS, spark.range(5, 6))
-    assert rows(spark.read.parquet(f"{folder}/numbers"), "id") == rows(TableSet(spark, folder).read(NUMBERS)) == [(0,), (1,), (5,)]
+    assert rows(TableSet(spark, folder).read(NUMBERS)) == [(0,), (1,), (5,)]
+    assert rows(spark.read.parquet(f"{folder}/numbers"), "id") == [(0,), (1,), (5,)]
 
 
 def test_replacing_partitions_leaves_other_files_alone(spark, tmp_path):
