@@ -9,9 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.periods import MalformedPeriod, parse_period
+from logtally.functions.periods import parse_period
 from logtally.functions.responses import JSON, TEXT, Format
-from logtally.ingest.quarantine import POLICIES, MalformedLine
+from logtally.ingest.quarantine import POLICIES
 from logtally.operators.answers import validate_requests
 from logtally.operators.layout import CHUNK_ROWS
 from logtally.operators.ranking import ranked_list
@@ -47,6 +47,14 @@ def _popular(spark: SparkSession, args: Arguments) -> None:
     sys.stdout.write(body.first()[0])
 
 
+def _get(spark: SparkSession, args: Arguments) -> None:
+    request = validate_requests(spark.range(1).select(F.lit(args.path).alias("request_path")), args.calendar_years)
+    response = queries.respond(open_store(spark, args.store), request, _form(args)).first()
+    if response.body is None:
+        raise ValueError(f"cannot read {args.path!r}: {response.status}")
+    sys.stdout.write(response.body)
+
+
 def _answer(spark: SparkSession, args: Arguments) -> None:
     requests = spark.read.schema(SCHEMAS["api_requests"]).parquet(args.requests)
     validated = validate_requests(requests, args.calendar_years)
@@ -98,18 +106,19 @@ def _parser() -> argparse.ArgumentParser:
     append = command("append", _load, "add the new files of a folder to a store", "logs", "store")
     count = command("count", _count, "count the distinct urls of a period", "store", "prefix")
     popular = command("popular", _popular, "list the most searched urls of a period", "store", "prefix")
+    get = command("get", _get, "answer one request path, such as /popular/2024-12?size=3", "store", "path")
     answer = command("answer", _answer, "answer a Parquet table of requests", "store", "requests", "output")
     compact = command("compact", _compact, "merge a store's chunks into full, sorted ones", "store")
     command("expire", _expire, "delete the rows before the start of a period", "store", "before")
     command("audit", _audit, "check a store's headers, order and ids", "store")
-    command("superseded", _superseded, "list the folders that only earlier versions use", "folder")
+    command("superseded", _superseded, "list the folders that are no longer in use", "folder")
     run = command("run", _run, "run a ready-made query over a data folder")
 
     for subparser in (ingest, append, compact):
         subparser.add_argument("--chunk-rows", type=int, default=CHUNK_ROWS)
     for subparser in (ingest, append):
         subparser.add_argument("--on-bad-line", choices=POLICIES, default="quarantine")
-    for subparser in (count, popular, answer):
+    for subparser in (count, popular, get, answer):
         subparser.add_argument("--json", action="store_true", help="answer in valid JSON instead of the text form")
         subparser.add_argument("--calendar-years", action="store_true", help="let a leap year last 366 days")
     popular.add_argument("--size", type=int, required=True)
@@ -125,7 +134,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (MalformedPeriod, MalformedLine, FileNotFoundError) as error:
+    except (ValueError, OSError) as error:
         print(f"logtally: {error}", file=sys.stderr)
         return 1
     return 0

@@ -1,31 +1,35 @@
 """Stored answers for the periods that most requests name, so that those need no scan of the log.
 
-Standard periods are calendar hours, days and months, and the 365 days from each 1 January.
+Standard periods are calendar hours, days and months, and the 365 days from each 1 January. One that
+the stored table does not list had no hit, so it needs no scan either.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.periods import FIXED_YEAR
-from logtally.functions.responses import TEXT, Format
+from logtally.functions.periods import FIXED_YEAR, parse_period
+from logtally.functions.responses import TEXT, Format, with_bodies
 from logtally.functions.times import DAY, HOUR, month_length, period_start
-from logtally.operators.answers import questions_of, respond, with_bodies
+from logtally.operators import answers, periods
 from logtally.operators.hits import hit_count, hit_sum, hits_of
-from logtally.operators.ranges import RANGE
+from logtally.operators.joins import join_lookup
+from logtally.operators.ranges import RANGE, first_results
 from logtally.operators.ranking import by_hits, ranked_list, top_per_group
 
 STORED_RESULTS = 100
 
 
 def _standard_periods(time: str) -> Column:
-    """The standard periods that start in the hour, day, month and year of an epoch second."""
-    periods = []
+    """The standard periods that start with the hour, day, month and year of an epoch second."""
+    bounds = []
     for grain, length in (("hour", HOUR), ("day", DAY), ("month", month_length(time)), ("year", FIXED_YEAR)):
         start = period_start(time, grain)
-        periods.append(F.struct(start.alias("lo_s"), (start + length).alias("hi_s")))
-    return F.array(*periods)
+        bounds.append(F.struct(start.alias("lo_s"), (start + length).alias("hi_s")))
+    return F.array(*bounds)
 
 
 def precompute_answers(log: DataFrame, stored_results: int = STORED_RESULTS) -> DataFrame:
@@ -37,26 +41,44 @@ def precompute_answers(log: DataFrame, stored_results: int = STORED_RESULTS) ->
     return totals.join(lists, RANGE)
 
 
-def respond_from_precomputed(
-    log: DataFrame,
-    precomputed: DataFrame,
-    validated: DataFrame,
-    stored_results: int = STORED_RESULTS,
-    form: Format = TEXT,
-) -> DataFrame:
-    """The ``body`` of each valid request, and whether it was ``served_from`` ``precomputed`` or the ``log``.
-
-    A standard period that the table does not list had no hit, so it needs no scan either.
-    """
-    is_standard = F.array_contains(_standard_periods("lo_s"), F.struct(*RANGE))
-    is_stored = is_standard & (F.coalesce("top_n", F.lit(0)) <= stored_results)
-    valid = validated.where("status = 'ok'")
-    stored = valid.where(is_stored).withColumn("served_from", F.lit("precomputed"))
-    others = valid.where(~is_stored).withColumn("served_from", F.lit("log"))
-
-    # A period is asked at most stored_results + 2 different questions, so this join has no hot key.
-    results = F.slice("results", 1, F.col("top_n").cast("int"))
-    body = F.when(F.isnull("top_n"), form.count_body(F.col("distinct_urls"))).otherwise(form.popular_body(results))
-    answers = questions_of(stored).join(precomputed, RANGE).withColumns({"n_results": F.size(results), "body": body})
-    responses = with_bodies(stored, answers, form).unionByName(respond(log, others, form))
-    return responses.select("request_id", "served_from", "body")
+@dataclass(frozen=True)
+class PrecomputedLog:
+    """A log together with the stored result of :func:`precompute_answers`. The route never changes an answer."""
+
+    log: DataFrame
+    table: DataFrame
+    stored_results: int = STORED_RESULTS
+
+    def count(self, prefix: str) -> DataFrame:
+        """As :func:`logtally.count`."""
+        row = self._stored_row(prefix)
+        if row is None:
+            return periods.count(self.log, prefix)
+        return row.selectExpr("coalesce(max(distinct_urls), 0) AS distinct_urls")
+
+    def popular(self, prefix: str, size: int) -> DataFrame:
+        """As :func:`logtally.popular`."""
+        row = self._stored_row(prefix)
+        if row is None or not 0 <= size <= self.stored_results:
+            return periods.popular(self.log, prefix, size)
+        results = f"slice(results, 1, {size})"
+        return row.selectExpr(f"inline({results})", f"bigint(size({results})) AS n_results")
+
+    def respond(self, validated: DataFrame, form: Format = TEXT) -> DataFrame:
+        """The ``body`` of each valid request, and whether it was ``served_from`` ``precomputed`` or the ``log``."""
+        is_standard = F.array_contains(_standard_periods("lo_s"), F.struct(*RANGE))
+        is_stored = is_standard & (F.coalesce("top_n", F.lit(0)) <= self.stored_results)
+        valid = validated.where("status = 'ok'")
+        looked_up = join_lookup(valid.where(is_stored), self.table, RANGE, "left")
+        from_table = with_bodies(looked_up.withColumn("results", first_results()), form)
+        from_log = answers.respond(self.log, valid.where(~is_stored), form)
+        return from_table.selectExpr("request_id", "'precomputed' AS served_from", "body").union(
+            from_log.selectExpr("request_id", "'log'", "body")
+        )
+
+    def _stored_row(self, prefix: str) -> DataFrame | None:
+        """A prefix names a standard period if that is an hour on the hour, or a day or more from midnight."""
+        lo_s, hi_s = parse_period(prefix)
+        if hi_s - lo_s < HOUR or lo_s % min(hi_s - lo_s, DAY):
+            return None
+        return self.table.where(f"lo_s = {lo_s} AND hi_s = {hi_s}")

@@ -17,7 +17,7 @@ from logtally.operators.answers import (
     respond,
     validate_requests,
 )
-from logtally.operators.precomputed import precompute_answers, respond_from_precomputed
+from logtally.operators.precomputed import PrecomputedLog, precompute_answers
 from logtally.plans.shared_sql import ANSWERS, HITS, LINES, REQUESTS
 from logtally.plans.staging import output_path, unpack_log_files
 from logtally.reports.workload import requested_periods, workload_profile
@@ -109,7 +109,7 @@ def precomputed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the answers of all standard periods, serve requests from them, and scan the log only for the rest."""
     log, validated = _log_and_requests(spark, data_dir)
     precomputed = write_table(precompute_answers(log), output_path(spark, "precomputed"))
-    return respond_from_precomputed(log, precomputed, validated)
+    return PrecomputedLog(log, precomputed).respond(validated)
 
 
 PRECOMPUTED_ANSWERS_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,11 +29,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def make_folder(spark: SparkSession, folder: str) -> str:
-    """Create a folder if it is missing, and return its full URI."""
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder if it is missing."""
     filesystem, location = locate(spark, folder)
     filesystem.mkdirs(location)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
+def remove_own(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that the caller has just made under a random name."""
+    filesystem, location = locate(spark, own_folder)
+    filesystem.delete(location, True)
+
+
+def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its public name; refuses to replace an existing one."""
+    filesystem, target = locate(spark, path)
+    if filesystem.exists(target) or not filesystem.rename(locate(spark, draft)[1], target):
+        raise FileExistsError(f"{path} exists already")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -46,12 +60,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that readers see whole or not at all; refuses to replace an existing one."""
-    filesystem, target = locate(spark, f"{folder}/{name}")
-    _, draft = locate(spark, f"{folder}/_{name}")
-    stream = filesystem.create(draft, True)
+    draft = f"{folder}/_{uuid.uuid4().hex}"
+    filesystem, location = locate(spark, draft)
+    stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(target) or not filesystem.rename(draft, target):
-        raise FileExistsError(f"{folder}/{name} was created by another writer")
+    move_into_place(spark, draft, f"{folder}/{name}")

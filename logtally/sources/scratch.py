@@ -15,7 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.sources.files import locate, make_folder
+from logtally.sources.files import locate, make_folder, remove_own
 from logtally.sources.tables import write_table
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -33,12 +33,12 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def _remove_later(spark: SparkSession, own_folder: str) -> None:
-    filesystem, location = locate(spark, own_folder)
     cleanup = _cleanup.get()
     if cleanup is None:
+        filesystem, location = locate(spark, own_folder)
         filesystem.deleteOnExit(location)
     else:
-        cleanup.callback(lambda: filesystem.delete(location, True))
+        cleanup.callback(remove_own, spark, own_folder)
 
 
 @contextmanager

@@ -3,21 +3,22 @@
 Jobs that update several tables, or that must take effect exactly once, write their output to fresh
 folders and then publish one small manifest that lists the folders now in use::
 
-    <folder>/<table>/version=7/[<partition>=<value>/]part-*.parquet
+    <folder>/<table>/version=7_<attempt>/[<partition>=<value>/]part-*.parquet
     <folder>/manifests/7.json
 
-Readers follow the newest manifest, so they never see half of an update. A run that stops early has
-published nothing, and the next run writes the same version again. Published files are never changed
-or deleted; :meth:`TableSet.superseded` lists those that are no longer in use. One writer at a time
-may work on a folder.
+Readers follow the newest manifest, so they never see half of an update. A run that fails has
+published nothing and removes what it wrote. Nothing else is ever changed or deleted:
+:meth:`TableSet.superseded` lists what earlier versions, or runs that were killed, have left behind.
+Of two writers that race for a version, the later one fails.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -28,7 +29,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logtally.sources.files import create_text, exists, list_names, read_text
+from logtally.sources.files import create_text, exists, list_names, read_text, remove_own
 from logtally.sources.scratch import scratch_scope
 from logtally.sources.tables import PARQUET_OPTIONS
 
@@ -60,7 +61,7 @@ class Table:
 
 
 def _version_of(part: str) -> int:
-    return int(part.partition("/")[0].removeprefix("version="))
+    return int(part.removeprefix("version=").partition("_")[0])
 
 
 def _latest_version(spark: SparkSession, folder: str) -> int:
@@ -107,12 +108,12 @@ class TableSet:
         return {date.fromisoformat(part.rpartition("=")[2]) for part in self._parts_of(table)}
 
     def superseded(self) -> list[str]:
-        """The folders that only earlier versions use. Their owner may delete them once no job reads those."""
+        """The folders that neither this version nor a later one uses. They may be deleted once no job reads them."""
         unused = []
-        for name, parts in self._parts.items():
-            in_use, root = set(parts), f"{self.folder}/{name}"
+        for name in list_names(self.spark, self.folder):
+            in_use, root = set(self._parts.get(name, [])), f"{self.folder}/{name}"
             for version in list_names(self.spark, root):
-                if _version_of(version) <= self.version:
+                if version.startswith("version=") and _version_of(version) <= self.version:
                     children = [child for child in list_names(self.spark, f"{root}/{version}") if "=" in child]
                     leaves = [f"{version}/{child}" for child in children] or [version]
                     unused += [f"{root}/{leaf}" for leaf in leaves if leaf not in in_use]
@@ -140,6 +141,7 @@ class Update(TableSet):
     def __init__(self, spark: SparkSession, folder: str, background: ThreadPoolExecutor) -> None:
         super().__init__(spark, folder)
         self.version += 1
+        self._own_folder = f"version={self.version}_{uuid.uuid4().hex[:12]}"
         self._background = background
         self._writes: dict[str, Future[list[str]]] = {}
         self._published_state = dict(self.state)
@@ -178,6 +180,13 @@ class Update(TableSet):
             manifest = json.dumps({"state": self.state, "tables": tables})
             create_text(self.spark, f"{self.folder}/manifests", f"{self.version}.json", manifest)
 
+    def discard(self) -> None:
+        """Remove the folders that this update has written, unless its version has been published."""
+        wait(self._writes.values())
+        if not exists(self.spark, f"{self.folder}/manifests/{self.version}.json"):
+            for name in self._writes:
+                remove_own(self.spark, f"{self.folder}/{name}/{self._own_folder}")
+
     def _parts_of(self, table: Table) -> list[str]:
         return self._writes[table.name].result() if table.name in self._writes else super()._parts_of(table)
 
@@ -187,18 +196,14 @@ class Update(TableSet):
     def _write(self, table: Table, rows: DataFrame, keep: list[str], **options: Any) -> None:
         if table.name in self._writes:
             raise ValueError(f"table {table.name!r} was already written in this update")
-        if exists(self.spark, f"{self.folder}/manifests/{self.version}.json"):
-            raise FileExistsError(f"version {self.version} of {self.folder} was published by another writer")
-        version = f"version={self.version}"
-        target = f"{self.folder}/{table.name}/{version}"
-        writer = rows.to(table.schema).write.options(partitionOverwriteMode="static", **PARQUET_OPTIONS, **options)
+        target = f"{self.folder}/{table.name}/{self._own_folder}"
+        writer = rows.to(table.schema).write.options(**PARQUET_OPTIONS, **options)
 
         def write() -> list[str]:
-            # All that can be in the way is what a stopped attempt at this same version has left.
-            writer.parquet(target, mode="overwrite", partitionBy=table.partition_by)
+            writer.parquet(target, partitionBy=table.partition_by)
             if table.partition_by is None:
-                return [*keep, version]
-            return [*keep, *(f"{version}/{name}" for name in list_names(self.spark, target))]
+                return [*keep, self._own_folder]
+            return [*keep, *(f"{self._own_folder}/{name}" for name in list_names(self.spark, target))]
 
         self._writes[table.name] = self._background.submit(inheritable_thread_target(self.spark)(write))
 
@@ -214,5 +219,9 @@ def drafting(spark: SparkSession, folder: str) -> Iterator[Update]:
 def updating(spark: SparkSession, folder: str) -> Iterator[Update]:
     """Publish everything written in the block at once, or nothing if it fails."""
     with drafting(spark, folder) as update:
-        yield update
-        update.publish()
+        try:
+            yield update
+            update.publish()
+        except BaseException:
+            update.discard()
+            raise

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.periods import WRAP, parse_period
-from logtally.functions.responses import TEXT, Format
+from logtally.functions.responses import TEXT, Format, with_bodies
 from logtally.functions.times import from_epoch
-from logtally.operators.answers import questions_of, render_responses
 from logtally.operators.dictionary import decode, decode_few, decode_handful
 from logtally.operators.hits import during
 from logtally.operators.joins import join_lookup
@@ -44,8 +43,8 @@ def popular_ranges(store: Store, ranges: DataFrame) -> DataFrame:
 
 
 def respond(store: Store, validated: DataFrame, form: Format = TEXT) -> DataFrame:
-    """Add the response ``body`` to validated requests, exactly as if they were asked of the decoded log."""
-    return render_responses(RangeScan(store.hits, questions_of(validated), "url_id", store.urls), validated, form)
+    """Add the response ``body`` to validated requests, as if they were asked of the decoded log."""
+    return with_bodies(RangeScan(store.hits, validated, "url_id", store.urls).answers(), form)
 
 
 def decoded_log(store: Store) -> DataFrame:

@@ -61,14 +61,17 @@ def start_closing_hours(
 
     def step(batch: DataFrame, update: Update) -> None:
         hits = hits_of(batch).select("seq", "ts", "url", "epoch_s", floor_to("epoch_s", HOUR).alias("hour_s"))
-        clocked = materialize(with_running_max(hits, "seq", "epoch_s", "clock_s", update.state.get("clock_s")))
-        clock_s = clocked.agg(F.max("clock_s")).first()[0]
+        clocked = with_running_max(hits, "seq", "epoch_s", "clock_s", update.state.get("clock_s"))
+        # Late hits keep their seq and ts, and so stay single rows; the others collapse into counts.
+        if_late = (F.when(F.col("clock_s") >= closes_at, F.col(name)).alias(name) for name in ("seq", "ts"))
+        groups = clocked.groupBy("hour_s", "url", *if_late)
+        rows = materialize(groups.agg(hit_count(), F.max("clock_s").alias("clock_s")))
+        clock_s = rows.agg(F.max("clock_s")).first()[0]
         if clock_s is None:
             return
         update.state["clock_s"] = clock_s
-        is_late = F.col("clock_s") >= closes_at
-        update.append(LATE_HITS, LATE_HITS.rebalanced(clocked.where(is_late)))
-        on_time = clocked.where(~is_late).selectExpr("hour_s", "url", "1 AS hits").unionByName(update.read(OPEN_HOURS))
+        update.append(LATE_HITS, LATE_HITS.rebalanced(rows.where("seq IS NOT NULL")))
+        on_time = rows.where("seq IS NULL").select("hour_s", "url", "hits").unionByName(update.read(OPEN_HOURS))
         counts = on_time.groupBy("hour_s", "url").agg(hit_sum())
         update.append(CLOSED_HOURS, _count_hours(counts.where(closes_at <= clock_s)))
         update.replace(OPEN_HOURS, counts.where(closes_at > clock_s))

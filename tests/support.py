@@ -89,7 +89,7 @@ def files_under(folder):
 
 @contextmanager
 def stop_before_publishing(after=0, error=InterruptedError):
-    """Expect the block to die with all its files written but not published, once ``after`` updates have succeeded."""
+    """Expect the block to die as if killed, its files written but not published, after so many good updates."""
     publish, allowed = Update.publish, iter(range(after))
 
     def publish_or_stop(update):
@@ -97,7 +97,7 @@ def stop_before_publishing(after=0, error=InterruptedError):
             raise InterruptedError
         publish(update)
 
-    with patch.object(Update, "publish", publish_or_stop), pytest.raises(error):
+    with patch.object(Update, "publish", publish_or_stop), patch.object(Update, "discard"), pytest.raises(error):
         yield
 
 

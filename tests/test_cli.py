@@ -26,12 +26,14 @@ def test_store_is_built_asked_and_maintained(spark, run, tmp_path):
     assert json.loads(run("count", store, "2024", "--calendar-years", "--json")) == {"count": 3}
     body = '{\n\t "queries": [\n\t   { "query": "c","count":"1"}\n\t]\n}\n'
     assert run("popular", store, "2024-12", "--size", 3) == body
+    assert run("get", store, "/1/queries/popular/2024-12-31%2000?size=3") == body
+    assert "bad_period" in run("get", store, "/favicon.ico", status=1)
     assert "malformed period '2024-13'" in run("count", store, "2024-13", status=1)
 
     run("expire", store, "2024-03-02")
     run("compact", store, "--dictionary")
     assert "ok" in run("audit", store)
-    assert f"{store}/headers/version=1" in run("superseded", store).splitlines()
+    assert f"{store}/headers/version=1_" in run("superseded", store)
 
     requests_of(spark, ["/count/2024-03"]).write.parquet(str(tmp_path / "requests"))
     run("answer", store, tmp_path / "requests", tmp_path / "responses")

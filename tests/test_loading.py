@@ -42,4 +42,6 @@ def test_rollup_counts_a_delivery_once_and_rewrites_only_its_days(spark, tmp_pat
         (date(2024, 1, 2), "u", 2),
         (date(2024, 1, 2), "v", 1),
     ]
-    assert TableSet(spark, folder).superseded() == [f"{folder}/daily_hits/version=1/hit_day=2024-01-02"]
+    rewritten, *left_by_the_stop = TableSet(spark, folder).superseded()
+    assert "/version=1_" in rewritten and rewritten.endswith("/hit_day=2024-01-02")
+    assert ["/version=2_" in path for path in left_by_the_stop] == [True] * 4

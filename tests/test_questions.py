@@ -10,11 +10,12 @@ import logtally
 from logtally.functions.responses import JSON
 from logtally.functions.times import DAY
 from logtally.operators.answers import rejected_requests, respond, validate_requests
-from logtally.operators.hits import hits_of
+from logtally.operators.hits import hits_of, merge_periods
 from logtally.operators.periods import count_periods, popular_periods
-from logtally.operators.precomputed import precompute_answers, respond_from_precomputed
+from logtally.operators.precomputed import PrecomputedLog, precompute_answers
 from logtally.operators.ranges import RangeScan
 from logtally.plans import requests as request_plans
+from logtally.sources.scratch import materialize
 from tests.support import duck, frame, log_of, ranking, requests_of, rows, seconds, tuples
 
 
@@ -109,7 +110,7 @@ def test_bad_requests_get_a_status_and_do_not_stop_the_others(spark, log):
 def test_precomputed_requests_do_not_touch_the_log(spark, log):
     paths = ["/count/2024", "/popular/2024-01?size=1", "/count/2024-01-01%2000:00"]
     validated = validate_requests(requests_of(spark, paths))
-    responses = respond_from_precomputed(log.limit(0), precompute_answers(log), validated, form=JSON)
+    responses = PrecomputedLog(log.limit(0), precompute_answers(log)).respond(validated, JSON)
     assert rows(responses) == [
         (0, "precomputed", '{"count":5}'),
         (1, "precomputed", '{"queries":[{"query":"b","count":"2"}]}'),
@@ -117,6 +118,21 @@ def test_precomputed_requests_do_not_touch_the_log(spark, log):
     ]
 
 
+def test_single_requests_get_the_same_answers_from_precomputed_ones(log):
+    precomputed = PrecomputedLog(log, materialize(precompute_answers(log, 3)), 3)
+    for prefix in ("2024", "2024-12", "2024-06-01", "2024-03-10 02", "2024 01", "2024-01-01 00:00", "2020"):
+        assert rows(precomputed.count(prefix)) == rows(logtally.count(log, prefix))
+        assert rows(precomputed.popular(prefix, 3)) == rows(logtally.popular(log, prefix, 3))
+    assert precomputed.popular("2024", 4).count() == 4
+
+
+def test_few_periods_cover_many_by_filling_the_narrowest_gaps():
+    periods = [logtally.Period(*bounds) for bounds in [(50, 60), (0, 10), (5, 8), (10, 12), (14, 20), (100, 101)]]
+    assert merge_periods(periods) == [(0, 12), (14, 20), (50, 60), (100, 101)]
+    assert merge_periods(periods, at_most=3) == [(0, 20), (50, 60), (100, 101)]
+    assert merge_periods(periods, at_most=1) == [(0, 101)]
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
 def test_json_bodies_parse_back_to_the_batch_answers(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

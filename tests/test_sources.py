@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, PythonException
+from pyspark.errors import AnalysisException
 
 import logtally
 from logtally.ingest.quarantine import read_log
@@ -35,7 +35,7 @@ def test_lines_keep_their_bytes_and_places_across_splits(spark, tmp_path, settin
     table = frame(spark, SCHEMAS["log_lines"], [(number - 99, *line) for number, line in enumerate(lines)][::-1])
     folder = tmp_path / "my logs"
     write_lines(table.repartition(4), str(folder))
-    assert sorted(path.name for path in folder.iterdir()) == sorted(files)
+    assert sorted(path.name for path in folder.iterdir() if path.suffix != ".crc") == sorted(files)
     assert gzip.decompress((folder / "a.tsv.gz").read_bytes()) == b"\n".join(files["a.tsv.gz"]) + b"\n"
 
     monkeypatch.setattr("logtally.sources.text.LARGE_GZIP_BYTES", 100)
@@ -45,7 +45,7 @@ def test_lines_keep_their_bytes_and_places_across_splits(spark, tmp_path, settin
 
 
 def test_file_name_cannot_leave_its_folder(spark, tmp_path):
-    with pytest.raises(PythonException, match="not a plain, visible file name"):
+    with pytest.raises(ValueError, match="not a plain, visible file name"):
         write_lines(frame(spark, SCHEMAS["log_lines"], [(1, "../escape.tsv", b"x")]), str(tmp_path / "logs"))
 
 
@@ -54,7 +54,7 @@ def test_raw_files_can_be_queried_without_an_ingest(spark, tmp_path):
     assert rows(logtally.popular(read_log(spark, folder), "2024", 5), "url", "hits") == [("u", 2), ("v", 1)]
 
 
-def test_failed_update_publishes_nothing_and_is_written_over(spark, tmp_path):
+def test_failed_update_publishes_nothing_and_leaves_nothing(spark, tmp_path):
     folder = str(tmp_path)
     with updating(spark, folder) as update:
         update.append(NUMBERS, spark.range(2))
@@ -83,7 +83,18 @@ def test_replacing_partitions_leaves_other_files_alone(spark, tmp_path):
     assert rows(after.read(BY_DAY, {first, second})) == [(9, first)]
     assert before.read(BY_DAY).count() == 6
     assert old_files.items() <= files_under(tmp_path).items()
-    assert after.superseded() == [f"{folder}/by_day/version=1/day={day}" for day in (first, second)]
+    [old] = (tmp_path / "by_day").glob("version=1_*")
+    assert after.superseded() == [f"{old}/day={day}" for day in (first, second)]
+
+
+def test_later_of_two_racing_writers_fails_and_harms_nothing(spark, tmp_path):
+    folder = str(tmp_path)
+    with pytest.raises(FileExistsError), updating(spark, folder) as slow:
+        with updating(spark, folder) as fast:
+            fast.append(NUMBERS, spark.range(1))
+        slow.append(NUMBERS, spark.range(5, 9))
+    [leftover] = TableSet(spark, folder).superseded()
+    assert (rows(TableSet(spark, folder).read(NUMBERS)), spark.read.parquet(leftover).count()) == ([(0,)], 4)
 
 
 def test_plain_table_is_never_overwritten(spark, tmp_path):
