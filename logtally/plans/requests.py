@@ -2,39 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.functions.requests import parse_requests
 from logtally.functions.responses import JSON
 from logtally.functions.times import from_epoch
-from logtally.operators.answers import (
-    answer_counts,
-    answer_popular,
-    counts_as_of_receipt,
-    rejected_requests,
-    respond,
-    validate_requests,
-)
+from logtally.operators.answers import answer_counts, answer_popular, counts_as_of_receipt, respond, validate_requests
 from logtally.operators.precomputed import PrecomputedLog, precompute_answers
 from logtally.plans.shared_sql import ANSWERS, HITS, LINES, REQUESTS
 from logtally.plans.staging import output_path, unpack_log_files
 from logtally.reports.workload import requested_periods, workload_profile
-from logtally.service import ingest_and_answer
+from logtally.service import ingest_and_answer, write_answers
 from logtally.sources.scratch import work_folder
 from logtally.sources.tables import read_table, write_json, write_table
 
 
 def _log_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "search_log"), validate_requests(read_table(spark, data_dir, "api_requests"))
-
-
-def _write_answers(spark: SparkSession, data_dir: str, answer: Callable[..., DataFrame]) -> DataFrame:
-    log, validated = _log_and_requests(spark, data_dir)
-    folder = work_folder(spark, "batch")
-    write_table(rejected_requests(validated), f"{folder}/rejected")
-    return write_table(answer(log, validated), f"{folder}/answers")
+    return read_table(spark, data_dir, "search_log"), read_table(spark, data_dir, "api_requests")
 
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +57,7 @@ GROUP BY 1, 2, 3
 
 def batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all count requests in one job and write the answers; bad requests are set aside with their status."""
-    return _write_answers(spark, data_dir, answer_counts)
+    return write_answers(*_log_and_requests(spark, data_dir), work_folder(spark, "batch"), answer_counts)
 
 
 BATCH_COUNT_SQL = f"WITH {HITS}, {REQUESTS}, {ANSWERS} SELECT * FROM count_answer"
@@ -81,7 +65,7 @@ BATCH_COUNT_SQL = f"WITH {HITS}, {REQUESTS}, {ANSWERS} SELECT * FROM count_answe
 
 def batch_popular(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all popular requests in one job and write the answers; bad requests are set aside with their status."""
-    return _write_answers(spark, data_dir, answer_popular)
+    return write_answers(*_log_and_requests(spark, data_dir), work_folder(spark, "batch"), answer_popular)
 
 
 BATCH_POPULAR_SQL = f"WITH {HITS}, {REQUESTS}, {ANSWERS} SELECT * FROM popular_answer"
@@ -89,9 +73,9 @@ BATCH_POPULAR_SQL = f"WITH {HITS}, {REQUESTS}, {ANSWERS} SELECT * FROM popular_a
 
 def batch_json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a valid JSON body for every valid request, as JSON files."""
-    log, validated = _log_and_requests(spark, data_dir)
-    responses = respond(log, validated.where("status = 'ok'"), JSON).select("request_id", "kind", "n_results", "body")
-    return write_json(responses, output_path(spark, "responses"))
+    log, requests = _log_and_requests(spark, data_dir)
+    responses = respond(log, validate_requests(requests).where("status = 'ok'"), JSON)
+    return write_json(responses.select("request_id", "kind", "n_results", "body"), output_path(spark, "responses"))
 
 
 def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +91,9 @@ WITH {LINES}, hit AS (SELECT ts, url FROM kept), {REQUESTS}, {ANSWERS} SELECT re
 
 def precomputed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the answers of all standard periods, serve requests from them, and scan the log only for the rest."""
-    log, validated = _log_and_requests(spark, data_dir)
+    log, requests = _log_and_requests(spark, data_dir)
     precomputed = write_table(precompute_answers(log), output_path(spark, "precomputed"))
-    return PrecomputedLog(log, precomputed).respond(validated)
+    return PrecomputedLog(log, precomputed).respond(validate_requests(requests))
 
 
 PRECOMPUTED_ANSWERS_SQL = f"""
@@ -127,7 +111,8 @@ FROM response WHERE status = 'ok'
 
 def count_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each count request would have been told when it came, beside the answer for the finished period."""
-    return counts_as_of_receipt(*_log_and_requests(spark, data_dir))
+    log, requests = _log_and_requests(spark, data_dir)
+    return counts_as_of_receipt(log, validate_requests(requests))
 
 
 COUNT_AS_OF_REQUEST_SQL = f"""

@@ -14,9 +14,9 @@ from logtally.sources.scratch import work_folder
 from logtally.sources.tables import read_table
 from logtally.store.audit import audit
 from logtally.store.build import append, ingest, merge_urls
-from logtally.store.maintenance import compact, compact_dictionary, expire, expiry_report
+from logtally.store.maintenance import compacted, dense_ids, expire, expiry_report, renumbered, renumbering_report
 from logtally.store.queries import count_ranges, decoded_log, popular_ranges, with_headers
-from logtally.store.tables import import_store, open_store
+from logtally.store.tables import import_store, open_store, save_dictionary, save_store
 
 RETENTION_CUTOFF = "2024-11-15"
 
@@ -109,7 +109,8 @@ FROM checked FULL JOIN store_chunks USING (chunk_id) GROUP BY chunk_id, min_time
 
 def dict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the typed log's urls into a copy of the store's dictionary, twice over, and mark the new entries."""
-    folder, log = copy_store(spark, data_dir), read_table(spark, data_dir, "search_log")
+    folder, log = work_folder(spark, "dictionary"), read_table(spark, data_dir, "search_log")
+    save_dictionary(import_store(spark, data_dir), folder)
     old_ids = open_store(spark, folder).urls.select("url_id", F.lit(False).alias("is_new"))
     for _ in range(2):
         merge_urls(log, folder)
@@ -160,9 +161,9 @@ FROM stored LEFT JOIN entry USING (url_id) GROUP BY 1, 2, 3
 
 
 def store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact a copy of the store, and list every row with its new place and its new header."""
-    folder = copy_store(spark, data_dir)
-    compact(spark, folder)
+    """Write the store anew in full, sorted chunks, and list every row with its new place and its new header."""
+    folder = work_folder(spark, "store")
+    save_store(compacted(import_store(spark, data_dir)), folder, is_clustered=True)
     store = open_store(spark, folder)
     return with_headers(store.hits, store).selectExpr(
         "row_id", "epoch_s", "url_id", "chunk_id AS new_chunk_id", "pos", "min_time", "max_time"
@@ -196,8 +197,11 @@ FROM {_CHUNK_IDS} LEFT JOIN marked USING (chunk_id) GROUP BY chunk_id
 
 
 def dict_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Renumber the ids that a copy of the store uses, drop the other entries, and list what became of each id."""
-    return compact_dictionary(spark, copy_store(spark, data_dir))
+    """Write the store anew with dense ids and without unused entries, and list what became of each id."""
+    folder, store = work_folder(spark, "store"), import_store(spark, data_dir)
+    changes = dense_ids(store)
+    save_store(renumbered(store, changes), folder)
+    return renumbering_report(changes, open_store(spark, folder))
 
 
 DICT_COMPACT_SQL = """

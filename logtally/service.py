@@ -1,13 +1,17 @@
-"""The whole statistics service as one batch job: from log files and requests to stored responses."""
+"""The statistics service as batch jobs: from a log and a table of requests to stored answers."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from logtally.functions.responses import TEXT, Format
-from logtally.operators.answers import validate_requests
+from logtally.operators.answers import rejected_requests, validate_requests
 from logtally.operators.layout import CHUNK_ROWS
+from logtally.sources.scratch import scratch_scope
 from logtally.sources.snapshots import Table, updating
+from logtally.sources.tables import write_table
 from logtally.store.build import ingest
 from logtally.store.queries import respond
 from logtally.store.tables import open_store
@@ -15,6 +19,20 @@ from logtally.store.tables import open_store
 RESPONSES = Table("responses", "request_id bigint, status string, body string")
 
 
+def write_answers(
+    log: DataFrame, requests: DataFrame, output_folder: str, answer: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Validate requests, set the bad ones aside as ``rejected``, and write the ``answers`` to the others as rows.
+
+    ``answer`` is ``answer_counts`` or ``answer_popular`` of :mod:`logtally.operators.answers`.
+    Returns the answers as written.
+    """
+    with scratch_scope():
+        validated = validate_requests(requests)
+        write_table(rejected_requests(validated), f"{output_folder}/rejected")
+        return write_table(answer(log, validated), f"{output_folder}/answers")
+
+
 def ingest_and_answer(
     log_folder: str,
     requests: DataFrame,

@@ -1,4 +1,4 @@
-"""Keeping a store in shape. Each job publishes one new version, so a stop leaves the old one in use."""
+"""Keeping a store in shape. A job on a folder publishes one new version, so a stop leaves the old one in use."""
 
 from __future__ import annotations
 
@@ -14,17 +14,34 @@ from logtally.operators.layout import CHUNK_ROWS, cut_into_chunks
 from logtally.operators.ordering import number_rows
 from logtally.sources.scratch import materialize
 from logtally.sources.snapshots import Table, updating
-from logtally.store.tables import HEADERS, HITS, URLS, Store, as_stored, cluster_by_time, headers_of, reserve_ids
+from logtally.store.tables import (
+    HEADERS,
+    HITS,
+    URLS,
+    Store,
+    as_stored,
+    cluster_by_time,
+    headers_of,
+    reserve_ids,
+    store_of,
+)
 
-ID_CHANGES = Table("id_changes", "old_url_id bigint, url_id bigint")
+ID_CHANGES = Table("id_changes", "old_url_id bigint, new_url_id bigint")
+
+
+def compacted(store: Store, chunk_rows: int = CHUNK_ROWS) -> Store:
+    """A store's rows, sorted or not, in full chunks in global time order, numbered from 0 and with fresh headers."""
+    old = store.hits.selectExpr("row_id", "epoch_s", "url_id", "chunk_id AS old_chunk", "pos AS old_pos")
+    hits = cut_into_chunks(old, ["epoch_s", "old_chunk", "old_pos"], chunk_rows).drop("old_chunk", "old_pos")
+    return Store(store.urls, hits, headers_of(hits))
 
 
 def compact(spark: SparkSession, folder: str, chunk_rows: int = CHUNK_ROWS) -> None:
-    """Merge all chunks, sorted or not, into full ones in global time order, numbered from 0 with fresh headers."""
+    """Replace the store in a folder by its :func:`compacted` form."""
     with updating(spark, folder) as update:
-        old = update.read(HITS).selectExpr("row_id", "epoch_s", "url_id", "chunk_id AS old_chunk", "pos AS old_pos")
-        update.replace(HITS, as_stored(cut_into_chunks(old, ["epoch_s", "old_chunk", "old_pos"], chunk_rows)))
-        update.replace(HEADERS, headers_of(update.read(HITS)))
+        store = compacted(store_of(update), chunk_rows)
+        update.replace(HITS, as_stored(store.hits))
+        update.replace(HEADERS, store.headers)
         update.state.pop("next_chunk_id", None)
         reserve_ids(update, update.read(HEADERS))
 
@@ -62,20 +79,36 @@ def expiry_report(before: Store, after: Store) -> DataFrame:
     return chunks.select("chunk_id", outcome.alias("outcome"), "rows_deleted", "rows_left", "min_time", "max_time")
 
 
-def compact_dictionary(spark: SparkSession, folder: str) -> DataFrame:
-    """Drop the entries that no row uses, renumber the used ids from 0 in their old order, and re-encode the rows.
+def dense_ids(store: Store) -> DataFrame:
+    """A ``new_url_id`` from 0 for each ``old_url_id`` that some row uses, in the old order."""
+    return number_rows(store.hits.selectExpr("url_id AS old_url_id").distinct(), ["old_url_id"], "new_url_id")
 
-    Ids that the dictionary had lost stay separate and unlisted. Returns ``old_url_id`` and
-    ``new_url_id`` with the ``url`` and ``hits`` that the new id has in the store.
-    """
+
+def renumbered(store: Store, changes: DataFrame) -> Store:
+    """A store under new ids. Entries without one vanish; ids that the dictionary had lost stay unlisted."""
+    mapping = changes.selectExpr("old_url_id", "new_url_id AS url_id")
+    urls, hits = (table.withColumnRenamed("url_id", "old_url_id") for table in (store.urls, store.hits))
+    return Store(
+        urls.join(mapping, "old_url_id").select("url_id", "url"),
+        join_lookup(hits, mapping, ["old_url_id"]).drop("old_url_id"),
+        store.headers,
+    )
+
+
+def compact_dictionary(spark: SparkSession, folder: str) -> None:
+    """Give the store in a folder :func:`dense_ids`, and keep the mapping as the table :data:`ID_CHANGES`."""
     with updating(spark, folder) as update:
-        old_hits, old_urls = (update.read(table).withColumnRenamed("url_id", "old_url_id") for table in (HITS, URLS))
-        update.replace(ID_CHANGES, number_rows(old_hits.select("old_url_id").distinct(), ["old_url_id"], "url_id"))
-        changes = update.read(ID_CHANGES)
-        update.replace(URLS, old_urls.join(changes, "old_url_id"))
-        update.replace(HITS, as_stored(cluster_by_time(join_lookup(old_hits, changes, ["old_url_id"]))))
-        update.state.pop("next_url_id", None)
-        reserve_ids(update, changes)
-    usage = update.read(HITS).groupBy("url_id").agg(hit_count())
-    report = changes.join(usage, "url_id").join(update.read(URLS), "url_id", "left")
-    return report.select("old_url_id", F.col("url_id").alias("new_url_id"), "url", "hits")
+        old = store_of(update)
+        changes = dense_ids(old)
+        new = renumbered(old, changes)
+        update.replace(ID_CHANGES, changes)
+        update.replace(URLS, new.urls)
+        update.replace(HITS, as_stored(cluster_by_time(new.hits)))
+        update.state["next_url_id"] = changes.count()
+
+
+def renumbering_report(changes: DataFrame, after: Store) -> DataFrame:
+    """Each old and new id with the ``url`` and ``hits`` that the new one has in the renumbered store."""
+    usage = after.hits.groupBy("url_id").agg(hit_count()).join(after.urls, "url_id", "left")
+    report = changes.join(usage.withColumnRenamed("url_id", "new_url_id"), "new_url_id")
+    return report.select("old_url_id", "new_url_id", "url", "hits")

@@ -41,6 +41,11 @@ def open_store(spark: SparkSession, folder: str) -> Store:
     tables = TableSet(spark, folder)
     if tables.version == 0:
         raise FileNotFoundError(f"there is no store in {folder}")
+    return store_of(tables)
+
+
+def store_of(tables: TableSet) -> Store:
+    """The store that a table set holds."""
     return Store(tables.read(URLS), tables.read(HITS), tables.read(HEADERS))
 
 
@@ -53,16 +58,24 @@ def import_store(spark: SparkSession, data_dir: str) -> Store:
     )
 
 
-def save_store(store: Store, folder: str) -> None:
-    """Write a copy of a store, flaws and all, which can then be extended and maintained."""
+def save_store(store: Store, folder: str, is_clustered: bool = False) -> None:
+    """Write a store, flaws and all, so that it can be extended and maintained. It appears whole or not at all."""
     with updating(store.hits.sparkSession, folder) as update:
         update.clear()
         update.replace(URLS, store.urls)
-        update.replace(HITS, as_stored(cluster_by_time(store.hits)))
+        update.replace(HITS, as_stored(store.hits if is_clustered else cluster_by_time(store.hits)))
         update.replace(HEADERS, store.headers)
         reserve_ids(update, *store)
 
 
+def save_dictionary(store: Store, folder: str) -> None:
+    """Write only a store's dictionary. Ids that its rows use stay reserved even if the dictionary has lost them."""
+    with updating(store.urls.sparkSession, folder) as update:
+        update.clear()
+        update.replace(URLS, store.urls)
+        reserve_ids(update, store.urls, store.hits.select("url_id"))
+
+
 def cluster_by_time(hits: DataFrame) -> DataFrame:
     """Give each task a contiguous span of time."""
     return hits.repartitionByRange("epoch_s", "row_id")
