@@ -28,6 +28,12 @@ def line_text(raw_line: Column) -> Column:
     return F.try_validate_utf8(without_carriage_return(raw_line).cast("string"))
 
 
+def format_line(ts: Column, url: Column) -> Column:
+    """The line that reads back as this hit. A url that ends in a carriage return is guarded by an empty third field."""
+    guard = F.when(url.endswith("\r"), "\t").otherwise("")
+    return F.concat(ts.cast("string"), F.lit("\t"), url, guard)
+
+
 def _first_three(numbers: str) -> list[Column]:
     """The first three parts of a date or clock; one that is missing or no unsigned 32-bit number is 0."""
     parts = (F.get(numbers, index) for index in range(3))

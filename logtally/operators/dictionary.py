@@ -13,15 +13,12 @@ from logtally.sources.scratch import materialize
 UNKNOWN_URL = "ERROR"
 
 
-def build_dictionary(hits: DataFrame, arrival: str, known: DataFrame | None = None, first_id: int = 0) -> DataFrame:
+def build_dictionary(hits: DataFrame, arrival: str, first_id: int = 0) -> DataFrame:
     """Give consecutive ids to urls in the order in which they first appear along the unique column ``arrival``.
 
-    Urls that the dictionary ``known`` already lists are left out. Returns ``url_id``, ``url`` and
-    ``first_seen``, the url's smallest ``arrival``.
+    Returns ``url_id``, ``url`` and ``first_seen``, the url's smallest ``arrival``.
     """
     first_seen = hits.groupBy("url").agg(F.min(arrival).alias("first_seen"))
-    if known is not None:
-        first_seen = first_seen.join(known, "url", "left_anti")
     return number_rows(first_seen, ["first_seen"], "url_id", first_id).select("url_id", "url", "first_seen")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from logtally.operators.joins import fits_broadcast, join_lookup, shuffle_partit
 from logtally.sources.scratch import materialize
 
 _SMALLEST_LONG = -(2**63)
+_SAMPLED_KEYS_PER_SLICE = 50
+_FEWEST_SAMPLED_KEYS = 5000
 
 
 def _sort_into_stretches(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -72,19 +75,24 @@ def number_within(
     return shifted.select(*df.columns, (F.col("_tick") + F.col("_shift")).alias(name), "group_rows")
 
 
-def quantile_cuts(df: DataFrame, key: str, n_slices: int) -> list[float]:
-    """Up to ``n_slices - 1`` rising values of a numeric key that cut ``df`` into slices of similar size."""
-    shares = [index / n_slices for index in range(1, n_slices)]
-    return sorted(set(df.approxQuantile(key, shares, 0.25 / n_slices))) if shares else []
+def quantile_cuts(df: DataFrame, key: str, n_slices: int) -> list[int]:
+    """Up to ``n_slices - 1`` rising values of an integer key that cut ``df`` into slices of similar size.
+
+    They come from a sample whose size depends only on ``n_slices``. It sets the balance, never a result.
+    """
+    wanted = max(_SAMPLED_KEYS_PER_SLICE * n_slices, _FEWEST_SAMPLED_KEYS)
+    sample = df.select(key).sample(wanted / max(df.count(), wanted), seed=0)
+    keys = np.sort(sample.toArrow()[key].to_numpy())
+    return np.unique(keys[np.arange(1, n_slices) * len(keys) // n_slices]).tolist() if len(keys) else []
 
 
 def with_slices(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``name``, a slice number that never falls as the unique numeric ``key`` rises.
+    """Add ``name``, a slice number that never falls as the unique integer ``key`` rises.
 
     There are a few slices per shuffle partition, of similar size however the keys are distributed.
     """
-    n_slices = 4 * shuffle_partitions(df)
-    splits = [float("-inf"), *(quantile_cuts(df, key, n_slices) or [0.0]), float("inf")]
+    cuts = quantile_cuts(df, key, 4 * shuffle_partitions(df)) or [0]
+    splits = [float("-inf"), *sorted({float(cut) for cut in cuts}), float("inf")]
     sliced = Bucketizer(splits=splits, inputCol=key, outputCol=name).transform(df)
     return sliced.withColumn(name, F.col(name).cast("int"))
 

@@ -11,12 +11,11 @@ from logtally.ingest.loads import load_new_files, load_report, load_step, load_s
 from logtally.ingest.quarantine import QUARANTINE, kept_lines, screen_lines
 from logtally.ingest.rollup import add_delivery, create_rollup, read_rollup, rollup_changes
 from logtally.plans.shared_sql import HITS, LINES
-from logtally.plans.staging import unpack_log_files
+from logtally.plans.staging import deliver_log_files, unpack_log_files
 from logtally.sources.scratch import work_folder
 from logtally.sources.snapshots import drafting, updating
 from logtally.sources.tables import read_table
-from logtally.sources.text import read_lines, write_lines
-from logtally.streaming.replay import file_instalments
+from logtally.sources.text import read_lines
 
 
 def read_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,13 +109,10 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     The stopped step is one whose update is never published. The last run finds nothing to do.
     """
     inbox, output = work_folder(spark, "deliveries"), work_folder(spark, "resumed-load")
-    first, *later = file_instalments(read_table(spark, data_dir, "log_lines"), 2)
-    write_lines(first, inbox)
-    load_new_files(spark, inbox, output)
-    for delivery in later:
-        write_lines(delivery, inbox)
-        with drafting(spark, output) as stopped:
-            load_step(stopped, inbox, n_files=2)
+    for delivery in deliver_log_files(spark, data_dir, inbox, 2):
+        if delivery == 1:
+            with drafting(spark, output) as stopped:
+                load_step(stopped, inbox, n_files=2)
         load_new_files(spark, inbox, output)
     load_new_files(spark, inbox, output)
     return load_report(spark, output)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from logtally.sources.files import move_into_place
 from logtally.sources.scratch import work_folder
 from logtally.sources.tables import read_table
 from logtally.sources.text import write_lines
@@ -17,6 +21,17 @@ def unpack_log_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def deliver_log_files(spark: SparkSession, data_dir: str, inbox: str, n_deliveries: int) -> Iterator[int]:
+    """Let the archived files land in ``inbox`` in their original order, yielding the number of each delivery."""
+    archive = unpack_log_files(spark, data_dir)
+    files = read_table(spark, data_dir, "log_lines").groupBy("file_name").agg(F.min("line_id").alias("first_line"))
+    in_order = sorted(files.collect(), key=lambda file: file.first_line)  # as long as a listing of the folder
+    for number in range(n_deliveries):
+        for file in in_order[len(in_order) * number // n_deliveries : len(in_order) * (number + 1) // n_deliveries]:
+            move_into_place(spark, f"{archive}/{file.file_name}", f"{inbox}/{file.file_name}")
+        yield number
+
+
 def copy_store(spark: SparkSession, data_dir: str) -> str:
     """Write a working copy of the exported store, and return its folder."""
     folder = work_folder(spark, "store")

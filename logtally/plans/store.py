@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.periods import parse_period
+from logtally.functions.requests import parse_requests
+from logtally.ingest.quarantine import read_log
 from logtally.operators.dictionary import decode
 from logtally.operators.hits import hit_count
-from logtally.plans.shared_sql import HITS, LINES
-from logtally.plans.staging import copy_store, unpack_log_files
+from logtally.plans.shared_sql import HITS, LINES, REQUESTS
+from logtally.plans.staging import copy_store, output_path, unpack_log_files
+from logtally.reports.traffic import daily_totals
 from logtally.sources.scratch import work_folder
 from logtally.sources.tables import read_table
+from logtally.sources.text import export_log
 from logtally.store.audit import audit
 from logtally.store.build import append, ingest, merge_urls
 from logtally.store.maintenance import compacted, dense_ids, expire, expiry_report, renumbered, renumbering_report
 from logtally.store.queries import count_ranges, decoded_log, popular_ranges, with_headers
 from logtally.store.tables import import_store, open_store, save_dictionary, save_store
+from logtally.store.usage import read_cost, requests_per_chunk
 
 RETENTION_CUTOFF = "2024-11-15"
 
@@ -84,6 +89,47 @@ FROM store_hits LEFT JOIN store_urls USING (url_id)
 """
 
 
+def store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the store out as compressed log files, and total each day from the files as parsed again."""
+    folder = output_path(spark, "export")
+    export_log(decoded_log(import_store(spark, data_dir)), folder)
+    return daily_totals(read_log(spark, folder))
+
+
+STORE_EXPORT_SQL = f"""
+SELECT ts::DATE AS hit_day, count(*) AS hits, count(DISTINCT url) AS distinct_urls,
+       sum(strlen(url))::BIGINT AS url_bytes, min(ts) AS min_ts, max(ts) AS max_ts
+FROM ({STORE_DECODE_SQL}) GROUP BY 1
+"""
+
+
+def chunk_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the requests need each of the store's chunks."""
+    requests = read_table(spark, data_dir, "api_requests")
+    return requests_per_chunk(import_store(spark, data_dir), parse_requests(requests))
+
+
+CHUNK_DEMAND_SQL = f"""
+WITH {REQUESTS}, asked AS (SELECT epoch(lo)::BIGINT AS lo_s, epoch(hi)::BIGINT AS hi_s FROM request)
+SELECT chunk_id, count(lo_s) AS n_requests, count(*) FILTER (min_time >= lo_s AND max_time < hi_s) AS n_whole
+FROM store_chunks LEFT JOIN asked ON max_time >= lo_s AND min_time < hi_s AND min_time <= max_time GROUP BY chunk_id
+"""
+
+
+def range_read_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunks and rows that each saved range would read going by the headers, beside the hits that it needs."""
+    return read_cost(import_store(spark, data_dir), read_table(spark, data_dir, "report_ranges"))
+
+
+RANGE_READ_COST_SQL = f"""
+SELECT range_id, count(DISTINCT chunk_id) AS chunks_read, count(row_id) AS rows_read, hits
+FROM report_ranges JOIN ({STORE_COUNT_SQL}) USING (range_id)
+LEFT JOIN store_chunks ON max_time >= lo_s AND min_time < hi_s AND lo_s < hi_s AND min_time <= max_time
+LEFT JOIN store_hits USING (chunk_id)
+GROUP BY range_id, hits
+"""
+
+
 def store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chunk's header checked against its rows, and its rows against their order and the dictionary."""
     return audit(import_store(spark, data_dir))

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.ingest.loads import outcome_report
 from logtally.plans.shared_sql import ANSWERS, DAILY_HITS, HITS, LINES, REQUESTS
+from logtally.plans.staging import deliver_log_files
 from logtally.service import RESPONSES
 from logtally.sources.scratch import work_folder
 from logtally.sources.snapshots import TableSet
 from logtally.sources.tables import read_table
-from logtally.sources.text import write_lines
 from logtally.streaming import counts, ingest, urls
-from logtally.streaming.replay import file_instalments, replay
+from logtally.streaming.replay import INSTALMENTS, replay
 from logtally.streaming.requests import start_responding
 
 
@@ -30,8 +30,7 @@ def _backfill(spark: SparkSession, data_dir: str, start: Callable[..., Streaming
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load log files as they land, and count what reached the hit table and the quarantine."""
     inbox, folder = work_folder(spark, "deliveries"), work_folder(spark, "stream")
-    for delivery in file_instalments(read_table(spark, data_dir, "log_lines")):
-        write_lines(delivery, inbox)
+    for _ in deliver_log_files(spark, data_dir, inbox, INSTALMENTS):
         ingest.start_file_ingest(spark, inbox, folder).awaitTermination()
     return outcome_report(spark, folder)
 

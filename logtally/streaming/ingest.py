@@ -12,13 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.functions.times import day_of, to_epoch
 from logtally.ingest.loads import HIT_TABLE, as_hit_rows
 from logtally.ingest.quarantine import QUARANTINE, parse_compactly, screen_lines
-from logtally.operators.dictionary import build_dictionary, encode
+from logtally.operators.dictionary import encode
 from logtally.operators.hits import hit_count, hits_of
-from logtally.operators.joins import rows_matching, rows_not_in
+from logtally.operators.joins import rows_not_in
 from logtally.sources.scratch import materialize, materialize_columns
 from logtally.sources.snapshots import Table, TableSet, Update
 from logtally.sources.text import watch_lines
-from logtally.store.tables import URLS, next_id, reserve_ids
+from logtally.store.build import extend_dictionary
+from logtally.store.tables import URLS
 from logtally.streaming.sink import start_updates
 
 UNIQUE_HITS = Table("unique_hits", "seq bigint, ts timestamp_ntz, url string, hit_day date", partition_by="hit_day")
@@ -54,12 +55,7 @@ def start_encoding(log: DataFrame, folder: str, every: str | None = None) -> Str
 
     def step(batch: DataFrame, update: Update) -> None:
         hits = hits_of(batch).select("seq", "epoch_s", "url")
-        firsts = materialize(hits.groupBy("url").agg(F.min("seq").alias("seq")))
-        known = materialize(rows_matching(update.read(URLS), firsts.select("url")))
-        update.append(URLS, build_dictionary(firsts, "seq", known, next_id(update, "url_id")))
-        new = update.written(URLS)
-        reserve_ids(update, new)
-        update.append(ENCODED_HITS, encode(hits, known.unionByName(new)))
+        update.append(ENCODED_HITS, encode(hits, extend_dictionary(update, hits, "seq")))
 
     return start_updates(log, folder, step, every, appends_to=[URLS, ENCODED_HITS])
 

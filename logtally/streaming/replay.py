@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.operators.joins import join_lookup
 from logtally.operators.ordering import quantile_cuts
-from logtally.sources.scratch import materialize, work_folder
+from logtally.sources.scratch import work_folder
 from logtally.sources.tables import PARQUET_OPTIONS
 
 INSTALMENTS = 3
@@ -20,21 +19,12 @@ def instalments(rows: DataFrame, key: str, n: int = INSTALMENTS) -> list[DataFra
     """Cut a table into up to ``n`` parts of similar size that follow each other along an integer ``key``."""
     parts, rest = [], rows
     for cut in quantile_cuts(rows, key, n):
-        up_to_cut = F.col(key) <= F.lit(cut).try_cast("bigint")
+        up_to_cut = F.col(key) <= cut
         parts.append(rest.where(up_to_cut))
         rest = rows.where(~up_to_cut)
     return [*parts, rest]
 
 
-def file_instalments(lines: DataFrame, n: int = INSTALMENTS) -> list[DataFrame]:
-    """Cut log lines into up to ``n`` deliveries of whole files, in the order of each file's first ``line_id``."""
-    files = materialize(lines.groupBy("file_name").agg(F.min("line_id").alias("first_line")))
-    return [
-        join_lookup(lines, part.select("file_name"), ["file_name"], "left_semi")
-        for part in instalments(files, "first_line", n)
-    ]
-
-
 def replay(rows: DataFrame, key: str, start: Callable[[DataFrame], StreamingQuery], n: int = INSTALMENTS) -> None:
     """Stream a table through a job in the order of ``key``.
 

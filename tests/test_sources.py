@@ -16,7 +16,8 @@ from logtally.sources.clustered import read_clustered, write_clustered
 from logtally.sources.scratch import materialize, materialize_columns, scratch_scope
 from logtally.sources.snapshots import Table, TableSet, updating
 from logtally.sources.tables import SCHEMAS, write_table
-from logtally.sources.text import read_lines, write_lines
+from logtally.sources.text import export_log, read_lines, write_lines
+from tests.odd_tables import URLS
 from tests.support import files_under, frame, log_of, rows, write_files
 
 NUMBERS = Table("numbers", "id bigint")
@@ -44,6 +45,12 @@ def test_lines_keep_their_bytes_and_places_across_splits(spark, tmp_path, settin
     assert rows(read_lines(spark, str(folder))) == [(line_id, *line) for line_id, line in enumerate(expected, 1)]
 
 
+def test_files_of_one_name_in_different_folders_are_numbered_apart(spark, tmp_path):
+    for folder in ("east", "west"):
+        write_files(tmp_path / folder, {"log.tsv": "a\nb\n"})
+    assert rows(read_lines(spark, f"{tmp_path}/*"), "line_id", "line_no") == [(1, 1), (2, 2), (3, 1), (4, 2)]
+
+
 def test_file_name_cannot_leave_its_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="not a plain, visible file name"):
         write_lines(frame(spark, SCHEMAS["log_lines"], [(1, "../escape.tsv", b"x")]), str(tmp_path / "logs"))
@@ -54,6 +61,13 @@ def test_raw_files_can_be_queried_without_an_ingest(spark, tmp_path):
     assert rows(logtally.popular(read_log(spark, folder), "2024", 5), "url", "hits") == [("u", 2), ("v", 1)]
 
 
+def test_exported_log_reads_back_unchanged(spark, tmp_path):
+    times = ["0001-01-01 00:00:00", "1969-12-31 23:59:59", "2024-03-10 02:30:00", "9999-12-31 23:59:59", None]
+    log = log_of(spark, [(time, url) for time in times for url in (*URLS, "ends in\r", None)])
+    export_log(log, str(tmp_path / "export"), file_rows=20)
+    assert rows(read_log(spark, str(tmp_path / "export"))) == rows(log.dropna(), "ts", "url")
+
+
 def test_failed_update_publishes_nothing_and_leaves_nothing(spark, tmp_path):
     folder = str(tmp_path)
     with updating(spark, folder) as update:
