@@ -6,11 +6,13 @@ import argparse
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.periods import parse_period
+from logtally.functions.periods import WRAP, parse_period
 from logtally.functions.responses import JSON, TEXT, Format
+from logtally.ingest.loads import load_new_files, load_strict
 from logtally.ingest.quarantine import POLICIES
 from logtally.operators.answers import validate_requests
 from logtally.operators.layout import CHUNK_ROWS
@@ -22,6 +24,7 @@ from logtally.sources.tables import SCHEMAS, write_table
 from logtally.store import build, maintenance, queries
 from logtally.store.audit import audit
 from logtally.store.tables import open_store
+from logtally.streaming.ingest import start_file_ingest
 
 Arguments = argparse.Namespace
 
@@ -30,19 +33,30 @@ def _form(args: Arguments) -> Format:
     return JSON if args.json else TEXT
 
 
-def _load(spark: SparkSession, args: Arguments) -> None:
+def _build(spark: SparkSession, args: Arguments) -> None:
     load = build.ingest if args.command == "ingest" else build.append
     added = load(spark, args.logs, args.store, args.chunk_rows, args.on_bad_line)
     print(f"added {added.rows} rows in {added.chunks} chunks, with {added.urls} new urls")
 
 
+def _load(spark: SparkSession, args: Arguments) -> None:
+    if args.strict:
+        load_strict(spark, args.logs, args.output).groupBy("accepted", "reason").count().show()
+    else:
+        print(f"loaded the new files in {load_new_files(spark, args.logs, args.output)} steps")
+
+
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    start_file_ingest(spark, args.logs, args.output, args.every).awaitTermination()
+
+
 def _count(spark: SparkSession, args: Arguments) -> None:
     answer = queries.count(open_store(spark, args.store), args.prefix, args.calendar_years)
     sys.stdout.write(answer.select(_form(args).count_body(F.col("distinct_urls"))).first()[0])
 
 
 def _popular(spark: SparkSession, args: Arguments) -> None:
-    answer = queries.popular(open_store(spark, args.store), args.prefix, args.size, args.calendar_years)
+    answer = queries.popular(open_store(spark, args.store), args.prefix, args.size % WRAP, args.calendar_years)
     body = answer.agg(ranked_list().alias("results")).select(_form(args).popular_body(F.col("results")))
     sys.stdout.write(body.first()[0])
 
@@ -102,8 +116,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser
 
-    ingest = command("ingest", _load, "build a store from a folder of log files", "logs", "store")
-    append = command("append", _load, "add the new files of a folder to a store", "logs", "store")
+    ingest = command("ingest", _build, "build a store from a folder of log files", "logs", "store")
+    append = command("append", _build, "add the new files of a folder to a store", "logs", "store")
     count = command("count", _count, "count the distinct urls of a period", "store", "prefix")
     popular = command("popular", _popular, "list the most searched urls of a period", "store", "prefix")
     get = command("get", _get, "answer one request path, such as /popular/2024-12?size=3", "store", "path")
@@ -112,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     command("expire", _expire, "delete the rows before the start of a period", "store", "before")
     command("audit", _audit, "check a store's headers, order and ids", "store")
     command("superseded", _superseded, "list the folders that are no longer in use", "folder")
+    load = command("load", _load, "load the new files of a folder into a hit table split by day", "logs", "output")
+    watch = command("watch", _watch, "stream files into a hit table as they land", "logs", "output")
     run = command("run", _run, "run a ready-made query over a data folder")
 
     for subparser in (ingest, append, compact):
@@ -121,9 +137,13 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (count, popular, get, answer):
         subparser.add_argument("--json", action="store_true", help="answer in valid JSON instead of the text form")
         subparser.add_argument("--calendar-years", action="store_true", help="let a leap year last 366 days")
-    popular.add_argument("--size", type=int, required=True)
+    popular.add_argument("--size", type=int, required=True, help="how many urls to list; -1 for all")
     compact.add_argument("--dictionary", action="store_true", help="also drop unused urls and renumber the ids")
-    run.add_argument("query", choices=sorted(ready_made_queries()), metavar="query", help="one of: %(choices)s")
+    load.add_argument("--strict", action="store_true", help="reload all files, refusing any with a malformed line")
+    watch.add_argument("--every", help="interval such as '1 minute'; without it, catch up and end")
+    run.add_argument("query", choices=ready_made_queries(), metavar="query")
+    run.formatter_class = argparse.RawDescriptionHelpFormatter
+    run.epilog = "\n".join(f"{name:25}{query.__doc__.splitlines()[0]}" for name, query in ready_made_queries().items())
     run.add_argument("data_dir")
     run.add_argument("--output", help="write the result as a new Parquet table instead of showing its first rows")
     return parser
@@ -134,7 +154,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.action(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, OSError) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         print(f"logtally: {error}", file=sys.stderr)
         return 1
     return 0

@@ -29,15 +29,10 @@ def int_div(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def nth_field(text: Column, separator: str, n: int) -> Column:
-    """Field ``n``, from 1, of a text that has at least so many; cheaper than splitting it into all its fields."""
-    return F.substring_index(F.substring_index(text, separator, n), separator, -1)
-
-
-def split_integers(text: Column, separator: str, signs: str = "+-") -> Column:
-    """Split text into 64-bit integers; a part is null unless it is ASCII digits after at most one of ``signs``.
+def split_integers(text: Column, separator: str) -> Column:
+    """Split text into 64-bit integers; a part is null unless it is ASCII digits after an optional sign.
 
     Other characters are masked first, because a cast would overlook white space around a number.
     """
-    masked = F.regexp_replace(text, f"[^0-9{re.escape(separator + signs)}]", "?")
+    masked = F.regexp_replace(text, f"[^0-9{re.escape(separator)}+-]", "?")
     return F.split(masked, re.escape(separator)).try_cast("array<bigint>")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import nth_field, split_integers, with_columns_once
+from logtally.functions.columns import with_columns_once
 from logtally.functions.times import clock_seconds, date_seconds, to_epoch
 
 # Why a line is refused, in the order in which the reasons are tried.
@@ -34,23 +34,35 @@ def format_line(ts: Column, url: Column) -> Column:
     return F.concat(ts.cast("string"), F.lit("\t"), url, guard)
 
 
+def _numbers(text: Column, separator: str) -> Column:
+    """Split a date or clock into numbers. A part that is not up to ten digits after an optional plus is 0."""
+    part_start, part_end = f"(?<![^{separator}])", f"(?![^{separator}])"
+    unreadable_part = rf"{part_start}(?!\+?0*[0-9]{{1,10}}{part_end})[^{separator}]*"
+    return F.split(F.regexp_replace(text, unreadable_part, "0"), separator).cast("array<bigint>")
+
+
 def _first_three(numbers: str) -> list[Column]:
-    """The first three parts of a date or clock; one that is missing or no unsigned 32-bit number is 0."""
+    """The first three of the numbers; one that is missing or exceeds 32 bits is 0."""
     parts = (F.get(numbers, index) for index in range(3))
     return [F.when(part <= _LARGEST_PART, part).otherwise(0) for part in parts]
 
 
-def _with_time(lines: DataFrame, time_field: Column) -> DataFrame:
-    """Add ``_seconds``, null for an impossible time, and then ``_midnight``, null if the date is to blame."""
-    field, regular = F.col("_field"), F.col("_regular")
+def _second_field(text: Column, first_field: Column) -> Column:
+    """Cutting by bytes spares walking through the characters of a long line."""
+    rest = F.substring(text.cast("binary"), F.octet_length(first_field) + 2, F.octet_length(text)).cast("string")
+    return F.when(rest.contains("\t"), F.substring_index(rest, "\t", 1)).otherwise(rest)
+
+
+def _with_time(lines: DataFrame) -> DataFrame:
+    """Read ``_time_field`` into ``_seconds``. If that is null, a null ``_midnight`` says that the date is to blame."""
+    field, regular = F.col("_time_field"), F.col("_regular")
     date = F.substring_index(field, " ", 1)
-    clock = F.when(field.contains(" "), nth_field(field, " ", 2)).otherwise("0:0:0")
+    clock = F.when(field.contains(" "), F.split_part(field, F.lit(" "), F.lit(2))).otherwise("0:0:0")
     lenient_clock = F.when(F.array_size("_clock") >= 3, clock_seconds(*_first_three("_clock")))
     return (
-        lines.withColumn("_field", time_field)
-        .withColumn("_regular", F.when(field.rlike(REGULAR_TIME), to_epoch(field.try_cast("timestamp_ntz"))))
-        .withColumn("_date", F.when(regular.isNull(), split_integers(date, "-", signs="+")))
-        .withColumn("_clock", F.when(regular.isNull(), split_integers(clock, ":", signs="+")))
+        lines.withColumn("_regular", F.when(field.rlike(REGULAR_TIME), to_epoch(field.try_cast("timestamp_ntz"))))
+        .withColumn("_date", F.when(regular.isNull(), _numbers(date, "-")))
+        .withColumn("_clock", F.when(regular.isNull(), _numbers(clock, ":")))
         .withColumn("_midnight", date_seconds(*_first_three("_date")))
         .withColumn("_seconds", F.coalesce(regular, F.col("_midnight") + lenient_clock))
     )
@@ -64,18 +76,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     midnight, numbers need no padding, an unreadable number counts as 0, and surplus parts, tokens
     and fields are ignored. Well-formed times, the great majority, take one cast and skip these rules.
     """
-    text = F.col("_text")
-    timed = _with_time(lines.withColumn("_text", line_text(F.col("raw_line"))), F.substring_index(text, "\t", 1))
+    text, time_field = F.col("_text"), F.col("_time_field")
+    decoded = lines.withColumn("_text", line_text(F.col("raw_line")))
+    timed = _with_time(decoded.withColumn("_time_field", F.substring_index(text, "\t", 1)))
     reason = (
         F.when(text.isNull(), "bad_encoding")
-        .when(~text.contains("\t"), "missing_url")
+        .when(time_field == text, "missing_url")
         .when(F.isnull("_seconds"), F.when(F.isnull("_midnight"), "bad_date").otherwise("bad_time"))
     )
-    parsed = with_columns_once(timed, epoch_s=F.col("_seconds"), url=nth_field(text, "\t", 2), reason=reason)
-    usable = F.col("reason").isNull()
-    return parsed.select(
+    usable = F.isnull("reason")
+    return with_columns_once(timed, epoch_s=F.col("_seconds"), reason=reason).select(
         *lines.columns,
         F.when(usable, F.col("epoch_s")).alias("epoch_s"),
-        F.when(usable, F.col("url")).alias("url"),
+        F.when(usable, _second_field(text, time_field)).alias("url"),
         "reason",
     )

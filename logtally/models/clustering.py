@@ -29,7 +29,8 @@ def kmeans(rows: DataFrame, coordinates: Column, k: int) -> Clustering:
         return Clustering(rows.withColumn("cluster_no", F.lit(0).cast("bigint")), [])
     points = rows.withColumn("features", array_to_vector(coordinates))
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=k, initSteps=k, maxIter=30, seed=seed).fit(points)
+        # The block solver crashes if it finds fewer than k different points.
+        model = KMeans(k=k, initSteps=k, maxIter=30, seed=seed, solver="row").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
             break
     members = model.transform(points).select(*rows.columns, F.col("prediction").cast("bigint").alias("cluster_no"))

@@ -54,13 +54,14 @@ def expire(spark: SparkSession, folder: str, cutoff_s: int) -> None:
     """
     cutoff_day = date(1970, 1, 1) + timedelta(days=cutoff_s // DAY)
     with updating(spark, folder) as update:
+        old_headers = store_of(update).headers
         old_weeks = {week for week in update.partitions(HITS) if week <= cutoff_day}
         old_rows = update.read(HITS, old_weeks)
         if not old_rows.where(F.col("epoch_s") < cutoff_s).isEmpty():
             update.replace_partitions(HITS, as_stored(old_rows.where(F.col("epoch_s") >= cutoff_s)), old_weeks)
 
         headers = materialize(headers_of(update.read(HITS)))
-        differences = headers.unionByName(update.read(HEADERS)).groupBy(*headers.columns).count().where("count != 2")
+        differences = headers.unionByName(old_headers).groupBy(*headers.columns).count().where("count != 2")
         if not differences.isEmpty():
             update.replace(HEADERS, headers)
 

@@ -38,14 +38,13 @@ class Store(NamedTuple):
 
 def open_store(spark: SparkSession, folder: str) -> Store:
     """The store in ``folder`` as it is now; its DataFrames stay valid after later updates."""
-    tables = TableSet(spark, folder)
-    if tables.version == 0:
-        raise FileNotFoundError(f"there is no store in {folder}")
-    return store_of(tables)
+    return store_of(TableSet(spark, folder))
 
 
 def store_of(tables: TableSet) -> Store:
-    """The store that a table set holds."""
+    """The store that a table set holds; raises ``FileNotFoundError`` if it holds none."""
+    if not (tables.has(HEADERS) or tables.has(URLS)):
+        raise FileNotFoundError(f"there is no store in {tables.folder}")
     return Store(tables.read(URLS), tables.read(HITS), tables.read(HEADERS))
 
 

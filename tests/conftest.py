@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from logtally.session import build_session
-from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.odd_tables import write_odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -38,7 +38,7 @@ def odd_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture

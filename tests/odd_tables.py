@@ -130,14 +130,15 @@ def _store(rng):
     return {"store_urls": urls, "store_hits": hits, "store_chunks": headers}
 
 
-def _write(folder, tables):
+def write_tables(folder, tables):
+    """Write a data folder; tables that are not given are empty."""
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
-def write_odd_tables(folder):
-    rng = random.Random(5)
+def write_odd_tables(folder, seed=5):
+    rng = random.Random(seed)
     tables = {
         "search_log": _search_log(rng),
         "log_lines": _log_lines(rng),
@@ -145,8 +146,4 @@ def write_odd_tables(folder):
         "report_ranges": _report_ranges(rng),
         **_store(rng),
     }
-    return _write(folder, {name: rng.sample(data, len(data)) for name, data in tables.items()})
-
-
-def write_empty_tables(folder):
-    return _write(folder, {})
+    return write_tables(folder, {name: rng.sample(data, len(data)) for name, data in tables.items()})

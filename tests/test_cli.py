@@ -5,6 +5,8 @@ import json
 import pytest
 
 from logtally.cli import main
+from logtally.ingest.loads import HIT_TABLE
+from logtally.sources.snapshots import TableSet
 from tests.support import requests_of, rows, write_files
 
 
@@ -40,8 +42,19 @@ def test_store_is_built_asked_and_maintained(spark, run, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "responses"))) == [(0, "ok", "{ count: 1 }\n")]
 
 
-def test_missing_store_is_reported(run, tmp_path):
-    assert "there is no store" in run("count", tmp_path, "2024", status=1)
+@pytest.mark.parametrize("command", [["load"], ["load", "--strict"], ["watch"]], ids=" ".join)
+def test_files_reach_a_hit_table(spark, run, tmp_path, command):
+    run(*command, write_files(tmp_path / "logs", {"a.tsv": "2024-03-01\tu\n"}), tmp_path / "tables")
+    assert rows(TableSet(spark, str(tmp_path / "tables")).read(HIT_TABLE), "file_name", "url") == [("a.tsv", "u")]
+
+
+def test_wrong_paths_are_reported_and_nothing_is_created(run, tmp_path):
+    store = tmp_path / "typo"
+    for command in (["count", store, "2024"], ["compact", store], ["expire", store, "2024"]):
+        assert "there is no store" in run(*command, status=1)
+    assert "Path does not exist" in run("ingest", tmp_path / "no logs", store, status=1)
+    assert "at least one row" in run("ingest", tmp_path, store, "--chunk-rows", 0, status=1)
+    assert not store.exists()
 
 
 def test_ready_made_query_is_run_by_name(run, odd_dir):

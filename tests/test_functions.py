@@ -12,8 +12,9 @@ from logtally.functions.periods import MalformedPeriod, parse_period, with_perio
 from logtally.functions.requests import parse_paths
 from logtally.functions.responses import JSON, TEXT
 from logtally.functions.urls import host_name, with_normal_url
-from tests.odd_tables import URLS
-from tests.support import frame, requests_of, rows, seconds
+from logtally.plans import loading
+from tests.odd_tables import URLS, write_tables
+from tests.support import assert_same_table, duck, frame, requests_of, rows, seconds
 
 # The sloppy and corrupt lines are made up for this test.
 LINES = [
@@ -76,6 +77,21 @@ def test_lines_are_read_leniently_and_refused_with_a_reason(spark):
     assert rows(parse_lines(lines), "line_id", "epoch_s", "url", "reason") == expected
 
 
+def test_randomly_damaged_lines_are_read_as_the_sql_reads_them(spark, tmp_path):
+    # The damage is made up for this test.
+    rng, damage = random.Random(11), [b"", b"0", b"9", b"+", b"-", b":", b" ", b"\t", b"\r", b".", b"\xc3", b"0" * 12]
+    lines = []
+    for line_id in range(20_000):
+        line = bytearray(rng.choice([b"2024-02-29 23:59:09\t\xc3\xa9", b"1-1-1 4294967295:0:429496729\tu"]))
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randrange(len(line) + 1)
+            line[place : place + rng.randrange(3)] = rng.choice(damage)
+        lines.append((line_id, "damaged.tsv", bytes(line)))
+    data_dir = write_tables(tmp_path, {"log_lines": lines})
+    assert_same_table(loading.log_parse(spark, data_dir).toArrow(), duck(data_dir, loading.LOG_PARSE_SQL))
+    assert_same_table(loading.log_quarantine(spark, data_dir).toArrow(), duck(data_dir, loading.LOG_QUARANTINE_SQL))
+
+
 @pytest.mark.parametrize(("prefix", "lo", "hi"), PERIODS)
 def test_prefix_names_its_period(prefix, lo, hi):
     assert parse_period(prefix) == (seconds(lo), seconds(hi))

@@ -130,6 +130,10 @@ def test_rare_profiles_get_clusters_of_their_own(spark):
     assert sorted(row[1:] for row in rows(clusters)) == [([0], 0), ([9], 0), ([12], 0), ([23], 0)]
 
 
+def test_single_frequent_url_is_a_cluster_of_its_own(spark):
+    assert rows(cluster_rhythms(log_of(spark, [(HOUR, "only")] * 20))) == [("only", 20, 1, 0, 0.0)]
+
+
 def test_growth_needs_two_days_to_be_fitted(spark):
     assert rows(fit_dictionary_growth(log_of(spark, [(1, "a"), (2, "b")]))) == [(1, None, None, None)]
 
