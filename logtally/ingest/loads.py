@@ -18,8 +18,9 @@ FILES_PER_STEP = 10_000
 
 
 def as_hit_rows(kept: DataFrame) -> DataFrame:
-    """Usable lines in the shape and layout of :data:`HIT_TABLE`."""
-    return HIT_TABLE.rebalanced(kept.select("file_name", "ts", "url", day_of("epoch_s").alias("hit_day")))
+    """Usable lines as rows of :data:`HIT_TABLE`, sorted so that a query for one hour skips the rest of its day."""
+    rows = kept.select("file_name", "ts", "url", day_of("epoch_s").alias("hit_day"))
+    return HIT_TABLE.rebalanced(rows).sortWithinPartitions("hit_day", "ts")
 
 
 def load_strict(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:

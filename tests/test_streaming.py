@@ -1,5 +1,6 @@
 """Streams that are stopped at the worst moments, and late or repeated rows in later batches."""
 
+import os
 from functools import partial
 from unittest.mock import patch
 
@@ -7,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from logtally.functions.times import DAY, HOUR
+from logtally.ingest.loads import outcome_report
 from logtally.service import RESPONSES
 from logtally.sources.snapshots import TableSet, Update
 from logtally.streaming import counts, ingest, sink, urls
 from logtally.streaming.requests import start_responding
-from tests.support import log_of, moment, requests_of, rows, stop_before_publishing
+from tests.support import log_of, moment, requests_of, rows, stop_before_publishing, write_files
 
 
 class Feed:
@@ -63,6 +65,15 @@ def test_stop_just_before_or_after_publishing_loses_and_doubles_nothing(feed_to,
     assert feed.table(table) == expected
 
 
+def test_file_that_lands_with_an_old_date_is_still_loaded(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path / "tables")
+    for name, modified in (("recent.tsv", None), ("from the archive.tsv", (DAY, DAY))):
+        write_files(inbox, {name: "2024-01-01\tu\n"})
+        os.utime(inbox / name, modified)
+        ingest.start_file_ingest(spark, str(inbox), folder).awaitTermination()
+    assert rows(outcome_report(spark, folder), "outcome", "n_lines") == [("kept", 1)] * 2
+
+
 def test_closed_hour_is_never_revised(spark, feed_to):
     feed = feed_to(counts.start_closing_hours)
     feed.deliver([(10, "a"), (HOUR + 599, "a"), (20, "b"), (HOUR + 600, "a"), (30, "late in the same batch")])
