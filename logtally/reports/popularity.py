@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import int_div
 from logtally.functions.times import DAY, HOUR, floor_to, from_epoch, month_of, week_of
 from logtally.operators.hits import hit_count, hits_of
-from logtally.operators.joins import join_lookup
 from logtally.operators.ordering import number_within
 from logtally.operators.ranking import by_hits, top_per_group
 from logtally.operators.rollups import daily_url_hits
@@ -105,21 +104,19 @@ def daily_gainers(log: DataFrame, size: int) -> DataFrame:
 
 
 def weekly_rank_changes(log: DataFrame, size: int) -> DataFrame:
-    """The urls that ``entered``, ``stayed`` in or ``left`` each week's top ``size``, with both weeks' ranks."""
-    counts = hits_of(log).groupBy(week_of("epoch_s").alias("week"), "url").agg(hit_count())
-    ranking = number_within(counts, ["week"], by_hits(), "place")
-    leaders = materialize(ranking.where(F.col("place") < size).select("week", "url"))
-
-    def week_and_neighbour(week: str, days: int, name: str):
-        return F.explode(F.array(F.col(week), F.date_add(week, days))).alias(name)
-
-    reported = leaders.select(week_and_neighbour("week", 7, "week_start"), "url").distinct()
-    reported = reported.join(leaders.selectExpr("week AS week_start"), "week_start", "left_semi")
-    wanted = materialize(reported.select("*", week_and_neighbour("week_start", -7, "week")))
-    this_week = F.col("week") == F.col("week_start")
-    ranks = join_lookup(ranking, wanted, ["week", "url"]).groupBy("week_start", "url").agg(
-        F.min(F.when(this_week, F.col("place"))).alias("rank_no"),
-        F.min(F.when(~this_week, F.col("place"))).alias("previous_rank_no"),
-    )
+    """The urls that ``entered``, ``stayed`` in or ``left`` each week's top ``size``, with both weeks' ranks.
+
+    A newcomer may have stood anywhere the week before, so every week is ranked in full by a
+    distributed sort. Only the urls that ever lead a week go on to be compared.
+    """
+    counts = hits_of(log).groupBy(week_of("epoch_s").alias("week_start"), "url").agg(hit_count())
+    ranking = number_within(counts, ["week_start"], by_hits(), "rank_no").select("week_start", "url", "rank_no")
     is_in, was_in = F.col("rank_no") < size, F.col("previous_rank_no") < size
-    return ranks.withColumn("movement", F.when(is_in & was_in, "stayed").when(is_in, "entered").otherwise("left"))
+    leaders = ranking.where(is_in).select("url")  # at most size rows per week
+    ranks = materialize(ranking.join(F.broadcast(leaders), "url", "left_semi"))
+
+    week_before = ranks.selectExpr("week_start + 7 AS week_start", "url", "rank_no AS previous_rank_no")
+    compared = ranks.join(week_before, ["week_start", "url"], "full").where(is_in | was_in)
+    in_active_week = compared.join(ranks.select("week_start").distinct(), "week_start", "left_semi")
+    movement = F.when(is_in & was_in, "stayed").when(is_in, "entered").otherwise("left")
+    return in_active_week.withColumn("movement", movement)

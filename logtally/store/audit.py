@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.joins import join_lookup
 from logtally.operators.ordering import with_slices
+from logtally.sources.scratch import materialize
 from logtally.store.tables import Store
 
 _COUNTS = ["n_rows", "rows_outside", "order_breaks", "unknown_rows"]
@@ -31,13 +32,18 @@ def audit(store: Store) -> DataFrame:
     return chunks.select("chunk_id", "n_rows", state.alias("header_state"), *_COUNTS[1:])
 
 
+def lost_ids(store: Store) -> DataFrame:
+    """The ids that rows use but the dictionary does not list; normally few, however large the dictionary."""
+    return store.hits.select("url_id").distinct().join(store.urls, "url_id", "left_anti")
+
+
 def _chunk_facts(store: Store) -> DataFrame:
     """Check slices of each chunk in parallel, then the seams between them, so that a huge chunk is no bottleneck."""
     rows = with_slices(store.hits.select("chunk_id", "pos", "epoch_s", "url_id"), "pos", "slice")
     rows = join_lookup(rows, store.headers.dropna(), ["chunk_id"], "left")
-    rows = join_lookup(rows, store.urls.select("url_id", F.lit(True).alias("listed")), ["url_id"], "left")
+    rows = join_lookup(rows, materialize(lost_ids(store)).withColumn("lost", F.lit(True)), ["url_id"], "left")
     outside = ~F.col("epoch_s").between(F.col("min_time"), F.col("max_time"))
-    rows = rows.select("chunk_id", "slice", "pos", "epoch_s", "listed", outside.alias("outside"))
+    rows = rows.select("chunk_id", "slice", "pos", "epoch_s", "lost", outside.alias("outside"))
 
     in_slice = Window.partitionBy("chunk_id", "slice").orderBy("pos")
     time, previous, following = F.col("epoch_s"), F.col("previous"), F.col("following")
@@ -48,7 +54,7 @@ def _chunk_facts(store: Store) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.count_if("outside").alias("rows_outside"),
             F.count_if(time < previous).alias("order_breaks"),
-            F.count_if(F.isnull("listed")).alias("unknown_rows"),
+            F.count_if("lost").alias("unknown_rows"),
             F.min(time).alias("earliest"),
             F.max(time).alias("latest"),
             F.min(F.when(previous.isNull(), time)).alias("opens_with"),
