@@ -9,7 +9,7 @@ folders and then publish one small manifest that lists the folders now in use::
 Readers follow the newest manifest, so they never see half of an update. A run that fails has
 published nothing and removes what it wrote. Nothing else is ever changed or deleted:
 :meth:`TableSet.superseded` lists what earlier versions, or runs that were killed, have left behind.
-Of two writers that race for a version, the later one fails.
+Of two writers that race for a version, the later one fails, provided that renames are atomic.
 """
 
 from __future__ import annotations

@@ -2,5 +2,6 @@
 
 No job here drops a row for being late, so state that grows with the urls could never be evicted from
 executors. Such state is kept in Parquet tables instead, split by day where it has a time, and a batch
-reads only the days that it touches.
+reads only the days that it touches. Results with just a few rows per day, such as hourly counts and
+daily top lists, are simply rewritten.
 """

@@ -36,6 +36,17 @@ def test_routes_for_large_tables_give_the_same_results(spark, odd_dir, as_if_lar
             assert_same_table(result.result(), duck(odd_dir, checking_sql(QUERIES[name])))
 
 
+@pytest.mark.parametrize("name", ["hits_per_url", "zone_map", "arrival_lateness", "store_popular"])
+def test_half_finished_query_survives_losing_all_that_executors_hold(spark, odd_dir, name):
+    result = QUERIES[name](spark, odd_dir)
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_table(result.toArrow(), duck(odd_dir, checking_sql(QUERIES[name])))
+
+
 def test_period_bounds_and_columns_reach_the_scan(spark, sample_dir, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(logtally.popular(read_table(spark, sample_dir, "search_log"), "2024-12", 3))
