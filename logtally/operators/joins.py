@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from logtally.sources.scratch import materialize
+from logtally.sources.sizes import FIELD_BYTES, measure
 
 # Session settings: the measured size up to which a table is broadcast, and how many rows of one key
 # a task of a shuffled join should get.
@@ -17,7 +17,6 @@ ROWS_PER_SALT = "spark.logtally.rowsPerSalt"
 _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, ROWS_PER_SALT: 200_000}
 
 _ROW_OVERHEAD = 16
-_FIELD_BYTES = 8
 _HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_SALT = 100
 
@@ -39,24 +38,15 @@ def spread_by(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(shuffle_partitions(df), key)
 
 
-def _variable_bytes(field: StructField) -> str:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"coalesce(octet_length(`{field.name}`), 0L)"
-    if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        return f"coalesce(octet_length(to_json(`{field.name}`)), 0L)"
-    return "0L"
-
-
 def fits_broadcast(df: DataFrame, n_rows: int, variable_bytes: int = 0) -> bool:
     """Whether so many rows of ``df``, with so many bytes of text in all, may be sent to every executor."""
-    size = n_rows * (_ROW_OVERHEAD + _FIELD_BYTES * len(df.columns)) + variable_bytes
+    size = n_rows * (_ROW_OVERHEAD + FIELD_BYTES * len(df.columns)) + variable_bytes
     return size <= _setting(df.sparkSession, BROADCAST_BYTES)
 
 
 def is_small(df: DataFrame) -> bool:
-    """Measure ``df`` with one job and tell whether it may be broadcast."""
-    row_bytes = " + ".join(_variable_bytes(field) for field in df.schema)
-    return fits_broadcast(df, *df.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first())
+    """Whether ``df`` measures small enough to be broadcast."""
+    return fits_broadcast(df, *measure(df))
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

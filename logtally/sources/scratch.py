@@ -16,6 +16,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.sources.files import locate, make_folder, remove_own
+from logtally.sources.sizes import measuring
 from logtally.sources.tables import write_table
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
@@ -50,17 +51,20 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a reliable checkpoint, which keeps its partitions and their row order."""
+    """Compute ``df`` once into a reliable checkpoint, which keeps its partitions and their row order.
+
+    The size of the result is known afterwards without a further job.
+    """
     _application_folder(df.sparkSession)
-    saved = df.checkpoint()
+    saved = measuring(df, lambda rows: rows.checkpoint())
     checkpoint = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
     _remove_later(df.sparkSession, checkpoint.get())
     return saved
 
 
-def materialize_columns(df: DataFrame) -> DataFrame:
+def materialize_columns(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into Parquet: for wide rows that several later steps read a few columns of."""
-    return write_table(df, f"{work_folder(df.sparkSession, 'table')}/rows")
+    return write_table(df, f"{work_folder(df.sparkSession, 'table')}/rows", compression=compression)
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
