@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logtally.operators.components import FINISHING_EDGES, connected_components
+from logtally.operators.components import connected_components
 from logtally.operators.joins import join_lookup, spread_by
 from logtally.sources.scratch import materialize
 
 
-def group_spellings(phrases: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def group_spellings(phrases: DataFrame) -> DataFrame:
     """Add ``group_phrase``, ``group_size`` and ``group_hits`` to distinct rows of ``phrase`` and ``hits``.
 
     Two phrases are neighbours if inserting, deleting or replacing one character turns one into the
     other. A group is everything connected by chains of neighbours, named after its most searched member.
     """
     nodes = materialize(spread_by(phrases, "phrase").withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(typo_edges(nodes), finishing_edges)
+    components = connected_components(typo_edges(nodes))
     members = join_lookup(nodes, components, ["node"], "left")
     groups = members.where("component IS NOT NULL").groupBy("component").agg(
         F.min_by("phrase", F.struct(-F.col("hits"), "phrase")).alias("group_phrase"),

@@ -2,61 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import is_small, join_lookup
 from logtally.sources.scratch import materialize
+from logtally.sources.sizes import measure
 
-# Once this few edges are left, one more task is cheaper than further shuffles.
-FINISHING_EDGES = 200_000
+_RANDOM_EVERY = 4
 
 
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` that has an edge between the integer columns ``a`` and ``b``.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each step every node merges
-    into the neighbour, or itself, that comes first in a fresh random order. That removes a constant
-    share of the nodes whatever the graph's shape, so even one long chain takes only logarithmically
-    many steps, each cheaper than the last. The merges are then unwound from the last to the first.
+    The graph is contracted until no edge is left: in each step every node merges into the neighbour,
+    or itself, that comes first in some order. The order of the ids finishes stars and dense clusters
+    in a step or two. Every few steps a fresh random order is used instead, which removes a constant
+    share of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, 2020), so even one long
+    chain takes only logarithmically many steps. The merges are then unwound from the last to the first.
     """
     edges, merges = materialize(edges.select("a", "b")), []
-    while edges.count() > finishing_edges:
-        ends = F.array("a", "b")
-        choices = edges.select(F.explode(ends).alias("node"), "a", "b").select("node", F.explode(ends).alias("choice"))
-        first_choice = F.min_by("choice", F.xxhash64(F.lit(len(merges)), "choice"))
-        merges.append(materialize(choices.groupBy("node").agg(first_choice.alias("component"))))
-        merged = _relabel(materialize(_relabel(edges, "a", merges[-1])), "b", merges[-1]).where("a != b")
-        edges = materialize(merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    labels = materialize(_label_small_graph(edges))
+    while measure(edges).rows:
+        merges.append(materialize(_first_neighbours(edges, len(merges) + 1)))
+        half_merged = _relabel(edges, "a", merges[-1])
+        merged = _relabel(half_merged if is_small(merges[-1]) else materialize(half_merged), "b", merges[-1])
+        ordered = merged.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = materialize(ordered.distinct())
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for step in reversed(merges):
-        labels = materialize(_relabel(step, "component", labels))
+        labels = materialize(_relabel(step.toDF("a", "b"), "b", labels).toDF("node", "component"))
     return labels
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their labels, where they have one."""
-    labelled = join_lookup(rows, labels.toDF(column, "_label"), [column], "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
+def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    def place(node: str) -> Column:
+        return F.col(node) if step % _RANDOM_EVERY else F.xxhash64(F.lit(step), node)
 
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
+    first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("choice"))
+    return choices.groupBy("node").agg(F.min_by("choice", place("choice")).alias("component"))
 
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if parent:
-            yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
 
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, component bigint")
+def _relabel(edges: DataFrame, end: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes at one end of the edges by their labels, where they have one."""
+    labelled = join_lookup(edges.withColumnRenamed(end, "node"), labels, ["node"], "left")
+    return labelled.withColumn(end, F.coalesce("component", "node")).select("a", "b")

@@ -96,10 +96,9 @@ def test_second_shares_exactly_one_block_with_each_range_that_holds_it(spark):
     assert rows(points.join(cover, "block"), "lo_s", "hi_s", "time") == expected
 
 
-@pytest.mark.parametrize("finishing_edges", [8, 1000])
-def test_components_of_a_chain_a_star_and_a_cycle(spark, finishing_edges):
+def test_components_of_a_chain_a_star_and_a_cycle(spark, either_route):
     chain, star, cycle = range(60), range(100, 140), range(-5, 0)
     edges = [*zip(chain, chain[1:]), *((leaf, 120) for leaf in star), *zip(cycle, [*cycle[1:], cycle[0]]), (3, 2)]
-    components = connected_components(frame(spark, "a bigint, b bigint", edges), finishing_edges)
+    components = connected_components(frame(spark, "a bigint, b bigint", edges))
     groups = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert rows(groups, "nodes") == [(list(cycle),), (list(chain),), (list(star),)]

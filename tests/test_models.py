@@ -40,8 +40,7 @@ def brute_force_groups(hits):
     )
 
 
-@pytest.mark.parametrize("finishing_edges", [100, 100_000])
-def test_spelling_groups_equal_brute_force(spark, finishing_edges):
+def test_spelling_groups_equal_brute_force(spark):
     rng, letters = random.Random(8), "abé\U0001f600 "
     phrases = {"a", "b", "ab", "xyzw", "xzyw", "q" * 64, "q" * 65, "q" * 67}
     for length in [3, 4, 5, 8, 9, 15, 16, 17, 31, 32, 33, 63, 64, 65, 1088, 1089] * 3:
@@ -52,7 +51,7 @@ def test_spelling_groups_equal_brute_force(spark, finishing_edges):
             if rng.random() < 0.8:
                 phrases.add(phrase)
     hits = {phrase: rng.randint(1, 3) for phrase in sorted(phrases)}
-    grouped = group_spellings(frame(spark, "phrase string, hits bigint", hits.items()), finishing_edges)
+    grouped = group_spellings(frame(spark, "phrase string, hits bigint", hits.items()))
     assert rows(grouped) == brute_force_groups(hits)
 
 
