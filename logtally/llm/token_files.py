@@ -36,7 +36,7 @@ from logtally.sources.scratch import materialize_columns, scratch_scope
 MANIFEST = "manifest.json"
 FRAME_TOKENS = 2**16
 
-_FRAME_HEADER = struct.Struct("<QQ")
+_FRAME_HEADER = "<QQ"
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
 
 
@@ -118,7 +118,8 @@ def _write_shards(encoded: DataFrame, folder: str, id_type: np.dtype, rank_by_id
         with create_file(f"{folder}/{name}") as file:
             for documents, ids in chain([first], frames):
                 control, data = stream_vbyte.encode(rank_by_id.take(ids))
-                file.write(_FRAME_HEADER.pack(len(documents), len(data)) + documents.tobytes() + control + data)
+                header = struct.pack(_FRAME_HEADER, len(documents), len(data))
+                file.write(header + documents.tobytes() + control + data)
                 n_docs, n_tokens = n_docs + len(documents), n_tokens + len(ids)
         yield pa.record_batch({"name": [name], "n_docs": [n_docs], "n_tokens": [n_tokens]})
 
@@ -134,8 +135,8 @@ def _write_shards(encoded: DataFrame, folder: str, id_type: np.dtype, rank_by_id
 def _read_shard(folder: str, shard: dict, id_by_rank: np.ndarray) -> Iterator[pa.RecordBatch]:
     start = shard["start"]
     with open_file(f"{folder}/{shard['name']}") as file:
-        while header := file.read(_FRAME_HEADER.size):
-            n_docs, n_data_bytes = _FRAME_HEADER.unpack(header)
+        while header := file.read(struct.calcsize(_FRAME_HEADER)):
+            n_docs, n_data_bytes = struct.unpack(_FRAME_HEADER, header)
             documents = np.frombuffer(file.read(n_docs * _DOCUMENT.itemsize), _DOCUMENT)
             bounds = np.concatenate([[0], np.cumsum(documents["n_tokens"], dtype=np.int64)])
             control = file.read(stream_vbyte.control_size(bounds[-1]))
