@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import math
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,18 +22,19 @@ from pyspark.sql import functions as F
 from logtally.llm.corpus import uniform_hash
 from logtally.llm.label_model import LabelModel, fit_label_model
 from logtally.llm.logistic import fit_logistic, sigmoid
-from logtally.llm.text import each_value, utf8
+from logtally.llm.text import blocks, each_value, utf8
 from logtally.llm.voters import GENERAL_VOTERS, STEM_MARK, Voter, cast_votes, terms_of
 from logtally.operators.joins import join_lookup
 from logtally.sources.scratch import materialize, materialize_columns, scratch_scope
+from logtally.sources.sizes import measure
 
 # The combinations of votes go to the label model, so the number of voters bounds its input.
 MOST_VOTERS = 20
 
 _STRONG_LEXICONS, _WEAK_LEXICONS = 3, 1
-_STRONG_EVIDENCE, _WEAK_EVIDENCE = 9.0, 5.5
+_STRONG_EVIDENCE = 2.0
 _CERTAIN = 1000
-_L1, _L2 = 0.1, 0.01
+_L1, _L2 = 0.3, 0.01
 
 
 class ToxicityModel(NamedTuple):
@@ -48,26 +51,27 @@ def train_toxicity_model(
     labels: DataFrame,
     voters: Sequence[Voter] = GENERAL_VOTERS,
     max_terms: int = 2000,
-    classifier_rows: int = 30_000,
+    training_rows: int = 20_000,
 ) -> ToxicityModel:
     """Learn from all ``docs`` (``doc_id``, ``text``) and the ``labels`` (``doc_id``, ``toxic``) of some, or none.
 
-    Lexicons and label model cover all rows. The classifier is fitted on a random sample of about
-    ``classifier_rows`` texts, and it and the learned lexicons each have at most ``max_terms`` terms.
-    Labels with a null id or value are ignored, conflicting ones go by majority, with ties toxic, and
-    copies of a text count once wherever terms are chosen or weighed.
+    The label model counts the votes on all rows. The lexicons are learned from a random sample of about
+    ``training_rows`` labelled texts and the classifier from as many texts of any kind; each gets at
+    most ``max_terms`` terms. Within those samples, copies and near copies of a text count once.
+    Labels with a null id or value are ignored, and conflicting ones go by majority, with ties toxic.
     """
     with scratch_scope():
         opinions = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
         known = materialize(opinions.groupBy("doc_id").agg(F.round(F.avg("toxic")).alias("known")))
         texts = join_lookup(docs.select("doc_id", utf8(F.col("text")).alias("text")), known, ["doc_id"], "left")
 
-        voters = [*voters, *_learn_lexicons(_examples(texts.dropna(subset="known"), F.col("known")), max_terms)]
+        labelled = texts.dropna(subset="known").where(uniform_hash("text") * measure(known).rows < training_rows)
+        voters = [*voters, *_learn_lexicons(_examples(labelled, F.col("known")), max_terms)]
         if len(voters) > MOST_VOTERS:
             raise ValueError(f"there can be at most {MOST_VOTERS} voters, the learned ones included")
         label_model, n_docs = _fit_votes(texts, voters)
 
-        sample = texts.where(uniform_hash("text") * n_docs < classifier_rows)
+        sample = texts.where(uniform_hash("text") * n_docs < training_rows)
         examples = _examples(sample, F.coalesce("known", _posterior(voters, label_model)))
         return ToxicityModel(*_fit_classifier(examples, max_terms), voters, label_model)
 
@@ -95,19 +99,36 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity(model, F.col("text")) < threshold)
 
 
+def _min_hash(text: bytes) -> int:
+    """The smallest hash of three words in a row, which near copies are likely to share."""
+    triples = (b" ".join(triple) for words in map(bytes.split, blocks(text)) for triple in zip(words, words[1:], words[2:]))
+    return min(map(zlib.crc32, triples), default=zlib.crc32(text))
+
+
 def _examples(texts: DataFrame, belief: Column) -> DataFrame:
-    """Each distinct ``text`` with the belief that it is ``toxic``, in thousandths, which add up alike in any order."""
-    believed = texts.select("text", belief.alias("belief")).groupBy("text").agg(F.max("belief").alias("belief"))
-    return materialize_columns(believed.select("text", F.round(F.col("belief") * _CERTAIN).cast("int").alias("toxic")))
+    """Texts with the belief that they are ``toxic``, in thousandths, which add up alike in any order.
+
+    One text stands for its near copies, or else all their rare words would look like marks of their class.
+    """
+
+    @F.arrow_udf("bigint")
+    def family(values: pa.Array) -> pa.Array:
+        return pa.array(map(_min_hash, each_value(values)), pa.int64())
+
+    believed = texts.select("text", family("text").alias("family"), F.round(belief * _CERTAIN).cast("int").alias("toxic"))
+    families = believed.groupBy("family", F.col("toxic") >= _CERTAIN / 2)
+    return materialize_columns(families.agg(F.min(F.struct("text", "toxic")).alias("first")).select("first.*"))
 
 
 def _telling_terms(examples: DataFrame, min_lift: float, max_terms: int) -> dict[str, float]:
-    """The terms that best mark toxic examples, with the log-likelihood ratio that is the evidence for each.
+    """The terms that best mark toxic examples, with the evidence for each.
 
     The toxic share of a term's texts must lie at least ``min_lift`` of the way from the base rate to 1.
+    Evidence is the log-likelihood ratio of that share to the base rate, less the logarithm of the
+    number of examples, because more examples hold more terms that could stand out by chance.
     """
-    base_rate = (examples.agg(F.avg("toxic")).first()[0] or 0) / _CERTAIN
-    if not 0 < base_rate < 1:
+    base_rate, n_examples = examples.agg(F.avg("toxic") / _CERTAIN, F.count("*")).first()
+    if base_rate in (None, 0, 1):
         return {}
 
     @F.arrow_udf("string")
@@ -119,8 +140,8 @@ def _telling_terms(examples: DataFrame, min_lift: float, max_terms: int) -> dict
     share = F.col("share")
     surprise = share * F.log(share / base_rate) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base_rate)), F.lit(0))
     telling = counts.where((F.col("n") > 1) & (share >= base_rate + min_lift * (1 - base_rate)))
-    ranked = telling.select("term", (F.col("n") * surprise).alias("evidence")).orderBy(F.desc("evidence"), "term")
-    return dict(materialize(ranked.limit(max_terms)).collect())
+    weighed = telling.select("term", (F.col("n") * surprise - math.log(n_examples)).alias("evidence"))
+    return dict(materialize(weighed.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms)).collect())
 
 
 def _learn_lexicons(labelled: DataFrame, max_terms: int) -> list[Voter]:
@@ -133,7 +154,7 @@ def _learn_lexicons(labelled: DataFrame, max_terms: int) -> list[Voter]:
     for kind, are_stems in (("words", False), ("stems", True)):
         of_kind = [term for term in evidence if term.endswith(STEM_MARK) == are_stems]
         strong = [term for term in of_kind if evidence[term] >= _STRONG_EVIDENCE]
-        weak = [term for term in of_kind if _WEAK_EVIDENCE <= evidence[term] < _STRONG_EVIDENCE]
+        weak = [term for term in of_kind if evidence[term] < _STRONG_EVIDENCE]
         for grade, terms, n_hands in (("strong", strong, _STRONG_LEXICONS), ("weak", weak, _WEAK_LEXICONS)):
             voters += [Voter(f"{grade} {kind} {hand}", frozenset(terms[hand::n_hands])) for hand in range(n_hands)]
     return [voter for voter in voters if voter.terms]
@@ -171,8 +192,10 @@ def _fit_classifier(examples: DataFrame, max_terms: int) -> tuple[dict[str, floa
         return pa.array(present, pa.list_(pa.int32()))
 
     groups = sorted(examples.groupBy(features("text")).agg(F.avg("toxic") / _CERTAIN, F.count("*")).collect())
+    # Insults come in company and would share one weight. As dropout, each example is also shown term by term.
+    single_terms = [([term], target, count / len(held)) for held, target, count in groups if held[1:] for term in held]
     # One clean text without terms is assumed, so that a corpus with nothing to learn from is left alone.
-    present, targets, counts = zip(([], 0.01, 1), *groups)
+    present, targets, counts = zip(([], 0.01, 1), *groups, *single_terms)
     rows_by_term = [[] for _ in terms]
     for row, of_row in enumerate(present):
         for number in of_row:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from logtally.llm.text import blocks, each_value
 
-STEM_LETTERS = 4
+STEM_LENGTHS = (4, 5, 7)
 STEM_MARK = "*"
 
 _WORD = re.compile(r"\w+")
@@ -49,7 +49,7 @@ def terms_of(text: bytes) -> set[str]:
     words: set[str] = set()
     for block in blocks(text):
         words.update(_WORD.findall(block.decode(errors="replace").lower()))
-    words.update([word[:STEM_LETTERS] + STEM_MARK for word in words if len(word) >= STEM_LETTERS])
+    words.update([word[:length] + STEM_MARK for length in STEM_LENGTHS for word in words if len(word) >= length])
     return words
 
 
