@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.sources.scratch import materialize
-from logtally.sources.sizes import FIELD_BYTES, measure
+from logtally.sources.sizes import FIELD_BYTES, measure, reshaped
 
 # Session settings: the measured size up to which a table is broadcast, and how many rows of one key
 # a task of a shuffled join should get.
@@ -17,8 +18,11 @@ ROWS_PER_SALT = "spark.logtally.rowsPerSalt"
 _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, ROWS_PER_SALT: 200_000}
 
 _ROW_OVERHEAD = 16
+_PUSHED_KEYS = 200
+_BITMAP_WORDS = 2**21
 _HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_SALT = 100
+_UNHASHABLE_TYPE = re.compile(r"\bmap<|\bvariant\b(?!:)")
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -55,13 +59,27 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def rows_matching(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a large table that have one of the given keys. A few keys spare it the shuffle."""
+    """The rows of a large table that have one of the given keys, which should be materialized.
+
+    Few keys spare the table its shuffle. A handful also go into the scan, which then skips row groups.
+    """
+    if measure(keys).rows <= _PUSHED_KEYS and is_small(keys) and len(keys.columns) == 1:
+        return stored.where(F.col(keys.columns[0]).isin([key for (key,) in keys.collect()]))
     return stored.join(broadcast_if_small(keys), keys.columns, "left_semi")
 
 
 def rows_not_in(new: DataFrame, stored: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of a materialized batch, unique in ``on``, whose key a much larger table does not have yet."""
-    return new.join(rows_matching(stored.select(*on), new.select(*on)), list(on), "left_anti")
+    return new.join(rows_matching(stored.select(*on), reshaped(new, new.select(*on))), list(on), "left_anti")
+
+
+def rows_maybe_matching(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows that have one of very many keys, and few others, by a broadcast bitmap of at most a fixed size."""
+    hashed = F.xxhash64(on)
+    word, bit = F.pmod(F.shiftright(hashed, 6), _BITMAP_WORDS).alias("_word"), F.pmod(hashed, 64).cast("int")
+    bitmap = keys.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(bitmap), "_word")
+    return probed.where(F.getbit("_bits", bit) == 1).select(*rows.columns)
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -93,13 +111,14 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         .orderBy(F.desc("_salts"))
         .limit(_HOT_KEYS)
     )
-    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    key_hash = F.xxhash64(*(F.col(name).cast(dict(rows.dtypes)[name]) for name in on))
+    row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind)))
 
     def with_salts(df: DataFrame) -> DataFrame:
         marked = df.withColumn("_hot_key", key_hash).join(F.broadcast(hot_keys), "_hot_key", "left")
         return marked.fillna({"_salts": 1})
 
-    spread = with_salts(rows).select(*rows.columns, F.pmod(F.xxhash64(*rows.columns), "_salts").alias("_salt"))
+    spread = with_salts(rows).select(*rows.columns, F.pmod(row_hash, "_salts").alias("_salt"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     repeated = with_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
     return spread.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

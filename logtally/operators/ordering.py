@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import long_array
 from logtally.operators.joins import fits_broadcast, join_lookup, shuffle_partitions
 from logtally.sources.scratch import materialize
+from logtally.sources.sizes import reshaped
 
 _SMALLEST_LONG = -(2**63)
 _SAMPLED_KEYS_PER_SLICE = 50
@@ -43,7 +44,7 @@ def number_rows(
     """Add ``name``, counting from ``start`` without gaps along ``order``, and if wanted the number of all rows.
 
     The order must be free of ties. The result is physically in it, partition by partition, and is
-    cheap to read repeatedly.
+    cheap to read repeatedly and to measure.
     """
     ordered = _sort_into_stretches(df, order)
     stretches = sorted(_stretch_sizes(ordered).collect())  # one row per partition
@@ -52,7 +53,7 @@ def number_rows(
         shifts[stretch] = start + total - first_tick
         total += n_rows
     numbered = ordered.select(*df.columns, (F.col("_tick") + long_array(shifts)[F.col("_stretch")]).alias(name))
-    return numbered.withColumn(size_name, F.lit(total).cast("bigint")) if size_name else numbered
+    return reshaped(ordered, numbered.withColumn(size_name, F.lit(total).cast("bigint")) if size_name else numbered)
 
 
 def number_within(

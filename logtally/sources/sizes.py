@@ -59,6 +59,13 @@ def measure(df: DataFrame) -> Size:
     return _known[df]
 
 
+def reshaped(source: DataFrame, result: DataFrame) -> DataFrame:
+    """Return ``result``, noting that it has the rows of ``source`` and no text that ``source`` lacks."""
+    if source in _known:
+        _known[result] = _known[source]
+    return result
+
+
 def measuring(df: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Return ``store(df)``, and note its size for :func:`measure` from the rows as they go by."""
     observed = df.observe(_METRIC, *_measures(df))
