@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.times import day_of
-from logtally.ingest.ledger import LEDGER, take_new_files
+from logtally.ingest.ledger import LEDGER, take_new_lines
 from logtally.ingest.quarantine import QUARANTINE, kept_lines, read_parsed, screen_lines
 from logtally.operators.joins import join_lookup
 from logtally.sources.snapshots import Table, TableSet, Update, updating
@@ -28,7 +28,7 @@ def load_strict(spark: SparkSession, input_folder: str, output_folder: str) -> D
 
     Returns one row per file with its verdict, its first malformed line if any, and ``rows_loaded``.
     """
-    with updating(spark, output_folder) as update:
+    with updating(spark, output_folder, reclaim=True) as update:
         parsed = read_parsed(spark, input_folder)
         sizes = parsed.groupBy("file_name").agg(F.count("*").alias("n_lines"))
         faults = (
@@ -47,7 +47,7 @@ def load_strict(spark: SparkSession, input_folder: str, output_folder: str) -> D
 
 def load_step(update: Update, delivery_folder: str, n_files: int, on_bad_line: str = "quarantine") -> bool:
     """Write the next ``n_files`` new files into an update; false if none was waiting."""
-    parsed = take_new_files(update, delivery_folder, n_files)
+    parsed = take_new_lines(update, delivery_folder, n_files)
     if parsed is not None:
         update.append(HIT_TABLE, as_hit_rows(screen_lines(parsed, update, on_bad_line)))
     return parsed is not None

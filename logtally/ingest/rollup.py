@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.ingest.ledger import take_new_files
+from logtally.ingest.ledger import take_new_lines
 from logtally.ingest.quarantine import screen_lines
 from logtally.operators.hits import hit_sum, hits_of
 from logtally.operators.rollups import daily_url_hits
@@ -38,10 +38,10 @@ def add_hits(update: Update, hits: DataFrame) -> set[date]:
     return days
 
 
-def add_delivery(spark: SparkSession, delivery_folder: str, folder: str, on_bad_line: str = "quarantine") -> None:
-    """Add the log files of a delivery folder that the rollup has not counted yet."""
+def add_delivery(spark: SparkSession, delivery: str | DataFrame, folder: str, on_bad_line: str = "quarantine") -> None:
+    """Add the log files that the rollup has not counted yet, from a folder or a table of lines."""
     with updating(spark, folder) as update:
-        parsed = take_new_files(update, delivery_folder)
+        parsed = take_new_lines(update, delivery)
         if parsed is not None:
             add_hits(update, screen_lines(parsed, update, on_bad_line))
 

@@ -19,7 +19,7 @@ def write_clustered(log: DataFrame, folder: str, file_rows: int = CHUNK_ROWS) ->
     Ranges are cut on ``seq`` as well as time, so even a single very busy second is shared among tasks.
     """
     ordered = hits_of(log).select("seq", "ts", "url").repartitionByRange("ts", "seq").sortWithinPartitions("ts", "seq")
-    with updating(log.sparkSession, folder) as update:
+    with updating(log.sparkSession, folder, reclaim=True) as update:
         update.replace(CLUSTERED_LOG, ordered, maxRecordsPerFile=file_rows)
         spans = update.read(CLUSTERED_LOG).groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
             F.count("*").alias("n_rows"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")

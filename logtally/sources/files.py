@@ -20,13 +20,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path with the file system and working folder spelled out that Spark would assume for it."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
+def _paths_of(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The sorted paths of a listing, fetched from the JVM in one call however long it is."""
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(filter(None, joined.split("\0")))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, less those that Spark treats as hidden; none if there is no folder."""
     filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    names = (path.rpartition("/")[2] for path in _paths_of(spark, filesystem.listStatus(location)))
+    return [name for name in names if not name.startswith(("_", "."))]
+
+
+def list_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths of everything in a folder, or in what a pattern matches, hidden or not."""
+    filesystem, location = locate(spark, pattern)
+    if not filesystem.exists(location):
+        location = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(filesystem.globStatus(location))
+    return [] if location is None else _paths_of(spark, filesystem.listStatus(location))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -58,6 +79,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, unpacked if its name ends in ``.gz``."""
+    filesystem, location = locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        if path.endswith(".gz"):
+            stream = getattr(spark._jvm, "java.util.zip.GZIPInputStream")(stream)
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that readers see whole or not at all; refuses to replace an existing one."""
     draft = f"{folder}/_{uuid.uuid4().hex}"

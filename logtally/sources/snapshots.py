@@ -7,8 +7,9 @@ folders and then publish one small manifest that lists the folders now in use::
     <folder>/manifests/7.json
 
 Readers follow the newest manifest, so they never see half of an update. A run that fails has
-published nothing and removes what it wrote. Nothing else is ever changed or deleted:
-:meth:`TableSet.superseded` lists what earlier versions, or runs that were killed, have left behind.
+published nothing and removes what it wrote. :meth:`TableSet.reclaim` removes the folders that this
+process wrote and that have gone out of use. Nothing else is ever changed or deleted:
+:meth:`TableSet.superseded` lists what other processes have left behind, for its owner to delete.
 Of two writers that race for a version, the later one fails, provided that renames are atomic.
 """
 
@@ -17,6 +18,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
@@ -33,20 +35,29 @@ from logtally.sources.files import create_text, exists, list_names, read_text, r
 from logtally.sources.scratch import scratch_scope
 from logtally.sources.tables import PARQUET_OPTIONS
 
+# By table set, the table and name of each folder that this process has written and not yet removed.
+_own_folders: defaultdict[str, set[tuple[str, str]]] = defaultdict(set)
+
 
 @dataclass(frozen=True)
 class Table:
-    """The name and columns of a table, and the date column by which it is split, if any."""
+    """The name and columns of a table, the date column by which it is split, and one that is searched by value."""
 
     name: str
     columns: str
     partition_by: str | None = None
+    looked_up_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
         """The columns as a Spark schema."""
         return StructType.fromDDL(self.columns)
 
+    def lookup_options(self) -> dict[str, bool]:
+        """Writer options for Bloom filters, by which a search for a few values skips the row groups without them."""
+        switches = ["adaptive.enabled", f"enabled#{self.looked_up_by}"] if self.looked_up_by else []
+        return {f"parquet.bloom.filter.{switch}": True for switch in switches}
+
     def partition_folders(self, dates: Collection[date]) -> tuple[str, ...]:
         """How the folders of the given partitions end."""
         return tuple(f"/{self.partition_by}={value.isoformat()}" for value in dates)
@@ -119,6 +130,23 @@ class TableSet:
                     unused += [f"{root}/{leaf}" for leaf in leaves if leaf not in in_use]
         return unused
 
+    def reclaim(self) -> None:
+        """Delete the :meth:`superseded` folders that this process wrote, with any temporary files in them.
+
+        DataFrames of earlier versions stop working.
+        """
+        own = _own_folders[self.folder]
+        for name, written in [entry for entry in list(own) if _version_of(entry[1]) <= self.version]:
+            path = f"{self.folder}/{name}/{written}"
+            in_use = {part.partition("/")[2] for part in self._parts.get(name, []) if part.startswith(written)}
+            if not in_use:
+                remove_own(self.spark, path)
+                own.discard((name, written))
+            elif in_use != {""}:
+                for partition in set(list_names(self.spark, path)) - in_use:
+                    if "=" in partition:
+                        remove_own(self.spark, f"{path}/{partition}")
+
     def _parts_of(self, table: Table) -> list[str]:
         return self._parts.get(table.name, [])
 
@@ -197,7 +225,8 @@ class Update(TableSet):
         if table.name in self._writes:
             raise ValueError(f"table {table.name!r} was already written in this update")
         target = f"{self.folder}/{table.name}/{self._own_folder}"
-        writer = rows.to(table.schema).write.options(**PARQUET_OPTIONS, **options)
+        writer = rows.to(table.schema).write.options(**PARQUET_OPTIONS, **table.lookup_options(), **options)
+        _own_folders[self.folder].add((table.name, self._own_folder))
 
         def write() -> list[str]:
             writer.parquet(target, partitionBy=table.partition_by)
@@ -216,8 +245,8 @@ def drafting(spark: SparkSession, folder: str) -> Iterator[Update]:
 
 
 @contextmanager
-def updating(spark: SparkSession, folder: str) -> Iterator[Update]:
-    """Publish everything written in the block at once, or nothing if it fails."""
+def updating(spark: SparkSession, folder: str, reclaim: bool = False) -> Iterator[Update]:
+    """Publish everything written in the block at once, or nothing if it fails; then ``reclaim`` space if asked to."""
     with drafting(spark, folder) as update:
         try:
             yield update
@@ -225,3 +254,5 @@ def updating(spark: SparkSession, folder: str) -> Iterator[Update]:
         except BaseException:
             update.discard()
             raise
+    if reclaim:
+        TableSet(spark, folder).reclaim()

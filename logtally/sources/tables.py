@@ -13,6 +13,8 @@ SCHEMAS = {
     "store_hits": "row_id bigint, chunk_id bigint, epoch_s bigint, url_id bigint",
     "store_urls": "url_id bigint, url string",
     "store_chunks": "chunk_id bigint, min_time bigint, max_time bigint",
+    "gateway_log": "seq bigint, ts timestamp_ntz, url string",
+    "url_reviews": "review_id bigint, url string, reviewed_at timestamp_ntz, is_scripted boolean",
 }
 
 # Logs compress so well that a row group of the default 128 MB would hold tens of millions of rows.

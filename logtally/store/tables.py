@@ -17,7 +17,7 @@ from logtally.functions.times import week_of
 from logtally.sources.snapshots import Table, TableSet, Update, updating
 from logtally.sources.tables import read_table
 
-URLS = Table("urls", "url_id bigint, url string")
+URLS = Table("urls", "url_id bigint, url string", looked_up_by="url")
 HITS = Table(
     "hits",
     "row_id bigint, chunk_id bigint, pos bigint, epoch_s bigint, url_id bigint, hit_week date",
@@ -37,7 +37,7 @@ class Store(NamedTuple):
 
 
 def open_store(spark: SparkSession, folder: str) -> Store:
-    """The store in ``folder`` as it is now; its DataFrames stay valid after later updates."""
+    """The store in ``folder`` as it is now; its DataFrames outlast updates until space is reclaimed."""
     return store_of(TableSet(spark, folder))
 
 
@@ -48,6 +48,12 @@ def store_of(tables: TableSet) -> Store:
     return Store(tables.read(URLS), tables.read(HITS), tables.read(HEADERS))
 
 
+def files_on_disk(spark: SparkSession, folder: str) -> Store:
+    """Everything in a store's folder, in use or not; it equals the store once all old copies are gone."""
+    reader = spark.read.option("recursiveFileLookup", True)
+    return Store(*(reader.schema(table.schema).parquet(f"{folder}/{table.name}") for table in (URLS, HITS, HEADERS)))
+
+
 def import_store(spark: SparkSession, data_dir: str) -> Store:
     """A store that was exported as three plain tables, in which ``row_id`` orders the rows of a chunk."""
     return Store(

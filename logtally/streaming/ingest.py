@@ -11,13 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.times import day_of, to_epoch
 from logtally.ingest.loads import HIT_TABLE, as_hit_rows
-from logtally.ingest.quarantine import QUARANTINE, parse_compactly, screen_lines
+from logtally.ingest.quarantine import QUARANTINE, read_parsed, screen_lines
 from logtally.operators.dictionary import encode
 from logtally.operators.hits import hit_count, hits_of
 from logtally.operators.joins import rows_not_in
-from logtally.sources.scratch import materialize, materialize_columns
+from logtally.sources.log_files import report_hidden_files, watch_log_files
+from logtally.sources.scratch import materialize
 from logtally.sources.snapshots import Table, TableSet, Update
-from logtally.sources.text import watch_lines
 from logtally.store.build import extend_dictionary
 from logtally.store.tables import URLS
 from logtally.streaming.sink import start_updates
@@ -29,13 +29,19 @@ ENCODED_HITS = Table("encoded_hits", "seq bigint, epoch_s bigint, url_id bigint"
 def start_file_ingest(
     spark: SparkSession, input_folder: str, folder: str, every: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Load log files as they land into the hit table and the quarantine of :mod:`logtally.ingest`."""
+    """Load log files as they land into the hit table and the quarantine of :mod:`logtally.ingest`.
+
+    The stream says which files are new. They are then read as in a batch job, so their lines keep
+    every byte and their position, and a large compressed file is parsed by many tasks.
+    """
 
     def step(batch: DataFrame, update: Update) -> None:
-        update.append(HIT_TABLE, as_hit_rows(screen_lines(materialize_columns(parse_compactly(batch)), update)))
+        report_hidden_files(spark, input_folder)
+        if paths := [file.path for file in batch.collect()]:
+            update.append(HIT_TABLE, as_hit_rows(screen_lines(read_parsed(batch.sparkSession, paths), update)))
 
-    lines = watch_lines(spark, input_folder, files_per_batch)
-    return start_updates(lines, folder, step, every, appends_to=[HIT_TABLE, QUARANTINE])
+    files = watch_log_files(spark, input_folder, files_per_batch)
+    return start_updates(files, folder, step, every, appends_to=[HIT_TABLE, QUARANTINE])
 
 
 def start_dedup(log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

@@ -83,6 +83,8 @@ def _log_lines(rng):
         "é.tsv": [line + b"\r" for line in original],
         "blank.tsv": [b""],
         "broken.tsv": broken[2:],
+        **dict.fromkeys(["marked.tsv", "marked.tsv.gz"], [b"\xef\xbb\xbf2024-01-01 00:00:00\tu", *clean(3)]),
+        **{name: clean(2) for name in ("_a.tsv", ".a.tsv.gz", "2024-12-21T10:00.tsv", "escaped~a%41", "plain.bz2")},
     }
     lines = ((name, line) for name, content in files.items() for line in content)
     return [(number * 500 - 7000, *line) for number, line in enumerate(lines)]
@@ -130,6 +132,12 @@ def _store(rng):
     return {"store_urls": urls, "store_hits": hits, "store_chunks": headers}
 
 
+def _url_reviews(rng):
+    opinions = [(rng.choice([*URLS, None]), rng.choice([True, False, None])) for _ in range(60)]
+    opinions += [(url, True) for url in ("", "ERROR", "never hit", None)]
+    return [(number, url, None, is_scripted) for number, (url, is_scripted) in enumerate(opinions)]
+
+
 def write_tables(folder, tables):
     """Write a data folder; tables that are not given are empty."""
     for name, schema in SCHEMAS.items():
@@ -145,5 +153,6 @@ def write_odd_tables(folder, seed=5):
         "api_requests": _api_requests(rng),
         "report_ranges": _report_ranges(rng),
         **_store(rng),
+        "url_reviews": _url_reviews(rng),
     }
     return write_tables(folder, {name: rng.sample(data, len(data)) for name, data in tables.items()})

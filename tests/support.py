@@ -20,6 +20,7 @@ EPOCH = datetime(1970, 1, 1)
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "binary": pa.binary(),
     "timestamp_ntz": pa.timestamp("us"),

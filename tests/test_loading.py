@@ -2,11 +2,15 @@
 
 from datetime import date
 
+import pytest
+
 import logtally
-from logtally.ingest.loads import HIT_TABLE, load_new_files, load_report
+from logtally.ingest.ledger import ChangedFile
+from logtally.ingest.loads import HIT_TABLE, load_new_files, load_report, load_strict
 from logtally.ingest.rollup import add_delivery, create_rollup, read_rollup
 from logtally.sources.snapshots import TableSet
-from tests.support import files_under, log_of, rows, stop_before_publishing, write_files
+from logtally.sources.tables import SCHEMAS
+from tests.support import files_under, frame, log_of, rows, stop_before_publishing, write_files
 
 
 def test_stopped_load_resumes_without_losing_or_doubling_a_line(spark, tmp_path):
@@ -45,3 +49,29 @@ def test_rollup_counts_a_delivery_once_and_rewrites_only_its_days(spark, tmp_pat
     rewritten, *left_by_the_stop = TableSet(spark, folder).superseded()
     assert "/version=1_" in rewritten and rewritten.endswith("/hit_day=2024-01-02")
     assert ["/version=2_" in path for path in left_by_the_stop] == [True] * 4
+
+
+def test_file_without_lines_is_recorded_once(spark, tmp_path):
+    inbox, output = write_files(tmp_path / "in", {"rotated.gz": "", "a.tsv": "2024-01-01\tu\n"}), str(tmp_path / "out")
+    assert [load_new_files(spark, inbox, output) for _ in range(2)] == [1, 0]
+    report = rows(load_report(spark, output), "file_name", "rows_loaded", "ledger_entries")
+    assert report == [("a.tsv", 1, 1), ("rotated.gz", 0, 1)]
+
+
+def test_known_name_is_loaded_if_new_skipped_if_a_copy_and_refused_if_changed(spark, tmp_path):
+    folder = str(tmp_path / "rollup")
+    for place, url in (("monday", "a"), ("tuesday", "b"), ("copy", "a")):
+        add_delivery(spark, write_files(tmp_path / place, {"access.log": f"2024-01-01\t{url}\n"}), folder)
+    for url in (b"b", b"c"):
+        add_delivery(spark, frame(spark, SCHEMAS["log_lines"], [(7, "access.log", b"2024-01-01\t" + url)]), folder)
+    grown = write_files(tmp_path / "monday", {"access.log": "2024-01-01\ta\n2024-01-01\td\n"})
+    with pytest.raises(ChangedFile, match="monday/access.log"):
+        add_delivery(spark, grown, folder)
+    assert rows(read_rollup(spark, folder), "url", "hits") == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def test_strict_load_refuses_a_file_for_its_first_bad_line(spark, tmp_path):
+    # The malformed lines are made up for this test.
+    files = {"bad.tsv": "2024-01-01\tu\n2024-01-01 25:00:00\tu\nno tab\n", "good.tsv": "2024-01-01\tu\n" * 2}
+    verdicts = load_strict(spark, write_files(tmp_path / "in", files), str(tmp_path / "out"))
+    assert rows(verdicts) == [("bad.tsv", 3, False, 2, "bad_time", 0), ("good.tsv", 2, True, None, None, 2)]

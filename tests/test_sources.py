@@ -13,6 +13,7 @@ from pyspark.errors import AnalysisException
 import logtally
 from logtally.ingest.quarantine import read_log
 from logtally.sources.clustered import read_clustered, write_clustered
+from logtally.sources.log_files import BYTE_ORDER_MARK, SkippedFiles
 from logtally.sources.scratch import materialize, materialize_columns, scratch_scope
 from logtally.sources.snapshots import Table, TableSet, updating
 from logtally.sources.tables import SCHEMAS, write_table
@@ -52,8 +53,27 @@ def test_files_of_one_name_in_different_folders_are_numbered_apart(spark, tmp_pa
 
 
 def test_file_name_cannot_leave_its_folder(spark, tmp_path):
-    with pytest.raises(ValueError, match="not a plain, visible file name"):
-        write_lines(frame(spark, SCHEMAS["log_lines"], [(1, "../escape.tsv", b"x")]), str(tmp_path / "logs"))
+    write_lines(frame(spark, SCHEMAS["log_lines"], [(1, "../escape.tsv", b"x")]), str(tmp_path / "logs"))
+    assert {path.parent for path in files_under(tmp_path)} == {tmp_path / "logs"}
+    assert rows(read_lines(spark, str(tmp_path / "logs")), "file_name") == [("../escape.tsv",)]
+
+
+@pytest.mark.parametrize("tasks_can_open_files", [True, False])
+def test_byte_order_mark_stays_on_the_first_line(spark, tmp_path, settings, monkeypatch, tasks_can_open_files):
+    if not tasks_can_open_files:
+        monkeypatch.setattr("logtally.sources.log_files.open_file", lambda path: open(f"{path}/missing"))
+    settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "1"})
+    marked = [BYTE_ORDER_MARK + b"first", *[b"more"] * 80]
+    files = {"a.tsv": marked, "b.tsv.gz": marked, "c.tsv": marked[::-1], "d.tsv": [BYTE_ORDER_MARK * 2]}
+    folder = write_files(tmp_path, {name: b"\n".join(lines) for name, lines in files.items()})
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert rows(read_lines(spark, folder), "file_name", "line_no", "raw_line") == expected
+
+
+def test_every_file_of_a_folder_is_read_or_reported(spark, tmp_path):
+    folder = write_files(tmp_path, dict.fromkeys(["2024-12-21T10:00.tsv", "_edge.tsv", ".part", "_SUCCESS"], "x\n"))
+    with pytest.warns(SkippedFiles, match=r"/\.part, .*/_edge\.tsv$"):
+        assert rows(read_lines(spark, folder), "file_name") == [("2024-12-21T10:00.tsv",)]
 
 
 def test_raw_files_can_be_queried_without_an_ingest(spark, tmp_path):
@@ -101,6 +121,18 @@ def test_replacing_partitions_leaves_other_files_alone(spark, tmp_path):
     assert after.superseded() == [f"{old}/day={day}" for day in (first, second)]
 
 
+def test_reclaiming_removes_only_unused_folders_of_this_process(spark, tmp_path):
+    folder = str(tmp_path)
+    with updating(spark, folder) as update:
+        update.append(BY_DAY, days(spark, 0, 6))
+    foreign = write_files(tmp_path / "by_day" / "version=1_other", {"notes": "of another process"})
+    with updating(spark, folder, reclaim=True) as update:
+        update.replace_partitions(BY_DAY, days(spark, 9, 10), {date(2024, 1, 1)})
+    on_disk = spark.read.parquet(f"{folder}/by_day/*/day=*")
+    assert rows(on_disk, "id") == rows(TableSet(spark, folder).read(BY_DAY), "id") == [(1,), (2,), (4,), (5,), (9,)]
+    assert TableSet(spark, folder).superseded() == [foreign]
+
+
 def test_later_of_two_racing_writers_fails_and_harms_nothing(spark, tmp_path):
     folder = str(tmp_path)
     with pytest.raises(FileExistsError), updating(spark, folder) as slow:
@@ -135,6 +167,7 @@ def test_clustered_files_are_bounded_sorted_and_disjoint(spark, tmp_path, as_if_
     spans = rows(write_clustered(log, str(tmp_path), file_rows=40), "min_ts", "max_ts", "n_rows", "file_path")
 
     assert rows(read_clustered(spark, str(tmp_path))) == rows(log.dropna())
+    assert spark.read.parquet(str(tmp_path / "log")).count() == log.dropna().count()
     assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
     for min_ts, max_ts, n_rows, path in spans:
         times = pq.read_table(urlparse(path).path)["ts"].to_pylist()
