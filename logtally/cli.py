@@ -10,14 +10,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.periods import WRAP, parse_period
-from logtally.functions.responses import JSON, TEXT, Format
+from logtally.functions.periods import WRAP, Period, parse_period
+from logtally.functions.requests import parse_requests
+from logtally.functions.responses import JSON, TEXT, Format, unanswered_body
 from logtally.ingest.loads import load_new_files, load_strict
 from logtally.ingest.quarantine import POLICIES
 from logtally.operators.answers import validate_requests
 from logtally.operators.layout import CHUNK_ROWS
-from logtally.operators.ranking import ranked_list
-from logtally.plans.catalog import ready_made_queries
+from logtally.operators.rendering import stream_list
+from logtally.plans.catalog import ready_made_queries, writes_tables
 from logtally.session import build_session
 from logtally.sources.snapshots import TableSet
 from logtally.sources.tables import SCHEMAS, write_table
@@ -50,29 +51,37 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     start_file_ingest(spark, args.logs, args.output, args.every).awaitTermination()
 
 
+def _print_answer(spark: SparkSession, args: Arguments, period: Period, size: int | None) -> None:
+    """Print the top list of a size, or else the count."""
+    store = open_store(spark, args.store)
+    if size is None:
+        answer = queries.count_during(store, period)
+        sys.stdout.write(answer.select(_form(args).count_body(F.col("distinct_urls"))).first()[0])
+    else:
+        sys.stdout.writelines(stream_list(queries.popular_during(store, period, size), _form(args)))
+
+
 def _count(spark: SparkSession, args: Arguments) -> None:
-    answer = queries.count(open_store(spark, args.store), args.prefix, args.calendar_years)
-    sys.stdout.write(answer.select(_form(args).count_body(F.col("distinct_urls"))).first()[0])
+    _print_answer(spark, args, parse_period(args.prefix, args.calendar_years), None)
 
 
 def _popular(spark: SparkSession, args: Arguments) -> None:
-    answer = queries.popular(open_store(spark, args.store), args.prefix, args.size % WRAP, args.calendar_years)
-    body = answer.agg(ranked_list().alias("results")).select(_form(args).popular_body(F.col("results")))
-    sys.stdout.write(body.first()[0])
+    _print_answer(spark, args, parse_period(args.prefix, args.calendar_years), args.size % WRAP)
 
 
 def _get(spark: SparkSession, args: Arguments) -> None:
-    request = validate_requests(spark.range(1).select(F.lit(args.path).alias("request_path")), args.calendar_years)
-    response = queries.respond(open_store(spark, args.store), request, _form(args)).first()
-    if response.body is None:
-        raise ValueError(f"cannot read {args.path!r}: {response.status}")
-    sys.stdout.write(response.body)
+    request = parse_requests(spark.range(1).select(F.lit(args.path).alias("request_path")), args.calendar_years)
+    request = request.withColumn("body", unanswered_body()).first()
+    if request.status == "ok":
+        _print_answer(spark, args, Period(request.lo_s, request.hi_s), request.top_n)
+    elif request.body is None:
+        raise ValueError(f"cannot read {args.path!r}: {request.status}")
 
 
 def _answer(spark: SparkSession, args: Arguments) -> None:
     requests = spark.read.schema(SCHEMAS["api_requests"]).parquet(args.requests)
     validated = validate_requests(requests, args.calendar_years)
-    responses = queries.respond(open_store(spark, args.store), validated, _form(args))
+    responses = queries.respond(open_store(spark, args.store), validated, _form(args), f"{args.output}-parts")
     write_table(responses.select("request_id", "status", "body"), args.output)
 
 
@@ -90,6 +99,17 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _expire(spark: SparkSession, args: Arguments) -> None:
     maintenance.expire(spark, args.store, parse_period(args.before).lo_s)
+    _report_leftovers(spark, args.store)
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    maintenance.erase(spark, args.store, spark.read.schema("url string").parquet(args.urls))
+    _report_leftovers(spark, args.store)
+
+
+def _report_leftovers(spark: SparkSession, folder: str) -> None:
+    if unused := TableSet(spark, folder).superseded():
+        print(f"{len(unused)} unused folders of earlier runs still hold old rows; 'superseded' lists them for deletion")
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> None:
@@ -98,7 +118,10 @@ def _superseded(spark: SparkSession, args: Arguments) -> None:
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
-    result = ready_made_queries()[args.query](spark, args.data_dir)
+    query = ready_made_queries()[args.query]
+    if args.keep and not writes_tables(query):
+        raise ValueError(f"{args.query} writes nothing that could be kept")
+    result = query(spark, args.data_dir, output_dir=args.keep) if args.keep else query(spark, args.data_dir)
     if args.output:
         write_table(result, args.output)
     else:
@@ -124,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     answer = command("answer", _answer, "answer a Parquet table of requests", "store", "requests", "output")
     compact = command("compact", _compact, "merge a store's chunks into full, sorted ones", "store")
     command("expire", _expire, "delete the rows before the start of a period", "store", "before")
+    command("erase", _erase, "delete the hits and text of the urls in a Parquet table", "store", "urls")
     command("audit", _audit, "check a store's headers, order and ids", "store")
     command("superseded", _superseded, "list the folders that are no longer in use", "folder")
     load = command("load", _load, "load the new files of a folder into a hit table split by day", "logs", "output")
@@ -146,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     run.epilog = "\n".join(f"{name:25}{query.__doc__.splitlines()[0]}" for name, query in ready_made_queries().items())
     run.add_argument("data_dir")
     run.add_argument("--output", help="write the result as a new Parquet table instead of showing its first rows")
+    run.add_argument("--keep", metavar="FOLDER", help="keep the stores and tables that the query writes in this folder")
     return parser
 
 

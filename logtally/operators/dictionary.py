@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.joins import join_lookup, rows_matching
 from logtally.operators.ordering import number_rows
 from logtally.sources.scratch import materialize
+from logtally.sources.sizes import reshaped
 
 # What stands in for the url of an id that the dictionary does not list.
 UNKNOWN_URL = "ERROR"
@@ -19,32 +22,35 @@ def build_dictionary(hits: DataFrame, arrival: str, first_id: int = 0) -> DataFr
     Returns ``url_id``, ``url`` and ``first_seen``, the url's smallest ``arrival``.
     """
     first_seen = hits.groupBy("url").agg(F.min(arrival).alias("first_seen"))
-    return number_rows(first_seen, ["first_seen"], "url_id", first_id).select("url_id", "url", "first_seen")
+    numbered = number_rows(first_seen, ["first_seen"], "url_id", first_id)
+    return reshaped(numbered, numbered.select("url_id", "url", "first_seen"))
 
 
 def encode(hits: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Replace ``url`` by ``url_id``. The dictionary must list every url."""
-    return join_lookup(hits, dictionary.select("url", "url_id"), ["url"]).drop("url")
+    return join_lookup(hits, _entries(dictionary), ["url"]).drop("url")
 
 
 def decode(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``url`` and ``is_known`` to rows with a ``url_id``; unlisted ids read as :data:`UNKNOWN_URL`."""
-    return _mark_unknown(join_lookup(rows, dictionary.select("url_id", "url"), ["url_id"], "left"), rows.columns)
+    return _mark_unknown(join_lookup(rows, _entries(dictionary), ["url_id"], "left"), rows.columns)
 
 
 def decode_few(results: DataFrame, dictionary: DataFrame) -> DataFrame:
     """:func:`decode` for costly results with few ids: the dictionary is filtered by them instead of being moved."""
     results = materialize(results)
-    entries = rows_matching(dictionary.select("url_id", "url"), results.select("url_id"))
+    entries = rows_matching(_entries(dictionary), reshaped(results, results.select("url_id")))
     return decode(results, materialize(entries))
 
 
-def decode_handful(top: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """:func:`decode` for one short list. Its ids go into the scan, which skips nearly all of the dictionary."""
-    fetched = top.toArrow()
-    entries = dictionary.where(F.col("url_id").isin(fetched["url_id"].to_pylist()))
-    joined = top.sparkSession.createDataFrame(fetched, top.schema).join(F.broadcast(entries), "url_id", "left")
-    return _mark_unknown(joined, top.columns)
+def look_up(dictionary: DataFrame, url_ids: Sequence[int]) -> list[str]:
+    """The urls of a handful of ids. The ids go into the scan, which skips nearly all of the dictionary."""
+    urls = dict(_entries(dictionary).where(F.col("url_id").isin(list(url_ids))).collect())
+    return [urls.get(url_id, UNKNOWN_URL) for url_id in url_ids]
+
+
+def _entries(dictionary: DataFrame) -> DataFrame:
+    return reshaped(dictionary, dictionary.select("url_id", "url"))
 
 
 def _mark_unknown(joined: DataFrame, columns: list[str]) -> DataFrame:

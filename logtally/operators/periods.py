@@ -35,18 +35,21 @@ def rank_urls(hits: DataFrame, key: str = "url") -> DataFrame:
     return number_rows(hits.groupBy(key).agg(hit_count()), by_hits(key), "rank_no")
 
 
-def top_urls(hits: DataFrame, size: int, key: str = "url") -> DataFrame:
-    """The ``size`` most frequent urls among hits: ``rank_no``, url, ``hits`` and the list's length ``n_results``."""
-    _check_size(size)
-    counts = hits.groupBy(key).agg(hit_count())
-    if size > short_list_limit(hits.sparkSession):
-        ranking = number_rows(counts, by_hits(key), "rank_no", size_name="n_urls").where(F.col("rank_no") < size)
-        return ranking.select("rank_no", key, "hits", F.least("n_urls", F.lit(size)).alias("n_results"))
-    top = counts.orderBy(*by_hits(key)).limit(size)
-    in_order = Window.orderBy(*by_hits(key))
+def top_urls(hits: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most frequent urls among hits: ``rank_no``, ``url``, ``hits`` and ``n_results``."""
+    return first_in_order(hits.groupBy("url").agg(hit_count()), by_hits(), size)
+
+
+def first_in_order(rows: DataFrame, order: Sequence[Column], size: int) -> DataFrame:
+    """The first ``size`` rows, between their ``rank_no`` from 0 and the list's length ``n_results``."""
+    if check_size(size) > short_list_limit(rows.sparkSession):
+        ranking = number_rows(rows, order, "rank_no", size_name="n_rows").where(F.col("rank_no") < size)
+        return ranking.select("rank_no", *rows.columns, F.least("n_rows", F.lit(size)).alias("n_results"))
+    top = rows.orderBy(*order).limit(size)
+    in_order = Window.orderBy(*order)
     whole_list = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rank_no = (F.row_number().over(in_order) - 1).cast("bigint")
-    return top.select(rank_no.alias("rank_no"), key, "hits", F.count("*").over(whole_list).alias("n_results"))
+    return top.select(rank_no.alias("rank_no"), *rows.columns, F.count("*").over(whole_list).alias("n_results"))
 
 
 def count(log: DataFrame, prefix: str, calendar_years: bool = False) -> DataFrame:
@@ -79,7 +82,7 @@ def popular_periods(log: DataFrame, sizes: Mapping[str, int], calendar_years: bo
     All short lists share one scan. A long list gets a sort of its own that reads only its period.
     """
     limit = short_list_limit(log.sparkSession)
-    short = {prefix: _check_size(size) for prefix, size in sizes.items() if size <= limit}
+    short = {prefix: check_size(size) for prefix, size in sizes.items() if size <= limit}
     lists = [_short_lists(log, short, calendar_years)] if short or not sizes else []
     for prefix in sizes.keys() - short.keys():
         lists.append(popular(log, prefix, sizes[prefix], calendar_years).withColumn("prefix", F.lit(prefix)))
@@ -115,7 +118,8 @@ def _of_period(values: Column) -> Column:
     return values[F.col("period_no")]
 
 
-def _check_size(size: int) -> int:
+def check_size(size: int) -> int:
+    """Refuse an impossible size of a top list."""
     if size < 0:
         raise ValueError(f"the size of a top list cannot be negative: {size}")
     return size

@@ -64,14 +64,14 @@ class PrecomputedLog:
         results = f"slice(results, 1, {size})"
         return row.selectExpr(f"inline({results})", f"bigint(size({results})) AS n_results")
 
-    def respond(self, validated: DataFrame, form: Format = TEXT) -> DataFrame:
+    def respond(self, validated: DataFrame, form: Format = TEXT, parts_folder: str | None = None) -> DataFrame:
         """The ``body`` of each valid request, and whether it was ``served_from`` ``precomputed`` or the ``log``."""
         is_standard = F.array_contains(_standard_periods("lo_s"), F.struct(*RANGE))
         is_stored = is_standard & (F.coalesce("top_n", F.lit(0)) <= self.stored_results)
         valid = validated.where("status = 'ok'")
         looked_up = join_lookup(valid.where(is_stored), self.table, RANGE, "left")
         from_table = with_bodies(looked_up.withColumn("results", first_results()), form)
-        from_log = answers.respond(self.log, valid.where(~is_stored), form)
+        from_log = answers.respond(self.log, valid.where(~is_stored), form, parts_folder)
         return from_table.selectExpr("request_id", "'precomputed' AS served_from", "body").union(
             from_log.selectExpr("request_id", "'log'", "body")
         )

@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder (see :mod:`logtally.sources.tables`).
 
 Each is a function of ``(spark, data_dir)`` that composes library operators with the settings of a
-standard report. Those that write something do so in a work folder under ``spark.checkpoint.dir`` and
-return what they read back. Beside each stands, where SQL can say it, an independent DuckDB statement
-of the same result, which the tests compare it with.
+standard report. Those that write something do so in their optional ``output_dir``, or else in scratch
+space under ``spark.checkpoint.dir``, and return what they read back. Beside each stands, where SQL
+can say it, an independent DuckDB statement of the same result, which the tests compare it with.
 """

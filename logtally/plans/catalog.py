@@ -27,3 +27,8 @@ def ready_made_queries() -> dict[str, Query]:
 def checking_sql(query: Query) -> str | None:
     """The DuckDB statement that stands beside a query, if it has one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+def writes_tables(query: Query) -> bool:
+    """Whether a query writes tables of its own, which an ``output_dir`` keeps beyond the end of the application."""
+    return "output_dir" in inspect.signature(query).parameters

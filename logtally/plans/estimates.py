@@ -12,10 +12,10 @@ from logtally.sources.tables import read_table, write_table
 HEAVY_SHARE = 0.004
 
 
-def approx_count_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_count_periods(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one sketch per hour, and estimate from those the distinct urls of every hour, day, month and year."""
     hourly = distinct.hourly_sketches(read_table(spark, data_dir, "search_log"))
-    return distinct.estimate_periods(write_table(hourly, output_path(spark, "hourly_sketches")))
+    return distinct.estimate_periods(write_table(hourly, output_path(spark, output_dir, "hourly_sketches")))
 
 
 def approx_count_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,22 +24,23 @@ def approx_count_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.estimate_ranges(hits, ranges, "url_id").select("range_id", "est_distinct")
 
 
-def approx_period_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_period_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one sketch per day, and estimate from those how many urls any two days have together and in common."""
     daily = distinct.daily_sketches(read_table(spark, data_dir, "search_log"))
-    return distinct.estimate_overlaps(write_table(daily, output_path(spark, "daily_sketches")))
+    return distinct.estimate_overlaps(write_table(daily, output_path(spark, output_dir, "daily_sketches")))
 
 
-def approx_popular(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_popular(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one frequent-items summary per day, and find from those each month's heavy hitters."""
     daily = frequency.daily_heavy_hitters(read_table(spark, data_dir, "search_log"))
-    return frequency.monthly_heavy_hitters(write_table(daily, output_path(spark, "daily_summaries")), HEAVY_SHARE)
+    stored = write_table(daily, output_path(spark, output_dir, "daily_summaries"))
+    return frequency.monthly_heavy_hitters(stored, HEAVY_SHARE)
 
 
-def approx_url_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_url_hits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a fixed-size summary of the typed log, and estimate from it the hits of each of the store's urls."""
     log = read_table(spark, data_dir, "search_log")
-    table = write_table(frequency.count_min_table(log), output_path(spark, "count_min"))
+    table = write_table(frequency.count_min_table(log), output_path(spark, output_dir, "count_min"))
     return frequency.estimate_hits(table, read_table(spark, data_dir, "store_urls"), "url_id")
 
 

@@ -15,7 +15,7 @@ from logtally.plans.shared_sql import HITS, LINES
 from logtally.plans.staging import output_path
 from logtally.reports.traffic import daily_totals
 from logtally.sources.clustered import read_clustered, write_clustered
-from logtally.sources.scratch import materialize_columns, work_folder
+from logtally.sources.scratch import materialize_columns
 from logtally.sources.tables import read_table, write_table
 from logtally.store.queries import decoded_log
 from logtally.store.tables import import_store
@@ -25,20 +25,21 @@ _DICTIONARY = f"""{HITS}, entry AS (
 )"""
 
 
-def dict_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dict_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the log's dictionary: dense ids in the order in which urls first arrived."""
     dictionary = build_dictionary(hits_of(read_table(spark, data_dir, "search_log")), "seq")
-    return write_table(dictionary.withColumnRenamed("first_seen", "first_seq"), output_path(spark, "dictionary"))
+    entries = dictionary.withColumnRenamed("first_seen", "first_seq")
+    return write_table(entries, output_path(spark, output_dir, "dictionary"))
 
 
 DICT_BUILD_SQL = f"WITH {_DICTIONARY} SELECT * FROM entry"
 
 
-def dict_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def dict_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the log as pairs of epoch second and url id, and show each stored row with its display text."""
     hits = hits_of(read_table(spark, data_dir, "search_log"))
     encoded = encode(hits.select("seq", "epoch_s", "url"), build_dictionary(hits, "seq"))
-    stored = write_table(encoded, output_path(spark, "encoded"))
+    stored = write_table(encoded, output_path(spark, output_dir, "encoded"))
     return stored.withColumn("display_text", display_text(F.col("epoch_s"), F.col("url_id")))
 
 
@@ -63,7 +64,7 @@ WINDOW run AS (PARTITION BY run_id)
 """
 
 
-def merge_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_logs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the store, the typed log and the raw files as one log in global time order."""
     files = kept_lines(parse_lines(read_table(spark, data_dir, "log_lines"))).selectExpr("line_id AS seq", "ts", "url")
     logs = {
@@ -71,7 +72,7 @@ def merge_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         "log": read_table(spark, data_dir, "search_log"),
         "files": materialize_columns(files),  # a range sort reads its input twice
     }
-    return write_table(merge_in_time_order(logs), output_path(spark, "merged"))
+    return write_table(merge_in_time_order(logs), output_path(spark, output_dir, "merged"))
 
 
 MERGE_LOGS_SQL = f"""
@@ -87,9 +88,9 @@ FROM (
 """
 
 
-def clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+def clustered_write(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the log as time-clustered files of bounded size, and total each day from the files as read back."""
-    folder = work_folder(spark, "clustered")
+    folder = output_path(spark, output_dir, "clustered")
     write_clustered(read_table(spark, data_dir, "search_log"), folder)
     return daily_totals(read_clustered(spark, folder))
 

@@ -11,7 +11,7 @@ from logtally.ingest.loads import load_new_files, load_report, load_step, load_s
 from logtally.ingest.quarantine import QUARANTINE, kept_lines, screen_lines
 from logtally.ingest.rollup import add_delivery, create_rollup, read_rollup, rollup_changes
 from logtally.plans.shared_sql import HITS, LINES
-from logtally.plans.staging import deliver_log_files, unpack_log_files
+from logtally.plans.staging import deliver_log_files, output_path, unpack_log_files
 from logtally.sources.scratch import work_folder
 from logtally.sources.snapshots import drafting, updating
 from logtally.sources.tables import read_table
@@ -43,9 +43,9 @@ def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 LOG_PARSE_SQL = f"WITH {LINES} SELECT line_id, ts, epoch_s, url FROM kept"
 
 
-def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every malformed line with its bytes and reason to a quarantine table, and list what that holds."""
-    with updating(spark, work_folder(spark, "quarantine")) as update:
+    with updating(spark, output_path(spark, output_dir, "quarantine")) as update:
         screen_lines(parse_lines(read_table(spark, data_dir, "log_lines")), update, on_bad_line="quarantine")
     n_bytes = F.length("raw_line").cast("bigint")
     return update.read(QUARANTINE).select("line_id", "file_name", n_bytes.alias("n_bytes"), "reason")
@@ -89,9 +89,9 @@ FROM (
 """
 
 
-def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load each log file all or nothing, and report the first malformed line of those refused."""
-    return load_strict(spark, unpack_log_files(spark, data_dir), work_folder(spark, "strict-load"))
+    return load_strict(spark, unpack_log_files(spark, data_dir), output_path(spark, output_dir, "strict-load"))
 
 
 INGEST_STRICT_SQL = f"""
@@ -103,12 +103,12 @@ FROM line GROUP BY file_name
 """
 
 
-def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_resume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load two deliveries, with a stop between writing rows and recording their files, then reconcile.
 
     The stopped step is one whose update is never published. The last run finds nothing to do.
     """
-    inbox, output = work_folder(spark, "deliveries"), work_folder(spark, "resumed-load")
+    inbox, output = work_folder(spark, "deliveries"), output_path(spark, output_dir, "resumed-load")
     for delivery in deliver_log_files(spark, data_dir, inbox, 2):
         if delivery == 1:
             with drafting(spark, output) as stopped:
@@ -127,9 +127,9 @@ FROM line LEFT JOIN kept USING (line_id) GROUP BY 1
 """
 
 
-def rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the typed log up by day, offer it the raw files twice, and show what changed."""
-    folder, delivery = work_folder(spark, "rollup"), unpack_log_files(spark, data_dir)
+def rollup_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Roll the typed log up by day, offer it the raw lines twice, and show what changed."""
+    folder, delivery = output_path(spark, output_dir, "rollup"), read_table(spark, data_dir, "log_lines")
     create_rollup(read_table(spark, data_dir, "search_log"), folder)
     before = read_rollup(spark, folder)
     for _ in range(2):

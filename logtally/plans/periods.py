@@ -35,7 +35,7 @@ LIST_SIZES = {
     "2023-06": 3,
 }
 
-_PERIODS = """period(prefix, lo, hi, size) AS (VALUES
+PERIODS = """period(prefix, lo, hi, size) AS (VALUES
     ('2024', TIMESTAMP '2024-01-01', TIMESTAMP '2024-12-31', 3),
     ('2025', TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', 0),
     ('2024-12', TIMESTAMP '2024-12-01', TIMESTAMP '2025-01-01', 10),
@@ -59,7 +59,7 @@ def count_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNT_PERIOD_SQL = f"""
-WITH {HITS}, {_PERIODS}
+WITH {HITS}, {PERIODS}
 SELECT prefix, lo, hi, count(DISTINCT url) AS distinct_urls
 FROM period LEFT JOIN hit ON ts >= lo AND ts < hi GROUP BY ALL
 """
@@ -84,7 +84,7 @@ def popular_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POPULAR_PERIOD_SQL = f"""
-WITH {HITS}, {_PERIODS}
+WITH {HITS}, {PERIODS}
 SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY count(*) DESC, url) - 1 AS rank_no, url,
        count(*) AS hits,
        least(size, count(*) OVER (PARTITION BY prefix)) AS n_results
@@ -137,10 +137,10 @@ FROM hit
 """
 
 
-def hits_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hits_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hits per url for every year, month, day, hour and minute, written as a table split by grain."""
     rollup = url_hits_by_period(read_table(spark, data_dir, "search_log"), ("year", "month", "day", "hour", "minute"))
-    return write_table(rollup, output_path(spark, "rollup"), partition_by="grain")
+    return write_table(rollup, output_path(spark, output_dir, "rollup"), partition_by="grain")
 
 
 HITS_ROLLUP_SQL = f"WITH {_PERIOD_HITS} SELECT * FROM period_url WHERE grain <> 'second'"

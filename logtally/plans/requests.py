@@ -13,7 +13,6 @@ from logtally.plans.shared_sql import ANSWERS, HITS, LINES, REQUESTS
 from logtally.plans.staging import output_path, unpack_log_files
 from logtally.reports.workload import requested_periods, workload_profile
 from logtally.service import ingest_and_answer, write_answers
-from logtally.sources.scratch import work_folder
 from logtally.sources.tables import read_table, write_json, write_table
 
 
@@ -55,33 +54,34 @@ GROUP BY 1, 2, 3
 """
 
 
-def batch_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer all count requests in one job and write the answers; bad requests are set aside with their status."""
-    return write_answers(*_log_and_requests(spark, data_dir), work_folder(spark, "batch"), answer_counts)
+    return write_answers(*_log_and_requests(spark, data_dir), output_path(spark, output_dir, "batch"), answer_counts)
 
 
 BATCH_COUNT_SQL = f"WITH {HITS}, {REQUESTS}, {ANSWERS} SELECT * FROM count_answer"
 
 
-def batch_popular(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_popular(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer all popular requests in one job and write the answers; bad requests are set aside with their status."""
-    return write_answers(*_log_and_requests(spark, data_dir), work_folder(spark, "batch"), answer_popular)
+    return write_answers(*_log_and_requests(spark, data_dir), output_path(spark, output_dir, "batch"), answer_popular)
 
 
 BATCH_POPULAR_SQL = f"WITH {HITS}, {REQUESTS}, {ANSWERS} SELECT * FROM popular_answer"
 
 
-def batch_json_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_json_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a valid JSON body for every valid request, as JSON files."""
     log, requests = _log_and_requests(spark, data_dir)
     responses = respond(log, validate_requests(requests).where("status = 'ok'"), JSON)
-    return write_json(responses.select("request_id", "kind", "n_results", "body"), output_path(spark, "responses"))
+    published = responses.select("request_id", "kind", "n_results", "body")
+    return write_json(published, output_path(spark, output_dir, "responses"))
 
 
-def answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The whole service: ingest the raw log files into a store, then answer every request from it as text."""
     requests = read_table(spark, data_dir, "api_requests")
-    return ingest_and_answer(unpack_log_files(spark, data_dir), requests, work_folder(spark, "service"))
+    return ingest_and_answer(unpack_log_files(spark, data_dir), requests, output_path(spark, output_dir, "service"))
 
 
 ANSWER_REQUESTS_SQL = f"""
@@ -89,10 +89,10 @@ WITH {LINES}, hit AS (SELECT ts, url FROM kept), {REQUESTS}, {ANSWERS} SELECT re
 """
 
 
-def precomputed_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def precomputed_answers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the answers of all standard periods, serve requests from them, and scan the log only for the rest."""
     log, requests = _log_and_requests(spark, data_dir)
-    precomputed = write_table(precompute_answers(log), output_path(spark, "precomputed"))
+    precomputed = write_table(precompute_answers(log), output_path(spark, output_dir, "precomputed"))
     return PrecomputedLog(log, precomputed).respond(validate_requests(requests))
 
 

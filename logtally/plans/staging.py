@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from logtally.sources.files import move_into_place
+from logtally.sources.files import exists, move_into_place
+from logtally.sources.log_files import stored_name
 from logtally.sources.scratch import work_folder
 from logtally.sources.tables import read_table
 from logtally.sources.text import write_lines
@@ -25,6 +26,7 @@ def deliver_log_files(spark: SparkSession, data_dir: str, inbox: str, n_deliveri
     """Let the archived files land in ``inbox`` in their original order, yielding the number of each delivery."""
     archive = unpack_log_files(spark, data_dir)
     files = read_table(spark, data_dir, "log_lines").groupBy("file_name").agg(F.min("line_id").alias("first_line"))
+    files = files.withColumn("file_name", stored_name(F.col("file_name")))
     in_order = sorted(files.collect(), key=lambda file: file.first_line)  # as long as a listing of the folder
     for number in range(n_deliveries):
         for file in in_order[len(in_order) * number // n_deliveries : len(in_order) * (number + 1) // n_deliveries]:
@@ -32,13 +34,16 @@ def deliver_log_files(spark: SparkSession, data_dir: str, inbox: str, n_deliveri
         yield number
 
 
-def copy_store(spark: SparkSession, data_dir: str) -> str:
+def copy_store(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     """Write a working copy of the exported store, and return its folder."""
-    folder = work_folder(spark, "store")
+    folder = output_path(spark, output_dir, "store")
     save_store(import_store(spark, data_dir), folder)
     return folder
 
 
-def output_path(spark: SparkSession, name: str) -> str:
-    """A path for a new table in a work folder of its own."""
-    return f"{work_folder(spark, 'output')}/{name}"
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """An unused path in ``output_dir``, or else in scratch space, which goes when the application ends."""
+    path = f"{output_dir or work_folder(spark, 'output')}/{name}"
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    return path

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,29 +12,46 @@ from logtally.functions.requests import parse_requests
 from logtally.ingest.quarantine import read_log
 from logtally.operators.dictionary import decode
 from logtally.operators.hits import hit_count
+from logtally.operators.joins import join_lookup
+from logtally.plans.periods import LIST_SIZES, PERIODS
 from logtally.plans.shared_sql import HITS, LINES, REQUESTS
 from logtally.plans.staging import copy_store, output_path, unpack_log_files
 from logtally.reports.traffic import daily_totals
-from logtally.sources.scratch import work_folder
+from logtally.sources.files import create_text
+from logtally.sources.snapshots import drafting
 from logtally.sources.tables import read_table
 from logtally.sources.text import export_log
 from logtally.store.audit import audit
 from logtally.store.build import append, ingest, merge_urls
-from logtally.store.maintenance import compacted, dense_ids, expire, expiry_report, renumbered, renumbering_report
-from logtally.store.queries import count_ranges, decoded_log, popular_ranges, with_headers
-from logtally.store.tables import import_store, open_store, save_dictionary, save_store
+from logtally.store.maintenance import (
+    compact,
+    compact_dictionary,
+    compact_step,
+    compacted,
+    dense_ids,
+    erase,
+    erasure_report,
+    expire,
+    expiry_report,
+    renumbered,
+    renumbering_report,
+    vacuum,
+)
+from logtally.store.queries import KINDS, answer, count_ranges, decoded_log, popular_ranges, with_headers
+from logtally.store.tables import files_on_disk, import_store, open_store, save_dictionary, save_store
 from logtally.store.usage import read_cost, requests_per_chunk
 
 RETENTION_CUTOFF = "2024-11-15"
+REQUESTED_SIZES = {**LIST_SIZES, "2024-12 10": 100}
 
 _URL_IDS = "(SELECT url_id FROM store_urls UNION SELECT url_id FROM store_hits)"
 _NEXT_URL_ID = f"(SELECT coalesce(max(url_id) + 1, 0) FROM {_URL_IDS})"
 _CHUNK_IDS = "(SELECT chunk_id FROM store_chunks UNION SELECT chunk_id FROM store_hits)"
 
 
-def ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest the raw log files into a new store, and list its rows with their url and their chunk's header."""
-    folder = work_folder(spark, "store")
+    folder = output_path(spark, output_dir, "store")
     ingest(spark, unpack_log_files(spark, data_dir), folder)
     store = open_store(spark, folder)
     rows = with_headers(decode(store.hits, store.urls), store)
@@ -50,6 +69,35 @@ FROM sorted JOIN entry USING (url) WINDOW chunk AS (PARTITION BY place // 250001
 """
 
 
+def store_answer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a time-sorted store, then ask it single count and popular requests, each on its own."""
+    folder = output_path(spark, output_dir, "store")
+    save_store(compacted(import_store(spark, data_dir)), folder, is_clustered=True)
+    answers = (
+        answer(spark, folder, kind, prefix, size).withColumns({"kind": F.lit(kind), "prefix": F.lit(prefix)})
+        for prefix, size in REQUESTED_SIZES.items()
+        for kind in KINDS
+    )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), answers).fillna({"rank_no": 0})
+    return together.select("kind", "prefix", "rank_no", "url", "hits", "distinct_urls")
+
+
+STORE_ANSWER_SQL = f"""
+WITH {PERIODS},
+counted AS (
+    SELECT prefix, coalesce(size, 100) AS size, url_id, coalesce(url, 'ERROR') AS url, count(*) AS hits
+    FROM period LEFT JOIN store_hits ON epoch_s >= epoch(lo) AND epoch_s < epoch(hi)
+    LEFT JOIN store_urls USING (url_id) GROUP BY ALL
+)
+SELECT 'popular' AS kind, prefix,
+       row_number() OVER (PARTITION BY prefix ORDER BY hits DESC, url, url_id) - 1 AS rank_no,
+       url, hits, NULL::BIGINT AS distinct_urls
+FROM counted WHERE url_id IS NOT NULL QUALIFY rank_no < size
+UNION ALL
+SELECT 'count', prefix, 0, NULL, NULL, count(url_id) FROM counted GROUP BY prefix
+"""
+
+
 def store_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and distinct urls of every saved range, from the existing store."""
     return count_ranges(import_store(spark, data_dir), read_table(spark, data_dir, "report_ranges"))
@@ -89,9 +137,9 @@ FROM store_hits LEFT JOIN store_urls USING (url_id)
 """
 
 
-def store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the store out as compressed log files, and total each day from the files as parsed again."""
-    folder = output_path(spark, "export")
+    folder = output_path(spark, output_dir, "export")
     export_log(decoded_log(import_store(spark, data_dir)), folder)
     return daily_totals(read_log(spark, folder))
 
@@ -153,9 +201,9 @@ FROM checked FULL JOIN store_chunks USING (chunk_id) GROUP BY chunk_id, min_time
 """
 
 
-def dict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def dict_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the typed log's urls into a copy of the store's dictionary, twice over, and mark the new entries."""
-    folder, log = work_folder(spark, "dictionary"), read_table(spark, data_dir, "search_log")
+    folder, log = output_path(spark, output_dir, "dictionary"), read_table(spark, data_dir, "search_log")
     save_dictionary(import_store(spark, data_dir), folder)
     old_ids = open_store(spark, folder).urls.select("url_id", F.lit(False).alias("is_new"))
     for _ in range(2):
@@ -172,9 +220,9 @@ FROM hit ANTI JOIN store_urls USING (url) GROUP BY url
 """
 
 
-def store_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the raw log files twice to a copy of the store, and list each chunk's hits per url afterwards."""
-    folder, delivery = copy_store(spark, data_dir), unpack_log_files(spark, data_dir)
+def store_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Offer the raw lines twice to a copy of the store, and list each chunk's hits per url afterwards."""
+    folder, delivery = copy_store(spark, data_dir, output_dir), read_table(spark, data_dir, "log_lines")
     for _ in range(2):
         append(spark, delivery, folder)
     store = open_store(spark, folder)
@@ -206,9 +254,9 @@ FROM stored LEFT JOIN entry USING (url_id) GROUP BY 1, 2, 3
 """
 
 
-def store_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the store anew in full, sorted chunks, and list every row with its new place and its new header."""
-    folder = work_folder(spark, "store")
+    folder = output_path(spark, output_dir, "store")
     save_store(compacted(import_store(spark, data_dir)), folder, is_clustered=True)
     store = open_store(spark, folder)
     return with_headers(store.hits, store).selectExpr(
@@ -224,13 +272,12 @@ WINDOW chunk AS (PARTITION BY place // 250001)
 """
 
 
-def store_expire(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_expire(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete everything before the retention cutoff from a copy of the store, twice over, and report on each chunk."""
-    folder = copy_store(spark, data_dir)
-    before = open_store(spark, folder)
+    folder = copy_store(spark, data_dir, output_dir)
     for _ in range(2):
         expire(spark, folder, parse_period(RETENTION_CUTOFF).lo_s)
-    return expiry_report(before, open_store(spark, folder))
+    return expiry_report(import_store(spark, data_dir), open_store(spark, folder))
 
 
 STORE_EXPIRE_SQL = f"""
@@ -242,9 +289,9 @@ FROM {_CHUNK_IDS} LEFT JOIN marked USING (chunk_id) GROUP BY chunk_id
 """
 
 
-def dict_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def dict_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the store anew with dense ids and without unused entries, and list what became of each id."""
-    folder, store = work_folder(spark, "store"), import_store(spark, data_dir)
+    folder, store = output_path(spark, output_dir, "store"), import_store(spark, data_dir)
     changes = dense_ids(store)
     save_store(renumbered(store, changes), folder)
     return renumbering_report(changes, open_store(spark, folder))
@@ -254,3 +301,43 @@ DICT_COMPACT_SQL = """
 SELECT url_id AS old_url_id, row_number() OVER (ORDER BY url_id) - 1 AS new_url_id, url, count(*) AS hits
 FROM store_hits LEFT JOIN store_urls USING (url_id) GROUP BY url_id, url
 """
+
+
+def store_vacuum(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rebuild a copy of the store in place, reclaim the space, and count the rows in all files that are left.
+
+    The first rebuild is stopped before it is published, and the folder holds a note that is not the store's.
+    """
+    folder = copy_store(spark, data_dir, output_dir)
+    create_text(spark, folder, "ABOUT.txt", f"A working copy of the store in {data_dir}\n")
+    with drafting(spark, folder) as stopped:
+        compact_step(stopped)
+    compact(spark, folder)
+    compact_dictionary(spark, folder)
+    for _ in range(2):
+        vacuum(spark, folder)
+    left = files_on_disk(spark, folder)
+    counts = join_lookup(left.hits.groupBy("chunk_id", "url_id").agg(hit_count()), left.urls, ["url_id"], "left")
+    return with_headers(counts, left).select("chunk_id", "url_id", "url", "hits", "min_time", "max_time")
+
+
+STORE_VACUUM_SQL = f"""
+SELECT new_chunk_id AS chunk_id, new_url_id AS url_id, url, count(*) AS hits, min_time, max_time
+FROM ({STORE_COMPACT_SQL}) AS sorted JOIN ({DICT_COMPACT_SQL}) ON sorted.url_id = old_url_id GROUP BY ALL
+"""
+
+
+def store_erase(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Erase every url ever reviewed as scripted from a copy of the store, twice over, and report on each id."""
+    folder = copy_store(spark, data_dir, output_dir)
+    for _ in range(2):
+        erase(spark, folder, read_table(spark, data_dir, "url_reviews").where("is_scripted"))
+    return erasure_report(import_store(spark, data_dir), open_store(spark, folder))
+
+
+STORE_ERASE_SQL = f"""
+WITH entry AS (SELECT *, url IN (SELECT url FROM url_reviews WHERE is_scripted) AS is_listed FROM store_urls)
+SELECT url_id, coalesce(is_listed, false) AS is_erased, if(is_erased, NULL, entry.url) AS url,
+       count(row_id) AS hits_before, if(is_erased, 0, hits_before) AS hits_left
+FROM {_URL_IDS} LEFT JOIN entry USING (url_id) LEFT JOIN store_hits USING (url_id) GROUP BY url_id, is_listed, entry.url
+"""

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.ingest.loads import outcome_report
+from logtally.operators.precomputed import PrecomputedLog, precompute_answers
 from logtally.plans.shared_sql import ANSWERS, DAILY_HITS, HITS, LINES, REQUESTS
-from logtally.plans.staging import deliver_log_files
+from logtally.plans.staging import deliver_log_files, output_path
 from logtally.service import RESPONSES
-from logtally.sources.scratch import work_folder
+from logtally.sources.scratch import materialize, work_folder
 from logtally.sources.snapshots import TableSet
 from logtally.sources.tables import read_table
 from logtally.streaming import counts, ingest, urls
@@ -20,16 +21,16 @@ from logtally.streaming.replay import INSTALMENTS, replay
 from logtally.streaming.requests import start_responding
 
 
-def _backfill(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> str:
+def _backfill(spark: SparkSession, data_dir: str, output_dir: str | None, start: Callable[..., StreamingQuery]) -> str:
     """Stream the typed log through a job in order of arrival, and return the folder of the job's tables."""
-    folder = work_folder(spark, "stream")
+    folder = output_path(spark, output_dir, "stream")
     replay(read_table(spark, data_dir, "search_log"), "seq", partial(start, folder=folder))
     return folder
 
 
-def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load log files as they land, and count what reached the hit table and the quarantine."""
-    inbox, folder = work_folder(spark, "deliveries"), work_folder(spark, "stream")
+    inbox, folder = work_folder(spark, "deliveries"), output_path(spark, output_dir, "stream")
     for _ in deliver_log_files(spark, data_dir, inbox, INSTALMENTS):
         ingest.start_file_ingest(spark, inbox, folder).awaitTermination()
     return outcome_report(spark, folder)
@@ -43,17 +44,19 @@ FROM line LEFT JOIN kept USING (line_id) GROUP BY 1, 2
 """
 
 
-def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The streamed log without double submissions."""
-    return TableSet(spark, _backfill(spark, data_dir, ingest.start_dedup)).read(ingest.UNIQUE_HITS).drop("hit_day")
+    folder = _backfill(spark, data_dir, output_dir, ingest.start_dedup)
+    return TableSet(spark, folder).read(ingest.UNIQUE_HITS).drop("hit_day")
 
 
 STREAM_DEDUP_SQL = f"WITH {HITS} SELECT min(seq) AS seq, ts, url FROM hit GROUP BY ts, url"
 
 
-def stream_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dictionary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode the streamed log, and list each dictionary entry with its use in the encoded rows."""
-    return ingest.dictionary_usage(spark, _backfill(spark, data_dir, ingest.start_encoding))
+    folder = _backfill(spark, data_dir, output_dir, ingest.start_encoding)
+    return ingest.dictionary_usage(spark, folder)
 
 
 STREAM_DICTIONARY_SQL = f"""
@@ -63,9 +66,10 @@ FROM hit GROUP BY url
 """
 
 
-def stream_count_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_count_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each hour's exact hits and distinct urls, kept up to date as the log streams in."""
-    return TableSet(spark, _backfill(spark, data_dir, counts.start_hourly_counts)).read(counts.HOURLY_COUNTS)
+    folder = _backfill(spark, data_dir, output_dir, counts.start_hourly_counts)
+    return TableSet(spark, folder).read(counts.HOURLY_COUNTS)
 
 
 STREAM_COUNT_HOURS_SQL = f"""
@@ -74,9 +78,10 @@ SELECT date_trunc('hour', ts) AS hour_start, count(*) AS hits, count(DISTINCT ur
 """
 
 
-def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_hours(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each hour's counts as published ten minutes after its end, with the hits that came too late."""
-    return counts.hour_status(spark, _backfill(spark, data_dir, counts.start_closing_hours))
+    folder = _backfill(spark, data_dir, output_dir, counts.start_closing_hours)
+    return counts.hour_status(spark, folder)
 
 
 STREAM_CLOSED_HOURS_SQL = f"""
@@ -92,14 +97,16 @@ GROUP BY hour_start
 """
 
 
-def stream_approx_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_approx_count(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimated distinct urls of 24-hour windows that start every six hours, from fixed-size state."""
-    return TableSet(spark, _backfill(spark, data_dir, counts.start_window_estimates)).read(counts.WINDOW_ESTIMATES)
+    folder = _backfill(spark, data_dir, output_dir, counts.start_window_estimates)
+    return TableSet(spark, folder).read(counts.WINDOW_ESTIMATES)
 
 
-def stream_popular_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_popular_days(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each day's top ten urls, kept up to date as the log streams in."""
-    return TableSet(spark, _backfill(spark, data_dir, partial(urls.start_daily_top, size=10))).read(urls.DAILY_TOP)
+    folder = _backfill(spark, data_dir, output_dir, partial(urls.start_daily_top, size=10))
+    return TableSet(spark, folder).read(urls.DAILY_TOP)
 
 
 STREAM_POPULAR_DAYS_SQL = f"""
@@ -109,9 +116,10 @@ FROM daily QUALIFY rank_no < 10
 """
 
 
-def stream_url_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_url_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All-time hits and first and last sighting per url, maintained by upserts."""
-    return urls.url_totals(spark, _backfill(spark, data_dir, urls.start_url_totals))
+    folder = _backfill(spark, data_dir, output_dir, urls.start_url_totals)
+    return urls.url_totals(spark, folder)
 
 
 STREAM_URL_TOTALS_SQL = f"""
@@ -120,9 +128,10 @@ FROM hit GROUP BY url
 """
 
 
-def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spike_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The live table of urls whose hits in an hour exceed those of the whole day before it."""
-    return TableSet(spark, _backfill(spark, data_dir, urls.start_spike_alerts)).read(urls.ALERTS).drop("hit_day")
+    folder = _backfill(spark, data_dir, output_dir, urls.start_spike_alerts)
+    return TableSet(spark, folder).read(urls.ALERTS).drop("hit_day")
 
 
 STREAM_SPIKE_ALERTS_SQL = f"""
@@ -134,10 +143,11 @@ GROUP BY ALL HAVING hits > hits_before
 """
 
 
-def stream_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One text response for every request of a stream, answered from the complete typed log."""
-    folder, log = work_folder(spark, "stream"), read_table(spark, data_dir, "search_log")
-    replay(read_table(spark, data_dir, "api_requests"), "request_id", partial(start_responding, log=log, folder=folder))
+    folder, log = output_path(spark, output_dir, "stream"), read_table(spark, data_dir, "search_log")
+    start = partial(start_responding, log=PrecomputedLog(log, materialize(precompute_answers(log))), folder=folder)
+    replay(read_table(spark, data_dir, "api_requests"), "request_id", start)
     return TableSet(spark, folder).read(RESPONSES)
 
 

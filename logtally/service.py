@@ -16,7 +16,7 @@ from logtally.store.build import ingest
 from logtally.store.queries import respond
 from logtally.store.tables import open_store
 
-RESPONSES = Table("responses", "request_id bigint, status string, body string")
+RESPONSES = Table("responses", "request_id bigint, status string, body string", looked_up_by="request_id")
 
 
 def write_answers(
@@ -48,7 +48,7 @@ def ingest_and_answer(
     """
     spark, store_folder = requests.sparkSession, f"{output_folder}/store"
     ingest(spark, log_folder, store_folder, chunk_rows)
-    with updating(spark, f"{output_folder}/answers") as update:
+    with updating(spark, f"{output_folder}/answers", reclaim=True) as update:
         validated = validate_requests(requests, calendar_years)
-        update.replace(RESPONSES, respond(open_store(spark, store_folder), validated, form))
+        update.replace(RESPONSES, respond(open_store(spark, store_folder), validated, form, f"{output_folder}/parts"))
     return update.read(RESPONSES)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from logtally.functions.times import DAY
 from logtally.operators.hits import hit_count
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import join_lookup, rows_matching
 from logtally.operators.layout import CHUNK_ROWS, cut_into_chunks
 from logtally.operators.ordering import number_rows
 from logtally.sources.scratch import materialize
-from logtally.sources.snapshots import Table, updating
+from logtally.sources.sizes import measure
+from logtally.sources.snapshots import Table, TableSet, Update, updating
 from logtally.store.tables import (
     HEADERS,
     HITS,
@@ -39,21 +40,36 @@ def compacted(store: Store, chunk_rows: int = CHUNK_ROWS) -> Store:
 def compact(spark: SparkSession, folder: str, chunk_rows: int = CHUNK_ROWS) -> None:
     """Replace the store in a folder by its :func:`compacted` form."""
     with updating(spark, folder) as update:
-        store = compacted(store_of(update), chunk_rows)
-        update.replace(HITS, as_stored(store.hits))
-        update.replace(HEADERS, store.headers)
-        update.state.pop("next_chunk_id", None)
-        reserve_ids(update, update.read(HEADERS))
+        compact_step(update, chunk_rows)
+
+
+def compact_step(update: Update, chunk_rows: int = CHUNK_ROWS) -> None:
+    """Write the :func:`compacted` form of a store into an update of it."""
+    store = compacted(store_of(update), chunk_rows)
+    update.replace(HITS, as_stored(store.hits))
+    update.replace(HEADERS, store.headers)
+    update.state.pop("next_chunk_id", None)
+    reserve_ids(update, update.read(HEADERS))
+
+
+def vacuum(spark: SparkSession, folder: str) -> list[str]:
+    """Delete the replaced versions and stopped updates that this process has left in a store's folder.
+
+    Returns the unused folders of other processes. They are the owner's to delete, and other files stay untouched.
+    """
+    tables = TableSet(spark, folder)
+    tables.reclaim()
+    return tables.superseded()
 
 
 def expire(spark: SparkSession, folder: str, cutoff_s: int) -> None:
     """Delete the rows before an epoch second, and leave exactly one true header per remaining chunk.
 
     Weeks that are wholly expired are dropped, and only the week of the cutoff is rewritten. If there
-    is nothing to delete or correct, the store stays as it is.
+    is nothing to delete or correct, the store stays as it is. Old files go as in :func:`vacuum`.
     """
     cutoff_day = date(1970, 1, 1) + timedelta(days=cutoff_s // DAY)
-    with updating(spark, folder) as update:
+    with updating(spark, folder, reclaim=True) as update:
         old_headers = store_of(update).headers
         old_weeks = {week for week in update.partitions(HITS) if week <= cutoff_day}
         old_rows = update.read(HITS, old_weeks)
@@ -80,6 +96,39 @@ def expiry_report(before: Store, after: Store) -> DataFrame:
     return chunks.select("chunk_id", outcome.alias("outcome"), "rows_deleted", "rows_left", "min_time", "max_time")
 
 
+def erase(spark: SparkSession, folder: str, urls: DataFrame) -> None:
+    """Delete the dictionary entries of the listed ``url`` values, and all rows with their ids, in one update.
+
+    Only weeks that lose rows are rewritten. Chunks that lose rows get a true header, or none if they
+    are left empty. Erased ids are never given out again, and old files go as in :func:`vacuum`.
+    Quarantined lines are not searched.
+    """
+    with updating(spark, folder, reclaim=True) as update:
+        store = store_of(update)
+        listed = materialize(urls.select("url").dropna().distinct())
+        erased = materialize(rows_matching(store.urls, listed).select("url_id"))
+        if not measure(erased).rows:
+            return
+        update.replace(URLS, join_lookup(store.urls, erased, ["url_id"], "left_anti"))
+        lost = join_lookup(store.hits, erased, ["url_id"], "left_semi").select("chunk_id", "hit_week")
+        losses = materialize(lost.distinct())
+        weeks, chunks = HITS.partitions_of(losses), losses.select("chunk_id")
+        kept = join_lookup(update.read(HITS, weeks), erased, ["url_id"], "left_anti")
+        update.replace_partitions(HITS, as_stored(cluster_by_time(kept)), weeks)
+        renewed = headers_of(update.read(HITS)).join(chunks, "chunk_id", "left_semi")
+        update.replace(HEADERS, store.headers.join(chunks, "chunk_id", "left_anti").unionByName(renewed))
+
+
+def erasure_report(before: Store, after: Store) -> DataFrame:
+    """Per id, whether it ``is_erased``, the ``url`` that it has now, and its ``hits_before`` and ``hits_left``."""
+    hits_before = before.hits.groupBy("url_id").agg(F.count("*").alias("hits_before"))
+    hits_left = after.hits.groupBy("url_id").agg(F.count("*").alias("hits_left"))
+    ids = hits_before.join(before.urls.selectExpr("url_id", "true AS was_listed"), "url_id", "full")
+    now = ids.join(after.urls, "url_id", "left").join(hits_left, "url_id", "left").fillna(0)
+    is_erased = F.isnotnull("was_listed") & F.isnull("url")
+    return now.select("url_id", is_erased.alias("is_erased"), "url", "hits_before", "hits_left")
+
+
 def dense_ids(store: Store) -> DataFrame:
     """A ``new_url_id`` from 0 for each ``old_url_id`` that some row uses, in the old order."""
     return number_rows(store.hits.selectExpr("url_id AS old_url_id").distinct(), ["old_url_id"], "new_url_id")

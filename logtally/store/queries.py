@@ -2,31 +2,85 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.functions.periods import WRAP, parse_period
-from logtally.functions.responses import TEXT, Format, with_bodies
+from logtally.functions.periods import WRAP, Period, parse_period
+from logtally.functions.responses import TEXT, Format
 from logtally.functions.times import from_epoch
-from logtally.operators.dictionary import decode, decode_few, decode_handful
-from logtally.operators.hits import during
+from logtally.operators.dictionary import decode, decode_few, look_up
+from logtally.operators.hits import during, hit_count
 from logtally.operators.joins import join_lookup
-from logtally.operators.periods import count_urls, top_urls
+from logtally.operators.periods import check_size, count_urls, first_in_order
 from logtally.operators.ranges import RangeScan
-from logtally.operators.ranking import short_list_limit
-from logtally.store.tables import Store
+from logtally.operators.ranking import by_hits, short_list_limit
+from logtally.operators.rendering import with_responses
+from logtally.store.tables import Store, open_store
+
+KINDS = ("count", "popular")
+
+# So many counts beyond the end of a short list are fetched with it, to see the ids tied for its last place.
+_SPARE_PLACES = 200
+_LIST = pa.schema({"rank_no": "int64", "url_id": "int64", "url": "string", "hits": "int64", "n_results": "int64"})
+
+
+def answer(
+    spark: SparkSession, folder: str, kind: str, prefix: str, size: int = 0, calendar_years: bool = False
+) -> DataFrame:
+    """One :func:`count` or :func:`popular` request, from those chunks of a written store that its headers point to."""
+    if kind not in KINDS:
+        raise ValueError(f"unknown kind {kind!r}; expected one of {', '.join(KINDS)}")
+    period = parse_period(prefix, calendar_years)
+    store = chunks_of(open_store(spark, folder), period)
+    return count_during(store, period) if kind == "count" else popular_during(store, period, size)
+
+
+def chunks_of(store: Store, period: Period) -> Store:
+    """A store narrowed to the chunks from the first to the last whose header overlaps a period.
+
+    This trusts the headers. Ingest and compaction write true ones, and an audit checks those of other origin.
+    """
+    overlapping = store.headers.where((F.col("max_time") >= period.lo_s) & (F.col("min_time") < period.hi_s))
+    first, last = overlapping.agg(F.min("chunk_id"), F.max("chunk_id")).first()
+    return store._replace(hits=store.hits.where(F.col("chunk_id").between(first, last)))
 
 
 def count(store: Store, prefix: str, calendar_years: bool = False) -> DataFrame:
     """One row with the ``distinct_urls`` of the period that ``prefix`` names."""
-    return count_urls(during(store.hits, parse_period(prefix, calendar_years)), "url_id")
+    return count_during(store, parse_period(prefix, calendar_years))
 
 
 def popular(store: Store, prefix: str, size: int, calendar_years: bool = False) -> DataFrame:
-    """The ``size`` most searched urls of the period that ``prefix`` names; ties go to the smaller id."""
-    top = top_urls(during(store.hits, parse_period(prefix, calendar_years)), size, "url_id")
-    decode_list = decode_handful if size <= short_list_limit(top.sparkSession) else decode_few
-    return decode_list(top, store.urls).select("rank_no", "url_id", "url", "hits", "n_results")
+    """The ``size`` most searched urls of the period that ``prefix`` names; ties go to the smaller url, then id."""
+    return popular_during(store, parse_period(prefix, calendar_years), size)
+
+
+def count_during(store: Store, period: Period) -> DataFrame:
+    """:func:`count` for any period."""
+    return count_urls(during(store.hits, period), "url_id")
+
+
+def popular_during(store: Store, period: Period, size: int) -> DataFrame:
+    """:func:`popular` for any period. Only ids with as many hits as the last place are decoded."""
+    counts = during(store.hits, period).groupBy("url_id").agg(hit_count())
+    if check_size(size) <= short_list_limit(counts.sparkSession):
+        leaders = counts.orderBy(F.desc("hits")).take(size + _SPARE_PLACES) if size else []
+        last_place = min((leader.hits for leader in leaders[:size]), default=0)
+        contenders = {url_id: hits for url_id, hits in leaders if hits >= last_place}
+        if len(contenders) < size + _SPARE_PLACES:
+            return _rank_handful(contenders, store.urls, size)
+        counts = counts.where(F.col("hits") >= last_place)
+    named = decode_few(counts, store.urls).select("url_id", "url", "hits")
+    return first_in_order(named, [*by_hits(), F.asc("url_id")], size)
+
+
+def _rank_handful(hits_by_id: dict[int, int], dictionary: DataFrame, size: int) -> DataFrame:
+    named = zip(hits_by_id, look_up(dictionary, list(hits_by_id)), hits_by_id.values())
+    top = sorted(named, key=lambda entry: (-entry[2], entry[1], entry[0]))[:size]
+    url_ids, urls, hits = ([entry[field] for entry in top] for field in range(3))
+    columns = [range(len(top)), url_ids, urls, hits, [len(top)] * len(top)]
+    return dictionary.sparkSession.createDataFrame(pa.table(columns, schema=_LIST))
 
 
 def count_ranges(store: Store, ranges: DataFrame) -> DataFrame:
@@ -42,9 +96,9 @@ def popular_ranges(store: Store, ranges: DataFrame) -> DataFrame:
     return decode_few(lists, store.urls).select("range_id", "rank_no", "url_id", "url", "hits")
 
 
-def respond(store: Store, validated: DataFrame, form: Format = TEXT) -> DataFrame:
+def respond(store: Store, validated: DataFrame, form: Format = TEXT, parts_folder: str | None = None) -> DataFrame:
     """Add the response ``body`` to validated requests, as if they were asked of the decoded log."""
-    return with_bodies(RangeScan(store.hits, validated, "url_id", store.urls).answers(), form)
+    return with_responses(store.hits, validated, form, parts_folder, store.urls)
 
 
 def decoded_log(store: Store) -> DataFrame:

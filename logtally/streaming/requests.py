@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.functions.responses import TEXT, Format
-from logtally.operators.answers import respond, validate_requests
+from logtally.functions.responses import TEXT, Format, unanswered_body
+from logtally.operators.answers import validate_requests
 from logtally.operators.joins import rows_not_in
+from logtally.operators.precomputed import PrecomputedLog, precompute_answers
 from logtally.service import RESPONSES
 from logtally.sources.scratch import materialize
 from logtally.sources.snapshots import Update
@@ -15,17 +17,23 @@ from logtally.streaming.sink import start_updates
 
 
 def start_responding(
-    requests: DataFrame, log: DataFrame, folder: str, every: str | None = None, form: Format = TEXT
+    requests: DataFrame, log: DataFrame | PrecomputedLog, folder: str, every: str | None = None, form: Format = TEXT
 ) -> StreamingQuery:
     """Append one response per request to the table ``responses``, answered from a complete ``log``.
 
     A request that is delivered again, however much later, is not answered again. A bad request gets
-    its status and does not stop the stream.
+    its status and does not stop the stream. Standard periods are answered from a table that is
+    computed at the start unless the log brings it along, so a batch scans the log only for the rest.
+    Of the earlier responses it reads only the row groups whose ids overlap its own.
     """
+    precomputed = log if isinstance(log, PrecomputedLog) else PrecomputedLog(log, materialize(precompute_answers(log)))
 
     def step(batch: DataFrame, update: Update) -> None:
         delivered = materialize(batch.select("request_id", "request_path").distinct())
-        unanswered = rows_not_in(delivered, update.read(RESPONSES), ["request_id"])
-        update.append(RESPONSES, respond(log, validate_requests(unanswered), form))
+        ids = F.col("request_id").between(*delivered.agg(F.min("request_id"), F.max("request_id")).first())
+        validated = validate_requests(rows_not_in(delivered, update.read(RESPONSES).where(ids), ["request_id"]))
+        answered = precomputed.respond(validated, form, f"{folder}/parts").select("request_id", F.lit("ok"), "body")
+        refused = validated.where("status != 'ok'").select("request_id", "status", unanswered_body().alias("body"))
+        update.append(RESPONSES, refused.union(answered))
 
     return start_updates(requests, folder, step, every, appends_to=[RESPONSES])

@@ -35,7 +35,7 @@ def test_store_is_built_asked_and_maintained(spark, run, tmp_path):
     run("expire", store, "2024-03-02")
     run("compact", store, "--dictionary")
     assert "ok" in run("audit", store)
-    assert f"{store}/headers/version=1_" in run("superseded", store)
+    assert f"{store}/headers/version=2_" in run("superseded", store)
 
     requests_of(spark, ["/count/2024-03"]).write.parquet(str(tmp_path / "requests"))
     run("answer", store, tmp_path / "requests", tmp_path / "responses")
@@ -59,3 +59,11 @@ def test_wrong_paths_are_reported_and_nothing_is_created(run, tmp_path):
 
 def test_ready_made_query_is_run_by_name(run, odd_dir):
     assert "distinct_urls" in run("run", "log_summary", odd_dir)
+
+
+def test_tables_that_a_query_writes_can_be_kept(run, odd_dir, tmp_path):
+    run("run", "store_compact", odd_dir, "--keep", tmp_path)
+    store = tmp_path / "store"
+    assert run("popular", store, "2024", "--size", -1) == run("get", store, "/popular/2024?size=999")
+    assert "exists already" in run("run", "store_compact", odd_dir, "--keep", tmp_path, status=1)
+    assert "writes nothing" in run("run", "log_summary", odd_dir, "--keep", tmp_path, status=1)

@@ -14,6 +14,7 @@ from logtally.operators.hits import hits_of, merge_periods
 from logtally.operators.periods import count_periods, popular_periods
 from logtally.operators.precomputed import PrecomputedLog, precompute_answers
 from logtally.operators.ranges import RangeScan
+from logtally.operators.rendering import BODY_BYTES, IN_PARTS, BodiesInParts
 from logtally.plans import requests as request_plans
 from logtally.sources.scratch import materialize
 from tests.support import duck, frame, log_of, ranking, requests_of, rows, seconds, tuples
@@ -107,6 +108,22 @@ def test_bad_requests_get_a_status_and_do_not_stop_the_others(spark, log):
     assert rows(rejected_requests(validated), "request_id", "status") == statuses
 
 
+def test_list_too_large_for_one_value_is_written_whole_and_fails_no_other_request(spark, tmp_path, settings):
+    settings({BODY_BYTES: "60000"})
+    urls = [f"url {number % 3000}" for number in range(4000)]
+    log = log_of(spark, [(number * 7000, url) for number, url in enumerate(urls)])
+    paths = [*(f"/popular/1970?size={size}" for size in (-1, 1200, 2)), "/count/1970", "/popular/1999?size=-1"]
+    validated = validate_requests(requests_of(spark, paths))
+    with pytest.warns(BodiesInParts):
+        responses = rows(respond(log, validated, JSON, str(tmp_path)), "request_id", "body")
+
+    entries = [{"query": url, "count": str(hits)} for url, hits in ranking(urls)]
+    pointer, *bodies = (json.loads(body) for _, body in responses)
+    assert bodies == [{"queries": entries[:1200]}, {"queries": entries[:2]}, {"count": 3000}, {"queries": []}]
+    parts = rows(spark.read.parquet(pointer[IN_PARTS]), "part_no", "text")
+    assert len(parts) > 1 and json.loads("".join(text for _, text in parts)) == {"queries": entries}
+
+
 def test_precomputed_requests_do_not_touch_the_log(spark, log):
     paths = ["/count/2024", "/popular/2024-01?size=1", "/count/2024-01-01%2000:00"]
     validated = validate_requests(requests_of(spark, paths))

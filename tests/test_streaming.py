@@ -42,27 +42,61 @@ def feed_to(spark, tmp_path):
     return partial(Feed, spark, tmp_path)
 
 
-@pytest.mark.parametrize(
-    ("start", "table", "expected"),
-    [
-        (counts.start_hourly_counts, counts.HOURLY_COUNTS, [(moment(0), 5, 3)]),
-        (partial(counts.start_window_estimates, slide="24 hours"), counts.WINDOW_ESTIMATES, [(moment(0), 5, 3)]),
-    ],
-)
-def test_stop_just_before_or_after_publishing_loses_and_doubles_nothing(feed_to, start, table, expected):
-    feed, publish = feed_to(start), Update.publish
+def stop_before_and_after_publishing(deliver, resume, batches):
+    """Stop the first batch just before it is published and the second just after, and let the third through."""
+    publish = Update.publish
 
     def publish_and_stop(update):
         publish(update)
         raise InterruptedError
 
     with stop_before_publishing(error=StreamingQueryException):
-        feed.deliver([(1, "a"), (2, "")])
-    feed.run()
+        deliver(batches[0])
+    resume()
     with patch.object(Update, "publish", publish_and_stop), pytest.raises(StreamingQueryException):
-        feed.deliver([(3, "a"), (4, "b")])
-    feed.deliver([(5, "b"), (None, "c")])
-    assert feed.table(table) == expected
+        deliver(batches[1])
+    deliver(batches[2])
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "columns", "expected"),
+    [
+        (counts.start_hourly_counts, counts.HOURLY_COUNTS, [], [(moment(0), 5, 3)]),
+        (partial(counts.start_window_estimates, slide="24 hours"), counts.WINDOW_ESTIMATES, [], [(moment(0), 5, 3)]),
+        (ingest.start_dedup, ingest.UNIQUE_HITS, ["seq"], [(0,), (1,), (2,), (3,), (4,)]),
+        (ingest.start_encoding, ingest.ENCODED_HITS, ["seq", "url_id"], [(0, 0), (1, 1), (2, 0), (3, 2), (4, 2)]),
+        (partial(urls.start_daily_top, size=3), urls.DAILY_TOP, ["url", "hits"], [("", 1), ("a", 2), ("b", 2)]),
+        (urls.start_url_totals, urls.URL_TOTALS, ["url", "hits"], [("", 1), ("a", 2), ("b", 2)]),
+        (partial(urls.start_spike_alerts, min_hits=2), urls.ALERTS, ["url", "hits"], [("a", 2), ("b", 2)]),
+    ],
+)
+def test_stop_just_before_or_after_publishing_loses_and_doubles_nothing(feed_to, start, table, columns, expected):
+    feed, batches = feed_to(start), [[(1, "a"), (2, "")], [(3, "a"), (4, "b")], [(5, "b"), (None, "c")]]
+    stop_before_and_after_publishing(feed.deliver, feed.run, batches)
+    assert feed.table(table, *columns) == expected
+
+
+def test_stopped_stream_closes_an_hour_once(feed_to):
+    feed = feed_to(counts.start_closing_hours)
+    stop_before_and_after_publishing(feed.deliver, feed.run, [[(1, "a")], [(2, "b"), (2 * HOUR, "a")], [(3, "late")]])
+    assert feed.table(counts.CLOSED_HOURS) == [(moment(0), 2, 2)]
+
+
+def test_stopped_stream_answers_each_request_once(spark, feed_to):
+    feed = feed_to(partial(start_responding, log=log_of(spark, [(1, "a")])))
+    batches = [requests_of(spark, ["/count/1970"] * n_requests) for n_requests in (1, 2, 3)]
+    stop_before_and_after_publishing(feed.deliver, feed.run, batches)
+    assert feed.table(RESPONSES) == [(request_id, "ok", "{ count: 1 }\n") for request_id in range(3)]
+
+
+def test_stopped_stream_loads_each_file_once(spark, tmp_path):
+    def land(files):
+        inbox = write_files(tmp_path / "inbox", files)
+        ingest.start_file_ingest(spark, inbox, str(tmp_path / "tables")).awaitTermination()
+
+    stop_before_and_after_publishing(land, partial(land, {}), [{name: "2024-01-01\tu\n"} for name in "abc"])
+    report = outcome_report(spark, str(tmp_path / "tables"))
+    assert rows(report, "file_name", "outcome", "n_lines") == [(name, "kept", 1) for name in "abc"]
 
 
 def test_file_that_lands_with_an_old_date_is_still_loaded(spark, tmp_path):
