@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.functions.columns import int_div
 from logtally.functions.periods import Period
-from logtally.functions.times import DAY, HOUR, WEEK, floor_to, from_epoch
+from logtally.functions.times import CALENDAR_START, HOUR, WEEK, from_epoch
 from logtally.operators.hits import during
 from logtally.reports.traffic import hourly_hits
 from logtally.reports.turnover import daily_novelty
+from logtally.sources.scratch import materialize
 
-HISTORY = 12 * WEEK
+RHYTHM_HALF_LIFE = 8 * WEEK
 LEVEL_HALF_LIFE = WEEK
 
 # How far an hour may stray from its usual value before it is taken for an outage or a surge: this
@@ -25,29 +28,40 @@ def forecast_week(log: DataFrame, cutoff_s: int) -> DataFrame:
 
     The model is current level x hour-of-day factor x weekday factor. Each past hour is first clipped
     to a band around the median of the same hour in other weeks, which defuses outages and surges.
-    The factors come from the last twelve weeks; the level favours the most recent days.
+    Every earlier hour counts, with a weight that fades slowly for the factors and fast for the level.
     """
     if cutoff_s % HOUR:
         raise ValueError("the cutoff of a forecast must be a full hour")
-    history = hourly_hits(during(log, Period(cutoff_s - HISTORY, cutoff_s))).where(F.col("hour_s") < cutoff_s)
-    coming = log.sparkSession.range(cutoff_s, cutoff_s + WEEK, HOUR, 1).toDF("hour_s")
-    hours = history.unionByName(coming, allowMissingColumns=True).repartition(1)  # 13 weeks of hours at most
+    history = hourly_hits(during(log, Period(CALENDAR_START, cutoff_s))).where(F.col("hour_s") < cutoff_s)
+    hits, weight, recent_hits, recent_weight = _weekly_sums(materialize(history), cutoff_s)
+    by_hour = _ratio(hits.sum(axis=0), weight.sum(axis=0), 0)
+    weekday_factor = _ratio(hits.sum(axis=1) * weight.sum(), weight.sum(axis=1) * hits.sum(), 1)
+    rhythm = np.outer(weekday_factor, by_hour)
+    predicted = (_ratio(recent_hits.sum(), (recent_weight * rhythm).sum(), 0) * rhythm).round(6)
+    coming = log.sparkSession.range(cutoff_s, cutoff_s + WEEK, HOUR).toDF("hour_s")
+    return coming.withColumn("predicted_hits", F.lit(predicted.ravel())[_hour_of_week()])
 
-    usual, ordinary, rhythm = F.col("usual"), F.col("ordinary"), F.col("rhythm")
+
+def _hour_of_week() -> Column:
+    return int_div(F.pmod("hour_s", F.lit(WEEK)), HOUR)
+
+
+def _ratio(dividend: np.ndarray, divisor: np.ndarray, if_unknown: float) -> np.ndarray:
+    return np.divide(dividend, divisor, out=np.full_like(dividend, if_unknown), where=divisor > 0)
+
+
+def _weekly_sums(history: DataFrame, cutoff_s: int) -> np.ndarray:
+    """By weekday and hour: the weighted, clipped hits and the weights, for the rhythm and then for the level."""
+    slow, fast = (F.pow(0.5, (cutoff_s - F.col("hour_s")) / life) for life in (RHYTHM_HALF_LIFE, LEVEL_HALF_LIFE))
+    hours, usual = history.withColumn("hour_of_week", _hour_of_week()), F.col("usual")
+    medians = hours.groupBy("hour_of_week").agg(F.percentile("hits", 0.5, F.floor(1000 * slow) + 1).alias("usual"))
     band = _ORDINARY_SHARE * usual + _ORDINARY_SIGMAS * F.sqrt(usual + 1)
-    all_hours = Window.partitionBy()
-    hour_mean = F.avg(ordinary).over(Window.partitionBy(F.pmod("hour_s", F.lit(DAY))))
-    weekday_mean = F.avg(ordinary).over(Window.partitionBy(F.pmod(floor_to("hour_s", DAY), F.lit(WEEK))))
-    weekday_factor = F.coalesce(F.try_divide(weekday_mean, F.avg(ordinary).over(all_hours)), F.lit(1))
-    weight = F.when(ordinary.isNotNull(), F.pow(0.5, (cutoff_s - F.col("hour_s")) / LEVEL_HALF_LIFE))
-    level = F.try_divide(F.sum(weight * ordinary).over(all_hours), F.sum(weight * rhythm).over(all_hours))
-    fitted = (
-        hours.withColumn("usual", F.median("hits").over(Window.partitionBy(F.pmod("hour_s", F.lit(WEEK)))))
-        .withColumn("ordinary", F.when(F.isnotnull("hits"), F.greatest(F.least("hits", usual + band), usual - band)))
-        .withColumn("rhythm", hour_mean * weekday_factor)
-        .withColumn("predicted_hits", F.round(F.coalesce(level * rhythm, F.lit(0.0)), 6))
-    )
-    return fitted.where(F.col("hour_s") >= cutoff_s).select("hour_s", "predicted_hits")
+    ordinary = F.greatest(F.least("hits", usual + band), usual - band)
+    clipped = hours.join(F.broadcast(medians), "hour_of_week").groupBy("hour_of_week")  # 168 groups
+    sums = np.zeros((4, WEEK // HOUR))
+    for hour, *values in clipped.agg(*map(F.sum, (slow * ordinary, slow, fast * ordinary, fast))).collect():
+        sums[:, hour] = values
+    return sums.reshape(4, 7, 24)
 
 
 def backtest_week(log: DataFrame, cutoff_s: int) -> DataFrame:

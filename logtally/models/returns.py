@@ -50,13 +50,18 @@ def _features() -> Column:
     return array_to_vector(F.array(F.ln(active_days), active_days, F.ln("idle_days"), "hit_level"))
 
 
-def fit_return_model(log: DataFrame, cutoff_s: int) -> LogisticRegressionModel | None:
-    """Train on the weeks that end by the cutoff; ``None`` if the log has nothing to learn from.
-
-    Every url counts, as the weight of its cell. The cells are few and are put in a fixed order, so the
-    iterations are cheap at any scale and the same log always gives the same model.
+def fit_return_model(
+    log: DataFrame, cutoff_s: int, training_weeks: int = TRAINING_WEEKS
+) -> LogisticRegressionModel | None:
+    """Train on the last ``training_weeks`` that end by the cutoff; ``None`` if they have nothing to learn from.
+
+    Each of those weeks labels the urls of the 28 days before it. More weeks give more examples, and
+    fewer follow a changing log more closely. Every url counts, as the weight of its cell. The cells are
+    few and are put in a fixed order, so the iterations are cheap and one log always gives one model.
     """
-    moments = [cutoff_s - HORIZON - week * WEEK for week in range(TRAINING_WEEKS)]
+    if training_weeks < 1:
+        raise ValueError("the model needs at least one training week")
+    moments = [cutoff_s - HORIZON - week * WEEK for week in range(training_weeks)]
     cells = _observations(log, moments).groupBy(*_CELL, "came_back").count()
     cells = materialize(cells.repartition(1).sortWithinPartitions(*_CELL, "came_back"))
     if cells.isEmpty():
@@ -65,12 +70,13 @@ def fit_return_model(log: DataFrame, cutoff_s: int) -> LogisticRegressionModel |
     return LogisticRegression(weightCol="count", regParam=1e-3, maxIter=30, tol=1e-5).fit(examples)
 
 
-def predict_returns(log: DataFrame, cutoff_s: int) -> DataFrame:
+def predict_returns(log: DataFrame, cutoff_s: int, training_weeks: int = TRAINING_WEEKS) -> DataFrame:
     """For each url hit in the 28 days before the cutoff, the ``probability`` of a hit in the week after it.
 
-    ``came_back`` tells what the log itself says, for evaluation; the model never sees it.
+    ``came_back`` tells what the log itself says, for evaluation; the model never sees it. For
+    ``training_weeks`` see :func:`fit_return_model`.
     """
-    model = fit_return_model(log, cutoff_s)
+    model = fit_return_model(log, cutoff_s, training_weeks)
     urls = _observations(log, [cutoff_s])
     if model is None:
         scored = urls.withColumn("probability", F.lit(0.5))

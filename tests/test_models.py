@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logtally.functions.times import DAY, HOUR, WEEK, to_epoch
 from logtally.models.automation import classify_urls, daily_top_without_scripts
 from logtally.models.forecast import fit_dictionary_growth, forecast_week
-from logtally.models.returns import predict_returns
+from logtally.models.returns import fit_return_model, predict_returns
 from logtally.models.rhythms import cluster_rhythms
 from logtally.models.spelling import group_spellings
 from logtally.plans import models
@@ -78,6 +78,17 @@ def test_forecast_is_not_misled_by_an_outage_a_surge_or_stray_dates(spark):
         assert predicted == pytest.approx(usual(hour_s // HOUR), rel=0.1)
 
 
+def test_forecast_learns_from_hits_of_any_age(spark):
+    log = log_of(spark, [(hour * HOUR, "u") for hour in range(168)] * 3)
+    assert {predicted for _, predicted in rows(forecast_week(log, 30 * WEEK))} == {3}
+
+
+def test_return_model_trains_on_as_many_weeks_as_asked(spark):
+    log = log_of(spark, [(-70 * DAY, "again"), (-62 * DAY, "again"), (-70 * DAY, "once")])
+    assert fit_return_model(log, 0) is None
+    assert fit_return_model(log, 0, training_weeks=10) is not None
+
+
 def test_return_model_on_the_held_out_week(spark, sample_dir):
     predictions = rows(models.url_return_model(spark, sample_dir))
     sql = f"""
@@ -159,5 +170,28 @@ def test_scripts_are_found_and_left_out_of_top_lists(spark, people):
     assert rows(first_day, "rank_no", "url", "hits") == [(rank, *entry) for rank, entry in enumerate(expected)]
 
 
+def test_lasting_scripts_are_found_and_every_url_is_judged(spark, people):
+    rng = random.Random(11)
+    scripts = {
+        "every 30 s for three days": range(0, 3 * DAY, 30),
+        "every second for an hour": range(5000, 5000 + HOUR),
+        "every second for two hours": range(DAY, DAY + 2 * HOUR),
+        "with jitter": [time + rng.randrange(60) for time in range(0, DAY, 300)],
+        "at random for five hours": [2 * DAY + rng.randrange(5 * HOUR) for _ in range(2000)],
+    }
+    log = log_of(spark, people + [(time, url) for url, times in scripts.items() for time in times])
+    verdicts = dict(rows(classify_urls(log), "url", "is_automated"))
+    assert verdicts == {url: False for _, url in people} | dict.fromkeys(scripts, True)
+    listed = {url for (url,) in rows(daily_top_without_scripts(log, 2), "url")}
+    assert listed >= {"busy", "fad"} and not listed & scripts.keys()
+
+
+def test_model_learned_from_reviews_on_held_out_urls(spark, sample_dir):
+    held_out = models.scripted_url_model(spark, sample_dir).where("held_out AND reviewed_as IS NOT NULL")
+    outcome, probability = map(np.array, zip(*rows(held_out, "reviewed_as", "probability")))
+    assert (np.sign(probability[outcome][:, None] - probability[~outcome]).mean() + 1) / 2 >= 0.85
+    assert np.mean((probability - outcome) ** 2) < outcome.var() / 2
+
+
 def test_nothing_is_flagged_in_a_log_without_scripts(spark, people):
     assert classify_urls(log_of(spark, people)).where("is_automated").isEmpty()
