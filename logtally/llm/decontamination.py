@@ -214,7 +214,8 @@ def _running_tallies(regions: DataFrame) -> DataFrame:
     shingles = "transform(shingles, (shingle, at) -> struct(at + 1 AS position, shingle AS shingle, 0 AS known))"
     known = "transform(known, at -> struct(at + 1 AS position, 0L AS shingle, 1 AS known))"
     nothing = "array(struct(0 AS position, 0L AS shingle, 0 AS known))"
-    events = spread_by(regions, "key").selectExpr(*_REGION, "doc_size", f"inline(concat({nothing}, {shingles}, {known}))")
+    additions = f"inline(concat({nothing}, {shingles}, {known}))"
+    events = spread_by(regions, "key").selectExpr(*_REGION, "doc_size", additions)
     so_far = Window.partitionBy(*_REGION).orderBy("position")
     votes = F.array([F.expr(f"sum({pair})").over(so_far) for pair in _VOTE_PAIRS])
     totals = F.struct("position", F.sum("known").over(so_far).alias("n_known"), votes.alias("votes"))

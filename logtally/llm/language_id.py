@@ -66,8 +66,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         pooled = pooled_probabilities(model.network, each_value(texts), len(texts))
         return pa.StructArray.from_arrays([pooled.argmax(axis=1), pooled.max(axis=1)], ["label", "score"])
 
-    judged = docs.select("doc_id", F.col("text").rlike(_HAS_LETTER).alias("has_letter"), utf8(F.col("text")).alias("text"))
-    judged = judged.select("doc_id", "has_letter", likeliest("text").alias("best"))
+    text = F.col("text")
+    judged = docs.select("doc_id", text.rlike(_HAS_LETTER).alias("has_letter"), likeliest(utf8(text)).alias("best"))
     language = F.when(F.col("has_letter"), F.lit(model.languages)[F.col("best.label")]).otherwise(UNDETERMINED)
     score = F.when(language != UNDETERMINED, F.col("best.score")).otherwise(0.0)
     return judged.select("doc_id", language.alias("lang_pred"), score.alias("score"))

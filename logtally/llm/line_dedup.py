@@ -5,8 +5,8 @@ The smallest line hash of each window is selected as a fingerprint (Schleimer, W
 2003). A repeated run holds a whole window, so all its occurrences are sure to share a fingerprint.
 
 Positions that share a fingerprint are never paired with each other, since a common line would make
-that quadratic. Each is extended backwards and forwards to the windows around it, and positions that
-extend alike are joined to the earliest of them. Overlapping windows then merge into maximal runs.
+that quadratic. Each is extended backwards and forwards over the lines around it, and positions that
+extend alike are joined to the earliest of them. Overlapping matches then merge into maximal runs.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars:
     hashed = materialize_columns(docs.select(document_key(), _hashed_lines(F.col("text")).alias("lines")))
     selected = _winnow(hashed, window_at, reach=min_lines - 1)
     shared = materialize(selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    runs = materialize_columns(_extend(join_lookup(selected, shared, ["fingerprint"], "left_semi"), window_at))
+    matches = join_lookup(selected, shared, ["fingerprint"], "left_semi")
+    runs = materialize_columns(_extend(matches, window_at, reach=min_lines - 1))
     return _delete(docs, materialize(_later_lines(runs)))
 
 
@@ -90,23 +91,25 @@ def _winnow(hashed: DataFrame, window_at: _WindowAt, reach: int) -> DataFrame:
     return hashed.select("key", F.inline(F.transform(minima, with_surroundings)))
 
 
-def _extend(matches: DataFrame, window_at: _WindowAt) -> DataFrame:
-    """Extend each matched position both ways, to every window that holds it."""
+def _extend(matches: DataFrame, window_at: _WindowAt, reach: int) -> DataFrame:
+    """Extend each matched position both ways, by up to ``reach`` lines in all, to the runs that are long enough."""
+    around, anchor = F.col("around"), F.col("anchor")
 
-    def extension(start: Column) -> Column:
-        def describe(window: Column) -> Column:
-            ends = F.get(window, 0)["number"].alias("first"), F.element_at(window, -1)["number"].alias("last")
-            run = F.struct(F.xxhash64(window["check"]).alias("content"), *ends)
-            return F.when(start + F.array_size(window) > F.col("anchor"), run)
+    def runs_from(start: Column) -> Column:
+        last_lines = F.sequence(anchor, F.least(start + reach, F.size(around) - 1))
+        return F.transform(last_lines, lambda last: F.slice(around, start + 1, last - start + 1))
 
-        return bind(window_at(F.col("around"), start), describe)
+    def describe(run: Column) -> Column:
+        ends = run[0]["number"].alias("first"), F.element_at(run, -1)["number"].alias("last")
+        return F.struct(F.xxhash64(run["check"]).alias("content"), *ends)
 
-    extensions = F.array_compact(F.transform(F.sequence(F.lit(0), "anchor"), extension))
-    return matches.select("key", "fingerprint", F.inline(extensions))
+    extensions = F.flatten(F.transform(F.sequence(F.lit(0), anchor), runs_from))
+    long_enough = F.filter(extensions, lambda run: window_at(run, F.lit(0)).isNotNull())
+    return matches.select("key", "fingerprint", F.inline(F.transform(long_enough, describe)))
 
 
 def _later_lines(runs: DataFrame) -> DataFrame:
-    """Per document, the rising numbers of the ``removed`` lines: those in a window that also starts earlier."""
+    """Per document, the rising numbers of the ``removed`` lines: those in a run that also starts earlier."""
     place, same_run = F.struct("key", "first"), ["fingerprint", "content"]
     earliest = runs.groupBy(*same_run).agg(F.min(place).alias("earliest"), F.count("*").alias("n_places"))
     later = join_lookup(runs, materialize(earliest.where("n_places > 1")), same_run).where(place > F.col("earliest"))

@@ -1,17 +1,10 @@
-"""Files that tasks write and read themselves, on storage that all executors share."""
+"""The folders into which tasks write files of their own."""
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
-from logtally.sources.files import list_names, locate, make_folder
+from logtally.sources.files import full_address, list_names, make_folder
 
 
 def claim_folder(spark: SparkSession, folder: str) -> str:
@@ -20,36 +13,3 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
         raise FileExistsError(f"{folder} is not empty")
     make_folder(spark, folder)
     return full_address(spark, folder)
-
-
-def full_address(spark: SparkSession, path: str) -> str:
-    """A path with the file system and working folder spelled out that Spark would assume for it."""
-    filesystem, location = locate(spark, path)
-    return filesystem.makeQualified(location).toString()
-
-
-def _resolve(address: str) -> tuple[FileSystem, str]:
-    if address.startswith(("file:", "/")):
-        return LocalFileSystem(), re.sub("^file:/*", "/", address)
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
-
-
-def open_file(address: str) -> pa.NativeFile:
-    """Open a file for reading at any offset."""
-    filesystem, path = _resolve(address)
-    return filesystem.open_input_file(path)
-
-
-@contextmanager
-def create_file(address: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears whole or not at all, so that a lost or repeated task does no harm."""
-    filesystem, path = _resolve(address)
-    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
-    try:
-        with filesystem.open_output_stream(draft, compression=None, buffer_size=2**20) as stream:
-            yield stream
-        filesystem.move(draft, path)
-    except BaseException:
-        with suppress(OSError):
-            filesystem.delete_file(draft)
-        raise

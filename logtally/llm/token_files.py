@@ -28,10 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm import stream_vbyte
-from logtally.llm.storage import claim_folder, create_file, full_address, open_file
+from logtally.llm.storage import claim_folder
 from logtally.llm.tokenization import Encoder, packed_ids
-from logtally.sources.files import create_text, read_text
+from logtally.sources.files import create_text, full_address, read_text
 from logtally.sources.scratch import materialize_columns, scratch_scope
+from logtally.sources.task_files import create_file, open_file
 
 MANIFEST = "manifest.json"
 FRAME_TOKENS = 2**16

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -101,8 +102,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 def _min_hash(text: bytes) -> int:
     """The smallest hash of three words in a row, which near copies are likely to share."""
-    triples = (b" ".join(triple) for words in map(bytes.split, blocks(text)) for triple in zip(words, words[1:], words[2:]))
-    return min(map(zlib.crc32, triples), default=zlib.crc32(text))
+    triples = chain.from_iterable(zip(words, words[1:], words[2:]) for words in map(bytes.split, blocks(text)))
+    return min(map(zlib.crc32, map(b" ".join, triples)), default=zlib.crc32(text))
 
 
 def _examples(texts: DataFrame, belief: Column) -> DataFrame:
@@ -115,7 +116,8 @@ def _examples(texts: DataFrame, belief: Column) -> DataFrame:
     def family(values: pa.Array) -> pa.Array:
         return pa.array(map(_min_hash, each_value(values)), pa.int64())
 
-    believed = texts.select("text", family("text").alias("family"), F.round(belief * _CERTAIN).cast("int").alias("toxic"))
+    toxic = F.round(belief * _CERTAIN).cast("int").alias("toxic")
+    believed = texts.select("text", family("text").alias("family"), toxic)
     families = believed.groupBy("family", F.col("toxic") >= _CERTAIN / 2)
     return materialize_columns(families.agg(F.min(F.struct("text", "toxic")).alias("first")).select("first.*"))
 
@@ -138,10 +140,12 @@ def _telling_terms(examples: DataFrame, min_lift: float, max_terms: int) -> dict
     counts = examples.select(F.explode(F.split(terms("text"), " ")).alias("term"), "toxic").groupBy("term")
     counts = counts.agg((F.avg("toxic") / _CERTAIN).alias("share"), F.count("*").alias("n"))
     share = F.col("share")
-    surprise = share * F.log(share / base_rate) + F.coalesce((1 - share) * F.log((1 - share) / (1 - base_rate)), F.lit(0))
+    clean_part = F.coalesce((1 - share) * F.log((1 - share) / (1 - base_rate)), F.lit(0))
+    surprise = share * F.log(share / base_rate) + clean_part
     telling = counts.where((F.col("n") > 1) & (share >= base_rate + min_lift * (1 - base_rate)))
     weighed = telling.select("term", (F.col("n") * surprise - math.log(n_examples)).alias("evidence"))
-    return dict(materialize(weighed.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms)).collect())
+    best = weighed.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms)
+    return dict(materialize(best).collect())
 
 
 def _learn_lexicons(labelled: DataFrame, max_terms: int) -> list[Voter]:

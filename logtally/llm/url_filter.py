@@ -79,8 +79,9 @@ def score_urls(
     roles = F.when(~calibrates, label).alias("counted_as"), F.when(calibrates, label).alias("held_out_as")
     urls = materialize_columns(urls.select("url", *roles))
     grams = urls.select("*", F.explode(_grams(F.col("url"), context_chars)).alias("gram"))
-    counts = grams.groupBy("gram").agg(*(F.count_if(F.col("counted_as") == side).alias(side) for side in (ALLOW, BLOCK)))
-    ratios = materialize_columns(_log_ratios(materialize_columns(counts), context_chars))
+    per_side = (F.count_if(F.col("counted_as") == side).alias(side) for side in (ALLOW, BLOCK))
+    counts = materialize_columns(grams.groupBy("gram").agg(*per_side))
+    ratios = materialize_columns(_log_ratios(counts, context_chars))
 
     per_url = join_lookup(grams, ratios, ["gram"]).groupBy("url", "held_out_as")
     scores = materialize_columns(per_url.agg(F.avg("log_ratio").alias("log_ratio")))

@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from logtally.llm import warc_format
-from logtally.llm.storage import claim_folder, create_file, full_address, open_file
+from logtally.llm.storage import claim_folder
 from logtally.llm.text import each_value, utf8
 from logtally.operators.joins import join_lookup, shuffle_partitions
+from logtally.sources.files import full_address
 from logtally.sources.scratch import materialize
 from logtally.sources.sizes import measure
+from logtally.sources.task_files import create_file, open_file
 
 INDEX_SUFFIX = ".index.jsonl"
 LEVEL = 3
@@ -215,4 +217,5 @@ def _describe(record: bytes) -> dict:
     if row["record_type"] == "revisit":
         stated_digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
         return row | {"payload_digest": stated_digest, "payload_bytes": warc_format.content_length(http_fields)}
-    return row | {"payload_digest": warc_format.payload_digest(payload), "payload_bytes": len(payload), "payload": payload}
+    digest = warc_format.payload_digest(payload)
+    return row | {"payload_digest": digest, "payload_bytes": len(payload), "payload": payload}

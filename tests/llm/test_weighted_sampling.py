@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from logtally.llm.weighted_sampling import N_SAMPLES, fingerprint_texts, likeness, sample_terms
 from tests.llm.support import Writer, docs_of
-from tests.support import frame, rows
+from tests.support import rows
 
 
 def generalised_jaccard(one, other):
-    return (Counter(one) | Counter(other)).total() ** -1 * (Counter(one) & Counter(other)).total()
+    return (Counter(one) & Counter(other)).total() / (Counter(one) | Counter(other)).total()
 
 
 def likeness_of_sides(signed, *pair):
