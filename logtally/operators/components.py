@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.operators.joins import is_small, join_lookup
-from logtally.sources.scratch import materialize
+from logtally.sources.scratch import materialize, materialize_columns
 from logtally.sources.sizes import measure
 
-_RANDOM_EVERY = 4
+_STEPS_IN_ID_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The graph is contracted until no edge is left: in each step every node merges into the neighbour,
     or itself, that comes first in some order. The order of the ids finishes stars and dense clusters
-    in a step or two. Every few steps a fresh random order is used instead, which removes a constant
+    in the first steps. Each later step takes a fresh random order instead, which removes a constant
     share of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, 2020), so even one long
     chain takes only logarithmically many steps. The merges are then unwound from the last to the first.
     """
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         half_merged = _relabel(edges, "a", merges[-1])
         merged = _relabel(half_merged if is_small(merges[-1]) else materialize(half_merged), "b", merges[-1])
         ordered = merged.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(ordered.distinct())
+        # A checkpoint would inherit the joins' size estimate, whose digits then multiply with every step.
+        edges = materialize_columns(ordered.distinct())
     labels = merges.pop() if merges else edges.toDF("node", "component")
     for step in reversed(merges):
         labels = materialize(_relabel(step.toDF("a", "b"), "b", labels).toDF("node", "component"))
@@ -36,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _first_neighbours(edges: DataFrame, step: int) -> DataFrame:
     def place(node: str) -> Column:
-        return F.col(node) if step % _RANDOM_EVERY else F.xxhash64(F.lit(step), node)
+        return F.col(node) if step <= _STEPS_IN_ID_ORDER else F.xxhash64(F.lit(step), node)
 
     first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
     choices = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("choice"))
