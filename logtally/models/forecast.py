@@ -27,8 +27,9 @@ def forecast_week(log: DataFrame, cutoff_s: int) -> DataFrame:
     """``predicted_hits`` for each ``hour_s`` of the week from a full hour, learned only from the hits before it.
 
     The model is current level x hour-of-day factor x weekday factor. Each past hour is first clipped
-    to a band around the median of the same hour in other weeks, which defuses outages and surges.
-    Every earlier hour counts, with a weight that fades slowly for the factors and fast for the level.
+    to a band around the median of the same hour in other weeks, and counts less the further out it
+    lay, which defuses outages and surges. All earlier hours take part, with a weight that fades
+    slowly for the factors and fast for the level.
     """
     if cutoff_s % HOUR:
         raise ValueError("the cutoff of a forecast must be a full hour")
@@ -57,6 +58,8 @@ def _weekly_sums(history: DataFrame, cutoff_s: int) -> np.ndarray:
     medians = hours.groupBy("hour_of_week").agg(F.percentile("hits", 0.5, F.floor(1000 * slow) + 1).alias("usual"))
     band = _ORDINARY_SHARE * usual + _ORDINARY_SIGMAS * F.sqrt(usual + 1)
     ordinary = F.greatest(F.least("hits", usual + band), usual - band)
+    trust = band / F.greatest(band, F.abs(F.col("hits") - usual))
+    slow, fast = slow * trust, fast * trust
     clipped = hours.join(F.broadcast(medians), "hour_of_week").groupBy("hour_of_week")  # 168 groups
     sums = np.zeros((4, WEEK // HOUR))
     for hour, *values in clipped.agg(*map(F.sum, (slow * ordinary, slow, fast * ordinary, fast))).collect():
