@@ -23,7 +23,7 @@ from logtally.functions.columns import bind, long_array
 from logtally.llm.corpus import document_key, keyed_rows
 from logtally.llm.simhash import bit_ranges, signed
 from logtally.llm.text import plain_words, stretches
-from logtally.operators.joins import join_lookup, spread_by
+from logtally.operators.joins import is_small, join_lookup, rows_maybe_matching, spread_by
 from logtally.sources.scratch import materialize, materialize_columns
 
 _ROUNDING = 1e-9
@@ -166,6 +166,8 @@ def _suspect_regions(docs: DataFrame, items: DataFrame, sizes: list[int], matchi
 
     vocabulary = materialize(items.select(F.explode("shingles").alias("shingle")).distinct())
     placed = texts.select("key", F.posexplode(shingles).alias("position", "shingle"))
+    if not is_small(vocabulary):
+        placed = materialize_columns(rows_maybe_matching(placed, vocabulary, "shingle"))  # or all would be shuffled
     hits = join_lookup(placed, vocabulary, ["shingle"], "left_semi")
     per_document = hits.groupBy("key").agg(F.sort_array(F.collect_set("position")).alias("hits"))
     suspects = materialize(per_document.where(F.size("hits") >= fewest_known))

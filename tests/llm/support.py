@@ -16,7 +16,8 @@ CLASHING = """key row group node component component_id fingerprint size count l
 
 
 def with_clashing_columns(df):
-    return df.withColumns({name: F.lit(f"extra {name}") for name in CLASHING if name not in df.columns})
+    extras = {name: F.lit(f"extra {name}") for name in CLASHING if name not in df.columns}
+    return df.withColumns({**extras, "a.map": F.create_map(F.lit("unhashable"), F.lit(1))})
 
 
 def docs_of(spark, data, schema="doc_id bigint, text string"):

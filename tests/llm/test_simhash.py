@@ -61,7 +61,7 @@ def test_groups_equal_brute_force(spark, docs, either_route):
     assert rows(near_duplicate_groups(docs_of(spark, docs))) == in_order(expected)
 
 
-def test_one_whole_row_of_each_group_stays(spark, docs):
+def test_one_whole_row_of_each_group_stays(spark, docs, as_if_large):
     table = docs_of(spark, docs)
     kept = drop_near_duplicates(table)
     firsts = {doc for doc, (doc_id, _, smallest) in zip(docs, expected_groups(docs)) if doc_id == smallest}
