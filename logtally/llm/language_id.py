@@ -56,21 +56,26 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``lang_pred`` and its probability ``score``.
+    """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``lang_pred``, ``score`` and ``probabilities``.
 
-    A null text or one without a letter is ``und`` with score 0. Ties go to the first language by name.
+    ``probabilities`` has every language's, and so shows mixed texts; ``score`` is the largest. Ties go
+    to the first language by name. A null text or one without a letter is ``und`` with score 0.
     """
 
-    @F.arrow_udf("struct<label: bigint, score: double>")
-    def likeliest(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<double>")
+    def pool(texts: pa.Array) -> pa.Array:
         pooled = pooled_probabilities(model.network, each_value(texts), len(texts))
-        return pa.StructArray.from_arrays([pooled.argmax(axis=1), pooled.max(axis=1)], ["label", "score"])
-
-    text = F.col("text")
-    judged = docs.select("doc_id", text.rlike(_HAS_LETTER).alias("has_letter"), likeliest(utf8(text)).alias("best"))
-    language = F.when(F.col("has_letter"), F.lit(model.languages)[F.col("best.label")]).otherwise(UNDETERMINED)
-    score = F.when(language != UNDETERMINED, F.col("best.score")).otherwise(0.0)
-    return judged.select("doc_id", language.alias("lang_pred"), score.alias("score"))
+        return pa.array(list(pooled), pa.list_(pa.float64()))
+
+    text, languages, largest = F.col("text"), F.lit(model.languages), F.array_max("pooled")
+    judged = docs.select("doc_id", text.rlike(_HAS_LETTER).alias("has_letter"), pool(utf8(text)).alias("pooled"))
+    language = F.when(F.col("has_letter"), languages[F.array_position("pooled", largest) - 1]).otherwise(UNDETERMINED)
+    return judged.select(
+        "doc_id",
+        language.alias("lang_pred"),
+        F.when(language != UNDETERMINED, largest).otherwise(0.0).alias("score"),
+        F.map_from_arrays(languages, "pooled").alias("probabilities"),
+    )
 
 
 def pooled_probabilities(network: gru.Network, texts: Iterable[bytes], n_texts: int) -> np.ndarray:

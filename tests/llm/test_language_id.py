@@ -53,6 +53,7 @@ def test_languages_that_differ_only_in_the_order_of_their_letters(spark):
     result = rows(identify_languages(docs_of(spark, docs), model))
     assert [row[1] for row in result] == ["abé", "abé", "abé", "éba", "und", "und", "und"]
     assert [row[2] for row in result] == pytest.approx([1, 1, 1, 0.75, 0, 0, 0], abs=0.05)
+    assert dict(result[3][3]) == pytest.approx({"abé": 0.25, "éba": 0.75}, abs=0.05)
 
 
 def test_training_does_not_depend_on_ids_or_partitions(spark):
@@ -66,7 +67,7 @@ def test_training_does_not_depend_on_ids_or_partitions(spark):
 def test_nothing_to_learn_from(spark):
     model = train_language_model(docs_of(spark, [], SCHEMA))
     assert rows(identify_languages(docs_of(spark, []), model)) == []
-    assert rows(identify_languages(docs_of(spark, [(1, "word")]), model)) == [(1, "und", 0.0)]
+    assert rows(identify_languages(docs_of(spark, [(1, "word")]), model), "lang_pred", "score") == [("und", 0.0)]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
