@@ -7,6 +7,8 @@ An empty table passes through every stage, and null or empty texts count as text
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.llm.corpus import read_table
@@ -15,6 +17,7 @@ from logtally.llm.mixing import mix_documents
 from logtally.llm.queries import SOURCE_MIX, training_labels, write_and_digest_tokens
 from logtally.llm.simhash import drop_near_duplicates
 from logtally.llm.toxicity import drop_toxic, train_toxicity_model
+from logtally.session import build_session
 from logtally.sources.scratch import scratch_scope, work_folder
 from logtally.sources.tables import write_table
 
@@ -64,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
         with scratch_scope():
             docs = write_table(stage(spark, docs, sf_dir), kept)
     return write_tokens(spark, docs, sf_dir, token_folder)
+
+
+def main() -> None:
+    """The command line: ``python corpus_pipeline.py <corpus> <tokens>``, or the same through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new or empty folder for the token files")
+    args = parser.parse_args()
+    n_docs, n_tokens = run(build_session(), args.corpus, args.tokens).selectExpr("count(*)", "sum(n_tokens)").first()
+    print(f"wrote {n_docs} documents with {n_tokens or 0} tokens to {args.tokens}")
+
+
+if __name__ == "__main__":
+    main()
