@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import chain
 
@@ -94,6 +95,7 @@ def packed_ids(spark: SparkSession, encoder: Encoder, text: Column) -> Column:
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core, so more threads only spin
         return pa.array(shared.value.encode(texts), pa.binary())
 
     return encode(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
