@@ -23,9 +23,11 @@ from logtally.functions.columns import bind, long_array
 from logtally.llm.corpus import document_key, keyed_rows
 from logtally.llm.simhash import bit_ranges, signed
 from logtally.llm.text import plain_words, stretches
-from logtally.operators.joins import is_small, join_lookup, rows_maybe_matching, spread_by
+from logtally.operators.joins import is_small, join_lookup, rows_maybe_matching, shuffle_partitions
 from logtally.sources.scratch import materialize, materialize_columns
 
+REGION_SHINGLES = 2000
+
 _ROUNDING = 1e-9
 _REGION = ["key", "offset"]
 
@@ -187,7 +189,23 @@ def _suspect_regions(docs: DataFrame, items: DataFrame, sizes: list[int], matchi
         return F.transform(dense, region)
 
     regions = join_lookup(texts, suspects, ["key"]).select("key", F.inline(bind(shingles, cut_regions)))
-    return regions.dropDuplicates(_REGION)
+    return _cut_up(regions, sizes[-1]).where(F.size("known") >= fewest_known).dropDuplicates(_REGION)
+
+
+def _cut_up(regions: DataFrame, overlap: int) -> DataFrame:
+    """Cut long regions, as of a document that quotes a whole benchmark, into pieces that overlap by a window."""
+    length = REGION_SHINGLES + overlap
+
+    def piece(start: Column) -> Column:
+        inside = F.filter("known", lambda position: position.between(start, start + length - 1))
+        return F.struct(
+            (F.col("offset") + start).alias("offset"),
+            F.slice("shingles", start + 1, length).alias("shingles"),
+            F.transform(inside, lambda position: position - start).alias("known"),
+        )
+
+    starts = F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(REGION_SHINGLES))
+    return regions.select("key", "doc_size", F.inline(F.transform(starts, piece)))
 
 
 def _fingerprint_windows(regions: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
@@ -217,7 +235,7 @@ def _running_tallies(regions: DataFrame) -> DataFrame:
     known = "transform(known, at -> struct(at + 1 AS position, 0L AS shingle, 1 AS known))"
     nothing = "array(struct(0 AS position, 0L AS shingle, 0 AS known))"
     additions = f"inline(concat({nothing}, {shingles}, {known}))"
-    events = spread_by(regions, "key").selectExpr(*_REGION, "doc_size", additions)
+    events = regions.repartition(shuffle_partitions(regions), *_REGION).selectExpr(*_REGION, "doc_size", additions)
     so_far = Window.partitionBy(*_REGION).orderBy("position")
     votes = F.array([F.expr(f"sum({pair})").over(so_far) for pair in _VOTE_PAIRS])
     totals = F.struct("position", F.sum("known").over(so_far).alias("n_known"), votes.alias("votes"))

@@ -72,7 +72,8 @@ def test_equals_brute_force(spark, planted, either_route):
     assert leaks_of(spark, *planted, Matching()) == brute_force(*planted, Matching())
 
 
-def test_blocks_find_exactly_the_fingerprints_within_the_radius(spark, planted):
+def test_blocks_find_exactly_the_fingerprints_within_the_radius(spark, planted, monkeypatch):
+    monkeypatch.setattr("logtally.llm.decontamination.REGION_SHINGLES", 25)
     narrow = Matching(min_similarity=0.5, radius=7, n_blocks=4)
     expected = brute_force(*planted, narrow)
     assert expected != brute_force(*planted, Matching(min_similarity=0.5, radius=64))
