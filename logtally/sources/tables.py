@@ -30,7 +30,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. Refuses a path that exists."""
     df.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def write_json(df: DataFrame, path: str) -> DataFrame:
