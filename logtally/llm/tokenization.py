@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,46 @@ REMEMBERED_WORDS = 1_000_000
 
 _PORTION_BYTES = 4 * 2**20
 _TEXTS_PER_CALL = 256
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 _PROBE = "It's  a\ttest,\r\nİ ΟΔΟΣ 12 \u0301e\x0b“x”\x0c \n\nend. "
 
 
+class _WordEncoder:
+    """Encodes single words. Most of a tokenizer's time goes into normalising and splitting, which few words need.
+
+    The tokenizer is asked once which Latin letters it rewrites one by one without splitting at them, and
+    which marks it parts from the end of a word. A word made of those goes straight to its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        spellings = {letter: "".join(self._pieces(letter)) for letter in _LATIN_LETTERS}
+        self._letters = {letter for letter in spellings if self._pieces(f"a{letter}a") == [f"a{spellings[letter]}a"]}
+        self._spelling = str.maketrans(spellings)
+        self._endings = {mark: self._in_full(mark) for mark in punctuation if self._pieces(f"a{mark}") == ["a", mark]}
+        if any(self._letters.issuperset(added.content[:-1]) for added in tokenizer.get_added_tokens_decoder().values()):
+            self._letters.clear()  # an added token could hide inside a word
+
+    def __call__(self, words: list[str]) -> list[list[int]]:
+        model, encoded = self._tokenizer.model, []
+        for word in words:
+            ending = self._endings.get(word[-1:], [])
+            stem = word[:-1] if ending else word
+            if self._letters.issuperset(stem):
+                encoded.append([token.id for token in model.tokenize(stem.translate(self._spelling))] + ending)
+            else:
+                encoded.append(self._in_full(word))
+        return encoded
+
+    def _in_full(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
 class Encoder:
     """A tokenizer that ends every text with ``end_id`` and packs the ids as little-endian ``id_type``.
 
@@ -29,14 +67,15 @@ class Encoder:
     """
 
     def __init__(self, definition: str, end_id: int, by_word: bool = False) -> None:
-        self._tokenizer, self._end_id, self._by_word = Tokenizer.from_str(definition), end_id, by_word
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.n_ids = max(end_id, *self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if self.n_ids <= 2**16 else "<u4")
-        self._words, self._word_ids = pa.array([], pa.string()), self._encode_each(pa.array([], pa.string()))
-        whole, pieces = (self._encode_each(pa.array(texts)).values for texts in ([_PROBE], _PROBE.split()))
-        if by_word and not whole.equals(pieces):
+        self._word_encoder = _WordEncoder(self._tokenizer) if by_word else None
+        self._words = pa.array([], pa.string())
+        self._word_ids = self._encode_each(self._words, self._whole_texts)
+        if by_word and self._whole_texts([_PROBE]) != [list(chain(*self._word_encoder(_PROBE.split())))]:
             raise ValueError("this tokenizer depends on white space, so it cannot encode word by word")
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -46,15 +85,20 @@ class Encoder:
         end = np.array([self._end_id], self.id_type).tobytes()
         for first, after in zip(cuts, cuts[1:]):
             portion = texts[first:after].cast(pa.string())
-            encoded = self._encode_by_word(portion) if self._by_word else self._encode_each(portion)
+            if self._word_encoder:
+                encoded = self._encode_by_word(portion)
+            else:
+                encoded = self._encode_each(portion, self._whole_texts)
             ids, offsets = encoded.values.to_numpy(), encoded.offsets.to_pylist()
             yield from (ids[start:stop].tobytes() + end for start, stop in zip(offsets, offsets[1:]))
 
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+    def _whole_texts(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_each(self, texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
         ids, lengths = [np.empty(0, self.id_type)], [0]
         for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[first : first + _TEXTS_PER_CALL].to_pylist()
-            encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            encoded = encode(texts[first : first + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist())
             ids.append(np.fromiter(chain.from_iterable(encoded), self.id_type))
             lengths.extend(map(len, encoded))
         return pa.ListArray.from_arrays(np.cumsum(lengths), np.concatenate(ids))
@@ -72,7 +116,7 @@ class Encoder:
         entry[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
         new_words = distinct_words.filter(entry < 0)
         entry[entry < 0] = len(self._words) + np.arange(len(new_words))
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words)])
+        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(new_words, self._word_encoder)])
         self._words = pa.concat_arrays([self._words, new_words])[:REMEMBERED_WORDS]
         self._word_ids = word_ids[:REMEMBERED_WORDS]
         return word_ids.take(entry)

@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,8 @@ def test_encoding_word_by_word_changes_no_id(monkeypatch):
     rng = Writer(19)
     pieces = [*"ab1.,' \t\n\r\x0b\x1c\x00\x85\xa0\u2003\u0301éΣİ漢\U0001f600", "'s", "<|endoftext|>", "The", "  "]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(3000)]
+    latin = [*map(chr, range(0x300)), *punctuation * 5]
+    texts += ["".join(rng.choices(latin, k=rng.randrange(5))) for _ in range(20_000)]
     encoder = Encoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text(), 2, by_word=True)
     encoded = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode(pa.array(texts))]
     assert encoded == plain_ids(WORD_TOKENIZER, texts)
