@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import bind
 from logtally.llm.corpus import uniform_hash
 from logtally.llm.logistic import fit_logistic
-from logtally.operators.joins import join_lookup
+from logtally.operators.joins import join_lookup, spread_by
 from logtally.sources.scratch import materialize_columns
 
 ALLOW, BLOCK = "allow", "block"
@@ -78,7 +78,7 @@ def score_urls(
     calibrates, label = uniform_hash("url") < calibration_share, F.col("label")
     roles = F.when(~calibrates, label).alias("counted_as"), F.when(calibrates, label).alias("held_out_as")
     urls = materialize_columns(urls.select("url", *roles))
-    grams = urls.select("*", F.explode(_grams(F.col("url"), context_chars)).alias("gram"))
+    grams = spread_by(urls, "url").select("*", F.explode(_grams(F.col("url"), context_chars)).alias("gram"))
     per_side = (F.count_if(F.col("counted_as") == side).alias(side) for side in (ALLOW, BLOCK))
     counts = materialize_columns(grams.groupBy("gram").agg(*per_side))
     ratios = materialize_columns(_log_ratios(counts, context_chars))
