@@ -11,22 +11,33 @@ extend alike are joined to the earliest of them. Overlapping matches then merge
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import bind
+from logtally.functions.columns import bind, with_columns_once
 from logtally.llm.corpus import document_key
 from logtally.llm.text import stretches
 from logtally.operators.joins import join_lookup
 from logtally.sources.scratch import materialize, materialize_columns
 
 MIN_LINES = 3
+MIN_WRAPPED_LINES = 16
 MIN_CHARS = 200
 
-_WindowAt = Callable[[Column, Column], Column]
+# Around line feeds and after the punctuation that ends a clause; the East Asian marks take no space.
+_WRAP_POINT = r"(?=\n)|(?<=[\n。、，！？]|[.,;:!?] )"
+_TELLING_CHARS = 24
+
+
+class _Rule(NamedTuple):
+    """The pattern that cuts a text into lines, what joins them again, and when a run of them is long enough."""
+
+    boundary: str
+    joint: str
+    min_lines: int
+    min_chars: int
 
 
 def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -43,69 +54,122 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars:
     that loses all lines becomes empty. Rows with the same id and text are one document and get the
     same result; different texts under one id are ordered by their hash.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be positive")
-    window_at = partial(_window_at, min_lines=min_lines, min_chars=min_chars)
-    hashed = materialize_columns(docs.select(document_key(), _hashed_lines(F.col("text")).alias("lines")))
-    selected = _winnow(hashed, window_at, reach=min_lines - 1)
-    shared = materialize(selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    matches = join_lookup(selected, shared, ["fingerprint"], "left_semi")
-    runs = materialize_columns(_extend(matches, window_at, reach=min_lines - 1))
-    return _delete(docs, materialize(_later_lines(runs)))
+    return _without_whole_lines(docs, min_lines, min_chars).drop("n_chars")
+
+
+def remove_repeated_passages(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, min_wrapped_lines: int = MIN_WRAPPED_LINES
+) -> DataFrame:
+    """:func:`remove_repeated_runs`, and then the same on what remains with its lines wrapped after each clause.
+
+    Web text has whole paragraphs on one line, which hides a passage pasted into them. Punctuation
+    wraps that passage alike wherever it stands, so it goes if its whole clauses have ``min_chars``
+    characters or number ``min_wrapped_lines``. A clause that is only partly repeated stays.
+
+    The result also has the number of ``removed_passages`` of the second pass and the ``removed_chars``
+    of both, which are 0 for a null text. Null ids and repeated rows fare as in the first pass.
+    """
+    shortened = materialize_columns(_without_whole_lines(docs, min_lines, min_chars))
+    cleaned = _without_repeats(shortened, _Rule(_WRAP_POINT, "", min_wrapped_lines, min_chars))
+    tallies = {
+        "removed_passages": F.size(stretches(F.col("removed"))),
+        "removed_chars": F.coalesce(F.col("n_chars") - F.length("text"), F.lit(0)),
+    }
+    return cleaned.withColumns(tallies).drop("n_chars", "removed")
+
+
+def _without_whole_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    n_lines = F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0))
+    measured = docs.select("doc_id", "text", F.length("text").alias("n_chars"), n_lines.alias("n_lines"))
+    cleaned, removed = _without_repeats(measured, _Rule("\n", "\n", min_lines, min_chars)), F.col("removed")
+    return cleaned.withColumns({"removed_lines": F.size(removed), "removed_runs": stretches(removed)}).drop("removed")
 
 
-def _hashed_lines(text: Column) -> Column:
-    """The lines that are not blank. ``hash`` selects fingerprints, and an independent ``check`` confirms matches."""
+def _without_repeats(docs: DataFrame, rule: _Rule) -> DataFrame:
+    """Shorten each ``text`` by its later repeats, and add the numbers of the ``removed`` lines."""
+    if rule.min_lines < 1:
+        raise ValueError("a run must have at least one line")
+    hashed = with_columns_once(docs.select(document_key(), "text"), lines=_hashed_lines(F.col("text"), rule))
+    winnowed = materialize_columns(hashed.select("key", "lines", _winnow(F.col("lines"), rule).alias("windows")))
+    matches = join_lookup(winnowed, materialize(_matched_positions(winnowed)), ["key"])
+    runs = materialize_columns(_extend(matches, rule))
+    return _delete(docs, materialize(_later_lines(runs)), rule)
+
+
+def _hashed_lines(text: Column, rule: _Rule) -> Column:
+    """The lines that are not blank. ``hash`` selects fingerprints, and an independent ``check`` confirms matches.
+
+    Only longer lines get a negative hash, so that minima avoid the short ones that texts share by chance.
+    """
 
     def describe(line: Column, number: Column) -> Column:
-        hashes = F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("check")
-        return F.struct(number.alias("number"), F.length(line).alias("chars"), *hashes)
+        sign = F.when(F.length(line) >= _TELLING_CHARS, -(2**63)).otherwise(0)
+        line_hash, check = F.shiftrightunsigned(F.xxhash64(line), 1) + sign, F.xxhash64(F.lit(1), line)
+        chars = F.length(line).alias("chars")
+        return F.struct(number.alias("number"), chars, line_hash.alias("hash"), check.alias("check"))
 
-    trimmed = F.transform(F.split(text, "\n"), lambda line: F.regexp_extract(line, r"(?s)^\s*+(.*\S)?", 1))
+    trimmed = F.transform(F.split(text, rule.boundary), lambda line: F.regexp_extract(line, r"(?s)^\s*+(.*\S)?", 1))
     return F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
 
 
-def _window_at(lines: Column, start: Column, min_lines: int, min_chars: int) -> Column:
-    """The window that begins at index ``start``; null if the lines end before it is long enough."""
-    chars, lengths = F.lit(0), []
-    for length in range(1, min_lines + 1):
-        chars = chars + F.get(lines, start + (length - 1))["chars"]
-        lengths.append(F.when(chars >= (min_chars if length < min_lines else 0), length))
-    return F.slice(lines, start + 1, F.coalesce(*lengths))
+def _winnow(lines: Column, rule: _Rule) -> Column:
+    """The window from each line on, as far as there is one: the indexes of its ``last`` and its ``smallest`` line."""
+
+    def window_length(_: Column, start: Column) -> Column:
+        chars, lengths = F.lit(0), []
+        for length in range(1, rule.min_lines + 1):
+            chars = chars + F.get(lines, start + (length - 1))["chars"]
+            lengths.append(F.when(chars >= (rule.min_chars if length < rule.min_lines else 0), length))
+        return F.coalesce(*lengths)
 
+    def window(length: Column, start: Column) -> Column:
+        covered = F.slice(lines, start + 1, length)
+        place = bind(covered["hash"], lambda hashes: F.array_position(hashes, F.array_min(hashes)))
+        return F.struct((start + length - 1).alias("last"), (start + place.cast("int") - 1).alias("smallest"))
 
-def _winnow(hashed: DataFrame, window_at: _WindowAt, reach: int) -> DataFrame:
-    """A row per selected line: its ``fingerprint``, the lines ``around`` it, and its index ``anchor`` in those."""
-    lines = F.col("lines")
+    return F.transform(F.array_compact(F.transform(lines, window_length)), window)
 
-    def smallest_in_window(_: Column, start: Column) -> Column:
-        hashes = window_at(lines, start)["hash"]
-        return bind(hashes, lambda window: start + F.array_position(window, F.array_min(window)).cast("int") - 1)
 
-    def with_surroundings(index: Column) -> Column:
-        anchor = F.least(index, F.lit(reach))
-        around = F.slice(lines, index - anchor + 1, anchor + 1 + reach)
-        return F.struct(lines[index]["hash"].alias("fingerprint"), around.alias("around"), anchor.alias("anchor"))
+def _matched_positions(winnowed: DataFrame) -> DataFrame:
+    """Per document, the ``anchors``: the indexes of selected lines whose fingerprint is selected elsewhere too."""
 
-    minima = F.array_distinct(F.array_compact(F.transform(lines, smallest_in_window)))
-    return hashed.select("key", F.inline(F.transform(minima, with_surroundings)))
+    def position(index: Column) -> Column:
+        return F.struct(index.alias("anchor"), F.col("lines")[index]["hash"].alias("fingerprint"))
 
+    selected = winnowed.select("key", F.inline(F.transform(F.array_distinct("windows.smallest"), position)))
+    shared = materialize(selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    matched = join_lookup(selected, shared, ["fingerprint"], "left_semi")
+    return matched.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
 
-def _extend(matches: DataFrame, window_at: _WindowAt, reach: int) -> DataFrame:
-    """Extend each matched position both ways, by up to ``reach`` lines in all, to the runs that are long enough."""
-    around, anchor = F.col("around"), F.col("anchor")
+
+def _extend(matches: DataFrame, rule: _Rule) -> DataFrame:
+    """Extend each anchor back to the start of every window that selected it, and forward to that window's end.
+
+    It is also extended line by line up to where the next window ends, since a repeat may stop short
+    of that, and at least to the next line, so that blank lines between two long ones go with them.
+    These runs cover every repeat, and there are at most three of them per line.
+    """
+    lines, windows = F.col("lines"), F.col("windows")
+
+    def starts_of(anchor: Column) -> Column:
+        nearby = F.sequence(F.greatest(anchor - (rule.min_lines - 1), F.lit(0)), anchor)
+        return F.filter(nearby, lambda start: F.get(windows, start)["smallest"] == anchor)
 
     def runs_from(start: Column) -> Column:
-        last_lines = F.sequence(anchor, F.least(start + reach, F.size(around) - 1))
-        return F.transform(last_lines, lambda last: F.slice(around, start + 1, last - start + 1))
+        def run(last: Column) -> Column:
+            return F.struct(
+                lines[windows[start]["smallest"]]["hash"].alias("fingerprint"),
+                F.xxhash64(F.slice(lines, start + 1, last - start + 1)["check"]).alias("content"),
+                lines[start]["number"].alias("first"),
+                lines[last]["number"].alias("last"),
+            )
 
-    def describe(run: Column) -> Column:
-        ends = run[0]["number"].alias("first"), F.element_at(run, -1)["number"].alias("last")
-        return F.struct(F.xxhash64(run["check"]).alias("content"), *ends)
+        end, next_end = windows[start]["last"], F.coalesce(F.get(windows, start + 1)["last"], F.size(lines))
+        next_line = F.least(start + min(rule.min_lines - 1, 1), F.size(lines) - 1)
+        return F.transform(F.sequence(end, F.greatest(end, next_end - 1, next_line)), run)
 
-    extensions = F.flatten(F.transform(F.sequence(F.lit(0), anchor), runs_from))
-    long_enough = F.filter(extensions, lambda run: window_at(run, F.lit(0)).isNotNull())
-    return matches.select("key", "fingerprint", F.inline(F.transform(long_enough, describe)))
+    starts = F.flatten(F.transform("anchors", starts_of))
+    return matches.select("key", F.inline(F.flatten(F.transform(starts, runs_from))))
 
 
 def _later_lines(runs: DataFrame) -> DataFrame:
@@ -117,16 +181,11 @@ def _later_lines(runs: DataFrame) -> DataFrame:
     return numbers.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed"))
 
 
-def _delete(docs: DataFrame, removals: DataFrame) -> DataFrame:
+def _delete(docs: DataFrame, removals: DataFrame, rule: _Rule) -> DataFrame:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
-
-    lines, removed = F.split("text", "\n"), F.coalesce("removed", F.array().cast("array<int>"))
-    return join_lookup(docs.select(document_key(), "doc_id", "text"), removals, ["key"], "left").select(
-        "doc_id",
-        F.when(F.col("removed").isNull(), F.col("text")).otherwise(bind(lines, remaining)).alias("text"),
-        F.coalesce(F.array_size(lines), F.lit(0)).alias("n_lines"),
-        F.size(removed).alias("removed_lines"),
-        stretches(removed).alias("removed_runs"),
-    )
+        return F.array_join(F.transform(kept, lambda number: lines[number]), rule.joint)
+
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(bind(F.split("text", rule.boundary), remaining))
+    marked = join_lookup(docs.select("*", document_key()), removals, ["key"], "left").drop("key")
+    return marked.withColumns({"text": text, "removed": F.coalesce("removed", F.array().cast("array<int>"))})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logtally.llm.corpus import is_held_out, read_table
 from logtally.llm.decontamination import find_leaks
 from logtally.llm.language_id import identify_languages, train_language_model
-from logtally.llm.line_dedup import remove_repeated_runs
+from logtally.llm.line_dedup import remove_repeated_passages
 from logtally.llm.mixing import Mix, plan_mix, repeating_weights
 from logtally.llm.simhash import near_duplicate_groups
 from logtally.llm.token_files import read_token_files, write_token_files
@@ -49,8 +49,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines that occurred before, and where those were."""
-    return remove_repeated_runs(read_table(spark, data_dir, "documents"))
+    """Each document without the runs of lines and the passages within lines that occurred before."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

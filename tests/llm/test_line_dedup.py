@@ -1,18 +1,26 @@
 """Winnowing against looking up every run of lines."""
 
+import re
+
 import pytest
 
 from logtally.llm import queries
-from logtally.llm.line_dedup import MIN_CHARS, MIN_LINES, remove_repeated_runs
+from logtally.llm.line_dedup import (
+    MIN_CHARS,
+    MIN_LINES,
+    MIN_WRAPPED_LINES,
+    remove_repeated_passages,
+    remove_repeated_runs,
+)
 from tests.llm.support import Writer, docs_of, read_sample
 from tests.support import rows
 
 
-def brute_force(docs, min_lines, min_chars):
+def brute_force(docs, min_lines, min_chars, separator="\n"):
     """Longer runs than ``min_lines`` need no look-up, since they are made up of repeated runs of that length."""
     seen, result = set(), []
     for doc_id, text in sorted(docs):
-        lines, removed = text.split("\n"), set()
+        lines, removed = text.split(separator), set()
         filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
         for start in range(len(filled)):
             for end in range(start + 1, min(start + min_lines, len(filled)) + 1):
@@ -21,10 +29,18 @@ def brute_force(docs, min_lines, min_chars):
                     removed.update(range(numbers[0], numbers[-1] + 1))
                 seen.add(run)
         kept = [line for number, line in enumerate(lines) if number not in removed]
-        result.append((doc_id, "\n".join(kept), len(lines), len(removed)))
+        result.append((doc_id, separator.join(kept), len(lines), len(removed)))
     return result
 
 
+def brute_force_passages(docs, min_lines, min_chars, min_wrapped_lines):
+    """Both passes. For the second, a null character marks where lines wrap."""
+    whole = brute_force(docs, min_lines, min_chars)
+    wrapped = [(row[0], re.sub("([\n。、，！？]|[.,;:!?] )", "\\1\0", row[1]).replace("\n", "\0\n")) for row in whole]
+    texts = [row[1].replace("\0", "") for row in brute_force(wrapped, min_wrapped_lines, min_chars, "\0")]
+    return [(doc[0], text, *row[2:], len(doc[1]) - len(text)) for doc, row, text in zip(sorted(docs), whole, texts)]
+
+
 def random_docs():
     rng = Writer(4)
     lines = [*"abcdefg", "", " ", "a\r", "\té ", "a long line", "a very, very long line", "medium"]
@@ -55,11 +71,37 @@ def test_odd_rows(spark):
     ]
 
 
-def test_empty_table(spark):
-    assert rows(remove_repeated_runs(docs_of(spark, []))) == []
+def test_passages_equal_brute_force(spark, either_route):
+    rng = Writer(5)
+    clauses = ["a, ", "b. ", "3.14 ", "語。", "\n", "\n\n", "so it goes; ", "a clause that is long enough to be telling! "]
+    docs = [(doc_id, "".join(rng.choices(clauses, k=rng.randrange(60)))) for doc_id in range(60)]
+    cleaned = remove_repeated_passages(docs_of(spark, docs), 3, 90, 6)
+    assert rows(cleaned.drop("removed_runs", "removed_passages")) == brute_force_passages(docs, 3, 90, 6)
+
+
+def test_a_passage_pasted_into_a_paragraph_goes_despite_odd_rows(spark):
+    writer = Writer(6)
+    passage = "".join(f"{writer.text(11)}. " for _ in range(5))
+    first, later, clean = f"First, {passage}And on.", f"Then, {passage.strip()}\nThe end.", writer.text(60)
+    docs = [(1, first), (2, later), (2, later), (3, clean), (4, None), (5, ""), (6, "no, " * 50_000)]
+    docs.append((None, f"Last: {passage}Done."))
+    assert rows(remove_repeated_passages(docs_of(spark, docs)), "doc_id", "text", "removed_passages") == [
+        (None, "Last: Done.", 1),
+        (1, first, 0),
+        *[(2, "Then, \nThe end.", 1)] * 2,
+        (3, clean, 0),
+        (4, None, 0),
+        (5, "", 0),
+        (6, "no, ", 1),
+    ]
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_runs, remove_repeated_passages])
+def test_empty_table(spark, remove):
+    assert rows(remove(docs_of(spark, []))) == []
 
 
 def test_sample_corpus(spark, sample_dir):
     docs = [(doc["doc_id"], doc["text"]) for doc in read_sample(sample_dir, "documents")]
-    cleaned = queries.repeated_lines(spark, sample_dir)
-    assert rows(cleaned.drop("removed_runs")) == brute_force(docs, MIN_LINES, MIN_CHARS)
+    cleaned = queries.repeated_lines(spark, sample_dir).drop("removed_runs", "removed_passages")
+    assert rows(cleaned) == brute_force_passages(docs, MIN_LINES, MIN_CHARS, MIN_WRAPPED_LINES)
