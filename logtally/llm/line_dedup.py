@@ -11,6 +11,7 @@ extend alike are joined to the earliest of them. Overlapping matches then merge
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,15 +27,18 @@ MIN_LINES = 3
 MIN_WRAPPED_LINES = 16
 MIN_CHARS = 200
 
-# Around line feeds and after the punctuation that ends a clause; the East Asian marks take no space.
-_WRAP_POINT = r"(?=\n)|(?<=[\n。、，！？]|[.,;:!?] )"
-_TELLING_CHARS = 24
+# The punctuation that ends a clause. East Asian marks take no space, and their range is tested first for speed.
+_CLAUSE_ENDS = ("[.,;:!?] ", "[、-？](?<=[。、，！？])")
+# A code point that Unicode reserves for a program's internal use.
+_WRAP_MARK = "\ufdd0"
+_WHITE_SPACE = " \t\n\v\f\r"
+_TELLING_BYTES = 24
 
 
 class _Rule(NamedTuple):
-    """The pattern that cuts a text into lines, what joins them again, and when a run of them is long enough."""
+    """How a text is cut into lines, what joins them again, and when a run of them is long enough."""
 
-    boundary: str
+    cut: Callable[[Column], Column]
     joint: str
     min_lines: int
     min_chars: int
@@ -67,10 +71,11 @@ def remove_repeated_passages(
     characters or number ``min_wrapped_lines``. A clause that is only partly repeated stays.
 
     The result also has the number of ``removed_passages`` of the second pass and the ``removed_chars``
-    of both, which are 0 for a null text. Null ids and repeated rows fare as in the first pass.
+    of both, which are 0 for a null text. Null ids and repeated rows fare as in the first pass. The
+    noncharacter U+FDD0 wraps a line too, and is dropped from a text that loses a passage.
     """
     shortened = materialize_columns(_without_whole_lines(docs, min_lines, min_chars))
-    cleaned = _without_repeats(shortened, _Rule(_WRAP_POINT, "", min_wrapped_lines, min_chars))
+    cleaned = _without_repeats(shortened, _Rule(_wrapped_lines, "", min_wrapped_lines, min_chars))
     tallies = {
         "removed_passages": F.size(stretches(F.col("removed"))),
         "removed_chars": F.coalesce(F.col("n_chars") - F.length("text"), F.lit(0)),
@@ -78,10 +83,22 @@ def remove_repeated_passages(
     return cleaned.withColumns(tallies).drop("n_chars", "removed")
 
 
+def _whole_lines(text: Column) -> Column:
+    return F.split(text, "\n")
+
+
+def _wrapped_lines(text: Column) -> Column:
+    """A text's clauses and line feeds. Marking the cuts is quicker than splitting by a look-behind at every place."""
+    for clause_end in _CLAUSE_ENDS:
+        text = F.regexp_replace(text, clause_end, f"$0{_WRAP_MARK}")
+    return F.split(F.replace(text, F.lit("\n"), F.lit(f"{_WRAP_MARK}\n{_WRAP_MARK}")), _WRAP_MARK)
+
+
 def _without_whole_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    n_lines = F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0))
+    n_lines = F.coalesce(F.array_size(_whole_lines(F.col("text"))), F.lit(0))
     measured = docs.select("doc_id", "text", F.length("text").alias("n_chars"), n_lines.alias("n_lines"))
-    cleaned, removed = _without_repeats(measured, _Rule("\n", "\n", min_lines, min_chars)), F.col("removed")
+    cleaned = _without_repeats(measured, _Rule(_whole_lines, "\n", min_lines, min_chars))
+    removed = F.col("removed")
     return cleaned.withColumns({"removed_lines": F.size(removed), "removed_runs": stretches(removed)}).drop("removed")
 
 
@@ -90,7 +107,9 @@ def _without_repeats(docs: DataFrame, rule: _Rule) -> DataFrame:
     if rule.min_lines < 1:
         raise ValueError("a run must have at least one line")
     hashed = with_columns_once(docs.select(document_key(), "text"), lines=_hashed_lines(F.col("text"), rule))
-    winnowed = materialize_columns(hashed.select("key", "lines", _winnow(F.col("lines"), rule).alias("windows")))
+    lengths = bind(F.col("lines.chars"), lambda chars: _window_lengths(chars, rule))
+    windows = bind(F.col("lines.hash"), lambda hashes: _winnow(hashes, lengths))
+    winnowed = materialize_columns(hashed.select("key", "lines", windows.alias("windows")))
     matches = join_lookup(winnowed, materialize(_matched_positions(winnowed)), ["key"])
     runs = materialize_columns(_extend(matches, rule))
     return _delete(docs, materialize(_later_lines(runs)), rule)
@@ -103,31 +122,44 @@ def _hashed_lines(text: Column, rule: _Rule) -> Column:
     """
 
     def describe(line: Column, number: Column) -> Column:
-        sign = F.when(F.length(line) >= _TELLING_CHARS, -(2**63)).otherwise(0)
+        sign = F.when(F.octet_length(line) >= _TELLING_BYTES, -(2**63)).otherwise(0)
         line_hash, check = F.shiftrightunsigned(F.xxhash64(line), 1) + sign, F.xxhash64(F.lit(1), line)
         chars = F.length(line).alias("chars")
         return F.struct(number.alias("number"), chars, line_hash.alias("hash"), check.alias("check"))
 
-    trimmed = F.transform(F.split(text, rule.boundary), lambda line: F.regexp_extract(line, r"(?s)^\s*+(.*\S)?", 1))
+    trimmed = F.transform(rule.cut(text), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     return F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
 
 
-def _winnow(lines: Column, rule: _Rule) -> Column:
-    """The window from each line on, as far as there is one: the indexes of its ``last`` and its ``smallest`` line."""
+def _window_lengths(chars: Column, rule: _Rule) -> Column:
+    """The number of lines in the window from each line on, as far as enough lines are left for one."""
+    # One tally holds the characters so far, times ``unit``, plus the lines so far.
+    unit = rule.min_lines + 1
+    enough = rule.min_chars * unit
+
+    def add_line(tally: Column, step: Column) -> Column:
+        return F.call_function("if", tally < enough, tally + step, tally)
+
+    def n_lines(tally: Column) -> Column:
+        return F.when((tally >= enough) | (tally % unit == rule.min_lines), (tally % unit).cast("int"))
+
+    def lengths(steps: Column) -> Column:
+        def length(first: Column, start: Column) -> Column:
+            return F.aggregate(F.slice(steps, start + 2, rule.min_lines - 1), first, add_line, n_lines)
+
+        return F.array_compact(F.transform(steps, length))
+
+    return bind(F.transform(chars, lambda n_chars: n_chars.cast("bigint") * unit + 1), lengths)
+
 
-    def window_length(_: Column, start: Column) -> Column:
-        chars, lengths = F.lit(0), []
-        for length in range(1, rule.min_lines + 1):
-            chars = chars + F.get(lines, start + (length - 1))["chars"]
-            lengths.append(F.when(chars >= (rule.min_chars if length < rule.min_lines else 0), length))
-        return F.coalesce(*lengths)
+def _winnow(hashes: Column, lengths: Column) -> Column:
+    """For each window, the indexes of its ``last`` line and of the line with its ``smallest`` hash."""
 
     def window(length: Column, start: Column) -> Column:
-        covered = F.slice(lines, start + 1, length)
-        place = bind(covered["hash"], lambda hashes: F.array_position(hashes, F.array_min(hashes)))
+        place = bind(F.slice(hashes, start + 1, length), lambda inside: F.array_position(inside, F.array_min(inside)))
         return F.struct((start + length - 1).alias("last"), (start + place.cast("int") - 1).alias("smallest"))
 
-    return F.transform(F.array_compact(F.transform(lines, window_length)), window)
+    return F.transform(lengths, window)
 
 
 def _matched_positions(winnowed: DataFrame) -> DataFrame:
@@ -186,6 +218,6 @@ def _delete(docs: DataFrame, removals: DataFrame, rule: _Rule) -> DataFrame:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
         return F.array_join(F.transform(kept, lambda number: lines[number]), rule.joint)
 
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(bind(F.split("text", rule.boundary), remaining))
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(bind(rule.cut(F.col("text")), remaining))
     marked = join_lookup(docs.select("*", document_key()), removals, ["key"], "left").drop("key")
     return marked.withColumns({"text": text, "removed": F.coalesce("removed", F.array().cast("array<int>"))})
