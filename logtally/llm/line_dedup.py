@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import bind, with_columns_once
 from logtally.llm.corpus import document_key
 from logtally.llm.text import stretches
+from logtally.llm.word_repeats import MARKED_GAP, count_marked, drop_marked, mark_words, repeated_words
 from logtally.operators.joins import join_lookup
 from logtally.sources.scratch import materialize, materialize_columns
 
 MIN_LINES = 3
 MIN_WRAPPED_LINES = 16
 MIN_CHARS = 200
+MIN_WORDS = 51
 
 # The punctuation that ends a clause. East Asian marks take no space, and their range is tested first for speed.
 _CLAUSE_ENDS = ("[.,;:!?] ", "[、-？](?<=[。、，！？])")
@@ -33,6 +35,7 @@ _CLAUSE_ENDS = ("[.,;:!?] ", "[、-？](?<=[。、，！？])")
 _WRAP_MARK = "\ufdd0"
 _WHITE_SPACE = " \t\n\v\f\r"
 _TELLING_BYTES = 24
+_WORKINGS = ("key", "uncut", "removed")
 
 
 class _Rule(NamedTuple):
@@ -58,29 +61,44 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars:
     that loses all lines becomes empty. Rows with the same id and text are one document and get the
     same result; different texts under one id are ordered by their hash.
     """
-    return _without_whole_lines(docs, min_lines, min_chars).drop("n_chars")
+    return _without_whole_lines(docs, min_lines, min_chars).drop("n_chars", *_WORKINGS)
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, min_wrapped_lines: int = MIN_WRAPPED_LINES
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_wrapped_lines: int = MIN_WRAPPED_LINES,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """:func:`remove_repeated_runs`, and then the same on what remains with its lines wrapped after each clause.
+    """:func:`remove_repeated_runs`, and also delete repeated passages that start or end within a line.
 
-    Web text has whole paragraphs on one line, which hides a passage pasted into them. Punctuation
-    wraps that passage alike wherever it stands, so it goes if its whole clauses have ``min_chars``
-    characters or number ``min_wrapped_lines``. A clause that is only partly repeated stays.
+    Web text has whole paragraphs on one line, which hides a passage pasted into them. Every run of
+    ``min_words`` words that also starts earlier goes, from its first shared word to its last. Such
+    runs are sought in the original texts, so deleted lines never hide one. Words end at white space
+    or East Asian punctuation, and are compared with their case and punctuation.
 
-    The result also has the number of ``removed_passages`` of the second pass and the ``removed_chars``
-    of both, which are 0 for a null text. Null ids and repeated rows fare as in the first pass. The
-    noncharacter U+FDD0 wraps a line too, and is dropped from a text that loses a passage.
+    A passage of fewer words goes if its whole clauses have ``min_chars`` characters or number
+    ``min_wrapped_lines``. For that, the lines that remain are wrapped after each clause and searched again.
+
+    The result also has the number of ``removed_passages`` besides the whole lines, and all
+    ``removed_chars``, which are 0 for a null text. Null ids and repeated rows fare as with whole lines.
+    The noncharacter U+FDD0 wraps a line too, and is dropped from a text that loses whole clauses.
     """
-    shortened = materialize_columns(_without_whole_lines(docs, min_lines, min_chars))
+    ranges = materialize(repeated_words(docs, min_words))
+    whole = _without_whole_lines(docs, min_lines, min_chars)
+    marked = _remaining(mark_words(F.col("uncut"), F.col("ranges")), _whole_lines, "\n")
+    shortened = join_lookup(whole, ranges, ["key"], "left").withColumn("marked", marked)
+    shortened = materialize_columns(shortened.drop("ranges", *_WORKINGS))
+
     cleaned = _without_repeats(shortened, _Rule(_wrapped_lines, "", min_wrapped_lines, min_chars))
+    cleaned = with_columns_once(cleaned, gapped=_gaps_for_clauses(F.col("marked")))
+    cleaned = cleaned.withColumn("text", F.coalesce(drop_marked(F.col("gapped")), "text"))
     tallies = {
-        "removed_passages": F.size(stretches(F.col("removed"))),
+        "removed_passages": F.coalesce(count_marked(F.col("gapped")), F.size(stretches(F.col("removed")))),
         "removed_chars": F.coalesce(F.col("n_chars") - F.length("text"), F.lit(0)),
     }
-    return cleaned.withColumns(tallies).drop("n_chars", "removed")
+    return cleaned.withColumns(tallies).drop("n_chars", "marked", "gapped", *_WORKINGS)
 
 
 def _whole_lines(text: Column) -> Column:
@@ -99,11 +117,11 @@ def _without_whole_lines(docs: DataFrame, min_lines: int, min_chars: int) -> Dat
     measured = docs.select("doc_id", "text", F.length("text").alias("n_chars"), n_lines.alias("n_lines"))
     cleaned = _without_repeats(measured, _Rule(_whole_lines, "\n", min_lines, min_chars))
     removed = F.col("removed")
-    return cleaned.withColumns({"removed_lines": F.size(removed), "removed_runs": stretches(removed)}).drop("removed")
+    return cleaned.withColumns({"removed_lines": F.size(removed), "removed_runs": stretches(removed)})
 
 
 def _without_repeats(docs: DataFrame, rule: _Rule) -> DataFrame:
-    """Shorten each ``text`` by its later repeats, and add the numbers of the ``removed`` lines."""
+    """Shorten each ``text`` by its later repeats; add the ``uncut`` text, its ``key`` and the lines ``removed``."""
     if rule.min_lines < 1:
         raise ValueError("a run must have at least one line")
     hashed = with_columns_once(docs.select(document_key(), "text"), lines=_hashed_lines(F.col("text"), rule))
@@ -214,10 +232,30 @@ def _later_lines(runs: DataFrame) -> DataFrame:
 
 
 def _delete(docs: DataFrame, removals: DataFrame, rule: _Rule) -> DataFrame:
+    found = join_lookup(docs.select("*", document_key()), removals, ["key"], "left")
+    found = found.withColumns({"uncut": F.col("text"), "removed": F.coalesce("removed", F.array().cast("array<int>"))})
+    return found.withColumn("text", _remaining(F.col("text"), rule.cut, rule.joint))
+
+
+def _remaining(text: Column, cut: Callable[[Column], Column], joint: str) -> Column:
+    """A text without its ``removed`` lines."""
+
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-        return F.array_join(F.transform(kept, lambda number: lines[number]), rule.joint)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), joint)
+
+    return F.when(F.size("removed") == 0, text).otherwise(bind(cut(text), remaining))
+
+
+def _gaps_for_clauses(marked: Column) -> Column:
+    """A marked text with a gap for each stretch of ``removed`` clauses; null for null."""
+
+    def with_gaps(clauses: Column, runs: Column) -> Column:
+        starts = F.array_prepend(F.transform(runs, lambda run: run["last"] + 1), 0)
+        ends = F.array_append(runs["first"], F.size(clauses))
+        kept = F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(clauses, start + 1, end - start), ""))
+        return F.array_join(kept, MARKED_GAP)
 
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(bind(rule.cut(F.col("text")), remaining))
-    marked = join_lookup(docs.select("*", document_key()), removals, ["key"], "left").drop("key")
-    return marked.withColumns({"text": text, "removed": F.coalesce("removed", F.array().cast("array<int>"))})
+    runs = stretches(F.col("removed"))
+    gapped = bind(_wrapped_lines(marked), lambda clauses: bind(runs, lambda bound: with_gaps(clauses, bound)))
+    return F.when(marked.isNull() | (F.size("removed") == 0), marked).otherwise(gapped)

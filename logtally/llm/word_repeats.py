@@ -1,0 +1,152 @@
+"""Finding runs of words that have occurred before, wherever they start and end. DataFrame functions only.
+
+Every *window* of ``min_words`` words selects the smallest hash of the *grams*, short runs of words, in
+it. Equal windows thus share a fingerprint, whatever their punctuation and layout. A fingerprint's
+*context* covers the windows that selected it. A context that has occurred before is a repeat as a whole.
+Only where a fingerprint has differing contexts, as at the ends of a repeat, are they compared word by word.
+
+Repeated words are first marked and later dropped, so that a text can lose lines and clauses in between.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from logtally.functions.columns import bind
+from logtally.llm.corpus import document_key
+from logtally.operators.joins import join_lookup
+from logtally.sources.scratch import materialize, materialize_columns
+
+_GRAM_WORDS = 6
+_SAME_RUN = ["fingerprint", "content"]
+
+# A word ends at white space, or after East Asian punctuation, which takes no space.
+_UNSPACED_ENDS = "。、，！？"
+_WORD = rf"(?=\S)[^\s{_UNSPACED_ENDS}]*+[{_UNSPACED_ENDS}]?+"
+# A code point that Unicode reserves for a program's internal use. Where a text holds it anyway, it is escaped.
+_RESERVED = "\ufdd1"
+_MARK, _ESCAPED = f"{_RESERVED}-", f"{_RESERVED}="
+# Stands where something else was deleted from a marked text, and forms one passage with marked words next to it.
+MARKED_GAP = f"{_RESERVED}_"
+
+
+def repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
+    """Per document ``key``, the words in a run of at least ``min_words`` that also starts earlier.
+
+    They are given as rising, disjoint ``ranges`` from a ``first`` to a ``last`` word, counted from 0.
+    """
+    if min_words < 1:
+        raise ValueError("a run must have at least one word")
+    texts = docs.select(document_key(), "text")
+    selected = materialize_columns(_winnow(texts, min_words))
+    shared = materialize(selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    matched = materialize_columns(join_lookup(selected, shared, ["fingerprint"], "left_semi"))
+    contexts = materialize_columns(_flag_later(matched))
+
+    distinct = contexts.where(~F.col("is_later"))
+    differing = materialize(distinct.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
+    unsettled = join_lookup(distinct, differing, ["fingerprint"], "left_semi")
+    windows = _flag_later(materialize_columns(_windows_in(texts, unsettled, min_words)))
+    return _disjoint_ranges(contexts.unionByName(windows).where("is_later"))
+
+
+def mark_words(text: Column, ranges: Column) -> Column:
+    """The text with a mark before each word in the ranges, or null without ranges. Marks end no line or clause."""
+
+    def marked(words: Column) -> Column:
+        def up_to_end_of(run: Column, index: Column) -> Column:
+            start = F.coalesce(F.get(ranges, index - 1)["last"] + 1, F.lit(0))
+            before = F.array_join(F.slice(words, start + 1, run["first"] - start), "")
+            inside = F.slice(words, run["first"] + 1, run["last"] - run["first"] + 1)
+            return F.concat_ws(_MARK, before, inside)
+
+        rest = F.slice(words, F.element_at(ranges, -1)["last"] + 2, F.size(words))
+        return F.concat_ws("", F.regexp_extract(text, r"^\s*", 0), F.transform(ranges, up_to_end_of), rest)
+
+    escaped = F.replace(text, F.lit(_RESERVED), F.lit(_ESCAPED))
+    return F.when(ranges.isNotNull(), bind(F.regexp_extract_all(escaped, _suited(rf"{_WORD}\s*", text), 0), marked))
+
+
+def drop_marked(marked: Column) -> Column:
+    """A marked text without its marked words and the white space after them, save a line break that ends a passage."""
+    word = rf"{_MARK}{_WORD}(?:\s*+(?={_MARK}|{MARKED_GAP})|[ \t]*)"
+    kept = F.regexp_replace(marked, _suited(rf"{word}|{MARKED_GAP}(?:\s*+(?={_MARK}))?", marked), "")
+    return F.replace(kept, F.lit(_ESCAPED), F.lit(_RESERVED))
+
+
+def count_marked(marked: Column) -> Column:
+    """The number of unbroken passages of marked words; null for null."""
+    passage_end = rf"{_MARK}{_WORD}\s*+(?!{_MARK}|{MARKED_GAP})|{MARKED_GAP}(?!\s*+{_MARK})"
+    return F.regexp_count(marked, _suited(passage_end, marked))
+
+
+def _suited(pattern: str, text: Column) -> Column:
+    """The pattern, or for a text without East Asian punctuation an equivalent that is several times quicker."""
+    is_unspaced = F.greatest(*(text.contains(end) for end in _UNSPACED_ENDS))
+    return F.when(is_unspaced, pattern).otherwise(pattern.replace(_WORD, r"\S++"))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all("text", _suited(_WORD, F.col("text")), 0).alias("words")
+
+
+def _winnow(texts: DataFrame, min_words: int) -> DataFrame:
+    """Each selected ``fingerprint``, with the ``first`` and ``last`` word and the ``content`` hash of its context.
+
+    Windows are exploded rather than mapped, since Spark then compiles the loop over them.
+    """
+    gram_words = min(_GRAM_WORDS, min_words)
+    n_grams = min_words - gram_words + 1
+    words, grams, first = F.col("words"), F.col("grams"), F.col("first")
+    hashes = F.transform(words, lambda _, index: F.xxhash64(F.slice(words, index + 1, gram_words)))
+    starts = F.when(F.size(words) >= min_words, F.sequence(F.lit(0), F.size(words) - min_words))
+    windows = texts.select("key", _words()).withColumn("grams", hashes).withColumn("first", F.explode(starts))
+
+    # A window selects anew only if the gram that has just left or entered is as small as all between them.
+    changed = F.least(F.get(grams, first - 1), grams[first + n_grams - 1])
+    selects_anew = F.coalesce(changed <= F.array_min(F.slice(grams, first + 1, n_grams - 1)), F.lit(True))
+    inside = F.slice(grams, first + 1, n_grams)
+    anchor = first + F.array_position(inside, F.array_min(inside)).cast("int") - 1
+    last = F.least(F.col("anchor") + min_words, F.size(words)) - 1
+    anchored = windows.where((first == 0) | selects_anew).withColumn("anchor", anchor)
+    return anchored.select(
+        "key",
+        grams[F.col("anchor")].alias("fingerprint"),
+        F.xxhash64(F.slice(words, first + 1, last - first + 1)).alias("content"),
+        first,
+        last.alias("last"),
+    )
+
+
+def _windows_in(texts: DataFrame, contexts: DataFrame, min_words: int) -> DataFrame:
+    """Every window in the given contexts, in their columns: ``fingerprint`` is a second hash of its words."""
+    starts_within = F.struct("first", (F.col("last") - min_words + 1).alias("last"))
+    per_document = materialize(contexts.groupBy("key").agg(F.collect_set(starts_within).alias("starts")))
+    starts = F.array_distinct(F.flatten(F.transform("starts", lambda run: F.sequence(run["first"], run["last"]))))
+    split = join_lookup(texts, per_document, ["key"]).select("key", _words(), starts.alias("starts"))
+    window = F.slice("words", F.col("first") + 1, min_words)
+    return split.withColumn("first", F.explode("starts")).select(
+        "key",
+        F.xxhash64(F.lit(1), window).alias("fingerprint"),
+        F.xxhash64(window).alias("content"),
+        "first",
+        (F.col("first") + min_words - 1).alias("last"),
+    )
+
+
+def _flag_later(runs: DataFrame) -> DataFrame:
+    """Add whether a run ``is_later`` than the earliest with the same words."""
+    place = F.struct("key", "first")
+    earliest = runs.groupBy(*_SAME_RUN).agg(F.min(place).alias("earliest"), F.count("*").alias("n_places"))
+    joined = join_lookup(runs, materialize(earliest.where("n_places > 1").drop("n_places")), _SAME_RUN, "left")
+    is_later = F.coalesce(place > F.col("earliest"), F.lit(False))
+    return joined.select("key", "fingerprint", "first", "last", is_later.alias("is_later"))
+
+
+def _disjoint_ranges(runs: DataFrame) -> DataFrame:
+    """Per document, the rising ``ranges`` that its runs cover, each cut back to where those before it end."""
+    before = Window.partitionBy("key").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    cut = runs.select("key", F.greatest("first", F.max("last").over(before) + 1).alias("first"), "last")
+    ranges = F.sort_array(F.collect_list(F.struct("first", "last")))
+    return cut.where(F.col("first") <= F.col("last")).groupBy("key").agg(ranges.alias("ranges"))

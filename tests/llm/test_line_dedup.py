@@ -1,4 +1,4 @@
-"""Winnowing against looking up every run of lines."""
+"""Winnowing against looking up every run of lines and of words."""
 
 import re
 
@@ -8,6 +8,7 @@ from logtally.llm import queries
 from logtally.llm.line_dedup import (
     MIN_CHARS,
     MIN_LINES,
+    MIN_WORDS,
     MIN_WRAPPED_LINES,
     remove_repeated_passages,
     remove_repeated_runs,
@@ -16,11 +17,11 @@ from tests.llm.support import Writer, docs_of, read_sample
 from tests.support import rows
 
 
-def brute_force(docs, min_lines, min_chars, separator="\n"):
+def later_lines(line_lists, min_lines, min_chars):
     """Longer runs than ``min_lines`` need no look-up, since they are made up of repeated runs of that length."""
-    seen, result = set(), []
-    for doc_id, text in sorted(docs):
-        lines, removed = text.split(separator), set()
+    seen = set()
+    for lines in line_lists:
+        removed = set()
         filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
         for start in range(len(filled)):
             for end in range(start + 1, min(start + min_lines, len(filled)) + 1):
@@ -28,17 +29,50 @@ def brute_force(docs, min_lines, min_chars, separator="\n"):
                 if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                     removed.update(range(numbers[0], numbers[-1] + 1))
                 seen.add(run)
-        kept = [line for number, line in enumerate(lines) if number not in removed]
-        result.append((doc_id, separator.join(kept), len(lines), len(removed)))
-    return result
+        yield removed
+
+
+def later_words(word_lists, min_words):
+    seen = set()
+    for words in word_lists:
+        removed = set()
+        for start in range(len(words) - min_words + 1):
+            run = tuple(words[start : start + min_words])
+            if run in seen:
+                removed.update(range(start, start + min_words))
+            seen.add(run)
+        yield removed
+
+
+def without(parts, removed):
+    return [part for number, part in enumerate(parts) if number not in removed]
 
 
-def brute_force_passages(docs, min_lines, min_chars, min_wrapped_lines):
-    """Both passes. For the second, a null character marks where lines wrap."""
-    whole = brute_force(docs, min_lines, min_chars)
-    wrapped = [(row[0], re.sub("([\n。、，！？]|[.,;:!?] )", "\\1\0", row[1]).replace("\n", "\0\n")) for row in whole]
-    texts = [row[1].replace("\0", "") for row in brute_force(wrapped, min_wrapped_lines, min_chars, "\0")]
-    return [(doc[0], text, *row[2:], len(doc[1]) - len(text)) for doc, row, text in zip(sorted(docs), whole, texts)]
+def unmarked(line_lists):
+    return [[line.replace("\1", "") for line in lines] for lines in line_lists]
+
+
+def brute_force(docs, min_lines, min_chars):
+    ids, line_lists = zip(*((doc_id, text.split("\n")) for doc_id, text in sorted(docs)))
+    found = zip(ids, line_lists, later_lines(unmarked(line_lists), min_lines, min_chars))
+    return [(doc_id, "\n".join(without(lines, removed)), len(lines), len(removed)) for doc_id, lines, removed in found]
+
+
+def brute_force_passages(docs, min_lines, min_chars, min_wrapped_lines, min_words=MIN_WORDS):
+    """All passes. Character 1 marks a repeated word, 2 a deleted clause, and a null character where lines wrap."""
+    ids, texts = zip(*sorted(docs))
+    split = [re.split(r"([^\s。、，！？]*[。、，！？]|\S+)", text, flags=re.ASCII) for text in texts]
+    for parts, removed in zip(split, later_words([parts[1::2] for parts in split], min_words)):
+        for number in removed:
+            parts[2 * number] += "\1"
+    whole = brute_force(zip(ids, map("".join, split)), min_lines, min_chars)
+    wrapped = [re.sub("([\n。、，！？]|[.,;:!?] )", "\\1\0", row[1]).replace("\n", "\0\n").split("\0") for row in whole]
+    result, removals = [], later_lines(unmarked(wrapped), min_wrapped_lines, min_chars)
+    for text, row, clauses, removed in zip(texts, whole, wrapped, removals):
+        marked = "".join("\2" if number in removed else clause for number, clause in enumerate(clauses))
+        kept = re.sub(r"(?a)\x01[^\s。、，！？]*[。、，！？]?(\s*(?=[\x01\x02])|[ \t]*)|\x02(\s*(?=\x01))?", "", marked)
+        result.append((row[0], kept, *row[2:], len(text) - len(kept)))
+    return result
 
 
 def random_docs():
@@ -96,6 +130,46 @@ def test_a_passage_pasted_into_a_paragraph_goes_despite_odd_rows(spark):
     ]
 
 
+def test_51_words_go_wherever_they_start_and_end_but_50_stay(spark):
+    writer = Writer(7)
+    bare, short = writer.text(51), writer.text(50)
+    mid_clause = f"{writer.text(22)}, {writer.text(10)}. {writer.text(22)}"
+    around_a_line = f"{writer.text(5)}\n{writer.text(45)}\n{writer.text(5)}"
+    passages = [bare, short, mid_clause, around_a_line]
+    docs = [(number, f"first{number} {passage} end{number}") for number, passage in enumerate(passages)]
+    docs += [(10 + number, f" a \ufdd1-b {passage} c") for number, passage in enumerate(passages)]
+    docs.append((20, "rewrapped " + bare.replace(" ", "\n  ", 7) + "\nd"))
+    assert rows(remove_repeated_passages(docs_of(spark, docs)), "doc_id", "text", "removed_passages") == [
+        *[(*doc, 0) for doc in docs[:4]],
+        (10, " a \ufdd1-b c", 1),
+        (*docs[5], 0),
+        (12, " a \ufdd1-b c", 1),
+        (13, " a \ufdd1-b c", 1),
+        (20, "rewrapped \nd", 1),
+    ]
+
+
+def test_pasted_words_equal_a_plain_51_word_brute_force(spark, either_route):
+    writer = Writer(8)
+    source = [word + writer.choice([""] * 20 + [",", "."]) for word in writer.words(300)] + writer.words(3) * 40
+    word_lists = [[] for _ in range(40)]
+    for words in word_lists * 3:
+        start = writer.randrange(len(source))
+        words += source[start : start + writer.randint(40, 90)] + writer.words(writer.randrange(3))
+    expected = list(map(without, word_lists, later_words(word_lists, 51)))
+    docs = docs_of(spark, enumerate(map(" ".join, word_lists)))
+    cleaned = remove_repeated_passages(docs, min_chars=10_000, min_wrapped_lines=99)
+    assert [text.split() for _, text in rows(cleaned, "doc_id", "text")] == expected != word_lists
+
+
+def test_overlapping_repeats_of_lines_clauses_and_words_all_go(spark):
+    rng = Writer(9)
+    clauses = ["a, ", "b. ", "3.14 ", "語。", "\n", " \n\n", "so it goes; ", "a clause that is long enough! "]
+    docs = [(doc_id, "".join(rng.choices(clauses, k=rng.randrange(60)))) for doc_id in range(60)]
+    cleaned = remove_repeated_passages(docs_of(spark, docs), 2, 70, 4, 11)
+    assert rows(cleaned.drop("removed_runs", "removed_passages")) == brute_force_passages(docs, 2, 70, 4, 11)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_runs, remove_repeated_passages])
 def test_empty_table(spark, remove):
     assert rows(remove(docs_of(spark, []))) == []
