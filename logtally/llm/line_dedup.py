@@ -45,15 +45,19 @@ class _Rule(NamedTuple):
     joint: str
     min_lines: int
     min_chars: int
+    boilerplate_docs: int | None = None
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, boilerplate_docs: int | None = None
+) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines, or ``min_chars`` characters, that also starts earlier.
 
     Earlier means in a document with a smaller ``doc_id``, null last, or further up in the same one;
     so the first occurrence of any line always stays. Lines end at line feeds and are compared by
     hashes, without the white space around them. Blank lines neither count nor interrupt a run, and
-    go only from inside one.
+    go only from inside one. If ``boilerplate_docs`` is given, a line that so many documents hold is a
+    run by itself, however short.
 
     Each row of ``docs`` (``doc_id``, ``text``) gives one row: ``doc_id``, the remaining ``text``,
     the original ``n_lines``, ``removed_lines``, and ``removed_runs`` with each run's ``first`` and
@@ -61,7 +65,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_chars:
     that loses all lines becomes empty. Rows with the same id and text are one document and get the
     same result; different texts under one id are ordered by their hash.
     """
-    return _without_whole_lines(docs, min_lines, min_chars).drop("n_chars", *_WORKINGS)
+    return _without_whole_lines(docs, min_lines, min_chars, boilerplate_docs).drop("n_chars", *_WORKINGS)
 
 
 def remove_repeated_passages(
@@ -70,6 +74,7 @@ def remove_repeated_passages(
     min_chars: int = MIN_CHARS,
     min_wrapped_lines: int = MIN_WRAPPED_LINES,
     min_words: int = MIN_WORDS,
+    boilerplate_docs: int | None = None,
 ) -> DataFrame:
     """:func:`remove_repeated_runs`, and also delete repeated passages that start or end within a line.
 
@@ -86,7 +91,7 @@ def remove_repeated_passages(
     The noncharacter U+FDD0 wraps a line too, and is dropped from a text that loses whole clauses.
     """
     ranges = materialize(repeated_words(docs, min_words))
-    whole = _without_whole_lines(docs, min_lines, min_chars)
+    whole = _without_whole_lines(docs, min_lines, min_chars, boilerplate_docs)
     marked = _remaining(mark_words(F.col("uncut"), F.col("ranges")), _whole_lines, "\n")
     shortened = join_lookup(whole, ranges, ["key"], "left").withColumn("marked", marked)
     shortened = materialize_columns(shortened.drop("ranges", *_WORKINGS))
@@ -112,10 +117,10 @@ def _wrapped_lines(text: Column) -> Column:
     return F.split(F.replace(text, F.lit("\n"), F.lit(f"{_WRAP_MARK}\n{_WRAP_MARK}")), _WRAP_MARK)
 
 
-def _without_whole_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _without_whole_lines(docs: DataFrame, min_lines: int, min_chars: int, boilerplate_docs: int | None) -> DataFrame:
     n_lines = F.coalesce(F.array_size(_whole_lines(F.col("text"))), F.lit(0))
     measured = docs.select("doc_id", "text", F.length("text").alias("n_chars"), n_lines.alias("n_lines"))
-    cleaned = _without_repeats(measured, _Rule(_whole_lines, "\n", min_lines, min_chars))
+    cleaned = _without_repeats(measured, _Rule(_whole_lines, "\n", min_lines, min_chars, boilerplate_docs))
     removed = F.col("removed")
     return cleaned.withColumns({"removed_lines": F.size(removed), "removed_runs": stretches(removed)})
 
@@ -129,8 +134,10 @@ def _without_repeats(docs: DataFrame, rule: _Rule) -> DataFrame:
     windows = bind(F.col("lines.hash"), lambda hashes: _winnow(hashes, lengths))
     winnowed = materialize_columns(hashed.select("key", "lines", windows.alias("windows")))
     matches = join_lookup(winnowed, materialize(_matched_positions(winnowed)), ["key"])
-    runs = materialize_columns(_extend(matches, rule))
-    return _delete(docs, materialize(_later_lines(runs)), rule)
+    runs = _extend(matches, rule)
+    if rule.boilerplate_docs is not None:
+        runs = runs.unionByName(_boilerplate(winnowed, rule.boilerplate_docs))
+    return _delete(docs, materialize(_later_lines(materialize_columns(runs))), rule)
 
 
 def _hashed_lines(text: Column, rule: _Rule) -> Column:
@@ -222,6 +229,15 @@ def _extend(matches: DataFrame, rule: _Rule) -> DataFrame:
     return matches.select("key", F.inline(F.flatten(F.transform(starts, runs_from))))
 
 
+def _boilerplate(winnowed: DataFrame, min_docs: int) -> DataFrame:
+    """A run of one line for each occurrence of a line that at least ``min_docs`` different documents hold."""
+    same_line = ["fingerprint", "content"]
+    lines = winnowed.select("key", F.inline("lines"))
+    runs = lines.selectExpr("key", "hash AS fingerprint", "`check` AS content", "number AS first", "number AS last")
+    common = runs.groupBy(*same_line).agg(F.count_distinct("key").alias("n_docs")).where(F.col("n_docs") >= min_docs)
+    return join_lookup(runs, materialize(common.select(*same_line)), same_line, "left_semi")
+
+
 def _later_lines(runs: DataFrame) -> DataFrame:
     """Per document, the rising numbers of the ``removed`` lines: those in a run that also starts earlier."""
     place, same_run = F.struct("key", "first"), ["fingerprint", "content"]

@@ -26,6 +26,7 @@ URL_RULES = (
     Rule(BLOCK, "net", "/fr/"),
 )
 SOURCE_MIX = Mix(repeating_weights([5, 2, 1]), volume=1.5, max_copies=2)
+BOILERPLATE_DOCS = 20
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
@@ -49,8 +50,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of lines and the passages within lines that occurred before."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    """Each document without the runs of lines, the boilerplate lines and the passages that occurred before."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"), boilerplate_docs=BOILERPLATE_DOCS)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Winnowing against looking up every run of lines and of words."""
 
+import math
 import re
+from collections import Counter
 
 import pytest
 
@@ -13,20 +15,20 @@ from logtally.llm.line_dedup import (
     remove_repeated_passages,
     remove_repeated_runs,
 )
-from tests.llm.support import Writer, docs_of, read_sample
+from tests.llm.support import Writer, docs_of, read_sample, write_corpus
 from tests.support import rows
 
 
-def later_lines(line_lists, min_lines, min_chars):
+def later_lines(line_lists, min_lines, min_chars, min_docs=math.inf):
     """Longer runs than ``min_lines`` need no look-up, since they are made up of repeated runs of that length."""
-    seen = set()
+    seen, n_docs = set(), Counter(run for lines in line_lists for run in {(line.strip(),) for line in lines})
     for lines in line_lists:
         removed = set()
         filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
         for start in range(len(filled)):
             for end in range(start + 1, min(start + min_lines, len(filled)) + 1):
                 numbers, run = zip(*filled[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
+                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars or n_docs[run] >= min_docs):
                     removed.update(range(numbers[0], numbers[-1] + 1))
                 seen.add(run)
         yield removed
@@ -52,20 +54,20 @@ def unmarked(line_lists):
     return [[line.replace("\1", "") for line in lines] for lines in line_lists]
 
 
-def brute_force(docs, min_lines, min_chars):
+def brute_force(docs, min_lines, min_chars, min_docs=math.inf):
     ids, line_lists = zip(*((doc_id, text.split("\n")) for doc_id, text in sorted(docs)))
-    found = zip(ids, line_lists, later_lines(unmarked(line_lists), min_lines, min_chars))
+    found = zip(ids, line_lists, later_lines(unmarked(line_lists), min_lines, min_chars, min_docs))
     return [(doc_id, "\n".join(without(lines, removed)), len(lines), len(removed)) for doc_id, lines, removed in found]
 
 
-def brute_force_passages(docs, min_lines, min_chars, min_wrapped_lines, min_words=MIN_WORDS):
+def brute_force_passages(docs, min_lines, min_chars, min_wrapped_lines, min_words=MIN_WORDS, min_docs=math.inf):
     """All passes. Character 1 marks a repeated word, 2 a deleted clause, and a null character where lines wrap."""
     ids, texts = zip(*sorted(docs))
     split = [re.split(r"([^\s。、，！？]*[。、，！？]|\S+)", text, flags=re.ASCII) for text in texts]
     for parts, removed in zip(split, later_words([parts[1::2] for parts in split], min_words)):
         for number in removed:
             parts[2 * number] += "\1"
-    whole = brute_force(zip(ids, map("".join, split)), min_lines, min_chars)
+    whole = brute_force(zip(ids, map("".join, split)), min_lines, min_chars, min_docs)
     wrapped = [re.sub("([\n。、，！？]|[.,;:!?] )", "\\1\0", row[1]).replace("\n", "\0\n").split("\0") for row in whole]
     result, removals = [], later_lines(unmarked(wrapped), min_wrapped_lines, min_chars)
     for text, row, clauses, removed in zip(texts, whole, wrapped, removals):
@@ -170,6 +172,17 @@ def test_overlapping_repeats_of_lines_clauses_and_words_all_go(spark):
     assert rows(cleaned.drop("removed_runs", "removed_passages")) == brute_force_passages(docs, 2, 70, 4, 11)
 
 
+def test_a_short_line_goes_once_20_different_documents_hold_it(spark, tmp_path, either_route):
+    docs = [(doc_id, f"Menu\nown {doc_id}\nThanks.") for doc_id in range(19)]
+    docs += [docs[-1], (19, " Menu\r\nYes.\nown\nMenu\nYes.")]
+    cleaned = queries.repeated_lines(spark, write_corpus(tmp_path, documents=[(*doc, "en", "web", 0) for doc in docs]))
+    assert rows(cleaned, "doc_id", "text", "removed_lines") == [
+        (*docs[0], 0),
+        *[(doc_id, f"own {doc_id}\nThanks.", 1) for doc_id in [*range(1, 19), 18]],
+        (19, "Yes.\nown\nYes.", 2),
+    ]
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_runs, remove_repeated_passages])
 def test_empty_table(spark, remove):
     assert rows(remove(docs_of(spark, []))) == []
@@ -178,4 +191,5 @@ def test_empty_table(spark, remove):
 def test_sample_corpus(spark, sample_dir):
     docs = [(doc["doc_id"], doc["text"]) for doc in read_sample(sample_dir, "documents")]
     cleaned = queries.repeated_lines(spark, sample_dir).drop("removed_runs", "removed_passages")
-    assert rows(cleaned) == brute_force_passages(docs, MIN_LINES, MIN_CHARS, MIN_WRAPPED_LINES)
+    expected = brute_force_passages(docs, MIN_LINES, MIN_CHARS, MIN_WRAPPED_LINES, min_docs=queries.BOILERPLATE_DOCS)
+    assert rows(cleaned) == expected
