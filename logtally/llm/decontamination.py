@@ -8,6 +8,9 @@
 
 A corpus has dozens of windows per word. So before step 1, windows are skipped if they hold so many
 shingles unknown to the whole benchmark that they would fail step 3 with any item. That loses no match.
+
+An item with fewer words than a shingle is one shingle as a whole. Only an equal window is similar to
+that, so it is looked up directly.
 """
 
 from __future__ import annotations
@@ -63,7 +66,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     good windows the earliest is given. Words are compared without case and punctuation, and a
     document that is shorter than an item is one window.
 
-    Null texts and texts with fewer words than one shingle match nothing, be they documents or items.
+    An item with fewer words than one shingle matches where all its words stand in a row, with
+    similarity 1. Null texts and texts without words match nothing, be they documents or items.
     Repeated documents stay repeated, repeated items count once, and null ids are reported as null.
     """
     leak = F.struct("similarity", "item_id", "first_word", "n_words")
@@ -82,6 +86,36 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Per document ``key`` and ``item_id``, the most similar window if that is similar enough."""
+    windows = _similar_windows(docs, benchmark, matching).unionByName(_short_item_windows(docs, benchmark, matching))
+    best = windows.groupBy("key", "item_id").agg(F.max("window").alias("best")).select("key", "item_id", "best.*")
+    return best.withColumn("first_word", -F.col("earliness"))
+
+
+def _short_item_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``window`` that equals an item of fewer words than a shingle, with its ``key`` and ``item_id``."""
+    items = benchmark.select("item_id", plain_words(F.col("text")).alias("words"))
+    items = items.select("item_id", F.size("words").alias("n_words"), F.array_join("words", " ").alias("phrase"))
+    items = materialize(items.where(F.col("n_words").between(1, matching.shingle_words - 1)).distinct())
+    widths = [row.n_words for row in items.select("n_words").distinct().collect()]
+
+    def phrases(words: Column) -> Column:
+        def of_width(width: Column) -> Column:
+            def phrase(_: Column, first: Column) -> Column:
+                text = F.array_join(F.slice(words, first + 1, width), " ")
+                return F.struct((-first).alias("earliness"), text.alias("phrase"))
+
+            return F.transform(F.slice(words, width, F.size(words)), phrase)
+
+        return F.flatten(F.transform(long_array(widths).cast("array<int>"), of_width))
+
+    searched = docs.where(F.lit(bool(widths)))  # without short items, the documents are not read again
+    placed = searched.select(document_key(), F.inline(bind(plain_words(F.col("text")), phrases)))
+    window = F.struct(F.lit(1.0).alias("similarity"), "earliness", "n_words")
+    return join_lookup(placed, items, ["phrase"]).select("key", "item_id", window.alias("window"))
+
+
+def _similar_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``window`` that is similar enough to an item with whole shingles, with its ``key`` and ``item_id``."""
     items = materialize(_fingerprint_items(benchmark, matching))
     sizes = sorted(row.size for row in items.select("size").distinct().collect())  # fewer than the longest item's words
     regions = materialize_columns(_suspect_regions(docs, items, sizes or [1], matching))
@@ -101,9 +135,7 @@ def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
         )
 
     verified = F.filter(F.transform("starts", verify), lambda window: window["similarity"] >= matching.min_similarity)
-    windows = pairs.select("key", "item_id", F.explode(verified).alias("window"))
-    best = windows.groupBy("key", "item_id").agg(F.max("window").alias("best")).select("key", "item_id", "best.*")
-    return best.withColumn("first_word", -F.col("earliness"))
+    return pairs.select("key", "item_id", F.explode(verified).alias("window"))
 
 
 def _shingles(text: Column, width: int) -> Column:

@@ -19,9 +19,9 @@ def words_of(text):
     return re.findall(r"[^\W_]+", (text or "").lower())
 
 
-def shingles_of(text):
+def shingles_of(text, width=5):
     words = words_of(text)
-    return list(zip(*(words[start:] for start in range(5))))
+    return list(zip(*(words[start:] for start in range(width))))
 
 
 def plain_simhash(shingles):
@@ -30,10 +30,10 @@ def plain_simhash(shingles):
 
 
 def brute_force(docs, items, matching):
-    leaks = []
+    leaks, sized = [], [(item_id, item, min(len(words_of(item)), 5)) for item_id, item in items if words_of(item)]
     for doc_id, text in docs:
-        shingles = shingles_of(text)
-        for item_id, wanted in {(item_id, tuple(shingles_of(item))) for item_id, item in items if shingles_of(item)}:
+        for item_id, width, wanted in {(item_id, n, tuple(shingles_of(item, n))) for item_id, item, n in sized}:
+            shingles = shingles_of(text, width)
             length, matches = min(len(wanted), len(shingles)), []
             for start in range(len(shingles) - length + 1):
                 window = shingles[start : start + length]
@@ -42,7 +42,7 @@ def brute_force(docs, items, matching):
                     if (plain_simhash(window) ^ plain_simhash(wanted)).bit_count() <= matching.radius:
                         matches.append((similarity, -start))
             if matches:
-                leaks.append((doc_id, max(matches)[0], item_id, -max(matches)[1], length + 4))
+                leaks.append((doc_id, max(matches)[0], item_id, -max(matches)[1], length + width - 1))
     return in_order(leaks)
 
 
@@ -88,6 +88,16 @@ def test_leak_at_the_end_of_a_very_long_text_drops_the_whole_row(spark):
     assert (kept.columns, rows(kept, "doc_id")) == (table.columns, [(2,), (3,), (3,)])
 
 
+def test_items_shorter_than_a_shingle_match_as_a_whole(spark):
+    # The questions are made up for the test.
+    items = [(1, "Zorblat"), (2, "Who painted blue herons?"), (3, "天是蓝的，草是绿的。为什么？"), (4, "?!")]
+    docs = [(1, "zorblat"), (2, "So WHO painted blue herons, who painted blue herons"), (3, f"问：{items[2][1]}")]
+    docs += [(4, "who painted blue zorblats?!"), (5, "blue herons who painted"), (6, ""), (7, None)]
+    assert leaks_of(spark, docs, items, Matching()) == [(1, 1.0, 1, 0, 1), (2, 1.0, 2, 1, 4), (3, 1.0, 3, 1, 3)]
+    kept = drop_contaminated(docs_of(spark, docs), docs_of(spark, items, ITEMS))
+    assert rows(kept, "doc_id") == [(4,), (5,), (6,), (7,)]
+
+
 def test_empty_tables(spark):
     some = [(1, "one two three four five")]
     assert leaks_of(spark, some, [], Matching()) == leaks_of(spark, [], some, Matching()) == []
