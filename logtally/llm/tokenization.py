@@ -122,7 +122,7 @@ class Encoder:
         return word_ids.take(entry)
 
 
-class _WithCode:
+class WithCode:
     """Unpickles as the wrapped object even where its class is not installed; a broadcast alone would not."""
 
     def __init__(self, value: object) -> None:
@@ -135,7 +135,7 @@ class _WithCode:
 def packed_ids(spark: SparkSession, encoder: Encoder, text: Column) -> Column:
     """A whole text's ids as bytes. Null counts as empty, and invalid UTF-8 as replacement characters."""
     # A worker keeps a broadcast value, and with it the remembered words, from one task to the next.
-    shared = spark.sparkContext.broadcast(_WithCode(encoder))
+    shared = spark.sparkContext.broadcast(WithCode(encoder))
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
