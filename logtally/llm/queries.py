@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from logtally.llm.corpus import is_held_out, read_table
 from logtally.llm.decontamination import find_leaks
+from logtally.llm.divergence import profile_sources, source_distances, telling_terms
+from logtally.llm.embedding_dedup import near_duplicate_vectors
 from logtally.llm.language_id import identify_languages, train_language_model
 from logtally.llm.line_dedup import remove_repeated_passages
 from logtally.llm.mixing import Mix, plan_mix, repeating_weights
 from logtally.llm.simhash import near_duplicate_groups
+from logtally.llm.token_alignment import align_documents, count_links, load_aligner
 from logtally.llm.token_files import read_token_files, write_token_files
 from logtally.llm.toxicity import score_toxicity, train_toxicity_model
 from logtally.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -29,6 +32,8 @@ SOURCE_MIX = Mix(repeating_weights([5, 2, 1]), volume=1.5, max_copies=2)
 BOILERPLATE_DOCS = 20
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+TELLING_TERMS = 50
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +83,71 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_digest_tokens(read_table(spark, data_dir, "documents"))
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens line up under two tokenizers, and how usual its links are in the whole corpus."""
+    docs, folder = read_table(spark, data_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    aligner = load_aligner(*(os.path.join(folder, name) for name in ALIGNED_TOKENIZERS))
+    return align_documents(docs, aligner, count_links(docs, aligner)).selectExpr(
+        "doc_id",
+        "n_a",
+        "n_b",
+        "bigint(size(link_counts)) AS n_groups",
+        "bigint(size(link_counts)) AS n_links",
+        "n_best",
+        "aggregate(link_counts, 0L, (total, n) -> total + n) AS count_sum",
+        "if(groups = '', '', sha2(groups, 256)) AS groups_sha256",
+    )
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other vectors each one is nearly parallel to, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance to each other source (``pair``) and what sets it apart (``term``)."""
+    profiles = profile_sources(read_table(spark, data_dir, "documents"))
+    pairs = source_distances(profiles).selectExpr("lang", "source", "'pair'", "peer", "distance", "rank")
+    terms = telling_terms(profiles, TELLING_TERMS).selectExpr("lang", "source", "'term'", "term", "excess", "rank")
+    return pairs.union(terms).toDF("lang", "source", "part", "item", "value", "rank")
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH doc AS (
+    SELECT row_number() OVER () AS doc_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+),
+occurrence AS (
+    SELECT doc_no, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM doc
+),
+kept AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 5) // sum(count(*) + 5) OVER (PARTITION BY lang) AS q
+    FROM occurrence GROUP BY lang, term HAVING count(DISTINCT doc_no) >= 30
+),
+member AS (SELECT DISTINCT lang, source FROM doc),
+profile AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 5) // sum(n + 5) OVER (PARTITION BY lang, source) AS p
+    FROM (
+        SELECT lang, source, term, q, count(doc_no) AS n
+        FROM member JOIN kept USING (lang) LEFT JOIN occurrence USING (lang, source, term) GROUP BY ALL
+    )
+),
+finding AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, coalesce(sum(abs(mine.p - theirs.p)), 0) AS value
+    FROM member a JOIN member b ON a.lang = b.lang AND a.source <> b.source
+    LEFT JOIN profile mine ON mine.lang = a.lang AND mine.source = a.source
+    LEFT JOIN profile theirs ON theirs.lang = a.lang AND theirs.source = b.source AND theirs.term = mine.term
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM profile WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM finding QUALIFY part = 'pair' OR rank <= 50
+"""
+
+
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that models may learn from."""
     return read_table(spark, data_dir, "labels").where(~is_held_out())
