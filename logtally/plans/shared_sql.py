@@ -2,6 +2,11 @@
 
 HITS = "hit AS (SELECT seq, ts, url FROM search_log WHERE ts IS NOT NULL AND url IS NOT NULL)"
 
+BOTH_LOGS = """hit AS (
+    FROM (SELECT 'site' AS log_name, * FROM search_log UNION ALL SELECT 'gateway', * FROM gateway_log)
+    WHERE ts IS NOT NULL AND url IS NOT NULL
+)"""
+
 DAILY_HITS = f"{HITS}, daily AS (SELECT ts::DATE AS hit_day, url, count(*) AS hits FROM hit GROUP BY ALL)"
 
 HOURS_OF_ACTIVE_DAYS = f"""{HITS},
@@ -124,15 +129,15 @@ response AS (
     FROM request LEFT JOIN count_answer USING (request_id) LEFT JOIN result_lines USING (request_id)
 )"""
 
-# Every hit with its normal form, and the phrases with their hits.
-NORMAL_FORMS = f"""{HITS},
+# Every row of the table `hit` with its normal form, and the phrases with their hits.
+NORMAL_URLS = """
 url_bytes AS (
     SELECT url, unhex(array_to_string([if(len(piece) = 3, piece[2:], hex(piece))
-                                       FOR piece IN regexp_extract_all(url, '(?is)%[0-9a-f]{{2}}|.')], '')) AS bytes
+                                       FOR piece IN regexp_extract_all(url, '(?is)%[0-9a-f]{2}|.')], '')) AS bytes
     FROM (SELECT DISTINCT url FROM hit)
 ),
 normal_hit AS (
-    SELECT ts, url, normal_url, regexp_matches(normal_url, '^https?://') AS is_link
+    SELECT *, regexp_matches(normal_url, '^https?://') AS is_link
     FROM hit JOIN (
         SELECT url, trim(regexp_replace(translate(coalesce(try(decode(bytes)), url),
                    'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), ' +', ' ', 'g'), ' "') AS normal_url
@@ -142,3 +147,5 @@ normal_hit AS (
 phrases AS (
     SELECT normal_url AS phrase, count(*) AS hits FROM normal_hit WHERE NOT is_link AND normal_url <> '' GROUP BY ALL
 )"""
+
+NORMAL_FORMS = f"{HITS}, {NORMAL_URLS}"

@@ -10,14 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.ingest.loads import outcome_report
 from logtally.operators.precomputed import PrecomputedLog, precompute_answers
-from logtally.plans.shared_sql import ANSWERS, DAILY_HITS, HITS, LINES, REQUESTS
+from logtally.plans.shared_sql import ANSWERS, BOTH_LOGS, DAILY_HITS, HITS, LINES, REQUESTS
 from logtally.plans.staging import deliver_log_files, output_path
 from logtally.service import RESPONSES
 from logtally.sources.scratch import materialize, work_folder
 from logtally.sources.snapshots import TableSet
 from logtally.sources.tables import read_table
-from logtally.streaming import counts, ingest, urls
-from logtally.streaming.replay import INSTALMENTS, replay
+from logtally.streaming import counts, ingest, repeats, shifts, urls
+from logtally.streaming.replay import INSTALMENTS, replay, replay_together
 from logtally.streaming.requests import start_responding
 
 
@@ -143,6 +143,62 @@ GROUP BY ALL HAVING hits > hits_before
 """
 
 
+def stream_level_shifts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The days on which a url's demand moved up or down from its usual level, reported as each day closed."""
+    return TableSet(spark, _backfill(spark, data_dir, output_dir, shifts.start_level_shifts)).read(shifts.SHIFTS)
+
+
+# Two weeks after a url's last hit both its sums are back at 0, so the other silent days can be left out.
+STREAM_LEVEL_SHIFTS_SQL = f"""
+WITH RECURSIVE {HITS},
+daily AS (
+    SELECT url, ts::DATE AS hit_day, count(*) AS hits
+    FROM (FROM hit QUALIFY max(ts) OVER (ORDER BY seq) < ts::DATE + INTERVAL 25 HOUR) GROUP BY ALL
+),
+day AS MATERIALIZED (
+    SELECT url, hit_day, coalesce(hits, 0) AS n, row_number() OVER so_far AS step,
+           list_sort(list_resize(coalesce(list(n) OVER week_before, []), 7, 0))[4] AS usual
+    FROM (SELECT DISTINCT url, hit_day + unnest(range(15))::INTEGER AS hit_day FROM daily)
+    LEFT JOIN daily USING (url, hit_day)
+    WHERE hit_day + INTERVAL 25 HOUR <= (SELECT max(ts) FROM hit)
+    WINDOW so_far AS (PARTITION BY url ORDER BY hit_day),
+           week_before AS (PARTITION BY url ORDER BY hit_day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+),
+sums AS (
+    SELECT DISTINCT url, 0::BIGINT AS step, 0::BIGINT AS bar, 0::DOUBLE AS up, 0::DOUBLE AS down FROM day
+    UNION ALL
+    SELECT day.url, day.step, usual + 5, greatest(0, if(up > bar, 0, up) + n - 1.5 * usual - 1),
+           greatest(0, if(down > bar, 0, down) + 0.5 * usual - n - 1)
+    FROM sums JOIN day ON day.url = sums.url AND day.step = sums.step + 1
+)
+SELECT url, hit_day, direction, n AS hits, usual AS usual_hits, score
+FROM (SELECT *, unnest(['up', 'down']) AS direction, unnest([up, down]) AS score FROM sums) JOIN day USING (url, step)
+WHERE score > bar
+"""
+
+
+def stream_gateway_repeats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The site searches that the gateway repeated within a minute, matched while both logs stream in."""
+    folder = output_path(spark, output_dir, "stream")
+    logs = [read_table(spark, data_dir, name) for name in ("search_log", "gateway_log")]
+    replay_together(logs, "seq", partial(repeats.start_repeats, folder=folder))
+    return repeats.repeated_searches(spark, folder)
+
+
+STREAM_GATEWAY_REPEATS_SQL = f"""
+WITH {BOTH_LOGS},
+timely AS (
+    SELECT log_name, url, ts, count(*) AS hits
+    FROM (FROM hit QUALIFY max(ts) OVER (PARTITION BY log_name ORDER BY seq) <= ts + INTERVAL 24 HOUR) GROUP BY ALL
+)
+SELECT site.url, site.ts, site.hits AS site_hits, sum(gateway.hits)::BIGINT AS gateway_hits,
+       min(gateway.ts) AS first_repeat_ts
+FROM (SELECT *, ts + to_seconds(unnest(range(61))) AS later FROM timely WHERE log_name = 'site') AS site
+JOIN timely AS gateway ON gateway.log_name = 'gateway' AND gateway.url = site.url AND gateway.ts = later
+GROUP BY ALL
+"""
+
+
 def stream_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One text response for every request of a stream, answered from the complete typed log."""
     folder, log = output_path(spark, output_dir, "stream"), read_table(spark, data_dir, "search_log")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +32,18 @@ def replay(rows: DataFrame, key: str, start: Callable[[DataFrame], StreamingQuer
     ``start`` must start a query that ends when it has caught up. It is started anew, from its
     checkpoint, after each instalment has landed.
     """
-    spark = rows.sparkSession
-    inbox = work_folder(spark, "inbox")
-    for part in instalments(rows, key, n):
-        part.write.options(**PARQUET_OPTIONS).parquet(inbox, mode="append")
-        start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+    replay_together([rows], key, start, n)
+
+
+def replay_together(
+    tables: Sequence[DataFrame], key: str, start: Callable[..., StreamingQuery], n: int = INSTALMENTS
+) -> None:
+    """:func:`replay` for a job that takes several streams, each in the order of its own ``key``."""
+    spark = tables[0].sparkSession
+    inboxes = [work_folder(spark, "inbox") for _ in tables]
+    for parts in zip_longest(*(instalments(rows, key, n) for rows in tables)):
+        for part, inbox in zip(parts, inboxes):
+            if part is not None:
+                part.write.options(**PARQUET_OPTIONS).parquet(inbox, mode="append")
+        streams = (spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(tables, inboxes))
+        start(*streams).awaitTermination()

@@ -154,5 +154,6 @@ def write_odd_tables(folder, seed=5):
         "report_ranges": _report_ranges(rng),
         **_store(rng),
         "url_reviews": _url_reviews(rng),
+        "gateway_log": _search_log(rng),
     }
     return write_tables(folder, {name: rng.sample(data, len(data)) for name, data in tables.items()})

@@ -1,4 +1,4 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs, feeding and stopping jobs, and comparing results."""
 
 import gzip
 from collections import Counter
@@ -10,6 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logtally.sources.snapshots import Update
@@ -102,6 +103,22 @@ def stop_before_publishing(after=0, error=InterruptedError):
         yield
 
 
+def stop_before_and_after_publishing(deliver, resume, batches):
+    """Stop the first batch just before it is published and the second just after, and let the third through."""
+    publish = Update.publish
+
+    def publish_and_stop(update):
+        publish(update)
+        raise InterruptedError
+
+    with stop_before_publishing(error=StreamingQueryException):
+        deliver(batches[0])
+    resume()
+    with patch.object(Update, "publish", publish_and_stop), pytest.raises(StreamingQueryException):
+        deliver(batches[1])
+    deliver(batches[2])
+
+
 def duck(data_dir, sql):
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -2,18 +2,16 @@
 
 import os
 from functools import partial
-from unittest.mock import patch
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from logtally.functions.times import DAY, HOUR
 from logtally.ingest.loads import outcome_report
 from logtally.service import RESPONSES
-from logtally.sources.snapshots import TableSet, Update
+from logtally.sources.snapshots import TableSet
 from logtally.streaming import counts, ingest, sink, urls
 from logtally.streaming.requests import start_responding
-from tests.support import log_of, moment, requests_of, rows, stop_before_publishing, write_files
+from tests.support import log_of, moment, requests_of, rows, stop_before_and_after_publishing, write_files
 
 
 class Feed:
@@ -42,22 +40,6 @@ def feed_to(spark, tmp_path):
     return partial(Feed, spark, tmp_path)
 
 
-def stop_before_and_after_publishing(deliver, resume, batches):
-    """Stop the first batch just before it is published and the second just after, and let the third through."""
-    publish = Update.publish
-
-    def publish_and_stop(update):
-        publish(update)
-        raise InterruptedError
-
-    with stop_before_publishing(error=StreamingQueryException):
-        deliver(batches[0])
-    resume()
-    with patch.object(Update, "publish", publish_and_stop), pytest.raises(StreamingQueryException):
-        deliver(batches[1])
-    deliver(batches[2])
-
-
 @pytest.mark.parametrize(
     ("start", "table", "columns", "expected"),
     [
