@@ -92,6 +92,27 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted_join(rows, lookup, on, how)
 
 
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of all that can be hashed in a row, by which rows are spread alike in every retry."""
+    return F.xxhash64(*(name for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind)))
+
+
+def sample_keys(rows: DataFrame, on: Sequence[str], *columns: str) -> DataFrame:
+    """A sample for :func:`hot_keys_in`: the hash of each row's key as ``_hot_key``, and any further columns."""
+    return rows.select(F.xxhash64(*on).alias("_hot_key"), *columns).sample(_sampled_share(rows), seed=0)
+
+
+def hot_keys_in(sample: DataFrame) -> DataFrame:
+    """The most frequent values of ``_hot_key``, few enough to broadcast, with the number of ``_salts`` each needs."""
+    salts = F.ceil(F.col("count") / _sampled_share(sample) / _setting(sample.sparkSession, ROWS_PER_SALT))
+    frequent = sample.groupBy("_hot_key").count().select("_hot_key", salts.alias("_salts")).where("_salts > 1")
+    return materialize(frequent.orderBy(F.desc("_salts")).limit(_HOT_KEYS))
+
+
+def _sampled_share(df: DataFrame) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_SALT / _setting(df.sparkSession, ROWS_PER_SALT))
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled inner, left, semi or anti join that spreads each frequent key of ``rows`` over many tasks.
 
@@ -99,20 +120,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     ``lookup`` rows are repeated. The sample steers where rows go, never which rows match. Rows are
     spread by a hash of their content, so they should differ in some column.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / _setting(rows.sparkSession, ROWS_PER_SALT))
-    salts = F.ceil(F.col("count") / fraction / _setting(rows.sparkSession, ROWS_PER_SALT))
-    hot_keys = materialize(
-        rows.select(F.xxhash64(*on).alias("_hot_key"))
-        .sample(fraction, seed=0)
-        .groupBy("_hot_key")
-        .count()
-        .select("_hot_key", salts.alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(_HOT_KEYS)
-    )
+    hot_keys, row_hash = hot_keys_in(sample_keys(rows, on)), content_hash(rows)
     key_hash = F.xxhash64(*(F.col(name).cast(dict(rows.dtypes)[name]) for name in on))
-    row_hash = F.xxhash64(*(name for name, kind in rows.dtypes if not _UNHASHABLE_TYPE.search(kind)))
 
     def with_salts(df: DataFrame) -> DataFrame:
         marked = df.withColumn("_hot_key", key_hash).join(F.broadcast(hot_keys), "_hot_key", "left")

@@ -87,12 +87,13 @@ def quantile_cuts(df: DataFrame, key: str, n_slices: int) -> list[int]:
     return np.unique(keys[np.arange(1, n_slices) * len(keys) // n_slices]).tolist() if len(keys) else []
 
 
-def with_slices(df: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``name``, a slice number that never falls as the unique integer ``key`` rises.
+def with_slices(df: DataFrame, key: str, name: str, like: DataFrame | None = None) -> DataFrame:
+    """Add ``name``, a slice number that never falls as the numeric ``key`` rises.
 
-    There are a few slices per shuffle partition, of similar size however the keys are distributed.
+    There are a few slices per shuffle partition, of similar size however the keys are distributed, unless
+    many are equal. The cuts are placed by the keys of ``like``, if that is given.
     """
-    cuts = quantile_cuts(df, key, 4 * shuffle_partitions(df)) or [0]
+    cuts = quantile_cuts(df if like is None else like, key, 4 * shuffle_partitions(df)) or [0]
     splits = [float("-inf"), *sorted({float(cut) for cut in cuts}), float("inf")]
     sliced = Bucketizer(splits=splits, inputCol=key, outputCol=name).transform(df)
     return sliced.withColumn(name, F.col(name).cast("int"))
