@@ -7,11 +7,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.plans import estimates, layout, loading, models, periods, reports, requests, store, streams
+from logtally.plans import estimates, layout, loading, models, periods, reports, requests, searches, store, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (periods, requests, loading, layout, store, reports, streams, estimates, models)
+_MODULES = (periods, requests, loading, layout, store, reports, searches, streams, estimates, models)
 
 
 def ready_made_queries() -> dict[str, Query]:
