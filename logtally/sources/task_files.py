@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 # This code travels with its tasks, so executors need not have the package installed.
@@ -22,6 +22,12 @@ def _resolve(address: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", address))
 
 
+def file_sizes(folder: str) -> dict[str, int]:
+    """The size of each file in a folder, by name."""
+    filesystem, path = _resolve(folder)
+    return {entry.base_name: entry.size for entry in filesystem.get_file_info(FileSelector(path)) if entry.is_file}
+
+
 def open_file(address: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
     filesystem, path = _resolve(address)
