@@ -19,13 +19,18 @@ from logtally.operators.answers import validate_requests
 from logtally.operators.layout import CHUNK_ROWS
 from logtally.operators.rendering import stream_list
 from logtally.plans.catalog import ready_made_queries, writes_tables
+from logtally.reports.responses import audit_responses
+from logtally.reports.segments import watch_list_hits
 from logtally.session import build_session
 from logtally.sources.snapshots import TableSet
 from logtally.sources.tables import SCHEMAS, write_table
 from logtally.store import build, maintenance, queries
 from logtally.store.audit import audit
+from logtally.store.reader import StoreReader
 from logtally.store.tables import open_store
+from logtally.store.url_sets import add_url_sets, count_sets
 from logtally.streaming.ingest import start_file_ingest
+from logtally.streaming.tails import load_tails, start_following
 
 Arguments = argparse.Namespace
 
@@ -51,9 +56,16 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     start_file_ingest(spark, args.logs, args.output, args.every).awaitTermination()
 
 
+def _tail(spark: SparkSession, args: Arguments) -> None:
+    if args.every:
+        start_following(spark, args.logs, args.output, args.every).awaitTermination()
+    else:
+        load_tails(spark, args.logs, args.output)
+
+
 def _print_answer(spark: SparkSession, args: Arguments, period: Period, size: int | None) -> None:
     """Print the top list of a size, or else the count."""
-    store = open_store(spark, args.store)
+    store = StoreReader(spark, args.store).chunks_of(period)
     if size is None:
         answer = queries.count_during(store, period)
         sys.stdout.write(answer.select(_form(args).count_body(F.col("distinct_urls"))).first()[0])
@@ -81,8 +93,33 @@ def _get(spark: SparkSession, args: Arguments) -> None:
 def _answer(spark: SparkSession, args: Arguments) -> None:
     requests = spark.read.schema(SCHEMAS["api_requests"]).parquet(args.requests)
     validated = validate_requests(requests, args.calendar_years)
-    responses = queries.respond(open_store(spark, args.store), validated, _form(args), f"{args.output}-parts")
-    write_table(responses.select("request_id", "status", "body"), args.output)
+    respond, content = (queries.respond_in_parts, ["part_no", "text"]) if args.parts else (queries.respond, ["body"])
+    responses = respond(open_store(spark, args.store), validated, _form(args))
+    write_table(responses.select("request_id", "status", *content), args.output)
+
+
+def _check_responses(spark: SparkSession, args: Arguments) -> None:
+    published, requests = spark.read.parquet(args.responses), spark.read.parquet(args.requests)
+    log = queries.decoded_log(open_store(spark, args.store))
+    audit_responses(published, requests, log, args.output, args.calendar_years).groupBy("verdict").count().show()
+
+
+def _drill(spark: SparkSession, args: Arguments) -> None:
+    StoreReader(spark, args.store).drill_down().where("is_chosen").drop("is_chosen").show(truncate=60)
+
+
+def _find(spark: SparkSession, args: Arguments) -> None:
+    patterns = spark.range(1).select(F.explode(F.lit(args.texts)).alias("pattern_text"))
+    watch_list_hits(queries.decoded_log(open_store(spark, args.store)), patterns).show(len(args.texts), truncate=60)
+
+
+def _add_sets(spark: SparkSession, args: Arguments) -> None:
+    add_url_sets(open_store(spark, args.store).hits, args.sets)
+
+
+def _count_sets(spark: SparkSession, args: Arguments) -> None:
+    for number, size in sorted(count_sets(spark, args.sets, args.expressions, args.calendar_years).collect()):
+        print(f"{size}\t{args.expressions[number - 1]}")
 
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
@@ -99,16 +136,15 @@ def _compact(spark: SparkSession, args: Arguments) -> None:
 
 def _expire(spark: SparkSession, args: Arguments) -> None:
     maintenance.expire(spark, args.store, parse_period(args.before).lo_s)
-    _report_leftovers(spark, args.store)
+    _report_leftovers(TableSet(spark, args.store).superseded())
 
 
 def _erase(spark: SparkSession, args: Arguments) -> None:
-    maintenance.erase(spark, args.store, spark.read.schema("url string").parquet(args.urls))
-    _report_leftovers(spark, args.store)
+    _report_leftovers(maintenance.erase(spark, args.store, spark.read.schema("url string").parquet(args.urls)))
 
 
-def _report_leftovers(spark: SparkSession, folder: str) -> None:
-    if unused := TableSet(spark, folder).superseded():
+def _report_leftovers(unused: list[str]) -> None:
+    if unused:
         print(f"{len(unused)} unused folders of earlier runs still hold old rows; 'superseded' lists them for deletion")
 
 
@@ -145,6 +181,11 @@ def _parser() -> argparse.ArgumentParser:
     popular = command("popular", _popular, "list the most searched urls of a period", "store", "prefix")
     get = command("get", _get, "answer one request path, such as /popular/2024-12?size=3", "store", "path")
     answer = command("answer", _answer, "answer a Parquet table of requests", "store", "requests", "output")
+    command("drill", _drill, "drill down from a store's busiest year to its busiest second", "store")
+    find = command("find", _find, "count the urls that contain each of some texts, and their hits", "store")
+    command("add-sets", _add_sets, "add a store's urls to the stored sets of each hour", "store", "sets")
+    sets = command("count-sets", _count_sets, "count expressions such as '[2024-12] EXCEPT [2024-11]'", "sets")
+    check = command("check", _check_responses, "audit JSON responses", "store", "requests", "responses", "output")
     compact = command("compact", _compact, "merge a store's chunks into full, sorted ones", "store")
     command("expire", _expire, "delete the rows before the start of a period", "store", "before")
     command("erase", _erase, "delete the hits and text of the urls in a Parquet table", "store", "urls")
@@ -152,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     command("superseded", _superseded, "list the folders that are no longer in use", "folder")
     load = command("load", _load, "load the new files of a folder into a hit table split by day", "logs", "output")
     watch = command("watch", _watch, "stream files into a hit table as they land", "logs", "output")
+    tail = command("tail", _tail, "load the new lines of files that are still being written", "logs", "output")
     run = command("run", _run, "run a ready-made query over a data folder")
 
     for subparser in (ingest, append, compact):
@@ -160,11 +202,16 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--on-bad-line", choices=POLICIES, default="quarantine")
     for subparser in (count, popular, get, answer):
         subparser.add_argument("--json", action="store_true", help="answer in valid JSON instead of the text form")
+    for subparser in (count, popular, get, answer, sets, check):
         subparser.add_argument("--calendar-years", action="store_true", help="let a leap year last 366 days")
+    for subparser in (watch, tail):
+        subparser.add_argument("--every", help="interval such as '1 minute'; without it, catch up and end")
     popular.add_argument("--size", type=int, required=True, help="how many urls to list; -1 for all")
     compact.add_argument("--dictionary", action="store_true", help="also drop unused urls and renumber the ids")
     load.add_argument("--strict", action="store_true", help="reload all files, refusing any with a malformed line")
-    watch.add_argument("--every", help="interval such as '1 minute'; without it, catch up and end")
+    answer.add_argument("--parts", action="store_true", help="write each response as ordered parts, of any total size")
+    find.add_argument("texts", nargs="+")
+    sets.add_argument("expressions", nargs="+")
     run.add_argument("query", choices=ready_made_queries(), metavar="query")
     run.formatter_class = argparse.RawDescriptionHelpFormatter
     run.epilog = "\n".join(f"{name:25}{query.__doc__.splitlines()[0]}" for name, query in ready_made_queries().items())

@@ -1,60 +1,70 @@
-"""From requests to response bodies, however long the lists that they ask for.
+"""From requests to responses, however long the lists that they ask for.
 
-Each distinct range and size is rendered once. A long list is rendered as ordered parts all over the
-cluster, and the parts are joined last. A body too large for one value is written out in full as a
-Parquet table of ``part_no`` and ``text``, and its requests get :data:`IN_PARTS` with that table's
-path. So one request for everything can neither be cut short nor fail the others.
+Each distinct range and size is rendered once, as ordered *parts* of bounded length that are made all
+over the cluster. That form holds a response of any size. A ``body`` is its parts joined into one value,
+and is never anything else: where no value could hold it, the request has no body and a status that says so.
 """
 
 from __future__ import annotations
 
-import uuid
 import warnings
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import int_div
 from logtally.functions.responses import Format, unanswered_body, with_bodies
 from logtally.operators.joins import join_lookup
 from logtally.operators.ranges import RANGE, RangeScan
-from logtally.sources.scratch import materialize, materialize_columns, work_folder
-from logtally.sources.sizes import measure
+from logtally.sources.scratch import materialize
+from logtally.sources.sizes import measure, reshaped
 
-# Session setting: the size of the largest body that is returned as one value.
+# Session setting: the size of the largest body. The default is just under the 2 GiB that a value can hold.
 BODY_BYTES = "spark.logtally.bodyBytes"
-IN_PARTS = "body_in_parts"
+TOO_LARGE = "too_large"
 RESULTS_PER_PART = 500
 
-_DEFAULT_BODY_BYTES = 128 * 2**20
-_QUESTION = [*RANGE, "top_n"]
+_DEFAULT_BODY_BYTES = 2 * 10**9
+_QUESTION = [*RANGE, "size"]
 _NO_LIST = -1
 
 
-class BodiesInParts(UserWarning):
-    """Some responses were too large for one value, and point to where their parts were written."""
+class BodiesTooLarge(UserWarning):
+    """Some responses can only be had in parts."""
+
+
+def with_response_parts(
+    hits: DataFrame, validated: DataFrame, form: Format, dictionary: DataFrame | None = None
+) -> DataFrame:
+    """Repeat validated requests for each part of their response: ``n_results``, ``part_no`` from 0 and ``text``.
+
+    With a ``dictionary``, the hits have ids for urls.
+    """
+    parts = _render(hits, validated, form, dictionary)
+    answered = join_lookup(validated.select("*", _size()), parts, _QUESTION, "left").fillna({"part_no": 0})
+    text = F.coalesce("text", unanswered_body()).alias("text")
+    return answered.select(*validated.columns, "n_results", "part_no", text)
 
 
 def with_responses(
-    hits: DataFrame, validated: DataFrame, form: Format, parts_folder: str | None, dictionary: DataFrame | None = None
+    hits: DataFrame, validated: DataFrame, form: Format, dictionary: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``n_results`` and ``body`` to validated requests. With a ``dictionary``, the hits have ids for urls.
+    """Add ``n_results`` and ``body``, the joined parts of :func:`with_response_parts`, to validated requests.
 
-    Oversized bodies go below ``parts_folder``, or to scratch space if there is none.
+    A request whose body would exceed :data:`BODY_BYTES` gets none, and the status :data:`TOO_LARGE`, with
+    a warning. So one request for everything cannot fail the others.
     """
-    questions = materialize(validated.where("status = 'ok'").select(*_QUESTION).distinct())
-    scan = RangeScan(hits, questions, "url" if dictionary is None else "url_id", dictionary)
-    bodies = with_bodies(scan.answers(), form)
-    if scan.has_long_lists:
-        long = _long_bodies(scan.long_list_rows(), form, parts_folder).toDF(*_QUESTION, "long_results", "long_body")
-        bodies = bodies.join(long, _QUESTION, "left").selectExpr(
-            *_QUESTION, "coalesce(long_results, n_results) AS n_results", "coalesce(long_body, body) AS body"
-        )
-    size = F.coalesce("top_n", F.lit(_NO_LIST)).alias("size")
-    bodies = materialize(bodies.select(*RANGE, size, "n_results", "body"))
-    answered = join_lookup(validated.select("*", size), bodies, [*RANGE, "size"], "left")
-    return answered.select(*validated.columns, "n_results", F.coalesce("body", unanswered_body()).alias("body"))
+    parts = _render(hits, validated, form, dictionary)
+    limit = int(hits.sparkSession.conf.get(BODY_BYTES, str(_DEFAULT_BODY_BYTES)))
+    if measure(parts).variable_bytes > limit:
+        parts = _blank_beyond(parts, limit)
+    body = F.nullif(_joined("part_no", F.col("text")), F.lit("")).alias("body")
+    bodies = reshaped(parts, parts.groupBy(*_QUESTION, "n_results").agg(body))
+    answered = join_lookup(validated.select("*", _size()), bodies, _QUESTION, "left")
+    status = F.when((F.col("status") == "ok") & F.isnull("body"), TOO_LARGE).otherwise(F.col("status"))
+    completed = answered.withColumns({"status": status, "body": F.coalesce("body", unanswered_body())})
+    return completed.select(*validated.columns, "n_results", "body")
 
 
 def list_parts(results: DataFrame, lists: Sequence[str], form: Format) -> DataFrame:
@@ -62,8 +72,7 @@ def list_parts(results: DataFrame, lists: Sequence[str], form: Format) -> DataFr
     rank_no = F.col("rank_no")
     before = F.when(rank_no == 0, form.opening).otherwise(form.separator)
     after = F.when(rank_no == F.col("n_results") - 1, form.after_entries + form.closing).otherwise("")
-    entry = F.struct(rank_no, F.concat(before, form.entry(F.col("url"), F.col("hits")), after).alias("text"))
-    text = F.array_join(F.sort_array(F.collect_list(entry))["text"], "").alias("text")
+    text = _joined("rank_no", F.concat(before, form.entry(F.col("url"), F.col("hits")), after)).alias("text")
     return results.groupBy(*lists, "n_results", int_div(rank_no, RESULTS_PER_PART).alias("part_no")).agg(text)
 
 
@@ -74,20 +83,31 @@ def stream_list(results: DataFrame, form: Format) -> Iterator[str]:
     yield from parts
 
 
-def _long_bodies(results: DataFrame, form: Format, parts_folder: str | None) -> DataFrame:
-    """Each question that has results, with its ``n_results`` and its body or the pointer to its parts."""
-    spark = results.sparkSession
-    parts = materialize_columns(list_parts(results, _QUESTION, form))
-    sizes = parts.groupBy(*_QUESTION, "n_results").agg(F.sum(F.octet_length("text")).alias("n_bytes"))
-    oversized = materialize(sizes.where(F.col("n_bytes") > int(spark.conf.get(BODY_BYTES, str(_DEFAULT_BODY_BYTES)))))
-    whole_body = F.array_join(F.sort_array(F.collect_list(F.struct("part_no", "text")))["text"], "")
+def _size() -> Column:
+    return F.coalesce("top_n", F.lit(_NO_LIST)).alias("size")
+
+
+def _joined(order: str, text: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "")
+
+
+def _render(hits: DataFrame, validated: DataFrame, form: Format, dictionary: DataFrame | None) -> DataFrame:
+    """The parts of the response to each distinct question. A count or a short list is a single part."""
+    questions = materialize(validated.where("status = 'ok'").select(*RANGE, "top_n", _size()).distinct())
+    scan = RangeScan(hits, questions, "url" if dictionary is None else "url_id", dictionary)
+    parts = with_bodies(scan.answers(), form).selectExpr(*_QUESTION, "n_results", "0L AS part_no", "body AS text")
+    if scan.has_long_lists:
+        long = materialize(list_parts(scan.long_list_rows(), _QUESTION, form))
+        parts = parts.join(long.where("part_no = 0").select(_QUESTION), _QUESTION, "left_anti").unionByName(long)
+    return materialize(parts)
+
+
+def _blank_beyond(parts: DataFrame, limit: int) -> DataFrame:
+    """Empty the parts of every response that has more bytes than the limit."""
+    sizes = parts.groupBy(*_QUESTION).agg(F.sum(F.octet_length("text")).alias("n_bytes"))
+    oversized = materialize(sizes.where(F.col("n_bytes") > limit))
     if not measure(oversized).rows:
-        return parts.groupBy(*_QUESTION, "n_results").agg(whole_body)
-
-    folder = f"{parts_folder or work_folder(spark, 'bodies')}/{uuid.uuid4().hex}"
-    join_lookup(parts, oversized, _QUESTION, "left_semi").drop("n_results").write.parquet(folder, partitionBy=_QUESTION)
-    warnings.warn(f"{measure(oversized).rows} bodies were written in parts to {folder}", BodiesInParts, stacklevel=2)
-    path = F.concat_ws("/", F.lit(folder), *(F.concat(F.lit(f"{name}="), name) for name in _QUESTION))
-    pointers = oversized.select(*_QUESTION, "n_results", F.to_json(F.struct(path.alias(IN_PARTS))))
-    fitting = join_lookup(parts, oversized, _QUESTION, "left_anti")
-    return fitting.groupBy(*_QUESTION, "n_results").agg(whole_body).union(pointers)
+        return parts
+    warnings.warn(f"{measure(oversized).rows} responses can only be had in parts", BodiesTooLarge, stacklevel=3)
+    text = F.when(F.isnull("n_bytes"), F.col("text")).otherwise("")
+    return reshaped(parts, join_lookup(parts, oversized, _QUESTION, "left").withColumn("text", text))

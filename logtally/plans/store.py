@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.periods import parse_period
-from logtally.functions.requests import parse_requests
+from logtally.functions.requests import KINDS, parse_requests
 from logtally.ingest.quarantine import read_log
 from logtally.operators.dictionary import decode
 from logtally.operators.hits import hit_count
@@ -37,7 +37,8 @@ from logtally.store.maintenance import (
     renumbering_report,
     vacuum,
 )
-from logtally.store.queries import KINDS, answer, count_ranges, decoded_log, popular_ranges, with_headers
+from logtally.store.queries import count_ranges, decoded_log, popular_ranges, with_headers
+from logtally.store.reader import StoreReader
 from logtally.store.tables import files_on_disk, import_store, open_store, save_dictionary, save_store
 from logtally.store.usage import read_cost, requests_per_chunk
 
@@ -69,12 +70,17 @@ FROM sorted JOIN entry USING (url) WINDOW chunk AS (PARTITION BY place // 250001
 """
 
 
+def _open_sorted_copy(spark: SparkSession, data_dir: str, output_dir: str | None) -> StoreReader:
+    folder = output_path(spark, output_dir, "store")
+    save_store(compacted(import_store(spark, data_dir)), folder, is_compacted=True)
+    return StoreReader(spark, folder)
+
+
 def store_answer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a time-sorted store, then ask it single count and popular requests, each on its own."""
-    folder = output_path(spark, output_dir, "store")
-    save_store(compacted(import_store(spark, data_dir)), folder, is_clustered=True)
+    reader = _open_sorted_copy(spark, data_dir, output_dir)
     answers = (
-        answer(spark, folder, kind, prefix, size).withColumns({"kind": F.lit(kind), "prefix": F.lit(prefix)})
+        reader.answer(kind, prefix, size).withColumns({"kind": F.lit(kind), "prefix": F.lit(prefix)})
         for prefix, size in REQUESTED_SIZES.items()
         for kind in KINDS
     )
@@ -98,6 +104,34 @@ SELECT 'count', prefix, 0, NULL, NULL, count(url_id) FROM counted GROUP BY prefi
 """
 
 
+def store_drill_down(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From a written store's busiest year down to its busiest second, with the url that drove each period."""
+    return _open_sorted_copy(spark, data_dir, output_dir).drill_down()
+
+
+STORE_DRILL_DOWN_SQL = """
+WITH RECURSIVE counted AS (
+    SELECT grain, depth, date_trunc(grain, make_timestamp(epoch_s * 1000000)) AS period_start, url_id, count(*) AS n
+    FROM store_hits, (SELECT unnest(['year', 'month', 'day', 'hour', 'minute', 'second']) grain, unnest(range(6)) depth)
+    GROUP BY ALL
+),
+period AS MATERIALIZED (
+    SELECT grain, depth, period_start, sum(n)::BIGINT AS hits, count(*) AS distinct_urls,
+           first(url_id ORDER BY n DESC, url_id) AS top_url_id, max(n) AS top_hits
+    FROM counted GROUP BY ALL
+),
+covered AS (
+    SELECT *, row_number() OVER (ORDER BY hits DESC, period_start) = 1 AS is_chosen FROM period WHERE depth = 0
+    UNION ALL
+    SELECT period.*, row_number() OVER (ORDER BY period.hits DESC, period.period_start) = 1
+    FROM covered JOIN period ON period.depth = covered.depth + 1
+    WHERE is_chosen AND date_trunc(covered.grain, period.period_start) = covered.period_start
+)
+SELECT grain, period_start, hits, distinct_urls, top_url_id, top_hits, coalesce(url, 'ERROR') AS top_url, is_chosen
+FROM covered LEFT JOIN store_urls ON url_id = top_url_id
+"""
+
+
 def store_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and distinct urls of every saved range, from the existing store."""
     return count_ranges(import_store(spark, data_dir), read_table(spark, data_dir, "report_ranges"))
@@ -257,7 +291,7 @@ FROM stored LEFT JOIN entry USING (url_id) GROUP BY 1, 2, 3
 def store_compact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the store anew in full, sorted chunks, and list every row with its new place and its new header."""
     folder = output_path(spark, output_dir, "store")
-    save_store(compacted(import_store(spark, data_dir)), folder, is_clustered=True)
+    save_store(compacted(import_store(spark, data_dir)), folder, is_compacted=True)
     store = open_store(spark, folder)
     return with_headers(store.hits, store).selectExpr(
         "row_id", "epoch_s", "url_id", "chunk_id AS new_chunk_id", "pos", "min_time", "max_time"

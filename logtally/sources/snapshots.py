@@ -31,11 +31,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logtally.sources.files import create_text, exists, list_names, read_text, remove_own
+from logtally.sources.files import create_text, exists, full_address, list_names, read_text, remove_own
 from logtally.sources.scratch import scratch_scope
 from logtally.sources.tables import PARQUET_OPTIONS
 
-# By table set, the table and name of each folder that this process has written and not yet removed.
+# By full address of a table set, the table and name of each folder that this process has written and not removed.
 _own_folders: defaultdict[str, set[tuple[str, str]]] = defaultdict(set)
 
 
@@ -135,7 +135,7 @@ class TableSet:
 
         DataFrames of earlier versions stop working.
         """
-        own = _own_folders[self.folder]
+        own = self._written_here()
         for name, written in [entry for entry in list(own) if _version_of(entry[1]) <= self.version]:
             path = f"{self.folder}/{name}/{written}"
             in_use = {part.partition("/")[2] for part in self._parts.get(name, []) if part.startswith(written)}
@@ -147,6 +147,9 @@ class TableSet:
                     if "=" in partition:
                         remove_own(self.spark, f"{path}/{partition}")
 
+    def _written_here(self) -> set[tuple[str, str]]:
+        return _own_folders[full_address(self.spark, self.folder).rstrip("/")]
+
     def _parts_of(self, table: Table) -> list[str]:
         return self._parts.get(table.name, [])
 
@@ -226,7 +229,7 @@ class Update(TableSet):
             raise ValueError(f"table {table.name!r} was already written in this update")
         target = f"{self.folder}/{table.name}/{self._own_folder}"
         writer = rows.to(table.schema).write.options(**PARQUET_OPTIONS, **table.lookup_options(), **options)
-        _own_folders[self.folder].add((table.name, self._own_folder))
+        self._written_here().add((table.name, self._own_folder))
 
         def write() -> list[str]:
             writer.parquet(target, partitionBy=table.partition_by)

@@ -7,7 +7,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.functions.lines import without_carriage_return
 from logtally.functions.times import DAY
+from logtally.ingest.quarantine import QUARANTINE
 from logtally.operators.hits import hit_count
 from logtally.operators.joins import join_lookup, rows_matching
 from logtally.operators.layout import CHUNK_ROWS, cut_into_chunks
@@ -18,6 +20,7 @@ from logtally.sources.snapshots import Table, TableSet, Update, updating
 from logtally.store.tables import (
     HEADERS,
     HITS,
+    TRUE_HEADERS,
     URLS,
     Store,
     as_stored,
@@ -48,6 +51,7 @@ def compact_step(update: Update, chunk_rows: int = CHUNK_ROWS) -> None:
     store = compacted(store_of(update), chunk_rows)
     update.replace(HITS, as_stored(store.hits))
     update.replace(HEADERS, store.headers)
+    update.state[TRUE_HEADERS] = True
     update.state.pop("next_chunk_id", None)
     reserve_ids(update, update.read(HEADERS))
 
@@ -80,6 +84,7 @@ def expire(spark: SparkSession, folder: str, cutoff_s: int) -> None:
         differences = headers.unionByName(old_headers).groupBy(*headers.columns).count().where("count != 2")
         if not differences.isEmpty():
             update.replace(HEADERS, headers)
+            update.state[TRUE_HEADERS] = True
 
 
 def expiry_report(before: Store, after: Store) -> DataFrame:
@@ -96,27 +101,45 @@ def expiry_report(before: Store, after: Store) -> DataFrame:
     return chunks.select("chunk_id", outcome.alias("outcome"), "rows_deleted", "rows_left", "min_time", "max_time")
 
 
-def erase(spark: SparkSession, folder: str, urls: DataFrame) -> None:
+def erase(spark: SparkSession, folder: str, urls: DataFrame) -> list[str]:
     """Delete the dictionary entries of the listed ``url`` values, and all rows with their ids, in one update.
 
+    Quarantined lines go too if one of their tab-separated fields is a listed url other than the empty one.
     Only weeks that lose rows are rewritten. Chunks that lose rows get a true header, or none if they
-    are left empty. Erased ids are never given out again, and old files go as in :func:`vacuum`.
-    Quarantined lines are not searched.
+    are left empty. Erased ids are never given out again.
+
+    Old files go as in :func:`vacuum`. Returns the unused folders that remain and may hold erased data:
+    the erasure is complete only once this list is empty, or its folders have been deleted.
     """
-    with updating(spark, folder, reclaim=True) as update:
+    with updating(spark, folder) as update:
         store = store_of(update)
         listed = materialize(urls.select("url").dropna().distinct())
-        erased = materialize(rows_matching(store.urls, listed).select("url_id"))
-        if not measure(erased).rows:
-            return
-        update.replace(URLS, join_lookup(store.urls, erased, ["url_id"], "left_anti"))
-        lost = join_lookup(store.hits, erased, ["url_id"], "left_semi").select("chunk_id", "hit_week")
-        losses = materialize(lost.distinct())
-        weeks, chunks = HITS.partitions_of(losses), losses.select("chunk_id")
-        kept = join_lookup(update.read(HITS, weeks), erased, ["url_id"], "left_anti")
-        update.replace_partitions(HITS, as_stored(cluster_by_time(kept)), weeks)
-        renewed = headers_of(update.read(HITS)).join(chunks, "chunk_id", "left_semi")
-        update.replace(HEADERS, store.headers.join(chunks, "chunk_id", "left_anti").unionByName(renewed))
+        _erase_ids(update, store, materialize(rows_matching(store.urls, listed).select("url_id")))
+        if update.has(QUARANTINE):
+            _erase_lines(update, listed)
+    return vacuum(spark, folder)
+
+
+def _erase_ids(update: Update, store: Store, erased: DataFrame) -> None:
+    if not measure(erased).rows:
+        return
+    update.replace(URLS, join_lookup(store.urls, erased, ["url_id"], "left_anti"))
+    lost = join_lookup(store.hits, erased, ["url_id"], "left_semi").select("chunk_id", "hit_week")
+    losses = materialize(lost.distinct())
+    weeks, chunks = HITS.partitions_of(losses), losses.select("chunk_id")
+    kept = join_lookup(update.read(HITS, weeks), erased, ["url_id"], "left_anti")
+    update.replace_partitions(HITS, as_stored(cluster_by_time(kept)), weeks)
+    renewed = headers_of(update.read(HITS)).join(chunks, "chunk_id", "left_semi")
+    update.replace(HEADERS, store.headers.join(chunks, "chunk_id", "left_anti").unionByName(renewed))
+
+
+def _erase_lines(update: Update, listed: DataFrame) -> None:
+    lines = update.read(QUARANTINE).withColumn("digest", F.sha2("raw_line", 256))
+    fields = F.split(without_carriage_return(F.col("raw_line")).cast("string"), "\t")
+    texts = lines.select("digest", F.explode(fields).alias("url")).where("url != ''")
+    erased = materialize(join_lookup(texts, listed, ["url"], "left_semi").select("digest").distinct())
+    if measure(erased).rows:
+        update.replace(QUARANTINE, join_lookup(lines, erased, ["digest"], "left_anti"))
 
 
 def erasure_report(before: Store, after: Store) -> DataFrame:

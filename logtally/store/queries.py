@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.periods import WRAP, Period, parse_period
@@ -15,37 +15,14 @@ from logtally.operators.joins import join_lookup
 from logtally.operators.periods import check_size, count_urls, first_in_order
 from logtally.operators.ranges import RangeScan
 from logtally.operators.ranking import by_hits, short_list_limit
-from logtally.operators.rendering import with_responses
-from logtally.store.tables import Store, open_store
-
-KINDS = ("count", "popular")
+from logtally.operators.rendering import with_response_parts, with_responses
+from logtally.store.tables import Store
 
 # So many counts beyond the end of a short list are fetched with it, to see the ids tied for its last place.
 _SPARE_PLACES = 200
 _LIST = pa.schema({"rank_no": "int64", "url_id": "int64", "url": "string", "hits": "int64", "n_results": "int64"})
 
 
-def answer(
-    spark: SparkSession, folder: str, kind: str, prefix: str, size: int = 0, calendar_years: bool = False
-) -> DataFrame:
-    """One :func:`count` or :func:`popular` request, from those chunks of a written store that its headers point to."""
-    if kind not in KINDS:
-        raise ValueError(f"unknown kind {kind!r}; expected one of {', '.join(KINDS)}")
-    period = parse_period(prefix, calendar_years)
-    store = chunks_of(open_store(spark, folder), period)
-    return count_during(store, period) if kind == "count" else popular_during(store, period, size)
-
-
-def chunks_of(store: Store, period: Period) -> Store:
-    """A store narrowed to the chunks from the first to the last whose header overlaps a period.
-
-    This trusts the headers. Ingest and compaction write true ones, and an audit checks those of other origin.
-    """
-    overlapping = store.headers.where((F.col("max_time") >= period.lo_s) & (F.col("min_time") < period.hi_s))
-    first, last = overlapping.agg(F.min("chunk_id"), F.max("chunk_id")).first()
-    return store._replace(hits=store.hits.where(F.col("chunk_id").between(first, last)))
-
-
 def count(store: Store, prefix: str, calendar_years: bool = False) -> DataFrame:
     """One row with the ``distinct_urls`` of the period that ``prefix`` names."""
     return count_during(store, parse_period(prefix, calendar_years))
@@ -96,9 +73,14 @@ def popular_ranges(store: Store, ranges: DataFrame) -> DataFrame:
     return decode_few(lists, store.urls).select("range_id", "rank_no", "url_id", "url", "hits")
 
 
-def respond(store: Store, validated: DataFrame, form: Format = TEXT, parts_folder: str | None = None) -> DataFrame:
+def respond(store: Store, validated: DataFrame, form: Format = TEXT) -> DataFrame:
     """Add the response ``body`` to validated requests, as if they were asked of the decoded log."""
-    return with_responses(store.hits, validated, form, parts_folder, store.urls)
+    return with_responses(store.hits, validated, form, store.urls)
+
+
+def respond_in_parts(store: Store, validated: DataFrame, form: Format = TEXT) -> DataFrame:
+    """:func:`respond` with one row per ``part_no`` and ``text`` of a response, which may then have any size."""
+    return with_response_parts(store.hits, validated, form, store.urls)
 
 
 def decoded_log(store: Store) -> DataFrame:

@@ -25,6 +25,9 @@ HITS = Table(
 )
 HEADERS = Table("headers", "chunk_id bigint, min_time bigint, max_time bigint")
 
+# The entry of a store's state which says that its headers were computed from its rows.
+TRUE_HEADERS = "true_headers"
+
 _ID_COLUMNS = ("url_id", "chunk_id", "row_id")
 
 
@@ -63,13 +66,17 @@ def import_store(spark: SparkSession, data_dir: str) -> Store:
     )
 
 
-def save_store(store: Store, folder: str, is_clustered: bool = False) -> None:
-    """Write a store, flaws and all, so that it can be extended and maintained. It appears whole or not at all."""
+def save_store(store: Store, folder: str, is_compacted: bool = False) -> None:
+    """Write a store, flaws and all, so that it can be extended and maintained. It appears whole or not at all.
+
+    One that ``is_compacted`` is in time order already, and has headers that can be trusted.
+    """
     with updating(store.hits.sparkSession, folder) as update:
         update.clear()
         update.replace(URLS, store.urls)
-        update.replace(HITS, as_stored(store.hits if is_clustered else cluster_by_time(store.hits)))
+        update.replace(HITS, as_stored(store.hits if is_compacted else cluster_by_time(store.hits)))
         update.replace(HEADERS, store.headers)
+        update.state[TRUE_HEADERS] = is_compacted
         reserve_ids(update, *store)
 
 

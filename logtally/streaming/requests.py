@@ -10,6 +10,7 @@ from logtally.functions.responses import TEXT, Format, unanswered_body
 from logtally.operators.answers import validate_requests
 from logtally.operators.joins import rows_not_in
 from logtally.operators.precomputed import PrecomputedLog, precompute_answers
+from logtally.operators.rendering import TOO_LARGE
 from logtally.service import RESPONSES
 from logtally.sources.scratch import materialize
 from logtally.sources.snapshots import Update
@@ -32,7 +33,8 @@ def start_responding(
         delivered = materialize(batch.select("request_id", "request_path").distinct())
         ids = F.col("request_id").between(*delivered.agg(F.min("request_id"), F.max("request_id")).first())
         validated = validate_requests(rows_not_in(delivered, update.read(RESPONSES).where(ids), ["request_id"]))
-        answered = precomputed.respond(validated, form, f"{folder}/parts").select("request_id", F.lit("ok"), "body")
+        status = F.when(F.isnull("body"), TOO_LARGE).otherwise("ok")
+        answered = precomputed.respond(validated, form).select("request_id", status, "body")
         refused = validated.where("status != 'ok'").select("request_id", "status", unanswered_body().alias("body"))
         update.append(RESPONSES, refused.union(answered))
 

@@ -42,12 +42,29 @@ def test_store_is_built_asked_and_maintained(spark, run, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "responses"))) == [(0, "ok", "{ count: 1 }\n")]
 
 
-@pytest.mark.parametrize("command", [["load"], ["load", "--strict"], ["watch"]], ids=" ".join)
+@pytest.mark.parametrize("command", [["load"], ["load", "--strict"], ["watch"], ["tail"]], ids=" ".join)
 def test_files_reach_a_hit_table(spark, run, tmp_path, command):
     run(*command, write_files(tmp_path / "logs", {"a.tsv": "2024-03-01\tu\n"}), tmp_path / "tables")
     assert rows(TableSet(spark, str(tmp_path / "tables")).read(HIT_TABLE), "file_name", "url") == [("a.tsv", "u")]
 
 
+def test_store_is_explored_and_its_responses_are_checked(spark, run, tmp_path):
+    logs = write_files(tmp_path / "logs", {"a.tsv": "2024-03-01\thot dog\n2024-03-01\thot dog\n2024-04-01\tdogma\n"})
+    store, sets, requests = tmp_path / "store", tmp_path / "sets", tmp_path / "requests"
+    run("ingest", logs, store)
+    assert "|second|2024-03-0100:00:00|2|1|0|2|hotdog|" in run("drill", store).replace(" ", "")
+    assert "|dog|2|3|hotdog|" in run("find", store, "dog", "cat").replace(" ", "")
+    run("add-sets", store, sets)
+    assert run("count-sets", sets, "[2024]", "[2024] EXCEPT [2024-04]") == "2\t[2024]\n1\t[2024] EXCEPT [2024-04]\n"
+    assert "malformed expression" in run("count-sets", sets, "[2024] XOR [2025]", status=1)
+
+    requests_of(spark, ["/count/2024"]).write.parquet(str(requests))
+    run("answer", store, requests, tmp_path / "parts", "--parts")
+    assert rows(spark.read.parquet(str(tmp_path / "parts"))) == [(0, "ok", 0, "{ count: 2 }\n")]
+    run("answer", store, requests, tmp_path / "responses", "--json")
+    assert "|ok|1|" in run("check", store, requests, tmp_path / "responses", tmp_path / "audit").replace(" ", "")
+
+
 def test_wrong_paths_are_reported_and_nothing_is_created(run, tmp_path):
     store = tmp_path / "typo"
     for command in (["count", store, "2024"], ["compact", store], ["expire", store, "2024"]):

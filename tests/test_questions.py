@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 import logtally
 from logtally.functions.responses import JSON
 from logtally.functions.times import DAY
-from logtally.operators.answers import rejected_requests, respond, validate_requests
+from logtally.operators.answers import rejected_requests, respond, respond_in_parts, validate_requests
 from logtally.operators.hits import hits_of, merge_periods
 from logtally.operators.periods import count_periods, popular_periods
 from logtally.operators.precomputed import PrecomputedLog, precompute_answers
 from logtally.operators.ranges import RangeScan
-from logtally.operators.rendering import BODY_BYTES, IN_PARTS, BodiesInParts
+from logtally.operators.rendering import BODY_BYTES, TOO_LARGE, BodiesTooLarge
 from logtally.plans import requests as request_plans
 from logtally.sources.scratch import materialize
 from tests.support import duck, frame, log_of, ranking, requests_of, rows, seconds, tuples
@@ -108,20 +108,22 @@ def test_bad_requests_get_a_status_and_do_not_stop_the_others(spark, log):
     assert rows(rejected_requests(validated), "request_id", "status") == statuses
 
 
-def test_list_too_large_for_one_value_is_written_whole_and_fails_no_other_request(spark, tmp_path, settings):
-    settings({BODY_BYTES: "60000"})
+def test_responses_have_one_form_at_every_size_and_a_huge_one_fails_no_other(spark, settings, either_route):
     urls = [f"url {number % 3000}" for number in range(4000)]
     log = log_of(spark, [(number * 7000, url) for number, url in enumerate(urls)])
     paths = [*(f"/popular/1970?size={size}" for size in (-1, 1200, 2)), "/count/1970", "/popular/1999?size=-1"]
-    validated = validate_requests(requests_of(spark, paths))
-    with pytest.warns(BodiesInParts):
-        responses = rows(respond(log, validated, JSON, str(tmp_path)), "request_id", "body")
-
+    validated = validate_requests(requests_of(spark, [*paths, "/count/", None]))
     entries = [{"query": url, "count": str(hits)} for url, hits in ranking(urls)]
-    pointer, *bodies = (json.loads(body) for _, body in responses)
-    assert bodies == [{"queries": entries[:1200]}, {"queries": entries[:2]}, {"count": 3000}, {"queries": []}]
-    parts = rows(spark.read.parquet(pointer[IN_PARTS]), "part_no", "text")
-    assert len(parts) > 1 and json.loads("".join(text for _, text in parts)) == {"queries": entries}
+    expected = [*({"queries": entries[:size]} for size in (None, 1200, 2)), {"count": 3000}, {"queries": []}]
+
+    settings({BODY_BYTES: "60000"})
+    parts = rows(respond_in_parts(log, validated, JSON), "request_id", "part_no", "text")
+    bodies = ["".join(text for request_id, _, text in parts if request_id == number) for number in range(len(paths))]
+    assert list(map(json.loads, bodies)) == expected
+    assert parts[5][:2] == (0, 5) and parts[-2:] == [(5, 0, ""), (6, 0, None)]
+    with pytest.warns(BodiesTooLarge):
+        responses = rows(respond(log, validated, JSON), "request_id", "status", "body")
+    assert responses[:5] == [(0, TOO_LARGE, None), *((number, "ok", bodies[number]) for number in range(1, 5))]
 
 
 def test_precomputed_requests_do_not_touch_the_log(spark, log):
