@@ -24,7 +24,6 @@ WINDOW_BYTES = 64
 MOST_LANGUAGES = 2000
 
 _WINDOWS_AT_ONCE = 512
-_EXCERPT_BYTES = 1024
 _BATCH_WINDOWS = 64
 _LEARNING_RATE = 0.03
 _HAS_LETTER = r"\p{L}"
@@ -43,10 +42,11 @@ def train_language_model(
     """Learn from ``text`` and ``lang``, leaving out rows with a null language or without a letter.
 
     The network is fitted on at most ``max_examples`` distinct texts, an equal number per language as
-    far as there are that many, and on 1 kB from a random place in each. The sample depends only on
-    the texts and their languages. With nothing to learn from, the model's one language is ``und``.
+    far as there are that many. The driver holds them whole and draws windows from anywhere in them. The
+    sample depends only on the texts and their languages. With nothing to learn from, as from an empty
+    table, the model's one language is ``und``.
     """
-    examples = _sample_excerpts(docs, max_examples, seed)
+    examples = _sample_texts(docs, max_examples, seed)
     rng = np.random.default_rng(seed)
     network = gru.random_network(max(len(examples), 1), n_units, rng)
     if len(examples) > 1:
@@ -59,7 +59,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``lang_pred``, ``score`` and ``probabilities``.
 
     ``probabilities`` has every language's, and so shows mixed texts; ``score`` is the largest. Ties go
-    to the first language by name. A null text or one without a letter is ``und`` with score 0.
+    to the first language by name. A null text or one without a letter is ``und`` with score 0. A very
+    long text is read whole, a few hundred windows at a time. An empty table gives no rows.
     """
 
     @F.arrow_udf("array<double>")
@@ -102,8 +103,8 @@ def _side_by_side(windows: Sequence[bytes]) -> np.ndarray:
     return symbols
 
 
-def _sample_excerpts(docs: DataFrame, max_examples: int, seed: int) -> dict[str, list[bytes]]:
-    """Excerpts by language, in the order of the languages' names."""
+def _sample_texts(docs: DataFrame, max_examples: int, seed: int) -> dict[str, list[bytes]]:
+    """Whole texts by language, in the order of the languages' names."""
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(_HAS_LETTER))
     labelled = labelled.withColumn("draw", uniform_hash(F.lit(seed), "text"))
     census = labelled.groupBy("lang").agg(F.approx_count_distinct("draw"), F.min("draw")).take(MOST_LANGUAGES + 1)
@@ -115,9 +116,8 @@ def _sample_excerpts(docs: DataFrame, max_examples: int, seed: int) -> dict[str,
     quota = max_examples // len(census)
     cutoffs = [max(quota / n_texts, lowest_draw) for _, n_texts, lowest_draw in census]
     cutoff = F.map_from_arrays(F.lit([row.lang for row in census]), F.lit(cutoffs))[F.col("lang")]
-    start = F.pmod(F.xxhash64("draw"), F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1)))
-    excerpt = F.substring(utf8(F.col("text")), start.cast("int") + 1, _EXCERPT_BYTES)
-    sample = labelled.where(F.col("draw") <= cutoff).select("lang", (F.col("draw") / cutoff).alias("turn"), excerpt)
+    turn = (F.col("draw") / cutoff).alias("turn")
+    sample = labelled.where(F.col("draw") <= cutoff).select("lang", turn, utf8(F.col("text")))
 
     examples: dict[str, list[bytes]] = {}
     for language, _, text in sorted(sample.distinct().collect()):

@@ -1,10 +1,18 @@
-"""The network's gradients against finite differences, and its accuracy on held-out documents."""
+"""The network against a plain one and finite differences, and its accuracy on held-out documents."""
+
+import zlib
 
 import numpy as np
 import pytest
 
 from logtally.llm import gru, queries
-from logtally.llm.language_id import identify_languages, train_language_model
+from logtally.llm.language_id import (
+    WINDOW_BYTES,
+    LanguageModel,
+    identify_languages,
+    pooled_probabilities,
+    train_language_model,
+)
 from tests.llm.support import Writer, docs_of, read_sample
 from tests.support import rows
 
@@ -16,6 +24,44 @@ def network():
     return gru.Network(*(4 * part.astype(float) for part in gru.random_network(3, 4, np.random.default_rng(0))))
 
 
+def plain_probabilities(network, text):
+    """One byte and one direction at a time, by the textbook equations."""
+    per_byte = []
+    for start in range(0, len(text), WINDOW_BYTES):
+        window = text[start : start + WINDOW_BYTES]
+        symbols, logits = [*window, *[gru.PADDING] * (WINDOW_BYTES - len(window))], 0
+        for direction, order in enumerate([1, -1]):
+            inputs, weights, output, bias = (part[direction] for part in network)
+            state, outputs = np.zeros(weights.shape[-1]), []
+            for symbol in symbols[::order]:
+                update, reset = (1 / (1 + np.exp(-inputs[gate, symbol] - state @ weights[gate])) for gate in (0, 1))
+                state = update * state + (1 - update) * np.tanh(inputs[2, symbol] + reset * (state @ weights[2]))
+                outputs.append(output @ state + bias[:, 0])
+            logits = logits + np.array(outputs[::order])
+        per_byte += [odds / odds.sum() for odds in np.exp(logits[: len(window)])]
+    return np.mean(per_byte, axis=0)
+
+
+def test_forward_pass_and_pooling_equal_a_plain_network(network):
+    texts = [b"a", "größer".encode(), bytes(range(WINDOW_BYTES)), Writer(3).text(50).encode()]
+    expected = np.array([plain_probabilities(network, text) for text in texts])
+    assert pooled_probabilities(network, texts, len(texts)) == pytest.approx(expected)
+
+
+def test_a_tie_goes_to_the_first_language(spark, network):
+    undecided = LanguageModel(["aa", "bb", "cc"], gru.Network(*map(np.zeros_like, network)))
+    assert rows(identify_languages(docs_of(spark, [(1, "word")]), undecided), "lang_pred") == [("aa",)]
+
+
+def test_training_draws_on_all_of_a_long_text(spark):
+    writer, alphabets = Writer(12), {"one": ["abc", "def", "ghi"], "two": ["jkl", "mno", "pqr"]}
+    training = [(None, " ".join(writer.text(900, some) for some in alphabets[lang]), lang) for lang in alphabets]
+    model = train_language_model(docs_of(spark, training, SCHEMA), n_steps=40)
+    docs = enumerate(writer.text(20, some) for some in alphabets["one"] + alphabets["two"])
+    found = identify_languages(docs_of(spark, docs), model).where("score > 0.9")
+    assert rows(found, "doc_id", "lang_pred") == list(enumerate(["one"] * 3 + ["two"] * 3))
+
+
 def test_backpropagation_equals_finite_differences(network):
     symbols, labels = np.array([[0, 1], [2, 1], [0, gru.PADDING], [1, gru.PADDING]]), np.array([2, 0])
     _, gradient = gru.loss_and_gradient(network, symbols, labels)
@@ -74,5 +120,5 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     truth = {doc["doc_id"]: doc["lang"] for doc in read_sample(sample_dir, "documents")}
     result = rows(queries.languages(spark, sample_dir))
     assert [row[0] for row in result] == sorted(truth)
-    assert all(0 <= row[3] <= 1 for row in result)
+    assert all(0 <= row[3] <= 1 and row[1] == (zlib.crc32(b"%d" % row[0]) % 5 == 0) for row in result)
     assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang, _ in result if held_out]) >= 0.97
