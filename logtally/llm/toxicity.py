@@ -48,33 +48,34 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    voters: Sequence[Voter] = GENERAL_VOTERS,
-    max_terms: int = 2000,
-    training_rows: int = 20_000,
+    docs: DataFrame, labels: DataFrame, voters: Sequence[Voter] = GENERAL_VOTERS, training_rows: int = 20_000
 ) -> ToxicityModel:
     """Learn from all ``docs`` (``doc_id``, ``text``) and the ``labels`` (``doc_id``, ``toxic``) of some, or none.
 
     The label model counts the votes on all rows. The lexicons are learned from a random sample of about
-    ``training_rows`` labelled texts and the classifier from as many texts of any kind; each gets at
-    most ``max_terms`` terms. Within those samples, copies and near copies of a text count once.
+    ``training_rows`` labelled texts and the classifier from as many texts of any kind; each keeps every
+    term that the evidence supports. Within those samples, copies and near copies of a text count once.
     Labels with a null id or value are ignored, and conflicting ones go by majority, with ties toxic.
+    From an empty table comes a model that rejects nothing.
     """
     with scratch_scope():
         opinions = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic")).dropna()
         known = materialize(opinions.groupBy("doc_id").agg(F.round(F.avg("toxic")).alias("known")))
-        texts = join_lookup(docs.select("doc_id", utf8(F.col("text")).alias("text")), known, ["doc_id"], "left")
+        texts = docs.select("doc_id", utf8(F.col("text")).alias("text"))
 
-        labelled = texts.dropna(subset="known").where(uniform_hash("text") * measure(known).rows < training_rows)
-        voters = [*voters, *_learn_lexicons(_examples(labelled, F.col("known")), max_terms)]
+        def with_labels(rows: DataFrame, how: str = "left") -> DataFrame:
+            """Only samples and votes are joined, so that many labels never make the corpus shuffle."""
+            return join_lookup(rows, known, ["doc_id"], how)
+
+        labelled = with_labels(texts.where(uniform_hash("text") * measure(known).rows < training_rows), "inner")
+        voters = [*voters, *_learn_lexicons(_examples(labelled, F.col("known")))]
         if len(voters) > MOST_VOTERS:
             raise ValueError(f"there can be at most {MOST_VOTERS} voters, the learned ones included")
-        label_model, n_docs = _fit_votes(texts, voters)
+        label_model, n_docs = _fit_votes(with_labels(texts.select("doc_id", _ballot(voters))), len(voters))
 
-        sample = texts.where(uniform_hash("text") * n_docs < training_rows)
+        sample = with_labels(texts.where(uniform_hash("text") * n_docs < training_rows))
         examples = _examples(sample, F.coalesce("known", _posterior(voters, label_model)))
-        return ToxicityModel(*_fit_classifier(examples, max_terms), voters, label_model)
+        return ToxicityModel(*_fit_classifier(examples), voters, label_model)
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
@@ -90,7 +91,10 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``score``, and ``predicted``, which is 1 from the threshold up."""
+    """One row per row of ``docs``: ``doc_id``, ``score``, and ``predicted``, which is 1 from the threshold up.
+
+    A very long text is read whole, block by block. Repeated rows score alike, and an empty table gives no rows.
+    """
     scored = docs.select("doc_id", toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
@@ -122,8 +126,8 @@ def _examples(texts: DataFrame, belief: Column) -> DataFrame:
     return materialize_columns(families.agg(F.min(F.struct("text", "toxic")).alias("first")).select("first.*"))
 
 
-def _telling_terms(examples: DataFrame, min_lift: float, max_terms: int) -> dict[str, float]:
-    """The terms that best mark toxic examples, with the evidence for each.
+def _telling_terms(examples: DataFrame, min_lift: float) -> dict[str, float]:
+    """The terms that mark toxic examples, with the evidence for each, strongest first.
 
     The toxic share of a term's texts must lie at least ``min_lift`` of the way from the base rate to 1.
     Evidence is the log-likelihood ratio of that share to the base rate, less the logarithm of the
@@ -144,16 +148,16 @@ def _telling_terms(examples: DataFrame, min_lift: float, max_terms: int) -> dict
     surprise = share * F.log(share / base_rate) + clean_part
     telling = counts.where((F.col("n") > 1) & (share >= base_rate + min_lift * (1 - base_rate)))
     weighed = telling.select("term", (F.col("n") * surprise - math.log(n_examples)).alias("evidence"))
-    best = weighed.where("evidence > 0").orderBy(F.desc("evidence"), "term").limit(max_terms)
-    return dict(materialize(best).collect())
+    supported = weighed.where("evidence > 0").collect()  # a small part of the terms of a bounded sample
+    return dict(sorted(supported, key=lambda row: (-row.evidence, row.term)))
 
 
-def _learn_lexicons(labelled: DataFrame, max_terms: int) -> list[Voter]:
+def _learn_lexicons(labelled: DataFrame) -> list[Voter]:
     """Deal telling terms into several voters, so that the label model can see them agree.
 
     Words and stems are kept apart, and so are terms that chance could explain.
     """
-    evidence = _telling_terms(labelled, 0.8, max_terms)
+    evidence = _telling_terms(labelled, 0.8)
     voters = []
     for kind, are_stems in (("words", False), ("stems", True)):
         of_kind = [term for term in evidence if term.endswith(STEM_MARK) == are_stems]
@@ -164,17 +168,22 @@ def _learn_lexicons(labelled: DataFrame, max_terms: int) -> list[Voter]:
     return [voter for voter in voters if voter.terms]
 
 
-def _fit_votes(texts: DataFrame, voters: list[Voter]) -> tuple[LabelModel, int]:
-    """The label model for the votes on all texts, and the number of texts."""
-    bits = np.arange(len(voters))
+def _ballot(voters: list[Voter]) -> Column:
+    """The votes on a text, one bit per voter."""
 
     @F.arrow_udf("bigint")
-    def ballot(values: pa.Array) -> pa.Array:
-        return pa.array(cast_votes(voters, values) @ (1 << bits))
+    def ballot(texts: pa.Array) -> pa.Array:
+        return pa.array(cast_votes(voters, texts) @ (1 << np.arange(len(voters))))
+
+    return ballot("text").alias("ballot")
+
 
-    tally = texts.groupBy(ballot("text"), F.coalesce("known", F.lit(-1))).count()
+def _fit_votes(voted: DataFrame, n_voters: int) -> tuple[LabelModel, int]:
+    """The label model for the ballots of all texts, and the number of texts."""
+    tally = voted.groupBy("ballot", F.coalesce("known", F.lit(-1))).count()
     ballots, known, counts = np.array(sorted(tally.collect()), np.int64).reshape(-1, 3).T
-    return fit_label_model(ballots[:, None] >> bits & 1, counts, np.where(known < 0, np.nan, known)), int(counts.sum())
+    votes = ballots[:, None] >> np.arange(n_voters) & 1
+    return fit_label_model(votes, counts, np.where(known < 0, np.nan, known)), int(counts.sum())
 
 
 def _posterior(voters: list[Voter], label_model: LabelModel) -> Column:
@@ -185,9 +194,9 @@ def _posterior(voters: list[Voter], label_model: LabelModel) -> Column:
     return posterior("text")
 
 
-def _fit_classifier(examples: DataFrame, max_terms: int) -> tuple[dict[str, float], float]:
+def _fit_classifier(examples: DataFrame) -> tuple[dict[str, float], float]:
     """Term weights and intercept. Examples with the same telling terms are added up before they are collected."""
-    terms = list(_telling_terms(examples, 0.5, max_terms))
+    terms = list(_telling_terms(examples, 0.5))
     numbers, telling = {term: number for number, term in enumerate(terms)}, frozenset(terms)
 
     @F.arrow_udf("array<int>")

@@ -1,14 +1,20 @@
 """The label model on simulated voters, and the classifier on held-out documents. The abuse is made up."""
 
+import math
 import os
+import re
+import zlib
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from logtally.llm import queries
 from logtally.llm.label_model import fit_label_model
 from logtally.llm.logistic import fit_logistic, sigmoid
 from logtally.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
+from logtally.llm.voters import GENERAL_VOTERS, cast_votes
 from tests.llm.support import Writer, docs_of, read_sample
 from tests.support import rows
 
@@ -65,6 +71,51 @@ def test_labels_teach_another_language_despite_odd_rows(spark, either_route):
     assert [row[0] for row in rows(kept, "doc_id")] == sorted([1, 500, 501, *(n for n in range(400) if n % 5)])
 
 
+def has_term(text, term):
+    words = re.findall(r"\w+", text.lower())
+    return any(word.startswith(term[:-1]) for word in words) if term.endswith("*") else term in words
+
+
+def test_votes_equal_a_plain_search():
+    texts = ["", "an Idiot, and SCUM", "idiotic", "just shut up", "GET OUT NOW! b*tch", "i will hurt you, ugly fool"]
+    expected = [
+        [any(has_term(text, term) for term in terms) or bool(pattern and re.search(pattern, text)) for text in texts]
+        for _, terms, pattern in GENERAL_VOTERS
+    ]
+    assert cast_votes(GENERAL_VOTERS, pa.array(texts, pa.binary())).T.tolist() == expected
+
+
+def test_posterior_equals_bayes_rule():
+    votes = np.array(list(product([0, 1], repeat=4)))
+    counts = 1 + 500 * (votes[:, 0] == votes[:, 1]) * (1 + votes[:, 2] * votes[:, 3])
+    model = fit_label_model(votes, counts, votes[:, 3].astype(float))
+
+    def joint(row, label):
+        given = (row[parent] if parent >= 0 else 0 for parent in model.parents)
+        likelihood = math.prod(model.chances[voter, label, vote, row[voter]] for voter, vote in enumerate(given))
+        return likelihood * (model.prior if label else 1 - model.prior)
+
+    assert max(model.parents) >= 0 and sum(joint(row, 0) + joint(row, 1) for row in votes) == pytest.approx(1)
+    assert model.posterior(votes) == pytest.approx([joint(row, 1) / (joint(row, 0) + joint(row, 1)) for row in votes])
+
+
+def test_thousands_of_telling_terms_are_all_kept_and_scores_equal_a_plain_sum(spark):
+    writer = Writer(19)
+    abuse, vocabulary = writer.words(1100, "qrstuvwxyz"), writer.words(50)
+    toxic = [" ".join(writer.sample(abuse[number % 22 :: 22], 50)) for number in range(110)]
+    docs = list(enumerate(toxic + [" ".join(writer.choices(vocabulary, k=5)) for _ in range(900)]))
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id, _ in docs]
+    model = train_toxicity_model(docs_of(spark, docs), docs_of(spark, labels, LABELS))
+    learned = set().union(*(voter.terms for voter in model.voters))
+    assert learned >= set(abuse) and len(learned) > 2500
+
+    some = docs[100:120]
+    sums = [sum(weight for term, weight in model.weights.items() if has_term(text, term)) for _, text in some]
+    scores = [score for _, score in rows(score_toxicity(docs_of(spark, some), model), "doc_id", "score")]
+    assert scores == pytest.approx([1 / (1 + math.exp(-model.intercept - total)) for total in sums])
+    assert min(scores[:10]) > 0.5 > max(scores[10:])
+
+
 def test_nothing_to_learn_from_rejects_nothing(spark):
     model = train_toxicity_model(docs_of(spark, []), docs_of(spark, [], LABELS))
     assert rows(score_toxicity(docs_of(spark, []), model)) == []
@@ -78,5 +129,6 @@ def test_held_out_accuracy_on_the_larger_sample_corpus(spark):
     result = rows(queries.toxicity_scores(spark, corpus_dir))
     assert len(result) == len(read_sample(corpus_dir, "documents"))
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for *_, score, predicted in result)
+    assert all(held_out == (zlib.crc32(b"%d" % doc_id) % 5 == 0) for doc_id, held_out, *_ in result)
     actual, predicted = np.array([(truth[row[0]], row[3]) for row in result if row[1] and row[0] in truth]).T
     assert 2 * (actual & predicted).sum() / (actual.sum() + predicted.sum()) >= 0.85
