@@ -9,14 +9,16 @@
 A corpus has dozens of windows per word. So before step 1, windows are skipped if they hold so many
 shingles unknown to the whole benchmark that they would fail step 3 with any item. That loses no match.
 
-An item with fewer words than a shingle is one shingle as a whole. Only an equal window is similar to
-that, so it is looked up directly.
+An item with fewer words than a shingle is one shingle as a whole. Such items take the same three steps,
+with shingles of their own width.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+import warnings
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,15 +27,20 @@ from pyspark.sql import functions as F
 from logtally.functions.columns import bind, long_array
 from logtally.llm.corpus import document_key, keyed_rows
 from logtally.llm.simhash import bit_ranges, signed
-from logtally.llm.text import plain_words, stretches
+from logtally.llm.text import stretches
 from logtally.operators.joins import is_small, join_lookup, rows_maybe_matching, shuffle_partitions
 from logtally.sources.scratch import materialize, materialize_columns
+from logtally.sources.sizes import measure
 
 REGION_SHINGLES = 2000
 
 _ROUNDING = 1e-9
 _REGION = ["key", "offset"]
 
+# The letters of Thai, Lao, Japanese and Chinese. These scripts put no space between words, so each letter is one.
+_UNSPACED = r"\u0E01-\u0E3A\u0E40-\u0E4E\u0E81-\u0ECD\u3041-\u3096\u30A1-\u30FA\u3400-\u4DBF\u4E00-\u9FFF"
+_WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[\x00-\u0E00[^{_UNSPACED}]]]+|[{_UNSPACED}]"
+
 # Votes for a fingerprint's bits are counted two to a bigint: those for bit b low, those for bit b + 32 high.
 _VOTE_PAIRS = [f"shiftrightunsigned(shingle, {bit}) & {1 << 32 | 1}L" for bit in reversed(range(32))]
 
@@ -45,12 +52,18 @@ class Matching:
     ``radius`` is the largest bit distance of a candidate. The default lets through about 99% of the
     windows right at the default ``min_similarity``, more above it, and every verbatim copy.
     ``n_blocks`` trades the size of the index against the number of candidates and changes no result.
+
+    An item shorter than a shingle, such as the answer "A.", may just be *everyday* text. It is taken as
+    that if over ``everyday_docs`` documents hold it, and over ``everyday_share`` of all. Its matches are
+    then still reported, with a warning, but contaminate nothing. With a share of 1, every match counts.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 17
     n_blocks: int = 6
+    everyday_docs: int = 20
+    everyday_share: float = 0.001
 
     @property
     def least_overlap(self) -> float:
@@ -58,6 +71,15 @@ class Matching:
         return self.min_similarity / (1 + self.min_similarity) - _ROUNDING
 
 
+# Also finds items in which a word was changed, at several times the cost. One word breaks five shingles of five
+# words, which puts most items of under 50 words below the default similarity.
+EDIT_TOLERANT = Matching(shingle_words=3, min_similarity=0.6, radius=23, n_blocks=8)
+
+
+class EverydayItems(UserWarning):
+    """Some very short benchmark items are in so many documents that they do not count as leaks."""
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``) on the ``benchmark`` items (``item_id``, ``text``) in it.
 
@@ -69,53 +91,48 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     An item with fewer words than one shingle matches where all its words stand in a row, with
     similarity 1. Null texts and texts without words match nothing, be they documents or items.
     Repeated documents stay repeated, repeated items count once, and null ids are reported as null.
+    A very long text is searched whole, with all its words in one task's memory. No documents give no
+    rows, and no items no leaks.
     """
     leak = F.struct("similarity", "item_id", "first_word", "n_words")
-    leaks = F.sort_array(F.collect_list(leak), asc=False).alias("leaks")
-    found = materialize(_best_windows(docs, benchmark, matching).groupBy("key").agg(leaks))
-    return join_lookup(docs.select(document_key(), "doc_id"), found, ["key"], "left").select(
-        "doc_id", F.col("leaks").isNotNull().alias("contaminated"), F.coalesce("leaks", F.array()).alias("leaks")
-    )
+    findings = F.bool_or(~F.col("is_everyday")).alias("contaminated"), F.sort_array(F.collect_list(leak), asc=False)
+    found = _best_windows(docs, benchmark, matching).groupBy("key").agg(*findings).toDF("key", "contaminated", "leaks")
+    judged = join_lookup(docs.select(document_key(), "doc_id"), materialize(found), ["key"], "left").fillna(False)
+    return judged.select("doc_id", "contaminated", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which :func:`find_leaks` finds nothing."""
-    found = materialize(_best_windows(docs, benchmark, matching).select("key"))
+    """The rows of ``docs``, with all their columns, that :func:`find_leaks` does not find contaminated."""
+    found = materialize(_best_windows(docs, benchmark, matching).where("NOT is_everyday").select("key"))
     return join_lookup(keyed_rows(docs), found, ["key"], "left_anti").select("row.*")
 
 
-def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Per document ``key`` and ``item_id``, the most similar window if that is similar enough."""
-    windows = _similar_windows(docs, benchmark, matching).unionByName(_short_item_windows(docs, benchmark, matching))
-    best = windows.groupBy("key", "item_id").agg(F.max("window").alias("best")).select("key", "item_id", "best.*")
-    return best.withColumn("first_word", -F.col("earliness"))
+def leaked_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
+    """Each ``item_id`` that is found: in how many distinct documents, ``n_docs``, and whether it ``is_everyday``."""
+    return _best_windows(docs, benchmark, matching).groupBy("item_id", "is_everyday").agg(F.count("*").alias("n_docs"))
 
 
-def _short_item_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``window`` that equals an item of fewer words than a shingle, with its ``key`` and ``item_id``."""
-    items = benchmark.select("item_id", plain_words(F.col("text")).alias("words"))
-    items = items.select("item_id", F.size("words").alias("n_words"), F.array_join("words", " ").alias("phrase"))
-    items = materialize(items.where(F.col("n_words").between(1, matching.shingle_words - 1)).distinct())
-    widths = [row.n_words for row in items.select("n_words").distinct().collect()]
-
-    def phrases(words: Column) -> Column:
-        def of_width(width: Column) -> Column:
-            def phrase(_: Column, first: Column) -> Column:
-                text = F.array_join(F.slice(words, first + 1, width), " ")
-                return F.struct((-first).alias("earliness"), text.alias("phrase"))
-
-            return F.transform(F.slice(words, width, F.size(words)), phrase)
-
-        return F.flatten(F.transform(long_array(widths).cast("array<int>"), of_width))
-
-    searched = docs.where(F.lit(bool(widths)))  # without short items, the documents are not read again
-    placed = searched.select(document_key(), F.inline(bind(plain_words(F.col("text")), phrases)))
-    window = F.struct(F.lit(1.0).alias("similarity"), "earliness", "n_words")
-    return join_lookup(placed, items, ["phrase"]).select("key", "item_id", window.alias("window"))
+def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Per document ``key`` and ``item_id``, the most similar window if that is similar enough, and ``is_everyday``."""
+    width = F.least(F.size(_words(F.col("text"))), F.lit(matching.shingle_words))
+    widths = sorted(n for (n,) in benchmark.select(width).distinct().collect() if n) or [matching.shingle_words]
+    searches = (_similar_windows(docs, benchmark.where(width == n), replace(matching, shingle_words=n)) for n in widths)
+    best = reduce(DataFrame.union, searches).groupBy("key", "item_id").agg(F.max("window").alias("best"))
+    best = best.select("key", "item_id", "best.*").withColumn("first_word", -F.col("earliness"))
+    if widths == [matching.shingle_words]:
+        return best.withColumn("is_everyday", F.lit(False))
+
+    best = materialize(best.withColumn("item", F.struct("item_id", F.col("n_words") < matching.shingle_words)))
+    most_docs = max(matching.everyday_docs, matching.everyday_share * docs.count())
+    short = best.where(F.col("n_words") < matching.shingle_words).groupBy("item").count()
+    everyday = materialize(short.where(F.col("count") > most_docs))
+    if n_items := measure(everyday).rows:
+        warnings.warn(f"{n_items} short items are everyday text; leaked_items lists them", EverydayItems, stacklevel=3)
+    return join_lookup(best, everyday, ["item"], "left").withColumn("is_everyday", F.isnotnull("count"))
 
 
 def _similar_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``window`` that is similar enough to an item with whole shingles, with its ``key`` and ``item_id``."""
+    """Each ``window`` that is similar enough to an item, with its ``key`` and ``item_id``."""
     items = materialize(_fingerprint_items(benchmark, matching))
     sizes = sorted(row.size for row in items.select("size").distinct().collect())  # fewer than the longest item's words
     regions = materialize_columns(_suspect_regions(docs, items, sizes or [1], matching))
@@ -138,6 +155,10 @@ def _similar_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching)
     return pairs.select("key", "item_id", F.explode(verified).alias("window"))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+
+
 def _shingles(text: Column, width: int) -> Column:
     """The hash of every run of ``width`` words, in order."""
 
@@ -145,7 +166,7 @@ def _shingles(text: Column, width: int) -> Column:
         last_words = F.slice(words, width, F.size(words))
         return F.transform(last_words, lambda _, first: F.xxhash64(*(words[first + step] for step in range(width))))
 
-    return bind(plain_words(text), hash_runs)
+    return bind(_words(text), hash_runs)
 
 
 def _numbered_repeats(shingles: Column) -> Column:

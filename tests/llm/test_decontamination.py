@@ -2,13 +2,21 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from functools import reduce
 
 import pytest
 from xxhash import xxh64_intdigest
 
 from logtally.llm import queries
-from logtally.llm.decontamination import Matching, drop_contaminated, find_leaks
+from logtally.llm.decontamination import (
+    EDIT_TOLERANT,
+    EverydayItems,
+    Matching,
+    drop_contaminated,
+    find_leaks,
+    leaked_items,
+)
 from tests.llm.support import Writer, docs_of, in_order, read_sample
 from tests.support import rows
 
@@ -30,9 +38,9 @@ def plain_simhash(shingles):
 
 
 def brute_force(docs, items, matching):
-    leaks, sized = [], [(item_id, item, min(len(words_of(item)), 5)) for item_id, item in items if words_of(item)]
+    leaks, sized = [], [(item_id, item, min(len(words_of(item)), matching.shingle_words)) for item_id, item in items]
     for doc_id, text in docs:
-        for item_id, width, wanted in {(item_id, n, tuple(shingles_of(item, n))) for item_id, item, n in sized}:
+        for item_id, width, wanted in {(item_id, n, tuple(shingles_of(item, n))) for item_id, item, n in sized if n}:
             shingles = shingles_of(text, width)
             length, matches = min(len(wanted), len(shingles)), []
             for start in range(len(shingles) - length + 1):
@@ -93,7 +101,7 @@ def test_items_shorter_than_a_shingle_match_as_a_whole(spark):
     items = [(1, "Zorblat"), (2, "Who painted blue herons?"), (3, "天是蓝的，草是绿的。为什么？"), (4, "?!")]
     docs = [(1, "zorblat"), (2, "So WHO painted blue herons, who painted blue herons"), (3, f"问：{items[2][1]}")]
     docs += [(4, "who painted blue zorblats?!"), (5, "blue herons who painted"), (6, ""), (7, None)]
-    assert leaks_of(spark, docs, items, Matching()) == [(1, 1.0, 1, 0, 1), (2, 1.0, 2, 1, 4), (3, 1.0, 3, 1, 3)]
+    assert leaks_of(spark, docs, items, Matching()) == [(1, 1.0, 1, 0, 1), (2, 1.0, 2, 1, 4), (3, 1.0, 3, 1, 11)]
     kept = drop_contaminated(docs_of(spark, docs), docs_of(spark, items, ITEMS))
     assert rows(kept, "doc_id") == [(4,), (5,), (6,), (7,)]
 
@@ -110,3 +118,34 @@ def test_sample_corpus_is_flagged_where_it_quotes_an_item(spark, sample_dir):
     flagged = {doc_id for (doc_id,) in rows(queries.benchmark_leaks(spark, sample_dir).where("contaminated"), "doc_id")}
     assert flagged >= {doc_id for doc_id in docs if coverage[doc_id] == 1} != set()
     assert all(coverage[doc_id] >= 0.8 for doc_id in flagged)
+
+
+def test_an_unspaced_item_is_found_inside_a_sentence(spark):
+    # The sentences are made up for the test.
+    docs = [(1, "他说天是蓝的草是绿的然后走了"), (2, "他说天是灰的草是黄的"), (3, "abc天是蓝的草是绿的")]
+    assert leaks_of(spark, docs, [(7, "天是蓝的草是绿的")], Matching()) == [(1, 1.0, 7, 2, 8), (3, 1.0, 7, 1, 8)]
+
+
+def test_an_everyday_item_is_reported_but_removes_documents_only_if_asked_to(spark):
+    writer = Writer(7)
+    item = writer.text(12)
+    texts = [f"{writer.text(9)} a {writer.text(9)}" for _ in range(30)] + [f"a {n} {item}" for n in range(30)]
+    docs = docs_of(spark, enumerate([*texts, "the zorblat", "clean"]))
+    items = docs_of(spark, [(None, "A."), (2, item), (3, "Zorblat")], ITEMS)
+    with pytest.warns(EverydayItems):
+        assert rows(leaked_items(docs, items)) == [(None, True, 60), (2, False, 30), (3, False, 1)]
+        assert rows(drop_contaminated(docs, items), "doc_id") == list(zip([*range(30), 61]))
+    assert rows(drop_contaminated(docs, items, Matching(everyday_share=1)), "doc_id") == [(61,)]
+
+
+def test_recall_on_items_with_a_changed_word(spark, sample_dir):
+    writer, docs = Writer(8), []
+    items = [(item["item_id"], item["text"]) for item in read_sample(sample_dir, "benchmark")]
+    for item_id, words in ((item_id, words_of(text)) for item_id, text in items):
+        words[len(words) // 2] = "changed"
+        docs.append((item_id, " ".join([*writer.words(20), *words, *writer.words(20)])))
+    without_radius = replace(EDIT_TOLERANT, radius=64)
+    expected = {leak[0] for doc, item in zip(docs, items) for leak in brute_force([doc], [item], without_radius)}
+    clean = [(-number, writer.text(80)) for number in range(1, 30)]
+    found = {leak[0] for leak in leaks_of(spark, docs + clean, items, EDIT_TOLERANT)}
+    assert found <= expected and len(found) >= 0.95 * len(items)
