@@ -15,7 +15,8 @@ source, nor a common term, nor a language with very many sources ends up in one
 
 from __future__ import annotations
 
-import string
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import int_div
+from logtally.llm.text import each_value, utf8
 from logtally.llm.tiles import TILE, sides_of, with_tiles
 from logtally.operators.joins import join_lookup, shuffle_partitions
 from logtally.operators.ranking import top_per_group
@@ -35,10 +37,12 @@ PSEUDO_COUNT = 5
 SCALE = 10**9
 BLOCK_SOURCES = 512
 BLOCK_POSTINGS = 250_000
+PORTION_BYTES = 4 * 2**20
 
 _GROUP = ["lang", "source"]
 _TASK = ["lang", "shard", *TILE]
-_TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# By byte: A-Z lower-cased, and a space for every other ASCII character that is no letter.
+_TERM_BYTES = bytes(byte if byte > 0x7F or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
 
 class Profiles(NamedTuple):
@@ -59,11 +63,12 @@ def profile_sources(docs: DataFrame, min_docs: int = MIN_DOCS, pseudo_count: int
     that at least ``min_docs`` of its rows hold. Where those occur N times in all, one that occurs
     ``count`` times has the share ``1 + floor(SCALE * (count + pseudo_count) / (N + pseudo_count * V))``.
 
-    Nulls read as empty strings, and repeated rows count again. A group without terms has only its
-    baseline, which is 0 if its language keeps no term. A very long text holds all its terms in memory
-    at once. An empty table has no groups.
+    Nulls read as empty strings, invalid UTF-8 as replacement characters, and repeated rows count again.
+    A group without terms has only its baseline, which is 0 if its language keeps no term. A very long
+    text is counted whole, in about ten times its size in memory. An empty table has no groups.
     """
-    named = docs.select("text", *(F.coalesce(name, F.lit("")).alias(name) for name in _GROUP))
+    names = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in _GROUP)
+    named = docs.select(utf8(F.make_valid_utf8("text")).alias("text"), *names)
     counts = materialize_columns(_kept_counts(named, min_docs))
 
     no_postings = named.select(*_GROUP, F.lit(0).alias("count"), F.lit(False).alias("is_first"))
@@ -101,11 +106,13 @@ def source_distances(
 ) -> DataFrame:
     """Each group's ``distance`` to every ``peer``, another source of its language, up to about ``2 * SCALE``.
 
-    ``rank`` counts from 1, the furthest peer first and ties by UTF-8 bytes. A task gets two blocks of about
-    ``block_sources`` sources and ``block_postings`` postings each; these sizes change no result.
+    ``rank`` counts from 1, the furthest peer first and ties by UTF-8 bytes. A task gets two blocks of up
+    to about ``block_sources`` sources and ``block_postings`` postings each; these sizes change no result.
     """
     n_blocks = F.ceil(F.col("n_sources") / block_sources)
-    n_shards = F.greatest(F.ceil(F.col("n_postings") / n_blocks / block_postings), F.lit(1))
+    # Each shard reports on every pair of sources, so shards beyond those needed must have more postings than that.
+    worthwhile = F.least(F.expr("n_postings div (n_sources * n_sources)"), F.lit(shuffle_partitions(profiles.groups)))
+    n_shards = F.greatest(F.ceil(F.col("n_postings") / n_blocks / block_postings), worthwhile, F.lit(1))
     groups = profiles.groups.withColumns({"n_blocks": n_blocks, "n_shards": n_shards})
     layouts = materialize(groups.select("lang", "n_blocks", "n_shards").distinct())
     postings = join_lookup(profiles.postings, layouts, ["lang"]).select(
@@ -134,19 +141,34 @@ def telling_terms(profiles: Profiles, size: int) -> DataFrame:
     return top.select(*above.columns, (F.col("rank_no") + 1).cast("int").alias("rank"))
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per group and term, its ``count`` and ``n_docs`` in each portion of the texts."""
+    for batch in batches:
+        portion_numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // PORTION_BYTES
+        for first, after in pairwise([0, *np.flatnonzero(np.diff(portion_numbers)) + 1, len(batch)]):
+            docs, first_rows = batch[first:after], {}
+            names = zip(*(docs[name].to_pylist() for name in _GROUP))
+            groups = np.array([first_rows.setdefault(group, row) for row, group in enumerate(names)], np.int64)
+            spaced = pa.array([text.translate(_TERM_BYTES) for text in each_value(docs["text"])], pa.binary())
+            terms = pc.ascii_split_whitespace(spaced.view(pa.string()))
+            coded, doc_numbers = terms.values.dictionary_encode(), terms.value_parent_indices().to_numpy()
+
+            # A term's number and a document's are packed into one key, and then the term's and its group's.
+            occurrences = coded.indices.to_numpy().astype(np.int64) * len(docs) + doc_numbers
+            in_docs, counts = np.unique(occurrences, return_counts=True)
+            term_numbers, doc_numbers = np.divmod(in_docs, len(docs))
+            postings = pa.table({"key": term_numbers * len(docs) + groups[doc_numbers], "n": counts})
+            sums = postings.group_by("key", use_threads=False).aggregate([("n", "sum"), ("n", "count")])
+            term_numbers, rows = np.divmod(sums["key"].to_numpy(), len(docs))
+            columns = {"term": coded.dictionary.take(term_numbers), "count": sums["n_sum"], "n_docs": sums["n_count"]}
+            yield from pa.table({**{name: docs[name].take(rows) for name in _GROUP}, **columns}).to_batches()
+
+
 def _kept_counts(named: DataFrame, min_docs: int) -> DataFrame:
     """Per group and kept ``term``, its ``count`` and ``lang_count``. One row of each term ``is_first``."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    listed = named.select(*_GROUP, F.regexp_extract_all(lowered, F.lit(_TERM), 0).alias("terms"))
-    # The distinct terms follow all terms, so that one pass counts both occurrences and documents.
-    entries = F.posexplode(F.concat("terms", F.array_distinct("terms"))).alias("place", "term")
-    is_occurrence = F.col("place") < F.col("n_occurrences")
-    counts = (
-        listed.withColumn("n_occurrences", F.size("terms"))
-        .select(*_GROUP, "n_occurrences", entries)
-        .groupBy(*_GROUP, "term")
-        .agg(F.count_if(is_occurrence).alias("count"), F.count_if(~is_occurrence).alias("n_docs"))
-    )
+    parts = named.mapInArrow(_count_terms, "lang string, source string, term string, count bigint, n_docs bigint")
+    sums = (F.sum(name).alias(name) for name in ("count", "n_docs"))
+    counts = parts.where("term != ''").groupBy(*_GROUP, "term").agg(*sums)
     of_term = Window.partitionBy("lang", "term")
     totals = {
         "lang_count": F.sum("count").over(of_term),
