@@ -1,51 +1,28 @@
-"""Deleting runs of lines that have occurred before, found by winnowing. DataFrame functions only.
+"""Deleting lines and passages that have occurred before. DataFrame functions only.
 
-A *window* is the shortest run of lines, from some line on, that is long enough to count as a repeat.
-The smallest line hash of each window is selected as a fingerprint (Schleimer, Wilkerson and Aiken,
-2003). A repeated run holds a whole window, so all its occurrences are sure to share a fingerprint.
-
-Positions that share a fingerprint are never paired with each other, since a common line would make
-that quadratic. Each is extended backwards and forwards over the lines around it, and positions that
-extend alike are joined to the earliest of them. Overlapping matches then merge into maximal runs.
+Repeats are found by winnowing over the hashes of lines, and likewise of clauses and words (see
+:mod:`logtally.llm.winnowing`). All are sought in the original texts, so deleting one never hides
+another. Their ranges are then united, and each text is cut once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtally.functions.columns import bind, with_columns_once
+from logtally.functions.columns import bind
 from logtally.llm.corpus import document_key
-from logtally.llm.text import stretches
-from logtally.llm.word_repeats import MARKED_GAP, count_marked, drop_marked, mark_words, repeated_words
+from logtally.llm.winnowing import WHITE_SPACE, Rule, as_range, later_runs, united
 from logtally.operators.joins import join_lookup
-from logtally.sources.scratch import materialize, materialize_columns
 
 MIN_LINES = 3
 MIN_WRAPPED_LINES = 16
 MIN_CHARS = 200
 MIN_WORDS = 51
 
-# The punctuation that ends a clause. East Asian marks take no space, and their range is tested first for speed.
-_CLAUSE_ENDS = ("[.,;:!?] ", "[、-？](?<=[。、，！？])")
-# A code point that Unicode reserves for a program's internal use.
-_WRAP_MARK = "\ufdd0"
-_WHITE_SPACE = " \t\n\v\f\r"
-_TELLING_BYTES = 24
-_WORKINGS = ("key", "uncut", "removed")
-
-
-class _Rule(NamedTuple):
-    """How a text is cut into lines, what joins them again, and when a run of them is long enough."""
-
-    cut: Callable[[Column], Column]
-    joint: str
-    min_lines: int
-    min_chars: int
-    boilerplate_docs: int | None = None
+# The punctuation that ends a clause if a space follows, and the East Asian marks that need none.
+_CLAUSE_ENDS = ".,;:!?"
+_UNSPACED_ENDS = "。、，！？"
 
 
 def remove_repeated_runs(
@@ -55,7 +32,7 @@ def remove_repeated_runs(
 
     Earlier means in a document with a smaller ``doc_id``, null last, or further up in the same one;
     so the first occurrence of any line always stays. Lines end at line feeds and are compared by
-    hashes, without the white space around them. Blank lines neither count nor interrupt a run, and
+    64-bit hashes, without the white space around them. Blank lines neither count nor interrupt a run, and
     go only from inside one. If ``boilerplate_docs`` is given, a line that so many documents hold is a
     run by itself, however short.
 
@@ -63,9 +40,11 @@ def remove_repeated_runs(
     the original ``n_lines``, ``removed_lines``, and ``removed_runs`` with each run's ``first`` and
     ``last`` line number from 0 and its ``n`` lines. A null text stays null with 0 lines, and a text
     that loses all lines becomes empty. Rows with the same id and text are one document and get the
-    same result; different texts under one id are ordered by their hash.
+    same result; different texts under one id are ordered by their hash. A very long text is searched
+    whole, with all its hashes in one task's memory. An empty table gives no rows.
     """
-    return _without_whole_lines(docs, min_lines, min_chars, boilerplate_docs).drop("n_chars", *_WORKINGS)
+    lines = Rule("lines", "\n", {}, min_lines, min_chars, boilerplate_docs)
+    return _without_repeats(docs, lines).drop("removed_passages", "removed_chars")
 
 
 def remove_repeated_passages(
@@ -79,199 +58,105 @@ def remove_repeated_passages(
     """:func:`remove_repeated_runs`, and also delete repeated passages that start or end within a line.
 
     Web text has whole paragraphs on one line, which hides a passage pasted into them. Every run of
-    ``min_words`` words that also starts earlier goes, from its first shared word to its last. Such
-    runs are sought in the original texts, so deleted lines never hide one. Words end at white space
-    or East Asian punctuation, and are compared with their case and punctuation.
+    ``min_words`` words that also starts earlier goes, from its first shared word to its last. Words
+    end at white space or East Asian punctuation, and are compared with their case and punctuation.
 
     A passage of fewer words goes if its whole clauses have ``min_chars`` characters or number
-    ``min_wrapped_lines``. For that, the lines that remain are wrapped after each clause and searched again.
+    ``min_wrapped_lines``. For that, lines are wrapped after each clause and searched again.
 
     The result also has the number of ``removed_passages`` besides the whole lines, and all
     ``removed_chars``, which are 0 for a null text. Null ids and repeated rows fare as with whole lines.
-    The noncharacter U+FDD0 wraps a line too, and is dropped from a text that loses whole clauses.
+    A passage takes the space after it along, but not a line break.
     """
-    ranges = materialize(repeated_words(docs, min_words))
-    whole = _without_whole_lines(docs, min_lines, min_chars, boilerplate_docs)
-    marked = _remaining(mark_words(F.col("uncut"), F.col("ranges")), _whole_lines, "\n")
-    shortened = join_lookup(whole, ranges, ["key"], "left").withColumn("marked", marked)
-    shortened = materialize_columns(shortened.drop("ranges", *_WORKINGS))
-
-    cleaned = _without_repeats(shortened, _Rule(_wrapped_lines, "", min_wrapped_lines, min_chars))
-    cleaned = with_columns_once(cleaned, gapped=_gaps_for_clauses(F.col("marked")))
-    cleaned = cleaned.withColumn("text", F.coalesce(drop_marked(F.col("gapped")), "text"))
-    tallies = {
-        "removed_passages": F.coalesce(count_marked(F.col("gapped")), F.size(stretches(F.col("removed")))),
-        "removed_chars": F.coalesce(F.col("n_chars") - F.length("text"), F.lit(0)),
-    }
-    return cleaned.withColumns(tallies).drop("n_chars", "marked", "gapped", *_WORKINGS)
-
-
-def _whole_lines(text: Column) -> Column:
-    return F.split(text, "\n")
-
-
-def _wrapped_lines(text: Column) -> Column:
-    """A text's clauses and line feeds. Marking the cuts is quicker than splitting by a look-behind at every place."""
-    for clause_end in _CLAUSE_ENDS:
-        text = F.regexp_replace(text, clause_end, f"$0{_WRAP_MARK}")
-    return F.split(F.replace(text, F.lit("\n"), F.lit(f"{_WRAP_MARK}\n{_WRAP_MARK}")), _WRAP_MARK)
-
-
-def _without_whole_lines(docs: DataFrame, min_lines: int, min_chars: int, boilerplate_docs: int | None) -> DataFrame:
-    n_lines = F.coalesce(F.array_size(_whole_lines(F.col("text"))), F.lit(0))
-    measured = docs.select("doc_id", "text", F.length("text").alias("n_chars"), n_lines.alias("n_lines"))
-    cleaned = _without_repeats(measured, _Rule(_whole_lines, "\n", min_lines, min_chars, boilerplate_docs))
-    removed = F.col("removed")
-    return cleaned.withColumns({"removed_lines": F.size(removed), "removed_runs": stretches(removed)})
-
-
-def _without_repeats(docs: DataFrame, rule: _Rule) -> DataFrame:
-    """Shorten each ``text`` by its later repeats; add the ``uncut`` text, its ``key`` and the lines ``removed``."""
-    if rule.min_lines < 1:
-        raise ValueError("a run must have at least one line")
-    hashed = with_columns_once(docs.select(document_key(), "text"), lines=_hashed_lines(F.col("text"), rule))
-    lengths = bind(F.col("lines.chars"), lambda chars: _window_lengths(chars, rule))
-    windows = bind(F.col("lines.hash"), lambda hashes: _winnow(hashes, lengths))
-    winnowed = materialize_columns(hashed.select("key", "lines", windows.alias("windows")))
-    matches = join_lookup(winnowed, materialize(_matched_positions(winnowed)), ["key"])
-    runs = _extend(matches, rule)
-    if rule.boilerplate_docs is not None:
-        runs = runs.unionByName(_boilerplate(winnowed, rule.boilerplate_docs))
-    return _delete(docs, materialize(_later_lines(materialize_columns(runs))), rule)
-
-
-def _hashed_lines(text: Column, rule: _Rule) -> Column:
-    """The lines that are not blank. ``hash`` selects fingerprints, and an independent ``check`` confirms matches.
-
-    Only longer lines get a negative hash, so that minima avoid the short ones that texts share by chance.
-    """
-
-    def describe(line: Column, number: Column) -> Column:
-        sign = F.when(F.octet_length(line) >= _TELLING_BYTES, -(2**63)).otherwise(0)
-        line_hash, check = F.shiftrightunsigned(F.xxhash64(line), 1) + sign, F.xxhash64(F.lit(1), line)
-        chars = F.length(line).alias("chars")
-        return F.struct(number.alias("number"), chars, line_hash.alias("hash"), check.alias("check"))
-
-    trimmed = F.transform(rule.cut(text), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
-    return F.filter(F.transform(trimmed, describe), lambda line: line["chars"] > 0)
-
-
-def _window_lengths(chars: Column, rule: _Rule) -> Column:
-    """The number of lines in the window from each line on, as far as enough lines are left for one."""
-    # One tally holds the characters so far, times ``unit``, plus the lines so far.
-    unit = rule.min_lines + 1
-    enough = rule.min_chars * unit
+    wraps = {f"{mark} ": f"{mark}\n" for mark in _CLAUSE_ENDS} | _after_unspaced_ends("\n")
+    spaces = dict.fromkeys(WHITE_SPACE.strip(" "), " ") | _after_unspaced_ends(" ")
+    return _without_repeats(
+        docs,
+        Rule("lines", "\n", {}, min_lines, min_chars, boilerplate_docs),
+        Rule("clauses", "\n", wraps, min_wrapped_lines, min_chars),
+        Rule("words", " ", spaces, min_words),
+    )
 
-    def add_line(tally: Column, step: Column) -> Column:
-        return F.call_function("if", tally < enough, tally + step, tally)
 
-    def n_lines(tally: Column) -> Column:
-        return F.when((tally >= enough) | (tally % unit == rule.min_lines), (tally % unit).cast("int"))
+def _after_unspaced_ends(separator: str) -> dict[str, str]:
+    """Each mark has three bytes. A control character of two stands for it, which leaves room for the separator."""
+    return {mark: chr(0x80 + number) + separator for number, mark in enumerate(_UNSPACED_ENDS)}
 
-    def lengths(steps: Column) -> Column:
-        def length(first: Column, start: Column) -> Column:
-            return F.aggregate(F.slice(steps, start + 2, rule.min_lines - 1), first, add_line, n_lines)
 
-        return F.array_compact(F.transform(steps, length))
+def _without_repeats(docs: DataFrame, lines: Rule, *passages: Rule) -> DataFrame:
+    rules, text, data = [lines, *passages], F.col("text"), F.col("data")
+    runs = later_runs(docs.select(document_key(), "text"), rules)
+    found = join_lookup(docs.select("doc_id", "text", document_key()), runs, ["key"], "left")
 
-    return bind(F.transform(chars, lambda n_chars: n_chars.cast("bigint") * unit + 1), lengths)
+    # With a line feed after the last line too, every line has one to take along.
+    ended = F.when(F.isnotnull(lines.name), F.concat(F.make_valid_utf8(text), F.lit("\n")).cast("binary"))
+    located = found.withColumns({"data": ended, **{rule.name: _locate(text, rule) for rule in rules}})
+    whole_lines = united(F.col(lines.name)["bytes"])
+    within_lines = (_short_of_line_breaks(F.col(rule.name)["bytes"], data) for rule in passages)
+    cut = located.withColumn("cuts", united(F.concat(whole_lines, *within_lines)))
 
+    def line_run(run: Column) -> Column:
+        return as_range(run["first"], run["last"] - 1).withField("n", run["last"] - run["first"])
 
-def _winnow(hashes: Column, lengths: Column) -> Column:
-    """For each window, the indexes of its ``last`` line and of the line with its ``smallest`` hash."""
-
-    def window(length: Column, start: Column) -> Column:
-        place = bind(F.slice(hashes, start + 1, length), lambda inside: F.array_position(inside, F.array_min(inside)))
-        return F.struct((start + length - 1).alias("last"), (start + place.cast("int") - 1).alias("smallest"))
-
-    return F.transform(lengths, window)
-
-
-def _matched_positions(winnowed: DataFrame) -> DataFrame:
-    """Per document, the ``anchors``: the indexes of selected lines whose fingerprint is selected elsewhere too."""
-
-    def position(index: Column) -> Column:
-        return F.struct(index.alias("anchor"), F.col("lines")[index]["hash"].alias("fingerprint"))
-
-    selected = winnowed.select("key", F.inline(F.transform(F.array_distinct("windows.smallest"), position)))
-    shared = materialize(selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    matched = join_lookup(selected, shared, ["fingerprint"], "left_semi")
-    return matched.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
-
-
-def _extend(matches: DataFrame, rule: _Rule) -> DataFrame:
-    """Extend each anchor back to the start of every window that selected it, and forward to that window's end.
-
-    It is also extended line by line up to where the next window ends, since a repeat may stop short
-    of that, and at least to the next line, so that blank lines between two long ones go with them.
-    These runs cover every repeat, and there are at most three of them per line.
-    """
-    lines, windows = F.col("lines"), F.col("windows")
+    removed_runs = F.transform(united(F.col(lines.name)["pieces"]), line_run)
+    cleaned = cut.withColumns({"kept": _remaining(data, F.col("cuts")), "removed_runs": removed_runs})
+    return cleaned.select(
+        "doc_id",
+        F.coalesce("kept", text).alias("text"),
+        F.coalesce(F.array_size(lines.pieces(text)), F.lit(0)).alias("n_lines"),
+        F.aggregate("removed_runs.n", F.lit(0), lambda total, n: total + n).alias("removed_lines"),
+        "removed_runs",
+        F.size(F.array_except("cuts", whole_lines)).alias("removed_passages"),
+        F.when(F.isnotnull("kept"), F.length(text) - F.length("kept")).otherwise(0).alias("removed_chars"),
+    )
 
-    def starts_of(anchor: Column) -> Column:
-        nearby = F.sequence(F.greatest(anchor - (rule.min_lines - 1), F.lit(0)), anchor)
-        return F.filter(nearby, lambda start: F.get(windows, start)["smallest"] == anchor)
 
-    def runs_from(start: Column) -> Column:
-        def run(last: Column) -> Column:
-            return F.struct(
-                lines[windows[start]["smallest"]]["hash"].alias("fingerprint"),
-                F.xxhash64(F.slice(lines, start + 1, last - start + 1)["check"]).alias("content"),
-                lines[start]["number"].alias("first"),
-                lines[last]["number"].alias("last"),
-            )
+def _locate(text: Column, rule: Rule) -> Column:
+    """A rule's ranges of units as ranges of ``pieces`` and of ``bytes``; here ``last`` is the first that follows."""
+    ranges = F.col(rule.name)
 
-        end, next_end = windows[start]["last"], F.coalesce(F.get(windows, start + 1)["last"], F.size(lines))
-        next_line = F.least(start + min(rule.min_lines - 1, 1), F.size(lines) - 1)
-        return F.transform(F.sequence(end, F.greatest(end, next_end - 1, next_line)), run)
+    def in_pieces(pieces: Column) -> Column:
+        def bounds(places: Column) -> Column:
+            return F.flatten(F.transform(ranges, lambda run: F.array(places[run["first"]], places[run["last"]] + 1)))
 
-    starts = F.flatten(F.transform("anchors", starts_of))
-    return matches.select("key", F.inline(F.flatten(F.transform(starts, runs_from))))
+        filled = F.transform(rule.trimmed(pieces, text), lambda unit, place: F.when(unit != "", place))
+        return bind(bind(F.array_compact(filled), bounds), lambda rising: in_bytes(pieces, rising))
 
+    def in_bytes(pieces: Column, bounds: Column) -> Column:
+        def advance(offsets: Column, bound: Column) -> Column:
+            start = F.coalesce(F.get(bounds, F.size(offsets) - 1), F.lit(0))
+            n_bytes = F.octet_length(F.array_join(F.slice(pieces, start + 1, bound - start), "")) + bound - start
+            return F.array_append(offsets, F.coalesce(F.try_element_at(offsets, F.lit(-1)), F.lit(0)) + n_bytes)
 
-def _boilerplate(winnowed: DataFrame, min_docs: int) -> DataFrame:
-    """A run of one line for each occurrence of a line that at least ``min_docs`` different documents hold."""
-    same_line = ["fingerprint", "content"]
-    lines = winnowed.select("key", F.inline("lines"))
-    runs = lines.selectExpr("key", "hash AS fingerprint", "`check` AS content", "number AS first", "number AS last")
-    common = runs.groupBy(*same_line).agg(F.count_distinct("key").alias("n_docs")).where(F.col("n_docs") >= min_docs)
-    return join_lookup(runs, materialize(common.select(*same_line)), same_line, "left_semi")
+        offsets = F.aggregate(bounds, F.array().cast("array<int>"), advance, _paired)
+        return F.arrays_zip(_paired(bounds).alias("pieces"), offsets.alias("bytes"))
 
+    return F.when(F.size(ranges) > 0, bind(rule.pieces(text), in_pieces)).otherwise(F.array())
 
-def _later_lines(runs: DataFrame) -> DataFrame:
-    """Per document, the rising numbers of the ``removed`` lines: those in a run that also starts earlier."""
-    place, same_run = F.struct("key", "first"), ["fingerprint", "content"]
-    earliest = runs.groupBy(*same_run).agg(F.min(place).alias("earliest"), F.count("*").alias("n_places"))
-    later = join_lookup(runs, materialize(earliest.where("n_places > 1")), same_run).where(place > F.col("earliest"))
-    numbers = later.select("key", F.explode(F.sequence("first", "last")).alias("number"))
-    return numbers.groupBy("key").agg(F.sort_array(F.collect_set("number")).alias("removed"))
 
+def _paired(bounds: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.size(bounds), F.lit(2)), lambda n: as_range(bounds[n - 1], bounds[n]))
 
-def _delete(docs: DataFrame, removals: DataFrame, rule: _Rule) -> DataFrame:
-    found = join_lookup(docs.select("*", document_key()), removals, ["key"], "left")
-    found = found.withColumns({"uncut": F.col("text"), "removed": F.coalesce("removed", F.array().cast("array<int>"))})
-    return found.withColumn("text", _remaining(F.col("text"), rule.cut, rule.joint))
 
+def _short_of_line_breaks(ranges: Column, data: Column) -> Column:
+    def shorten(run: Column, bound_data: Column) -> Column:
+        ends_line = F.substring(bound_data, run["last"], 1).isin(b"\n", b"\r")
+        return as_range(run["first"], run["last"] - ends_line.cast("int"))
 
-def _remaining(text: Column, cut: Callable[[Column], Column], joint: str) -> Column:
-    """A text without its ``removed`` lines."""
+    return bind(data, lambda bound_data: F.transform(ranges, lambda run: shorten(run, bound_data)))
 
-    def remaining(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
-        return F.array_join(F.transform(kept, lambda number: lines[number]), joint)
 
-    return F.when(F.size("removed") == 0, text).otherwise(bind(cut(text), remaining))
+def _remaining(data: Column, cuts: Column) -> Column:
+    """The text between the cuts, less the line feed that was put after its last line; null without ``data``."""
 
+    def between_cuts(bound_data: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            return F.substring(bound_data, start + 1, end - start).cast("string")
 
-def _gaps_for_clauses(marked: Column) -> Column:
-    """A marked text with a gap for each stretch of ``removed`` clauses; null for null."""
+        starts, ends = F.array_prepend(cuts["last"], 0), F.array_append(cuts["first"], F.length(bound_data))
+        return F.array_join(F.zip_with(starts, ends, part), "").cast("binary")
 
-    def with_gaps(clauses: Column, runs: Column) -> Column:
-        starts = F.array_prepend(F.transform(runs, lambda run: run["last"] + 1), 0)
-        ends = F.array_append(runs["first"], F.size(clauses))
-        kept = F.zip_with(starts, ends, lambda start, end: F.array_join(F.slice(clauses, start + 1, end - start), ""))
-        return F.array_join(kept, MARKED_GAP)
+    def unended(kept: Column) -> Column:
+        return F.substring(kept, 1, F.length(kept) - F.endswith(kept, F.lit(b"\n")).cast("int")).cast("string")
 
-    runs = stretches(F.col("removed"))
-    gapped = bind(_wrapped_lines(marked), lambda clauses: bind(runs, lambda bound: with_gaps(clauses, bound)))
-    return F.when(marked.isNull() | (F.size("removed") == 0), marked).otherwise(gapped)
+    return F.when(data.isNotNull(), bind(bind(data, between_cuts), unended))

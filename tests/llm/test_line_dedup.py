@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -28,7 +29,8 @@ def later_lines(line_lists, min_lines, min_chars, min_docs=math.inf):
         for start in range(len(filled)):
             for end in range(start + 1, min(start + min_lines, len(filled)) + 1):
                 numbers, run = zip(*filled[start:end])
-                if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars or n_docs[run] >= min_docs):
+                counts = len(run) >= min_lines or sum(map(len, run)) >= min_chars or n_docs[run] >= min_docs
+                if counts and run in seen:
                     removed.update(range(numbers[0], numbers[-1] + 1))
                 seen.add(run)
         yield removed
@@ -50,31 +52,33 @@ def without(parts, removed):
     return [part for number, part in enumerate(parts) if number not in removed]
 
 
-def unmarked(line_lists):
-    return [[line.replace("\1", "") for line in lines] for lines in line_lists]
-
-
 def brute_force(docs, min_lines, min_chars, min_docs=math.inf):
     ids, line_lists = zip(*((doc_id, text.split("\n")) for doc_id, text in sorted(docs)))
-    found = zip(ids, line_lists, later_lines(unmarked(line_lists), min_lines, min_chars, min_docs))
+    found = zip(ids, line_lists, later_lines(line_lists, min_lines, min_chars, min_docs))
     return [(doc_id, "\n".join(without(lines, removed)), len(lines), len(removed)) for doc_id, lines, removed in found]
 
 
 def brute_force_passages(docs, min_lines, min_chars, min_wrapped_lines, min_words=MIN_WORDS, min_docs=math.inf):
-    """All passes. Character 1 marks a repeated word, 2 a deleted clause, and a null character where lines wrap."""
-    ids, texts = zip(*sorted(docs))
-    split = [re.split(r"([^\s。、，！？]*[。、，！？]|\S+)", text, flags=re.ASCII) for text in texts]
-    for parts, removed in zip(split, later_words([parts[1::2] for parts in split], min_words)):
-        for number in removed:
-            parts[2 * number] += "\1"
-    whole = brute_force(zip(ids, map("".join, split)), min_lines, min_chars, min_docs)
-    wrapped = [re.sub("([\n。、，！？]|[.,;:!?] )", "\\1\0", row[1]).replace("\n", "\0\n").split("\0") for row in whole]
-    result, removals = [], later_lines(unmarked(wrapped), min_wrapped_lines, min_chars)
-    for text, row, clauses, removed in zip(texts, whole, wrapped, removals):
-        marked = "".join("\2" if number in removed else clause for number, clause in enumerate(clauses))
-        kept = re.sub(r"(?a)\x01[^\s。、，！？]*[。、，！？]?(\s*(?=[\x01\x02])|[ \t]*)|\x02(\s*(?=\x01))?", "", marked)
-        result.append((row[0], kept, *row[2:], len(text) - len(kept)))
-    return result
+    """Each rule marks characters of the original texts, without regard to the others."""
+    texts = [text for _, text in sorted(docs)]
+    lines = [[f"{line}\n" for line in text.split("\n")] for text in texts]
+    clauses = [re.split(r"(?<=[\n。、，！？])|(?<=[.,;:!?] )|(?=\n)", text) for text in texts]
+    marks = [set() for _ in texts]
+    for part_lists, limits in ((lines, (min_lines, min_chars, min_docs)), (clauses, (min_wrapped_lines, min_chars))):
+        for marked, parts, removed in zip(marks, part_lists, later_lines(part_lists, *limits)):
+            starts = list(accumulate(map(len, parts), initial=0))
+            marked.update(*(range(starts[number], starts[number + 1]) for number in removed))
+    seen = set()
+    for marked, text in zip(marks, texts):
+        words = list(re.finditer(r"(?a)[^\s。、，！？]*[。、，！？]|\S+[^\S\r\n]?", text))
+        spellings = [word[0].strip() for word in words]
+        for start in range(len(words) - min_words + 1):
+            if (run := tuple(spellings[start : start + min_words])) in seen:
+                marked.update(range(words[start].start(), words[start + min_words - 1].end()))
+            seen.add(run)
+    kept = ["".join(without(f"{text}\n", marked)).removesuffix("\n") for text, marked in zip(texts, marks)]
+    whole = brute_force(docs, min_lines, min_chars, min_docs)
+    return [(row[0], left, *row[2:], len(text) - len(left)) for row, text, left in zip(whole, texts, kept)]
 
 
 def random_docs():
@@ -109,7 +113,8 @@ def test_odd_rows(spark):
 
 def test_passages_equal_brute_force(spark, either_route):
     rng = Writer(5)
-    clauses = ["a, ", "b. ", "3.14 ", "語。", "\n", "\n\n", "so it goes; ", "a clause that is long enough to be telling! "]
+    clauses = ["a, ", "b. ", "3.14 ", "語。", "\n", "\n\n", "so it goes; "]
+    clauses.append("a clause that is long enough to be telling! ")
     docs = [(doc_id, "".join(rng.choices(clauses, k=rng.randrange(60)))) for doc_id in range(60)]
     cleaned = remove_repeated_passages(docs_of(spark, docs), 3, 90, 6)
     assert rows(cleaned.drop("removed_runs", "removed_passages")) == brute_force_passages(docs, 3, 90, 6)
@@ -193,3 +198,11 @@ def test_sample_corpus(spark, sample_dir):
     cleaned = queries.repeated_lines(spark, sample_dir).drop("removed_runs", "removed_passages")
     expected = brute_force_passages(docs, MIN_LINES, MIN_CHARS, MIN_WRAPPED_LINES, min_docs=queries.BOILERPLATE_DOCS)
     assert rows(cleaned) == expected
+
+
+def test_a_deleted_line_does_not_hide_the_passage_around_it_and_kept_text_is_untouched(spark):
+    writer = Writer(10)
+    passage = f"{writer.text(9)[:45]}.\nA line that many documents hold.\n{writer.text(9)[:45]}. "
+    docs = [(0, "A line that many documents hold."), (1, f"One, {passage}End"), (2, f"\ufdd0 \x80, {passage}\ufdd1")]
+    cleaned = remove_repeated_passages(docs_of(spark, docs), min_chars=110, boilerplate_docs=3)
+    assert rows(cleaned, "doc_id", "text")[2] == (2, "\ufdd0 \x80, \ufdd1")
