@@ -1,4 +1,4 @@
-"""Deleting lines and passages that have occurred before. DataFrame functions only.
+"""Deleting lines and passages that have occurred before.
 
 Repeats are found by winnowing over the hashes of lines, and likewise of clauses and words (see
 :mod:`logtally.llm.winnowing`). All are sought in the original texts, so deleting one never hides
@@ -7,12 +7,19 @@ another. Their ranges are then united, and each text is cut once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from itertools import islice
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from logtally.functions.columns import bind
 from logtally.llm.corpus import document_key
-from logtally.llm.winnowing import WHITE_SPACE, Rule, as_range, later_runs, united
+from logtally.llm.text import each_value, utf8
+from logtally.llm.text_units import CLAUSES, LINES, WORDS, Rule
+from logtally.llm.winnowing import later_runs
 from logtally.operators.joins import join_lookup
 
 MIN_LINES = 3
@@ -20,9 +27,8 @@ MIN_WRAPPED_LINES = 16
 MIN_CHARS = 200
 MIN_WORDS = 51
 
-# The punctuation that ends a clause if a space follows, and the East Asian marks that need none.
-_CLAUSE_ENDS = ".,;:!?"
-_UNSPACED_ENDS = "。、，！？"
+_OUTCOME = """text binary, n_lines int, removed_lines int, removed_runs array<struct<first: int, last: int, n: int>>,
+    removed_passages int, removed_chars int"""
 
 
 def remove_repeated_runs(
@@ -41,10 +47,10 @@ def remove_repeated_runs(
     ``last`` line number from 0 and its ``n`` lines. A null text stays null with 0 lines, and a text
     that loses all lines becomes empty. Rows with the same id and text are one document and get the
     same result; different texts under one id are ordered by their hash. A very long text is searched
-    whole, with all its hashes in one task's memory. An empty table gives no rows.
+    whole, in about thirty times its size in memory. An empty table gives no rows.
     """
-    lines = Rule("lines", "\n", {}, min_lines, min_chars, boilerplate_docs)
-    return _without_repeats(docs, lines).drop("removed_passages", "removed_chars")
+    cleaned = _without_repeats(docs, [Rule(LINES, min_lines, min_chars)], boilerplate_docs)
+    return cleaned.drop("removed_passages", "removed_chars")
 
 
 def remove_repeated_passages(
@@ -68,95 +74,49 @@ def remove_repeated_passages(
     ``removed_chars``, which are 0 for a null text. Null ids and repeated rows fare as with whole lines.
     A passage takes the space after it along, but not a line break.
     """
-    wraps = {f"{mark} ": f"{mark}\n" for mark in _CLAUSE_ENDS} | _after_unspaced_ends("\n")
-    spaces = dict.fromkeys(WHITE_SPACE.strip(" "), " ") | _after_unspaced_ends(" ")
-    return _without_repeats(
-        docs,
-        Rule("lines", "\n", {}, min_lines, min_chars, boilerplate_docs),
-        Rule("clauses", "\n", wraps, min_wrapped_lines, min_chars),
-        Rule("words", " ", spaces, min_words),
-    )
-
-
-def _after_unspaced_ends(separator: str) -> dict[str, str]:
-    """Each mark has three bytes. A control character of two stands for it, which leaves room for the separator."""
-    return {mark: chr(0x80 + number) + separator for number, mark in enumerate(_UNSPACED_ENDS)}
+    rules = [Rule(LINES, min_lines, min_chars), Rule(CLAUSES, min_wrapped_lines, min_chars), Rule(WORDS, min_words)]
+    return _without_repeats(docs, rules, boilerplate_docs)
 
 
-def _without_repeats(docs: DataFrame, lines: Rule, *passages: Rule) -> DataFrame:
-    rules, text, data = [lines, *passages], F.col("text"), F.col("data")
-    runs = later_runs(docs.select(document_key(), "text"), rules)
+def _without_repeats(docs: DataFrame, rules: list[Rule], boilerplate_docs: int | None) -> DataFrame:
+    runs = later_runs(docs.select(document_key(), utf8(F.col("text")).alias("text")), rules, boilerplate_docs)
     found = join_lookup(docs.select("doc_id", "text", document_key()), runs, ["key"], "left")
-
-    # With a line feed after the last line too, every line has one to take along.
-    ended = F.when(F.isnotnull(lines.name), F.concat(F.make_valid_utf8(text), F.lit("\n")).cast("binary"))
-    located = found.withColumns({"data": ended, **{rule.name: _locate(text, rule) for rule in rules}})
-    whole_lines = united(F.col(lines.name)["bytes"])
-    within_lines = (_short_of_line_breaks(F.col(rule.name)["bytes"], data) for rule in passages)
-    cut = located.withColumn("cuts", united(F.concat(whole_lines, *within_lines)))
-
-    def line_run(run: Column) -> Column:
-        return as_range(run["first"], run["last"] - 1).withField("n", run["last"] - run["first"])
-
-    removed_runs = F.transform(united(F.col(lines.name)["pieces"]), line_run)
-    cleaned = cut.withColumns({"kept": _remaining(data, F.col("cuts")), "removed_runs": removed_runs})
-    return cleaned.select(
-        "doc_id",
-        F.coalesce("kept", text).alias("text"),
-        F.coalesce(F.array_size(lines.pieces(text)), F.lit(0)).alias("n_lines"),
-        F.aggregate("removed_runs.n", F.lit(0), lambda total, n: total + n).alias("removed_lines"),
-        "removed_runs",
-        F.size(F.array_except("cuts", whole_lines)).alias("removed_passages"),
-        F.when(F.isnotnull("kept"), F.length(text) - F.length("kept")).otherwise(0).alias("removed_chars"),
-    )
-
-
-def _locate(text: Column, rule: Rule) -> Column:
-    """A rule's ranges of units as ranges of ``pieces`` and of ``bytes``; here ``last`` is the first that follows."""
-    ranges = F.col(rule.name)
-
-    def in_pieces(pieces: Column) -> Column:
-        def bounds(places: Column) -> Column:
-            return F.flatten(F.transform(ranges, lambda run: F.array(places[run["first"]], places[run["last"]] + 1)))
-
-        filled = F.transform(rule.trimmed(pieces, text), lambda unit, place: F.when(unit != "", place))
-        return bind(bind(F.array_compact(filled), bounds), lambda rising: in_bytes(pieces, rising))
-
-    def in_bytes(pieces: Column, bounds: Column) -> Column:
-        def advance(offsets: Column, bound: Column) -> Column:
-            start = F.coalesce(F.get(bounds, F.size(offsets) - 1), F.lit(0))
-            n_bytes = F.octet_length(F.array_join(F.slice(pieces, start + 1, bound - start), "")) + bound - start
-            return F.array_append(offsets, F.coalesce(F.try_element_at(offsets, F.lit(-1)), F.lit(0)) + n_bytes)
-
-        offsets = F.aggregate(bounds, F.array().cast("array<int>"), advance, _paired)
-        return F.arrays_zip(_paired(bounds).alias("pieces"), offsets.alias("bytes"))
-
-    return F.when(F.size(ranges) > 0, bind(rule.pieces(text), in_pieces)).otherwise(F.array())
-
-
-def _paired(bounds: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.size(bounds), F.lit(2)), lambda n: as_range(bounds[n - 1], bounds[n]))
-
-
-def _short_of_line_breaks(ranges: Column, data: Column) -> Column:
-    def shorten(run: Column, bound_data: Column) -> Column:
-        ends_line = F.substring(bound_data, run["last"], 1).isin(b"\n", b"\r")
-        return as_range(run["first"], run["last"] - ends_line.cast("int"))
-
-    return bind(data, lambda bound_data: F.transform(ranges, lambda run: shorten(run, bound_data)))
-
-
-def _remaining(data: Column, cuts: Column) -> Column:
-    """The text between the cuts, less the line feed that was put after its last line; null without ``data``."""
-
-    def between_cuts(bound_data: Column) -> Column:
-        def part(start: Column, end: Column) -> Column:
-            return F.substring(bound_data, start + 1, end - start).cast("string")
-
-        starts, ends = F.array_prepend(cuts["last"], 0), F.array_append(cuts["first"], F.length(bound_data))
-        return F.array_join(F.zip_with(starts, ends, part), "").cast("binary")
-
-    def unended(kept: Column) -> Column:
-        return F.substring(kept, 1, F.length(kept) - F.endswith(kept, F.lit(b"\n")).cast("int")).cast("string")
-
-    return F.when(data.isNotNull(), bind(bind(data, between_cuts), unended))
+    outcome = StructType.fromDDL(_OUTCOME)
+
+    @F.arrow_udf(outcome)
+    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+        listed = zip(*(field.to_numpy().tolist() for field in ranges.flatten().flatten()))
+        per_text = (list(islice(listed, n)) for n in ranges.value_lengths().fill_null(0).to_numpy())
+        return pa.array(map(_cut, each_value(texts), per_text), to_arrow_type(outcome))
+
+    cleaned = found.select("doc_id", cut(F.col("text").cast("binary"), "ranges").alias("outcome"))
+    return cleaned.select("doc_id", "outcome.*").withColumn("text", F.col("text").cast("string"))
+
+
+def _cut(text: bytes | None, ranges: list[tuple[int, int, int]]) -> tuple:
+    """The outcome for a text, given the kind, start and end of each range of bytes that goes."""
+    if not ranges:
+        return text, 0 if text is None else text.count(b"\n") + 1, 0, [], 0, 0
+    ended = text + b"\n"  # so that the last line too has a line feed to take along
+    whole_lines, cuts = [(start, end) for kind, start, end in ranges if kind == LINES], _united(ranges)
+    bounds = [0, *(bound for one in cuts for bound in one), len(ended)]
+    kept = b"".join(ended[start:end] for start, end in zip(bounds[::2], bounds[1::2])).removesuffix(b"\n")
+
+    runs, line_no, position = [], 0, 0
+    for start, end in whole_lines:
+        first, n_lines = line_no + ended.count(b"\n", position, start), ended.count(b"\n", start, end)
+        runs.append((first, first + n_lines - 1, n_lines))
+        line_no, position = first + n_lines, end
+    n_chars = len(text.decode(errors="replace")) - len(kept.decode(errors="replace"))
+    n_passages = len(set(cuts) - set(whole_lines))
+    return kept, line_no + ended.count(b"\n", position), sum(run[2] for run in runs), runs, n_passages, n_chars
+
+
+def _united(ranges: Iterable[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    united = []
+    for start, end in sorted((start, end) for _, start, end in ranges):
+        if united and start <= united[-1][1]:
+            united[-1] = united[-1][0], max(united[-1][1], end)
+        else:
+            united.append((start, end))
+    return united

@@ -1,8 +1,7 @@
-"""Finding the runs of lines, clauses or words that have occurred before. DataFrame functions only.
+"""Finding the runs of lines, clauses or words that have occurred before, anywhere in a corpus.
 
-A text is a sequence of hashed *units*. A *window* is the shortest run, from some unit on, that is long
-enough to count as a repeat. Each window selects its smallest hash as a fingerprint (Schleimer, Wilkerson
-and Aiken, 2003). A repeated run holds a whole window, so all its occurrences are sure to share one.
+Each window (see :mod:`logtally.llm.text_units`) selects its smallest hash as a fingerprint (Schleimer,
+Wilkerson and Aiken, 2003). A repeated run holds a whole window, so all its occurrences are sure to share one.
 
 Positions that share a fingerprint are never paired with each other, since a common line would make that
 quadratic. Each is extended both ways over the windows that selected it, and those whose *context* is
@@ -12,102 +11,53 @@ of a repeat, are they extended and compared unit by unit.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import bind
-from logtally.operators.joins import join_lookup
+from logtally.llm.text_units import LINES, Rule, Spans, Texts, Windows
+from logtally.operators.joins import broadcast_if_small, join_lookup
 from logtally.operators.ordering import number_rows
 from logtally.sources.scratch import materialize_columns, scratch_scope, work_folder
 from logtally.sources.tables import write_table
 
-WHITE_SPACE = " \t\n\v\f\r"
+PORTION_BYTES = 2**18
 
-_TELLING_BYTES = 24
-_GRAM_UNITS = 6
-_RUN = ["key", "rule", "first", "last"]
+_SINGLE_LINE = -1
 _SAME_RUN = ["fingerprint", "content"]
-# An array holds fewer than 2**28 hashes, so the sum of two indexes fits into this many bits.
-_PLACE_BITS = 29
+_RANGES = "key struct<id: bigint, text_hash: bigint>, kind int, start int, end int"
+_CONTEXTS = f"{_RANGES}, first_window int, n_windows int, fingerprint bigint, content bigint"
 
+# A run's place packs, from the top, the number of its text, its kind, and its number in the text.
+_KIND_BITS, _RUN_BITS = 2, 26
 
-@dataclass(frozen=True)
-class Rule:
-    """What the units of a text are, and that a run counts from ``min_units`` or ``min_chars`` on.
 
-    Units lie between ``separator`` bytes once the ``replacements`` are made, which keep every byte in its
-    place. A rule without ``min_chars`` is one for words: all white space must become the separator.
-    """
+def later_runs(texts: DataFrame, rules: Sequence[Rule], boilerplate_docs: int | None = None) -> DataFrame:
+    """Per ``key`` whose binary ``text`` has runs that also start earlier, their ``ranges`` of bytes by ``kind``.
 
-    name: str
-    separator: str
-    replacements: Mapping[str, str]
-    min_units: int
-    min_chars: int | None = None
-    boilerplate_docs: int | None = None
-
-    def __post_init__(self) -> None:
-        if self.min_units < 1:
-            raise ValueError(f"a run of {self.name} must have at least one")
-
-    def pieces(self, text: Column) -> Column:
-        """All that lies between the separators, blank or not."""
-        marked = text
-        for old, new in self.replacements.items():
-            # Looking for a text is several times quicker than replacing it, and replacing an empty one takes no time.
-            marked = F.replace(marked, F.when(text.contains(old), old).otherwise(""), F.lit(new))
-        return F.split(marked, self.separator)
-
-    def trimmed(self, pieces: Column, text: Column) -> Column:
-        """A text's pieces without the white space around them. Those that are not empty then are the units."""
-        if self.min_chars is None:
-            return pieces
-        # Trimming only spaces is far quicker, and is all that most texts need.
-        has_others = F.greatest(*map(text.contains, "\t\v\f\r"))
-        thoroughly = F.transform(pieces, lambda piece: F.btrim(piece, F.lit(WHITE_SPACE)))
-        return F.when(has_others, thoroughly).otherwise(F.transform(pieces, lambda piece: F.trim(piece)))
-
-
-def later_runs(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per ``key`` of ``texts`` that has repeats, and in one column per rule, the runs that also start earlier.
-
-    They are rising, disjoint ranges from a ``first`` to a ``last`` unit, counted from 0. Earlier means
-    under a smaller key, or further up in the same text. A rule's ``boilerplate_docs`` makes a run of
-    every single unit that so many keys have. All scratch data but the result is gone on return.
+    Earlier means under a smaller key, or further up in the same text. With ``boilerplate_docs``, every
+    single line that so many keys have is a run. All scratch data but the result is gone on return.
     """
 
     def find() -> DataFrame:
-        contexts = _without_workings(texts, lambda: _flag_later(_shared_contexts(texts, rules)))
-        windows = _later_windows(texts, contexts.where("NOT is_later"), rules)
-        return _ranges_by_rule(windows.union(contexts.where("is_later").select(windows.columns)), rules)
+        contexts = _without_workings(texts, lambda: _shared_contexts(texts, rules, boilerplate_docs))
+        place = F.struct("key", "start")
+        alike = contexts.dropna(subset="fingerprint").groupBy(*_SAME_RUN)
+        repeated = alike.agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
+        joined = join_lookup(contexts, materialize_columns(repeated), _SAME_RUN, "left")
+        is_later = F.coalesce(place > F.col("earliest"), F.isnull("fingerprint"))
+        windows = _later_windows(texts, joined.where(F.col("differs") & ~is_later), rules)
+        return _united(windows.union(joined.where(is_later).select(windows.columns)))
 
     return _without_workings(texts, find)
 
 
-def united(ranges: Column) -> Column:
-    """Ranges from ``first`` to ``last`` in rising order, with those that have a number in common made one."""
-
-    def unite(firsts: Column, lasts: Column) -> Column:
-        starts = F.filter(firsts, lambda first, n: F.coalesce(first > F.get(lasts, n - 1), F.lit(True)))
-        ends = F.filter(lasts, lambda last, n: F.coalesce(F.get(firsts, n + 1) > last, F.lit(True)))
-        return F.zip_with(starts, ends, as_range)
-
-    def sort_ends(bound: Column) -> Column:
-        firsts, lasts = F.sort_array(bound["first"]), F.sort_array(bound["last"])
-        return bind(firsts, lambda rising: bind(lasts, lambda also_rising: unite(rising, also_rising)))
-
-    return bind(ranges, sort_ends)
-
-
-def as_range(first: Column, last: Column) -> Column:
-    """A struct of ``first`` and ``last``."""
-    return F.struct(first.alias("first"), last.alias("last"))
-
-
 def _without_workings(texts: DataFrame, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what a function computes, and remove the scratch data that it made on the way."""
     path = f"{work_folder(texts.sparkSession, 'repeats')}/rows"
@@ -115,192 +65,132 @@ def _without_workings(texts: DataFrame, compute: Callable[[], DataFrame]) -> Dat
         return write_table(compute(), path)
 
 
-def _hashed(texts: DataFrame, rule: Rule) -> DataFrame:
-    """Put the ``hashes`` of its units in the place of each ``text``, and the ``ends`` of windows that vary in size.
-
-    Of lines and clauses, only longer ones get a negative hash, so that minima avoid those shared by chance.
-    """
-
-    def unit_hash(unit: Column) -> Column:
-        if rule.min_chars is None:
-            return F.xxhash64(unit)
-        sign = F.when(F.octet_length(unit) >= _TELLING_BYTES, -(2**63)).otherwise(0)
-        return F.shiftrightunsigned(F.xxhash64(unit), 1).bitwiseOR(sign)
-
-    text, others = F.col("text"), texts.drop("text").columns
-    split = texts.select(*others, F.array_remove(rule.trimmed(rule.pieces(text), text), "").alias("units"))
-    ends = [] if rule.min_chars is None else [_window_ends(F.col("units"), rule).alias("ends")]
-    return split.select(*others, F.transform("units", unit_hash).alias("hashes"), *ends)
-
-
-def _window_ends(units: Column, rule: Rule) -> Column:
-    """The last unit of the window from each unit on; it lies beyond the text where too little is left for one."""
-    # One tally holds the characters so far, times ``scale``, plus the units so far. It stops once there are enough.
-    scale = rule.min_units
-    enough = F.lit(rule.min_chars * scale).cast("bigint")
-
-    def add_unit(tally: Column, step: Column) -> Column:
-        return F.call_function("if", tally < enough, tally + step, tally)
-
-    def ends(steps: Column) -> Column:
-        def end(_: Column, start: Column) -> Column:
-            def last_unit(tally: Column) -> Column:
-                return start + (tally % scale).cast("int") - (tally >= enough).cast("int")
-
-            all_but_last = F.slice(steps, start + 1, rule.min_units - 1)
-            return F.aggregate(all_but_last, F.lit(0).cast("bigint"), add_unit, last_unit)
-
-        return F.transform(steps, end)
-
-    return bind(F.transform(units, lambda unit: F.length(unit).cast("bigint") * scale + 1), ends)
-
-
-def _window_end(start: Column, rule: Rule) -> Column:
-    return start + (rule.min_units - 1) if rule.min_chars is None else F.col("ends")[start]
-
-
-def _furthest_end(start: Column, rule: Rule) -> Column:
-    """How far a window is extended: to just before the next one ends, since a repeat may stop short of that.
-
-    It reaches at least the next unit, so that blank lines between two long ones go with them.
-    """
-    if rule.min_chars is None:
-        return F.least(_window_end(start, rule), F.size("hashes") - 1)
-    end = F.greatest(_window_end(start, rule), F.get("ends", start + 1) - 1, start + min(rule.min_units - 1, 1))
-    return F.least(end, F.size("ends") - 1)
-
-
-def _units(first: Column, last: Column) -> Column:
-    return F.slice("hashes", first + 1, last - first + 1)
-
-
-def _place_of_smallest(first: Column, last: Column) -> Column:
-    return first + F.array_position(_units(first, last), F.array_min(_units(first, last))).cast("int") - 1
-
-
-def _winnow(hashed: DataFrame, rule: Rule) -> DataFrame:
-    """Each selected ``anchor`` and its ``fingerprint``, with the ``first`` and ``last`` unit of its context.
-
-    Windows are exploded rather than mapped, since Spark then compiles the loop over them.
-    """
-    first, anchor, n_units = F.col("first"), F.col("anchor"), F.size("hashes")
-    if rule.min_chars is None:
-        # Single words are shared by chance, so a fingerprint is the hash of a few from the smallest on.
-        gram = min(_GRAM_UNITS, rule.min_units)
-        starts = F.when(n_units >= rule.min_units, F.sequence(F.lit(0), n_units - rule.min_units))
-        windows = hashed.withColumn("first", F.explode(starts)).where(_selects_anew(rule.min_units - gram))
-        anchored = windows.withColumn("anchor", _place_of_smallest(first, first + (rule.min_units - gram)))
-    else:
-        gram, starts = 1, F.when(n_units > 0, F.sequence(F.lit(0), n_units - 1))
-        windows = hashed.withColumn("first", F.explode(starts)).where(_window_end(first, rule) < n_units)
-        own, previous = (_place_of_smallest(start, _window_end(start, rule)) for start in (first, first - 1))
-        anchored = windows.where((first == 0) | (own != previous)).withColumn("anchor", own)
-    contexts = anchored.withColumn("last", _furthest_end(anchor, rule))
-    return _as_runs(contexts, rule, _units(anchor, anchor + (gram - 1))).select(*_RUN, "anchor", *_SAME_RUN)
-
-
-def _selects_anew(n_between: int) -> Column:
-    """Whether the hash that has just left a window of fixed size, or has just entered it, is the smallest."""
-    first, hashes = F.col("first"), F.col("hashes")
-    left, entered = hashes[first - 1], hashes[first + n_between]
-    was_smallest = is_smallest = F.lit(True)
-    # A look at a few neighbours, and then at some more, settles nearly all windows.
-    for step in range(min(n_between, 4)):
-        was_smallest &= left <= hashes[first + step]
-        is_smallest &= entered < hashes[first + step]
-    for width in sorted({min(n_between, 16), n_between} - set(range(5))):
-        was_smallest &= left <= F.array_min(F.slice(hashes, first + 1, width))
-        is_smallest &= entered < F.array_min(F.slice(hashes, first + 1, width))
-    return (first == 0) | was_smallest | is_smallest
-
-
-def _as_runs(ranges: DataFrame, rule: Rule, *fingerprinted: Column) -> DataFrame:
-    """Add the ``rule``, a ``fingerprint`` of its own, and the hash of the ``content`` from ``first`` to ``last``."""
-    content = F.xxhash64(_units(F.col("first"), F.col("last")))
-    name = F.lit(rule.name)
-    return ranges.withColumns({"rule": name, "fingerprint": F.xxhash64(name, *fingerprinted), "content": content})
-
-
-def _shared_contexts(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The contexts whose fingerprint is selected elsewhere too, and a context of one unit for all boilerplate."""
-    selections, singles = [], []
-    for rule in rules:
-        hashed = _hashed(texts, rule)
-        if rule.boilerplate_docs is not None:
-            hashed = materialize_columns(hashed)
-            singles.append(_boilerplate(hashed, rule))
-        selections.append(_winnow(hashed, rule))
-    selected = materialize_columns(reduce(DataFrame.union, selections))
-    shared = materialize_columns(selected.groupBy("fingerprint").count().where("count > 1").select("fingerprint"))
-    matched = join_lookup(selected, shared, ["fingerprint"], "left_semi")
-    return materialize_columns(reduce(DataFrame.unionByName, singles, matched))
-
-
-def _boilerplate(hashed: DataFrame, rule: Rule) -> DataFrame:
-    """Each occurrence of a unit that enough documents hold. Only frequent units have their documents counted."""
-    units = hashed.select("key", F.posexplode("hashes").alias("first", "unit"))
-    for count in (F.count("*"), F.count_distinct("key")):
-        common = units.groupBy("unit").agg(count.alias("n")).where(F.col("n") >= rule.boilerplate_docs).select("unit")
-        units = materialize_columns(join_lookup(units, materialize_columns(common), ["unit"], "left_semi"))
-    same = {"last": F.col("first"), "anchor": F.col("first"), "fingerprint": F.col("unit"), "content": F.col("unit")}
-    return units.withColumns({**same, "rule": F.lit(rule.name)}).drop("unit")
-
-
-def _flag_later(contexts: DataFrame) -> DataFrame:
-    """Add whether a context ``is_later`` than the earliest with the same units."""
-    place = F.struct("key", "first")
-    earliest = contexts.groupBy(*_SAME_RUN).agg(F.min(place).alias("earliest"), F.count("*").alias("n_places"))
-    repeated = materialize_columns(earliest.where("n_places > 1").drop("n_places"))
-    is_later = F.coalesce(place > F.col("earliest"), F.lit(False)).alias("is_later")
-    return join_lookup(contexts, repeated, _SAME_RUN, "left").select(*_RUN, "anchor", "fingerprint", is_later)
-
-
-def _later_windows(texts: DataFrame, distinct_contexts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The runs that also start earlier, among those in the contexts that differ although they share a fingerprint.
-
-    Each distinct run names its earliest ``place``. Those go back to the runs as bitmaps, which are far
+def _map_portions(texts: DataFrame, work: Callable[..., Iterator[dict]], columns: str) -> DataFrame:
+    """Apply ``work`` to a few rows at a time and their :class:`Texts`, so that its arrays stay in the CPU's cache."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // PORTION_BYTES
+            for first, after in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(batch)]):
+                rows = batch[first:after]
+                yield pa.concat_batches(map(pa.record_batch, work(rows, Texts(rows["text"].to_pylist()))))
+
+    return texts.mapInArrow(apply, columns)
+
+
+def _as_ranges(rows: pa.RecordBatch, texts: Texts, kind: int, spans: Spans) -> dict:
+    numbers, (start, end) = texts.locate(spans)
+    kinds = np.full(len(numbers), kind, np.int32)
+    return {"key": rows["key"].take(numbers), "kind": kinds, "start": np.int32(start), "end": np.int32(end)}
+
+
+def _winnow(texts: DataFrame, rules: Sequence[Rule], with_single_lines: bool) -> DataFrame:
+    """Each context. Those that repeat one in their own text are merged, and have no ``fingerprint``."""
+
+    def describe(rows: pa.RecordBatch, some: Texts) -> Iterator[dict]:
+        def contexts(kind: int, spans: Spans, **known: np.ndarray) -> dict:
+            numbers, hashes = (pa.nulls(len(spans.start), width) for width in (pa.int32(), pa.int64()))
+            unknown = {"first_window": numbers, "n_windows": numbers, "fingerprint": hashes, "content": hashes}
+            return _as_ranges(rows, some, kind, spans) | unknown | known
+
+        for rule in rules:
+            windows = Windows(some, rule)
+            fingerprint, starts, units = windows.winnow()
+            content, spans = windows.run_hashes(units), windows.in_bytes(units)
+            numbers, is_new = some.locate(spans)[0], np.zeros(len(content), bool)
+            is_new[np.unique(content + numbers, return_index=True)[1]] = True
+            units_before = np.searchsorted(windows.extents.start, some.offsets)[numbers]
+            yield contexts(rule.kind, some.merged(Spans(spans.start[~is_new], spans.end[~is_new])))
+            yield contexts(
+                rule.kind,
+                Spans(spans.start[is_new], spans.end[is_new]),
+                first_window=np.int32(starts.start - units_before)[is_new],
+                n_windows=np.int32(starts.end - starts.start)[is_new],
+                fingerprint=fingerprint[is_new],
+                content=content[is_new],
+            )
+            if rule.kind == LINES and with_single_lines:
+                yield contexts(_SINGLE_LINE, windows.extents, **dict.fromkeys(_SAME_RUN, windows.hashes.view(np.int64)))
+
+    return _map_portions(texts, describe, _CONTEXTS)
+
+
+def _shared_contexts(texts: DataFrame, rules: Sequence[Rule], boilerplate_docs: int | None) -> DataFrame:
+    """The contexts that may hold a repeat, and whether another one with their fingerprint ``differs`` from them."""
+    selected = materialize_columns(_winnow(texts, rules, boilerplate_docs is not None))
+    is_single = F.col("kind") == _SINGLE_LINE
+    differs = (F.min("content") != F.max("content")).alias("differs")
+    counted = selected.dropna(subset="fingerprint").groupBy("fingerprint", "kind").agg(F.count("*").alias("n"), differs)
+    shared = materialize_columns(counted.where(F.col("n") >= F.when(is_single, boilerplate_docs).otherwise(2)))
+    if boilerplate_docs is not None:
+        # Only the lines that occur often enough have their documents counted.
+        lines = join_lookup(selected.where(is_single), shared.where(is_single), ["fingerprint"], "left_semi")
+        rare = lines.groupBy("fingerprint").agg(F.count_distinct("key").alias("n")).where(F.col("n") < boilerplate_docs)
+        shared = join_lookup(shared, materialize_columns(rare), ["fingerprint"], "left_anti")
+    matched = join_lookup(selected, shared.select("fingerprint", "differs"), ["fingerprint"], "left")
+    return matched.where("differs IS NOT NULL OR fingerprint IS NULL").replace(_SINGLE_LINE, LINES, "kind")
+
+
+def _later_windows(texts: DataFrame, unsettled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ranges of the runs that also start earlier, among those in the given contexts.
+
+    Each distinct run names its earliest place. Those go back to their texts as bitmaps, which are far
     smaller than a table of the runs' hashes would be.
     """
-    differing = distinct_contexts.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    unsettled = join_lookup(distinct_contexts, materialize_columns(differing), ["fingerprint"], "left_semi")
-    last_start = F.col("anchor")
-    for rule in rules:
-        if rule.min_chars is None:
-            last_start = F.when(F.col("rule") == rule.name, F.col("last") - (rule.min_units - 1)).otherwise(last_start)
-    starts = materialize_columns(_ranges_by_rule(unsettled.withColumn("last", last_start), rules))
-    suspects = materialize_columns(join_lookup(texts, number_rows(starts, ["key"], "doc_no"), ["key"]))
-    runs = reduce(DataFrame.union, (_runs_from_starts(suspects, rule) for rule in rules))
-
-    word, bit = F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, int(place & 63))")
-    earliest = runs.groupBy("rule", *_SAME_RUN).agg(F.min("place").alias("place"))
-    bitmaps = materialize_columns(earliest.groupBy("rule", word).agg(F.bit_or(bit).alias("bits")))
-    marked = join_lookup(runs.select(*_RUN, "place", word), bitmaps, ["rule", "word"], "left")
-    return marked.where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0).select(_RUN)
-
-
-def _runs_from_starts(suspects: DataFrame, rule: Rule) -> DataFrame:
-    """Every window from the starts in a rule's column, and its extensions. No two of these have the same ``place``."""
-    first, last, hashes = F.col("first"), F.col("last"), F.col("hashes")
-    wanted = suspects.where(F.size(rule.name) > 0).select("key", "doc_no", F.col(rule.name).alias("starts"), "text")
-    spans = _hashed(wanted, rule).withColumn("span", F.explode("starts"))
-    windows = spans.withColumn("first", F.explode(F.sequence("span.first", "span.last")))
-    if rule.min_chars is None:
-        runs = windows.withColumn("last", _window_end(first, rule))
-    else:
-        ends = windows.withColumns({"end": _window_end(first, rule), "furthest": _furthest_end(first, rule)})
-        runs = ends.withColumn("last", F.explode(F.when(F.expr("end <= furthest"), F.sequence("end", "furthest"))))
-    place = (F.shiftleft("doc_no", _PLACE_BITS) + first + last).alias("place")
-    fingerprinted = hashes[first], hashes[F.shiftright(first + last, 1)], hashes[last]
-    return _as_runs(runs, rule, *fingerprinted).select(*_RUN, place, *_SAME_RUN)
-
-
-def _ranges_by_rule(runs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per ``key``, in one column per rule, the :func:`united` ranges of its runs.
-
-    Runs that cover the same multiple of a power of two overlap, so most are merged before the shuffle.
-    """
-    power = F.floor(F.log2(F.col("last") - F.col("first") + 1)).cast("int")
-    covered = F.call_function("shiftleft", F.call_function("shiftright", F.col("last"), power), power)
-    merged = runs.groupBy("key", "rule", covered).agg(as_range(F.min("first"), F.max("last")).alias("range"))
-    lists = {rule.name: F.collect_list(F.when(F.col("rule") == rule.name, F.col("range"))) for rule in rules}
-    return merged.groupBy("key").agg(*(united(ranges).alias(name) for name, ranges in lists.items()))
+    starts = unsettled.selectExpr("key", "kind", "first_window AS start", "first_window + n_windows AS end")
+    numbered = number_rows(materialize_columns(_united(starts)), ["key"], "text_no")
+    suspects = materialize_columns(join_lookup(texts, numbered, ["key"]))
+
+    def hash_runs(rows: pa.RecordBatch, some: Texts) -> Iterator[dict]:
+        for rule in rules:
+            windows, runs, places = _runs_in(rows, some, rule)
+            yield {"fingerprint": windows.spot_checks(runs), "content": windows.run_hashes(runs), "place": places}
+
+    def without_earliest(rows: pa.RecordBatch, some: Texts) -> Iterator[dict]:
+        words, bits = (field.to_numpy() for field in rows["bitmap"].flatten().flatten())
+        entries, bit_numbers = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
+        earliest = np.append(np.sort(words[entries] << 6 | bit_numbers), 2**63 - 1)
+        for rule in rules:
+            windows, runs, places = _runs_in(rows, some, rule)
+            is_later = earliest[np.searchsorted(earliest, places)] != places
+            later = windows.in_bytes(Spans(runs.start[is_later], runs.end[is_later]))
+            yield _as_ranges(rows, some, rule.kind, some.merged(later))
+
+    runs = _map_portions(suspects, hash_runs, "fingerprint bigint, content bigint, place bigint")
+    places = runs.groupBy(*_SAME_RUN).agg(F.min("place").alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
+    words = places.agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS bits"))
+    text_no = F.shiftright("word", _KIND_BITS + _RUN_BITS - 6).alias("text_no")
+    bitmaps = materialize_columns(words.groupBy(text_no).agg(F.collect_list(F.struct("word", "bits")).alias("bitmap")))
+    return _map_portions(suspects.join(broadcast_if_small(bitmaps), "text_no", "left"), without_earliest, _RANGES)
+
+
+def _runs_in(rows: pa.RecordBatch, texts: Texts, rule: Rule) -> tuple[Windows, Spans, np.ndarray]:
+    """A rule's windows, its runs from the units in the rows' ``ranges``, and their places."""
+    windows, ranges = Windows(texts, rule), rows["ranges"]
+    kinds, *bounds = (field.to_numpy() for field in ranges.flatten().flatten())
+    numbers = np.repeat(np.arange(len(rows)), ranges.value_lengths())[kinds == rule.kind]
+    units_before = np.searchsorted(windows.extents.start, texts.offsets)
+    starts, _ = Spans(*(bound[kinds == rule.kind] + units_before[numbers] for bound in bounds)).members()
+    runs = windows.runs_from(starts)
+    n_runs = np.diff(np.searchsorted(runs.start, units_before))
+    if n_runs.max() > 2**_RUN_BITS:
+        raise ValueError(f"a text has over {2**_RUN_BITS} words in passages that others nearly repeat; split it")
+    first_places = (rows["text_no"].to_numpy() << _KIND_BITS | rule.kind) << _RUN_BITS
+    return windows, runs, Spans(first_places, first_places + n_runs).members()[0]
+
+
+def _united(ranges: DataFrame) -> DataFrame:
+    """Per ``key``, its ``ranges``, with those of one ``kind`` that overlap or touch made one."""
+
+    def unite(starts: Column, ends: Column) -> Column:
+        def as_range(start: Column, end: Column) -> Column:
+            return F.struct("kind", start.alias("start"), end.alias("end"))
+
+        opening = F.filter(starts, lambda start, n: F.coalesce(start > F.get(ends, n - 1), F.lit(True)))
+        closing = F.filter(ends, lambda end, n: F.coalesce(F.get(starts, n + 1) > end, F.lit(True)))
+        return F.zip_with(opening, closing, as_range)
+
+    starts, ends = (F.sort_array(F.collect_list(bound)) for bound in ("start", "end"))
+    of_kind = bind(starts, lambda rising: bind(ends, lambda also_rising: unite(rising, also_rising)))
+    kinds = ranges.repartition("key").groupBy("key", "kind").agg(of_kind.alias("ranges"))
+    return kinds.groupBy("key").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
