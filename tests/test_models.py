@@ -1,5 +1,6 @@
 """The models against brute force, held-out data and planted patterns."""
 
+import os
 import random
 from collections import defaultdict
 from itertools import combinations
@@ -186,6 +187,17 @@ def test_lasting_scripts_are_found_and_every_url_is_judged(spark, people):
     assert listed >= {"busy", "fad"} and not listed & scripts.keys()
 
 
+def test_reviewed_scripts_are_found_without_reading_the_reviews(spark):
+    # The smaller samples have too few busy scripts to measure this.
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    site, gateway, reviews = (read_table(spark, data_dir, t) for t in ("search_log", "gateway_log", "url_reviews"))
+    opinions = reviews.selectExpr("url", "int(is_scripted)").groupBy("url").avg().toDF("url", "share")
+    judged = classify_urls(site.union(gateway)).where("hits >= 50").join(opinions.where("share != 0.5"), "url")
+    scripted, flagged = np.array(rows(judged.selectExpr("share > 0.5", "is_automated"))).T
+    recall, precision = flagged[scripted].mean(), scripted[flagged].mean()
+    assert recall >= 0.8 and precision >= 0.95
+
+
 def test_model_learned_from_reviews_on_held_out_urls(spark, sample_dir):
     held_out = models.scripted_url_model(spark, sample_dir).where("held_out AND reviewed_as IS NOT NULL")
     outcome, probability = map(np.array, zip(*rows(held_out, "reviewed_as", "probability")))
