@@ -81,7 +81,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     within half a document of its target. Reruns agree, however the rows are partitioned.
 
     Null is a source like any other. Null and empty texts have size 0 and are not taken. A null id
-    is carried along, and repeated rows all count and all get the same number of copies.
+    is carried along, and repeated rows all count and all get the same number of copies. A very long
+    text is only counted through, and an empty table gives no rows.
     """
     sized = materialize_columns(_sized(docs, mix, "doc_id"))
     planned = _with_copies(sized, _fit(sized, mix), mix)

@@ -81,6 +81,7 @@ def near_duplicate_groups(
     ``component_id`` is the smallest ``doc_id`` reachable in steps of at most ``max_distance`` bits.
     Null and empty texts share the fingerprint 0 and link like any other. Repeated rows stay
     repeated. A row without an id gets its group's smallest id, or null if the group has none.
+    A very long text is read whole, block by block. An empty table gives no rows.
     """
     grouped = _group_documents(docs, shingle_words, max_distance)
     smallest = _per_shared_group(grouped, F.min("doc_id").alias("smallest_id"))

@@ -55,7 +55,8 @@ def judge_urls(
     threshold. Further columns are ``page_id``, ``host``, ``path`` and the uncalibrated ``log_ratio``.
 
     A null url is judged as the empty one, and without ``://`` host and path are empty. Repeated rows
-    stay repeated, but teach the models once. If no rule fits any url, all are allowed.
+    stay repeated, but teach the models once. If no rule fits any url, all are allowed. An empty table
+    gives no rows.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")

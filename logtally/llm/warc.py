@@ -57,7 +57,7 @@ def write_pages(pages: DataFrame, folder: str, date: str, min_revisit_bytes: int
     Every row becomes a record with the capture ``date``. Of the pages that share a payload of at least
     ``min_revisit_bytes``, the one with the smallest id is a response and the others revisit it. Null
     html is an empty payload, a null url is ``about:blank``, and a null id sorts last. Repeated rows
-    give repeated records. The folder must be new or empty.
+    give repeated records with one record id, and an empty table none. The folder must be new or empty.
     """
     folder = claim_folder(pages.sparkSession, folder)
     payloads = pages.select("page_id", F.make_valid_utf8("url").alias("url"), utf8(F.col("html")).alias("payload"))

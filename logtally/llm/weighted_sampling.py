@@ -27,8 +27,9 @@ def fingerprint_texts(docs: DataFrame, carry: Sequence[str] = ("doc_id",), n_sam
     """The ``fingerprint`` of each whole ``text``, next to the columns to ``carry``.
 
     Terms are words without case and punctuation, weighted by how often they occur. They are counted
-    inside their row, so only the samples are shuffled. Null texts and texts without words get a
-    fingerprint of zeros. Rows that agree in their text and all carried columns give one row.
+    inside their row, so only the samples are shuffled. Null texts and texts without words, such as
+    those of symbols only, all get a fingerprint of zeros. Rows that agree in their text and all carried
+    columns give one row. A very long text has all its words in one task's memory. An empty table gives no rows.
     """
     rows = docs.select(F.struct(*carry).alias("carried"), F.xxhash64("text").alias("text_hash"), "text")
     terms = rows.select("carried", "text_hash", F.inline_outer(_term_counts(F.col("text"))))
