@@ -3,6 +3,7 @@
 Each stage takes the session, the documents that its predecessor kept, and the corpus folder, from
 which it reads labels or benchmark items. All but the last return the columns that they were given.
 An empty table passes through every stage, and null or empty texts count as texts without words.
+A very long text is processed whole by every stage, and must fit into the memory of one task.
 """
 
 from __future__ import annotations
