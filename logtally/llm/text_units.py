@@ -52,6 +52,12 @@ class Spans(NamedTuple):
         owners = np.repeat(np.arange(len(lengths)), lengths)
         return np.arange(len(owners)) + (self.end - np.cumsum(lengths))[owners], owners
 
+    def merged(self, owners: np.ndarray) -> tuple[np.ndarray, Spans]:
+        """Make one of those ranges of an owner that overlap or touch, given that their starts and ends rise."""
+        is_apart = np.ones(len(owners) + 1, bool)
+        is_apart[1:-1] = (self.start[1:] > self.end[:-1]) | (owners[1:] != owners[:-1])
+        return owners[is_apart[:-1]], Spans(self.start[is_apart[:-1]], self.end[is_apart[1:]])
+
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     for shift, multiplier in zip((30, 27), _MULTIPLIERS):
@@ -120,12 +126,6 @@ class Texts:
         numbers = np.searchsorted(self.offsets, spans.start, "right") - 1
         return numbers, Spans(*(bound - self.offsets[numbers] for bound in spans))
 
-    def merged(self, spans: Spans) -> Spans:
-        """Spans with rising starts and ends, with those of one text that overlap or touch made one."""
-        is_apart = np.ones(len(spans.start) + 1, bool)
-        is_apart[1:-1] = (spans.start[1:] > spans.end[:-1]) | (np.diff(self.locate(spans)[0]) > 0)
-        return Spans(spans.start[is_apart[:-1]], spans.end[is_apart[1:]])
-
     def _block_hashes(self, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
         blocks = self._eight_bytes[starts] & _LOW_BYTES[np.minimum(left, 8)]
         return _mixed(blocks + left.astype(np.uint64) * np.uint64(_STEP))

@@ -12,6 +12,7 @@ of a repeat, are they extended and compared unit by unit.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -31,8 +32,10 @@ PORTION_BYTES = 2**18
 
 _SINGLE_LINE = -1
 _SAME_RUN = ["fingerprint", "content"]
-_RANGES = "key struct<id: bigint, text_hash: bigint>, kind int, start int, end int"
+_KEY = "key struct<id: bigint, text_hash: bigint>"
+_RANGES = f"{_KEY}, kind int, start int, end int"
 _CONTEXTS = f"{_RANGES}, first_window int, n_windows int, fingerprint bigint, content bigint"
+_RUN_LISTS = f"{_KEY}, text_no bigint, kind int, hashes binary, spans binary"
 
 # A run's place packs, from the top, the number of its text, its kind, and its number in the text.
 _KIND_BITS, _RUN_BITS = 2, 26
@@ -65,15 +68,17 @@ def _without_workings(texts: DataFrame, compute: Callable[[], DataFrame]) -> Dat
         return write_table(compute(), path)
 
 
-def _map_portions(texts: DataFrame, work: Callable[..., Iterator[dict]], columns: str) -> DataFrame:
-    """Apply ``work`` to a few rows at a time and their :class:`Texts`, so that its arrays stay in the CPU's cache."""
+def _portions(batches: Iterator[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time, so that the arrays made from them stay in the CPU's cache."""
+    for batch in batches:
+        numbers = np.cumsum(pc.binary_length(batch[sized_by]).to_numpy(), dtype=np.int64) // PORTION_BYTES
+        yield from (batch[slice(*rows)] for rows in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(batch)]))
 
+
+def _map_portions(texts: DataFrame, work: Callable[[pa.RecordBatch, Texts], Iterator[dict]], columns: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // PORTION_BYTES
-            for first, after in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(batch)]):
-                rows = batch[first:after]
-                yield pa.concat_batches(map(pa.record_batch, work(rows, Texts(rows["text"].to_pylist()))))
+        for rows in _portions(batches, "text"):
+            yield pa.concat_batches(map(pa.record_batch, work(rows, Texts(rows["text"].to_pylist()))))
 
     return texts.mapInArrow(apply, columns)
 
@@ -100,7 +105,7 @@ def _winnow(texts: DataFrame, rules: Sequence[Rule], with_single_lines: bool) ->
             numbers, is_new = some.locate(spans)[0], np.zeros(len(content), bool)
             is_new[np.unique(content + numbers, return_index=True)[1]] = True
             units_before = np.searchsorted(windows.extents.start, some.offsets)[numbers]
-            yield contexts(rule.kind, some.merged(Spans(spans.start[~is_new], spans.end[~is_new])))
+            yield contexts(rule.kind, Spans(spans.start[~is_new], spans.end[~is_new]).merged(numbers[~is_new])[1])
             yield contexts(
                 rule.kind,
                 Spans(spans.start[is_new], spans.end[is_new]),
@@ -139,44 +144,66 @@ def _later_windows(texts: DataFrame, unsettled: DataFrame, rules: Sequence[Rule]
     """
     starts = unsettled.selectExpr("key", "kind", "first_window AS start", "first_window + n_windows AS end")
     numbered = number_rows(materialize_columns(_united(starts)), ["key"], "text_no")
-    suspects = materialize_columns(join_lookup(texts, numbered, ["key"]))
-
-    def hash_runs(rows: pa.RecordBatch, some: Texts) -> Iterator[dict]:
-        for rule in rules:
-            windows, runs, places = _runs_in(rows, some, rule)
-            yield {"fingerprint": windows.spot_checks(runs), "content": windows.run_hashes(runs), "place": places}
+    listed = _map_portions(join_lookup(texts, numbered, ["key"]), partial(_list_runs, rules), _RUN_LISTS)
+    listed = materialize_columns(listed, compression="none")  # hashes do not compress
 
-    def without_earliest(rows: pa.RecordBatch, some: Texts) -> Iterator[dict]:
-        words, bits = (field.to_numpy() for field in rows["bitmap"].flatten().flatten())
-        entries, bit_numbers = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
-        earliest = np.append(np.sort(words[entries] << 6 | bit_numbers), 2**63 - 1)
-        for rule in rules:
-            windows, runs, places = _runs_in(rows, some, rule)
-            is_later = earliest[np.searchsorted(earliest, places)] != places
-            later = windows.in_bytes(Spans(runs.start[is_later], runs.end[is_later]))
-            yield _as_ranges(rows, some, rule.kind, some.merged(later))
-
-    runs = _map_portions(suspects, hash_runs, "fingerprint bigint, content bigint, place bigint")
+    runs = listed.drop("key", "spans").mapInArrow(_each_run, "fingerprint bigint, content bigint, place bigint")
     places = runs.groupBy(*_SAME_RUN).agg(F.min("place").alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
     words = places.agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS bits"))
-    text_no = F.shiftright("word", _KIND_BITS + _RUN_BITS - 6).alias("text_no")
-    bitmaps = materialize_columns(words.groupBy(text_no).agg(F.collect_list(F.struct("word", "bits")).alias("bitmap")))
-    return _map_portions(suspects.join(broadcast_if_small(bitmaps), "text_no", "left"), without_earliest, _RANGES)
-
-
-def _runs_in(rows: pa.RecordBatch, texts: Texts, rule: Rule) -> tuple[Windows, Spans, np.ndarray]:
-    """A rule's windows, its runs from the units in the rows' ``ranges``, and their places."""
-    windows, ranges = Windows(texts, rule), rows["ranges"]
-    kinds, *bounds = (field.to_numpy() for field in ranges.flatten().flatten())
-    numbers = np.repeat(np.arange(len(rows)), ranges.value_lengths())[kinds == rule.kind]
-    units_before = np.searchsorted(windows.extents.start, texts.offsets)
-    starts, _ = Spans(*(bound[kinds == rule.kind] + units_before[numbers] for bound in bounds)).members()
-    runs = windows.runs_from(starts)
-    n_runs = np.diff(np.searchsorted(runs.start, units_before))
-    if n_runs.max() > 2**_RUN_BITS:
-        raise ValueError(f"a text has over {2**_RUN_BITS} words in passages that others nearly repeat; split it")
-    first_places = (rows["text_no"].to_numpy() << _KIND_BITS | rule.kind) << _RUN_BITS
-    return windows, runs, Spans(first_places, first_places + n_runs).members()[0]
+    owner = F.shiftright("word", _RUN_BITS - 6)
+    lists = words.groupBy(F.shiftright(owner, _KIND_BITS).alias("text_no"), (owner % 2**_KIND_BITS).alias("kind"))
+    bitmaps = materialize_columns(lists.agg(F.collect_list(F.struct("word", "bits")).alias("bitmap")))
+    marked = listed.drop("hashes").join(broadcast_if_small(bitmaps), ["text_no", "kind"], "left")
+    return marked.mapInArrow(_unmarked_ranges, _RANGES)
+
+
+def _list_runs(rules: Sequence[Rule], rows: pa.RecordBatch, texts: Texts) -> Iterator[dict]:
+    """Per text and kind, the two ``hashes`` and the ``spans`` of bytes of the runs from the units in its ``ranges``."""
+    kinds, *bounds = (field.to_numpy() for field in rows["ranges"].flatten().flatten())
+    owners = np.repeat(np.arange(len(rows)), rows["ranges"].value_lengths())
+    for rule in rules:
+        windows, wanted = Windows(texts, rule), kinds == rule.kind
+        units_before, numbers = np.searchsorted(windows.extents.start, texts.offsets), np.unique(owners[wanted])
+        starts, _ = Spans(*(bound[wanted] + units_before[owners[wanted]] for bound in bounds)).members()
+        runs = windows.runs_from(starts)
+        runs_before = np.searchsorted(runs.start, units_before)
+        if np.diff(runs_before).max() > 2**_RUN_BITS:
+            raise ValueError(f"a text has over {2**_RUN_BITS} words in passages that others nearly repeat; split it")
+        columns = {name: rows[name].take(numbers) for name in ("key", "text_no")}
+        columns["kind"] = np.full(len(numbers), rule.kind, np.int32)
+        hashes = np.stack([windows.spot_checks(runs), windows.run_hashes(runs)], axis=1)
+        spans = np.stack(texts.locate(windows.in_bytes(runs))[1], axis=1).astype(np.int32)
+        for name, pairs in (("hashes", hashes), ("spans", spans)):
+            columns[name] = pa.array([pairs[slice(*runs_before[n : n + 2])].tobytes() for n in numbers], pa.binary())
+        yield columns
+
+
+def _unpacked(lists: pa.Array, width: type) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the second values of the pairs in all packed lists, and how many pairs each list has."""
+    pairs = np.frombuffer(b"".join(lists.to_pylist()), width).reshape(-1, 2)
+    return pairs.T, pc.binary_length(lists).to_numpy() // (2 * pairs.itemsize)
+
+
+def _each_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for lists in _portions(batches, "hashes"):
+        (fingerprint, content), n_runs = _unpacked(lists["hashes"], np.int64)
+        first_places = (lists["text_no"].to_numpy() << _KIND_BITS | lists["kind"].to_numpy()) << _RUN_BITS
+        places, _ = Spans(first_places, first_places + n_runs).members()
+        yield pa.record_batch({"fingerprint": fingerprint, "content": content, "place": places})
+
+
+def _unmarked_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ranges that are covered by the runs which their list's ``bitmap`` does not mark as the earliest."""
+    for lists in _portions(batches, "spans"):
+        spans, n_runs = _unpacked(lists["spans"], np.int32)
+        words, bits = (field.to_numpy() for field in lists["bitmap"].flatten().flatten())
+        runs_before = np.repeat(np.cumsum(n_runs) - n_runs, lists["bitmap"].value_lengths().fill_null(0))
+        entries, bit_numbers = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
+        is_later = np.ones(n_runs.sum(), bool)
+        is_later[(runs_before + (words << 6) % 2**_RUN_BITS)[entries] + bit_numbers] = False
+        owners, (start, end) = Spans(*spans[:, is_later]).merged(np.repeat(np.arange(len(lists)), n_runs)[is_later])
+        named = {name: lists[name].take(owners) for name in ("key", "kind")}
+        yield pa.record_batch({**named, "start": start, "end": end})
 
 
 def _united(ranges: DataFrame) -> DataFrame:
