@@ -110,6 +110,14 @@ class TableSet:
             parts = [part for part in parts if part.endswith(wanted)]
         return self._load(table, parts)
 
+    def runs(self, table: Table) -> list[str]:
+        """A name for each write to a table without partitions that is still in use, oldest first."""
+        return list(self._parts_of(table))
+
+    def read_runs(self, table: Table, runs: list[str]) -> DataFrame:
+        """The rows of some of a table's :meth:`runs`."""
+        return self._load(table, runs)
+
     def has(self, table: Table) -> bool:
         """Whether anything was ever written to a table."""
         return bool(self._parts_of(table))
@@ -190,6 +198,11 @@ class Update(TableSet):
         replaced = table.partition_folders(partitions)
         self._write(table, rows, keep=[part for part in self._parts_of(table) if not part.endswith(replaced)])
 
+    def replace_runs(self, table: Table, rows: DataFrame, runs: Collection[str], **options: Any) -> str:
+        """Put rows in the place of some of a table's :meth:`runs`, and return the name of the new one."""
+        self._write(table, rows, keep=[run for run in self._parts_of(table) if run not in runs], **options)
+        return self._own_folder
+
     def consolidate(self, table: Table, after_version: int) -> None:
         """Rewrite what later versions have added to a table as fewer, larger files."""
         older = [part for part in self._parts_of(table) if _version_of(part) <= after_version]
@@ -228,7 +241,7 @@ class Update(TableSet):
         if table.name in self._writes:
             raise ValueError(f"table {table.name!r} was already written in this update")
         target = f"{self.folder}/{table.name}/{self._own_folder}"
-        writer = rows.to(table.schema).write.options(**PARQUET_OPTIONS, **table.lookup_options(), **options)
+        writer = rows.to(table.schema).write.options(**PARQUET_OPTIONS | table.lookup_options() | options)
         self._written_here().add((table.name, self._own_folder))
 
         def write() -> list[str]:

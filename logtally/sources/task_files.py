@@ -34,6 +34,15 @@ def open_file(address: str) -> pa.NativeFile:
     return filesystem.open_input_file(path)
 
 
+def can_open(address: str) -> bool:
+    """Whether a file can be opened without Hadoop's connectors."""
+    try:
+        open_file(address).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
 @contextmanager
 def create_file(address: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears whole or not at all, so that a lost or repeated task does no harm."""

@@ -57,13 +57,16 @@ def start_dedup(log: DataFrame, folder: str, every: str | None = None) -> Stream
 
 
 def start_encoding(log: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Give each new url the next id in a stored dictionary, and append every hit to :data:`ENCODED_HITS`."""
+    """Give each new url the next id in a stored dictionary, and append every hit to :data:`ENCODED_HITS`.
+
+    What a batch reads of the dictionary follows the number of its own urls, not the dictionary's size.
+    """
 
     def step(batch: DataFrame, update: Update) -> None:
         hits = hits_of(batch).select("seq", "epoch_s", "url")
-        update.append(ENCODED_HITS, encode(hits, extend_dictionary(update, hits, "seq")))
+        update.append(ENCODED_HITS, encode(hits, extend_dictionary(update, hits, "seq", by_hash=True)))
 
-    return start_updates(log, folder, step, every, appends_to=[URLS, ENCODED_HITS])
+    return start_updates(log, folder, step, every, appends_to=[ENCODED_HITS])
 
 
 def dictionary_usage(spark: SparkSession, folder: str) -> DataFrame:
