@@ -58,9 +58,9 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
 
 def _tail(spark: SparkSession, args: Arguments) -> None:
     if args.every:
-        start_following(spark, args.logs, args.output, args.every).awaitTermination()
+        start_following(spark, args.logs, args.output, args.every, args.rotated).awaitTermination()
     else:
-        load_tails(spark, args.logs, args.output)
+        load_tails(spark, args.logs, args.output, head_lines=args.rotated)
 
 
 def _print_answer(spark: SparkSession, args: Arguments, period: Period, size: int | None) -> None:
@@ -206,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
         subparser.add_argument("--calendar-years", action="store_true", help="let a leap year last 366 days")
     for subparser in (watch, tail):
         subparser.add_argument("--every", help="interval such as '1 minute'; without it, catch up and end")
+    tail.add_argument("--rotated", type=int, metavar="LINES", help="know rotated files by so many first lines")
     popular.add_argument("--size", type=int, required=True, help="how many urls to list; -1 for all")
     compact.add_argument("--dictionary", action="store_true", help="also drop unused urls and renumber the ids")
     load.add_argument("--strict", action="store_true", help="reload all files, refusing any with a malformed line")

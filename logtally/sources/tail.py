@@ -5,8 +5,8 @@ file, and a batch reads only the bytes that have been added. A line belongs to t
 its line feed lies. So ranges can be cut anywhere, also inside a character, and an unfinished line waits.
 
 A gzip file is inflated from its start whenever it has grown, and offsets count its inflated bytes. Files
-may only grow: one that shrinks stops the stream, and one that is renamed counts as new. Files whose names
-start with ``_`` or ``.`` are not read.
+may only grow: one that shrinks stops the stream, and one that is renamed counts as new; for rotated
+files there is :mod:`logtally.sources.rotation`. Files whose names start with ``_`` or ``.`` are not read.
 """
 
 from __future__ import annotations
@@ -48,16 +48,24 @@ class ByteRange(InputPartition):
     end: int
 
 
-def follow_files(spark: SparkSession, folder: str, once: bool = False, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+def follow_files(
+    spark: SparkSession,
+    folder: str,
+    once: bool = False,
+    split_bytes: int = SPLIT_BYTES,
+    source: type[LogTail] | None = None,
+    **options: int,
+) -> DataFrame:
     """A stream of the complete lines in a folder: ``file_name``, ``byte_offset`` from 0, and ``raw_line``.
 
     With ``once``, it goes only as far as the files reach when the query starts. The new bytes of a plain
-    file are read by one task per ``split_bytes``.
+    file are read by one task per ``split_bytes``. ``source`` is a variant of the format, which takes ``options``.
     """
     if not exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
-    spark.dataSource.register(LogTail)
-    reader = spark.readStream.format(LogTail.name()).options(once=once, split_bytes=split_bytes)
+    source = source or LogTail
+    spark.dataSource.register(source)
+    reader = spark.readStream.format(source.name()).options(once=once, split_bytes=split_bytes, **options)
     return reader.load(full_address(spark, folder)).withColumn("file_name", original_name(F.col("file_name")))
 
 
@@ -72,8 +80,12 @@ class LogTail(DataSource):
         return "file_name string, byte_offset bigint, raw_line binary"
 
     def streamReader(self, schema: StructType) -> TailReader:
+        return TailReader(*self.settings())
+
+    def settings(self) -> tuple[str, bool, int]:
+        """The folder, and the options ``once`` and ``split_bytes``."""
         split_bytes = int(self.options.get("split_bytes", SPLIT_BYTES))
-        return TailReader(self.options["path"], self.options.get("once") == "true", split_bytes)
+        return self.options["path"], self.options.get("once") == "true", split_bytes
 
 
 class TailReader(DataSourceStreamReader):
@@ -89,30 +101,42 @@ class TailReader(DataSourceStreamReader):
     def latestOffset(self) -> dict[str, int]:
         if self._sizes is None or not self._once:
             listing = sorted(file_sizes(self._folder).items())
-            self._sizes = {name: size for name, size in listing if size and not name.startswith(("_", "."))}
+            self._sizes = {name: size for name, size in listing if size and is_followed(name)}
         return self._sizes
 
     def partitions(self, start: dict[str, int], end: dict[str, int]) -> list[ByteRange]:
-        ranges = []
-        for name, size in end.items():
-            before = start.get(name, 0)
-            if size < before:
-                raise ValueError(f"{name} has shrunk from {before} to {size} bytes; followed files may only grow")
-            step = size if name.endswith(".gz") else self._split_bytes
-            ranges += [ByteRange(name, first, min(first + step, size)) for first in range(before, size, step)]
-        return ranges
+        added = (added_ranges(name, start.get(name, 0), size, self._split_bytes) for name, size in end.items())
+        return [part for ranges in added for part in ranges]
 
     def read(self, partition: ByteRange) -> Iterator[pa.RecordBatch]:
         with open_file(f"{self._folder}/{partition.name}") as file:
-            if partition.name.endswith(".gz"):
-                cutter, inflater = _LineCutter(partition.name, 0), _Inflater()
-                for block in inflater.inflate(_blocks(file, 0, partition.start)):
-                    cutter.take_complete(block)
-                blocks = inflater.inflate(_blocks(file, partition.start, partition.end))
-            else:
-                cutter = _LineCutter(partition.name, _start_of_line(file, partition.start))
-                blocks = _blocks(file, cutter.offset, partition.end)
-            yield from filter(len, map(cutter.lines, blocks))
+            yield from read_range(file, partition)
+
+
+def is_followed(name: str) -> bool:
+    """Whether a file's name does not mark it as hidden."""
+    return not name.startswith(("_", "."))
+
+
+def added_ranges(name: str, before: int, size: int, split_bytes: int) -> list[ByteRange]:
+    """The bytes by which a file has grown, cut up for the tasks."""
+    if size < before:
+        raise ValueError(f"{name} has shrunk from {before} to {size} bytes; followed files may only grow")
+    step = size if name.endswith(".gz") else split_bytes
+    return [ByteRange(name, first, min(first + step, size)) for first in range(before, size, step)]
+
+
+def read_range(file: pa.NativeFile, part: ByteRange) -> Iterator[pa.RecordBatch]:
+    """The lines whose line feed lies in a range of an open file."""
+    if part.name.endswith(".gz"):
+        cutter, inflater = _LineCutter(part.name, 0), _Inflater()
+        for block in inflater.inflate(_blocks(file, 0, part.start)):
+            cutter.take_complete(block)
+        blocks = inflater.inflate(_blocks(file, part.start, part.end))
+    else:
+        cutter = _LineCutter(part.name, _start_of_line(file, part.start))
+        blocks = _blocks(file, cutter.offset, part.end)
+    yield from filter(len, map(cutter.lines, blocks))
 
 
 class _LineCutter:

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.times import day_of
 from logtally.ingest.quarantine import kept_lines, parse_compactly
+from logtally.sources.rotation import follow_rotating_files
 from logtally.sources.scratch import materialize
 from logtally.sources.sizes import measure
 from logtally.sources.snapshots import Table, TableSet, Update
@@ -29,23 +30,43 @@ POSITIONS = Table("positions", "file_name string, round_no bigint, n_lines bigin
 _TABLES = (TAIL_HITS, TAIL_QUARANTINE, POSITIONS)
 
 
-def load_tails(spark: SparkSession, delivery_folder: str, folder: str, round_no: int | None = None) -> None:
+def load_tails(
+    spark: SparkSession, delivery_folder: str, folder: str, round_no: int | None = None, head_lines: int | None = None
+) -> None:
     """One round: load every line whose line feed has arrived and that is not loaded yet.
 
     The lines are marked with ``round_no``, or else with the number of their batch from 1. A round that was
-    stopped is made up for first. A round without new bytes changes nothing.
+    stopped is made up for first. A round without new bytes changes nothing. Files that are rotated
+    need ``head_lines``, the number of first lines by which they are known (see :mod:`logtally.sources.rotation`).
     """
-    lines = follow_files(spark, delivery_folder, once=True)
-    query = start_updates(lines, folder, partial(load_lines, round_no=round_no), "0 seconds", _TABLES)
+    query = _start(spark, delivery_folder, folder, None, round_no, head_lines)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
 
 
-def start_following(spark: SparkSession, delivery_folder: str, folder: str, every: str) -> StreamingQuery:
+def start_following(
+    spark: SparkSession, delivery_folder: str, folder: str, every: str, head_lines: int | None = None
+) -> StreamingQuery:
     """Run a round of :func:`load_tails` at each interval, such as ``"10 seconds"``."""
-    return start_updates(follow_files(spark, delivery_folder), folder, load_lines, every, _TABLES)
+    return _start(spark, delivery_folder, folder, every, None, head_lines)
+
+
+def _start(
+    spark: SparkSession, delivery: str, folder: str, every: str | None, round_no: int | None, head_lines: int | None
+) -> StreamingQuery:
+    # If files were known in another way than before, all would count as new.
+    state = TableSet(spark, folder).state
+    if state and state.get("head_lines") != head_lines:
+        raise ValueError(f"the files in {folder} were loaded with head_lines={state.get('head_lines')}")
+
+    def step(lines: DataFrame, update: Update) -> None:
+        update.state["head_lines"] = head_lines
+        load_lines(lines, update, round_no)
+
+    follow = follow_files if head_lines is None else partial(follow_rotating_files, head_lines=head_lines)
+    return start_updates(follow(spark, delivery, once=every is None), folder, step, every or "0 seconds", _TABLES)
 
 
 def load_lines(lines: DataFrame, update: Update, round_no: int | None = None) -> None:
