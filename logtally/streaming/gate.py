@@ -5,12 +5,16 @@ where batches are cut. A *gate* is a stream of its own whose *clock*, the latest
 every ``seq``. It sets late hits aside and delivers the others to a journal as counts, which also
 collapses a hot url. A stateful job reads that journal as a stream. Its watermark then only has to
 expire state: it never overtakes a delivered row.
+
+Once that job has committed a delivery, the process that made the delivery removes it, so the journal of
+a running stream stays short. Deliveries that an earlier process has left are read but never removed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +28,7 @@ from logtally.sources.files import exists, make_folder, move_into_place, remove_
 from logtally.sources.scratch import materialize
 from logtally.sources.snapshots import Table, TableSet, Update
 from logtally.sources.tables import PARQUET_OPTIONS
-from logtally.streaming.sink import start_updates
+from logtally.streaming.sink import BatchStep, start_updates
 
 LATE_HITS = Table("late_hits", "seq bigint, ts timestamp_ntz, url string, clock_ts timestamp_ntz")
 
@@ -34,6 +38,9 @@ EVENT_TIME_ORIGIN = CALENDAR_START - DAY
 
 _JOURNAL = "delivery bigint, clock_s bigint, url string, start_s bigint, hits bigint"
 
+# By journal, the numbers of the deliveries that this process has made and not removed.
+_own_deliveries: defaultdict[str, set[int]] = defaultdict(set)
+
 
 def event_time(epoch_s: str) -> Column:
     """An epoch second as the event time of a stateful operator."""
@@ -65,7 +72,21 @@ class Gate:
         that batch. A url's hits in one period may come in several deliveries.
         """
         reader = spark.readStream.schema(_JOURNAL).options(recursiveFileLookup=True, maxFileAge="36500d")
-        return reader.parquet(self._journal)
+        return reader.parquet(self._journal).observe(self.folder, F.collect_set("delivery").alias("numbers"))
+
+    def consumed_by(self, query: StreamingQuery) -> set[int]:
+        """The numbers of the :meth:`deliveries` in the batches that a query has lately committed."""
+        metrics = (progress.observedMetrics.get(self.folder) for progress in query.recentProgress)
+        return {number for observed in filter(None, metrics) for number in observed["numbers"]}
+
+    def release(self, spark: SparkSession, consumed: Collection[int]) -> None:
+        """Remove those of the consumed deliveries that this process made. One that a replay would remake stays."""
+        own = _own_deliveries[self._journal]
+        if numbers := [number for number in consumed if number in own]:
+            published = TableSet(spark, self.folder).version
+            for number in (number for number in numbers if number <= published):
+                remove_own(spark, f"{self._journal}/{number}")
+                own.discard(number)
 
     def late_hits(self, spark: SparkSession) -> DataFrame:
         """The hits that came after their period had closed, with the ``clock_ts`` at which they came."""
@@ -99,6 +120,7 @@ class Gate:
             try:
                 counts.write.options(**PARQUET_OPTIONS).parquet(draft)
                 move_into_place(spark, draft, path)
+                _own_deliveries[self._journal].add(number)
             finally:
                 remove_own(spark, draft)
 
@@ -112,15 +134,33 @@ def keep_settings(update: Update, *settings: float) -> None:
 class GatedQuery:
     """Running gates and the stateful query behind them, handled like one streaming query.
 
-    Without an interval ``every``, that query starts once the gates have caught up, so that it catches up too.
+    Each gate takes one of the ``logs``. ``findings`` makes a stream from their deliveries, and must be their only
+    reader; it goes to :func:`~logtally.streaming.sink.start_updates` with the other arguments. Without an
+    interval ``every``, that query starts once the gates have caught up, so that it catches up too.
     """
 
-    def __init__(self, gates: Sequence[StreamingQuery], start: Callable[[], StreamingQuery], every: str | None):
-        self.queries = list(gates)
+    def __init__(
+        self,
+        logs: Mapping[Gate, DataFrame],
+        findings: Callable[[], DataFrame],
+        folder: str,
+        step: BatchStep,
+        every: str | None,
+        appends_to: Sequence[Table],
+    ) -> None:
+        self.queries: list[StreamingQuery] = []
+        self._logs = logs
+
+        def release_and_step(batch: DataFrame, update: Update) -> None:
+            self._release()  # here no listing of the journals is under way
+            step(batch, update)
+
         try:
+            for gate, log in logs.items():
+                self.queries.append(gate.start(log, every))
             if every is None:
                 self.awaitTermination()
-            self.queries.append(start())
+            self.queries.append(start_updates(findings(), folder, release_and_step, every, appends_to))
         except BaseException:
             self.stop()
             raise
@@ -142,3 +182,9 @@ class GatedQuery:
         """Stop all queries; they can be resumed from their checkpoints."""
         for query in self.queries:
             query.stop()
+        self._release()
+
+    def _release(self) -> None:
+        if len(self.queries) > len(self._logs):
+            for gate, log in self._logs.items():
+                gate.release(log.sparkSession, gate.consumed_by(self.queries[-1]))

@@ -10,12 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.times import DAY, MINUTE, floor_to, from_epoch
 from logtally.sources.snapshots import Table, TableSet, Update
 from logtally.streaming.gate import Gate, GatedQuery, event_span, event_time, keep_settings
-from logtally.streaming.sink import start_updates
 
 LOGS = ("site", "gateway")
 
@@ -55,23 +53,22 @@ def start_repeats(
         found = searches.agg(F.sum("gateway_hits").alias("gateway_hits"), F.min("repeat_ts").alias("first_repeat_ts"))
         update.append(MATCHES, found.sortWithinPartitions("ts"))
 
-    def start_matching() -> StreamingQuery:
+    def matched() -> DataFrame:
         searches, repeats = map(timely, gates, LOGS)
         slot = floor_to("start_s", slot_s)
         reaching_back = repeats.withColumn("site_slot", F.explode(F.array(slot, slot - slot_s)))
         latest = F.col("site.time") + F.expr(f"INTERVAL {event_span(within_s)}")
         soon_after = F.col("gateway.time").between(F.col("site.time"), latest)
         same_key = [F.expr("site.url = gateway.url"), floor_to("site.start_s", slot_s) == F.col("site_slot")]
-        pairs = searches.join(reaching_back, [*same_key, soon_after]).select(
+        return searches.join(reaching_back, [*same_key, soon_after]).select(
             "site.url",
             "site.delivery",
             from_epoch("site.start_s").alias("ts"),
             from_epoch("gateway.start_s").alias("repeat_ts"),
             *(F.col(f"{name}.hits").alias(f"{name}_hits") for name in LOGS),
         )
-        return start_updates(pairs, folder, store, every, appends_to=[MATCHES])
 
-    return GatedQuery([gate.start(log, every) for gate, log in zip(gates, (site, gateway))], start_matching, every)
+    return GatedQuery(dict(zip(gates, (site, gateway))), matched, folder, store, every, appends_to=[MATCHES])
 
 
 def repeated_searches(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,14 +13,12 @@ from dataclasses import astuple
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logtally.functions.times import DAY, HOUR
 from logtally.models.cusum import Level, Sensitivity, Shift
 from logtally.sources.snapshots import Table, Update
 from logtally.streaming.gate import EVENT_TIME_ORIGIN, Gate, GatedQuery, event_span, event_time, keep_settings
-from logtally.streaming.sink import start_updates
 
 _FINDINGS = "direction string, hits bigint, usual_hits bigint, score double"
 _STATE = "next_day int, up double, down double, days array<int>, hits array<bigint>"
@@ -42,20 +40,19 @@ def start_level_shifts(
         keep_settings(update, *astuple(rule))
         update.append(SHIFTS, SHIFTS.rebalanced(shifts.withColumn("hit_day", F.date_from_unix_date("day"))))
 
-    def start_judging() -> StreamingQuery:
+    def judged() -> DataFrame:
         # Spark drops rows right at the watermark, so it trails the clock, which a batch may leave where it was.
         counts = gate.deliveries(log.sparkSession).withColumn("clock", event_time("clock_s")).drop("delivery")
         urls = counts.withWatermark("clock", event_span(1)).groupBy("url")
-        shifts = urls.applyInPandasWithState(
+        return urls.applyInPandasWithState(
             _follower(rule, grace_s),
             outputStructType=f"url string, day int, {_FINDINGS}",
             stateStructType=_STATE,
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
-        return start_updates(shifts, folder, publish, every, appends_to=[SHIFTS])
 
-    return GatedQuery([gate.start(log, every)], start_judging, every)
+    return GatedQuery({gate: log}, judged, folder, publish, every, appends_to=[SHIFTS])
 
 
 def late_hits(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.errors import StreamingQueryException
 
 from logtally.functions.times import DAY, HOUR
 from logtally.models.cusum import Level, Sensitivity
+from logtally.sources.files import list_names
 from logtally.sources.snapshots import TableSet
 from logtally.sources.tables import SCHEMAS
-from logtally.streaming import repeats, shifts
+from logtally.streaming import gate, repeats, shifts
 from tests.support import log_of, moment, rows, seconds, stop_before_publishing
 
 START = seconds("2024-01-01")
@@ -152,8 +153,10 @@ def test_a_live_stream_closes_a_day_on_the_second_and_forgets_idle_urls(spark, s
         assert after((DAY + HOUR, "b"), (7, "a")) == ([("a", 7)], "ab")
         assert after((8 * DAY + HOUR, "c")) == ([("a", 7)], "bc")
         assert after((9000 * DAY, "d")) == ([("a", 7)], "d")
+        assert set(list_names(spark, f"{folder}/gate/journal")) <= {"5"}
     finally:
         query.stop()
+    assert list_names(spark, f"{folder}/gate/journal") == []
     site.add([(START, "e")])
     with pytest.raises(StreamingQueryException, match="started with the settings"):
         shifts.start_level_shifts(site.stream(), folder, grace_s=0).awaitTermination()
@@ -203,3 +206,18 @@ def test_the_join_remembers_just_what_a_timely_hit_can_match(spark, site, gatewa
         query.stop()
     assert rows(repeats.repeated_searches(spark, folder)) == plain_repeats(site.hits, gateway.hits)
     assert {row[0] for row in plain_repeats(site.hits, gateway.hits)} == {"old", "a", "b", "z"}
+
+
+def test_only_published_deliveries_of_this_process_are_released(spark, site, folder, monkeypatch):
+    def deliver():
+        site.add([(START, "a")])
+        entrance.start(site.stream()).awaitTermination()
+
+    entrance = gate.Gate(folder)
+    deliver()
+    monkeypatch.delitem(gate._own_deliveries, f"{folder}/journal")  # as after a restart
+    deliver()
+    with stop_before_publishing(error=StreamingQueryException):
+        deliver()
+    entrance.release(spark, [1, 2, 3])
+    assert list_names(spark, f"{folder}/journal") == ["1", "3"]
