@@ -9,6 +9,10 @@
 A corpus has dozens of windows per word. So before step 1, windows are skipped if they hold so many
 shingles unknown to the whole benchmark that they would fail step 3 with any item. That loses no match.
 
+At a useful radius, a window shares a block with about a quarter of all items. So the items of each size are
+dealt into small *shards*, and the same test is made for each: a window is looked up only in the shards that
+know enough of the shingles around it. The items that it meets then do not grow with the benchmark.
+
 An item with fewer words than a shingle is one shingle as a whole. Such items take the same three steps,
 with shingles of their own width.
 """
@@ -51,7 +55,8 @@ class Matching:
 
     ``radius`` is the largest bit distance of a candidate. The default lets through about 99% of the
     windows right at the default ``min_similarity``, more above it, and every verbatim copy.
-    ``n_blocks`` trades the size of the index against the number of candidates and changes no result.
+    ``n_blocks`` trades the size of the index against the number of candidates, and ``shard_items`` that
+    number against the work for shingles that many items share. Neither changes a result.
 
     An item shorter than a shingle, such as the answer "A.", may just be *everyday* text. It is taken as
     that if over ``everyday_docs`` documents hold it, and over ``everyday_share`` of all. Its matches are
@@ -64,6 +69,7 @@ class Matching:
     n_blocks: int = 6
     everyday_docs: int = 20
     everyday_share: float = 0.001
+    shard_items: int = 32
 
     @property
     def least_overlap(self) -> float:
@@ -134,9 +140,11 @@ def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
 def _similar_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """Each ``window`` that is similar enough to an item, with its ``key`` and ``item_id``."""
     items = materialize(_fingerprint_items(benchmark, matching))
-    sizes = sorted(row.size for row in items.select("size").distinct().collect())  # fewer than the longest item's words
+    n_items = dict(items.groupBy("size").count().collect())  # fewer sizes than the longest item's words
+    sizes, items = sorted(n_items), _with_shards(items, n_items, matching)
     regions = materialize_columns(_suspect_regions(docs, items, sizes or [1], matching))
-    candidates = _within_radius(_fingerprint_windows(regions, sizes, matching), items, matching)
+    windows = _fingerprint_windows(regions, _shards_to_search(regions, items, matching), matching)
+    candidates = _sharing_a_block(windows, items, matching).where(F.col("distance") <= matching.radius)
 
     starts = candidates.groupBy(*_REGION, "item").agg(F.collect_set("start").alias("starts"))
     wanted = items.select("item", "item_id", "size", _numbered_repeats(F.col("shingles")).alias("wanted"))
@@ -209,6 +217,13 @@ def _fingerprint_items(benchmark: DataFrame, matching: Matching) -> DataFrame:
     return counted.withColumn("item_print", _majority(F.col("votes"), F.col("size"))).drop("votes")
 
 
+def _with_shards(items: DataFrame, n_items: dict[int, int], matching: Matching) -> DataFrame:
+    """Add each item's ``shard`` among those of its size, given the number of items by size."""
+    n_shards = long_array(math.ceil(count / matching.shard_items) for count in n_items.values())
+    by_size = F.map_from_arrays(long_array(n_items), n_shards)
+    return items.withColumn("shard", F.pmod("item", by_size[F.col("size")]))
+
+
 def _suspect_regions(docs: DataFrame, items: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
     """The parts of documents in which a matching window can lie.
 
@@ -261,8 +276,18 @@ def _cut_up(regions: DataFrame, overlap: int) -> DataFrame:
     return regions.select("key", "doc_size", F.inline(F.transform(starts, piece)))
 
 
-def _fingerprint_windows(regions: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
-    """The ``fingerprint`` of each item-``size`` window that could match, with its ``start`` in its region.
+def _shards_to_search(regions: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Per region and item ``size``, the ``shards`` that know as many of its shingles as a match must share."""
+    holders = materialize(items.select("size", "shard", F.explode("shingles").alias("shingle")).distinct())
+    known = F.explode(F.transform("known", lambda position: F.col("shingles")[position])).alias("shingle")
+    spread = regions.repartition(shuffle_partitions(regions), *_REGION).select(*_REGION, known)
+    held = join_lookup(spread, holders, ["shingle"]).groupBy(*_REGION, "size", "shard").count()
+    enough = held.where(F.col("count") >= F.col("size") * matching.min_similarity - _ROUNDING)
+    return enough.groupBy(*_REGION, "size").agg(F.collect_list("shard").alias("shards"))
+
+
+def _fingerprint_windows(regions: DataFrame, searches: DataFrame, matching: Matching) -> DataFrame:
+    """The ``fingerprint`` of each window that could match in the ``searches``, with its ``start`` in its region.
 
     Votes are summed once along a region, so a window of any size costs one subtraction.
     """
@@ -277,9 +302,10 @@ def _fingerprint_windows(regions: DataFrame, sizes: list[int], matching: Matchin
         votes = F.zip_with(tally[start + length]["votes"], tally[start]["votes"], lambda after, before: after - before)
         return F.struct(start.alias("start"), _majority(votes, length).alias("fingerprint"))
 
-    sized = _running_tallies(regions).withColumn("size", F.explode(long_array(sizes).cast("array<int>")))
+    sized = _running_tallies(regions).join(searches.hint("shuffle_hash"), _REGION)
     starts = F.filter(F.sequence(F.lit(0), F.size(tally) - 1 - length), could_match)
-    return sized.where(length < F.size(tally)).select(*_REGION, size, F.inline(F.transform(starts, fingerprint)))
+    windows = F.inline(F.transform(starts, fingerprint))
+    return sized.where(length < F.size(tally)).select(*_REGION, size, "shards", windows)
 
 
 def _running_tallies(regions: DataFrame) -> DataFrame:
@@ -296,8 +322,8 @@ def _running_tallies(regions: DataFrame) -> DataFrame:
     return running.groupBy(*_REGION, "doc_size").agg(F.sort_array(F.collect_list("totals")).alias("tally"))
 
 
-def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Pair windows with all items of their size whose fingerprint is within the radius, once per shared block."""
+def _sharing_a_block(windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Pair windows with items in their shards, among them all whose bit ``distance`` is within the radius."""
     masks, neighbourhoods = [], []
     for bits in bit_ranges(matching.n_blocks):
         flipped = (chosen for n in range(matching.radius // matching.n_blocks + 1) for chosen in combinations(bits, n))
@@ -305,8 +331,10 @@ def _within_radius(windows: DataFrame, items: DataFrame, matching: Matching) ->
         neighbourhoods.append(long_array(signed(sum(1 << bit for bit in chosen)) for chosen in flipped))
 
     blocks = F.arrays_zip(long_array(masks).alias("block"), F.array(neighbourhoods).alias("flips"))
-    index = items.select("item", "size", "item_print", F.inline(blocks)).withColumn("flip", F.explode("flips"))
-    index = index.selectExpr("item", "size", "item_print", "block", "(item_print & block) ^ flip AS value")
-    probes = windows.withColumn("block", F.explode(long_array(masks))).selectExpr("*", "fingerprint & block AS value")
-    distance = F.expr("bit_count(fingerprint ^ item_print)")
-    return join_lookup(probes, index, ["size", "block", "value"]).where(distance <= matching.radius)
+    entry = ["item", "size", "shard", "item_print"]
+    index = items.select(*entry, F.inline(blocks)).withColumn("flip", F.explode("flips"))
+    index = index.selectExpr(*entry, "block", "(item_print & block) ^ flip AS value")
+    probes = windows.withColumn("shard", F.explode("shards")).drop("shards")
+    probes = probes.withColumn("block", F.explode(long_array(masks))).selectExpr("*", "fingerprint & block AS value")
+    met = join_lookup(probes, index, ["size", "shard", "block", "value"])
+    return met.withColumn("distance", F.expr("bit_count(fingerprint ^ item_print)"))

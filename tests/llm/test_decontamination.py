@@ -8,7 +8,7 @@ from functools import reduce
 import pytest
 from xxhash import xxh64_intdigest
 
-from logtally.llm import queries
+from logtally.llm import decontamination, queries
 from logtally.llm.decontamination import (
     EDIT_TOLERANT,
     EverydayItems,
@@ -149,3 +149,20 @@ def test_recall_on_items_with_a_changed_word(spark, sample_dir):
     clean = [(-number, writer.text(80)) for number in range(1, 30)]
     found = {leak[0] for leak in leaks_of(spark, docs + clean, items, EDIT_TOLERANT)}
     assert found <= expected and len(found) >= 0.95 * len(items)
+
+
+def test_shards_spare_a_large_benchmark_most_comparisons_and_lose_no_leak(spark, monkeypatch):
+    # The items are made up, and all start with the same question.
+    writer, sharing_a_block, n_compared = Writer(9), decontamination._sharing_a_block, []
+    items = [(number, f"which of the following is true of {writer.text(13)}") for number in range(1500)]
+    docs = [(number, f"{writer.text(5)} {text} {writer.text(5)}") for number, text in items[:30]]
+
+    def counting(*arguments):
+        pairs = sharing_a_block(*arguments)
+        n_compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_sharing_a_block", counting)
+    for matching in (Matching(), Matching(shard_items=len(items))):
+        assert leaks_of(spark, docs, items, matching) == in_order((n, 1.0, n, 5, 20) for n, _ in docs)
+    assert n_compared[0] < n_compared[1] / 20, n_compared
