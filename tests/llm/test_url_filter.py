@@ -84,3 +84,10 @@ def test_sample_corpus_has_a_verdict_per_page(spark, sample_dir):
     judged = rows(queries.url_verdicts(spark, sample_dir), "page_id", "verdict")
     assert [row[0] for row in judged] == sorted(page["page_id"] for page in read_sample(sample_dir, "pages"))
     assert {row[1] for row in judged} == {ALLOW, BLOCK}
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_of_equally_long_rules_the_first_given_decides(spark, order):
+    rules = [Rule(BLOCK, "a.test", "/"), Rule(ALLOW, "test", "/b/")][::order]
+    judged = judge_urls(docs_of(spark, [(1, "http://a.test/b/c")], PAGES), rules)
+    assert rows(judged, "rule", "verdict") == [(rules[0].host + rules[0].path, rules[0].verdict)]
