@@ -116,10 +116,13 @@ def _linked_nodes(nodes: DataFrame, findings: DataFrame) -> DataFrame:
 
 def _compare(nodes: DataFrame, nearness: Nearness) -> DataFrame:
     """Per tile and linked ``node``, how many rows are its ``partners`` there, and the ``root`` of its group there."""
-    index = materialize_columns(_encode(nodes, nearness))
-    carried = ["node", *Codes._fields, F.slice("buckets", 1, F.col("band")).alias("earlier_buckets")]
+    n_bands, n_planes = nearness.banding(nodes.count())
+    index = materialize_columns(_encode(nodes, n_bands, n_planes, nearness.seed))
+    band_start, width = F.col("band") * _bucket_bytes(n_planes), _bucket_bytes(n_planes)
+    carried = ["node", *Codes._fields, F.substring("buckets", 1, band_start).alias("earlier_buckets")]
 
-    placed = index.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    banded = index.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
+    placed = banded.withColumn("bucket", F.substring("buckets", band_start + 1, width))
     n_blocks = F.ceil(F.count("*") / (2 * nearness.bucket_rows)).alias("n_blocks")
     crowded = materialize(placed.groupBy(*_BUCKET).agg(n_blocks).where("n_blocks > 1"))
     members = join_lookup(placed.select(*_BUCKET, *carried), crowded, _BUCKET, "left").fillna({"n_blocks": 1})
@@ -145,22 +148,27 @@ def _compare(nodes: DataFrame, nearness: Nearness) -> DataFrame:
     return full.groupBy(*_PLACE).applyInArrow(verify, "node bigint, partners bigint, root bigint")
 
 
-def _encode(nodes: DataFrame, nearness: Nearness) -> DataFrame:
-    """Each ``node`` with its ``n_dimensions``, its codes, and its ``buckets`` by band."""
-    n_bands, n_planes = nearness.banding(nodes.count())
+def _bucket_bytes(n_planes: int) -> int:
+    """A code takes the buckets of all earlier bands along to each band, so they are packed into the fewest bytes."""
+    return max(math.ceil(n_planes / 8), 1)
+
+
+def _encode(nodes: DataFrame, n_bands: int, n_planes: int, seed: int) -> DataFrame:
+    """Each ``node`` with its ``n_dimensions``, its codes, and its packed ``buckets`` band after band."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @cache
         def tools_for(n_dimensions: int) -> tuple[Quantiser, np.ndarray]:
-            rng = np.random.default_rng([nearness.seed, n_dimensions, n_bands])
+            rng = np.random.default_rng([seed, n_dimensions, n_bands])
             planes = np.hstack([random_axes(n_dimensions, n_planes, rng) for _ in range(n_bands)])
-            return Quantiser(n_dimensions, nearness.seed), planes
+            return Quantiser(n_dimensions, seed), planes
 
         for batch in batches:
             for alike in _of_equal_length(batch):
                 units = unit_vectors(_matrix(alike["vector"]))
                 quantiser, planes = tools_for(units.shape[1])
-                sides = (units @ planes > 0).reshape(len(units), n_bands, n_planes)
+                sides = np.zeros((len(units), n_bands, 8 * _bucket_bytes(n_planes)), bool)
+                sides[:, :, :n_planes] = (units @ planes > 0).reshape(len(units), n_bands, n_planes)
                 code, factor, probe, step = quantiser.encode(units)
                 columns = {
                     "node": alike["node"],
@@ -169,11 +177,11 @@ def _encode(nodes: DataFrame, nearness: Nearness) -> DataFrame:
                     "factor": factor,
                     "probe": list(map(bytes, probe)),
                     "step": step,
-                    "buckets": list(sides @ (1 << np.arange(n_planes))),
+                    "buckets": list(map(bytes, np.packbits(sides.reshape(len(units), -1), axis=1))),
                 }
                 yield pa.record_batch(columns)
 
-    columns = f"node bigint, n_dimensions int, {_CODES}, buckets array<bigint>"
+    columns = f"node bigint, n_dimensions int, {_CODES}, buckets binary"
     return nodes.select("node", "vector").mapInArrow(encode, columns)
 
 
@@ -189,16 +197,25 @@ def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(lists), len(values) // len(lists))
 
 
+def _byte_rows(values: pa.ChunkedArray) -> np.ndarray:
+    joined = np.frombuffer(b"".join(values.to_numpy()), np.uint8)
+    return joined.reshape(len(values), len(joined) // len(values))
+
+
 def _codes_of(tile: pa.Table) -> Codes:
-    def unpacked(name: str) -> np.ndarray:
-        return np.frombuffer(b"".join(tile[name].to_numpy()), np.uint8).reshape(len(tile), -1)
+    code, probe = _byte_rows(tile["code"]), _byte_rows(tile["probe"])
+    return Codes(code, tile["factor"].to_numpy(), probe, tile["step"].to_numpy())
+
 
-    return Codes(unpacked("code"), tile["factor"].to_numpy(), unpacked("probe"), tile["step"].to_numpy())
+def _earlier_buckets(tile: pa.Table) -> np.ndarray:
+    """By row and earlier band, the number of its bucket."""
+    n_earlier, width = tile["band"][0].as_py(), len(tile["bucket"][0].as_py())
+    return _byte_rows(tile["earlier_buckets"]).reshape(len(tile), n_earlier, width) @ 256 ** np.arange(width)
 
 
 def _undecided_pairs(tile: pa.Table, nearness: Nearness) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The row numbers of the pairs that meet here first and that their estimate cannot dismiss, some at a time."""
-    codes, earlier_buckets, (low, high) = _codes_of(tile), _matrix(tile["earlier_buckets"]), sides_of(tile)
+    codes, earlier_buckets, (low, high) = _codes_of(tile), _earlier_buckets(tile), sides_of(tile)
     corrected, probes, is_one_block = codes.corrected_codes(), codes.take(high).probes(), len(low) == len(tile)
     margins = codes.margins(nearness.min_cosine, codes.step[high].max(), nearness.miss_chance / 2)
     least_estimate = (nearness.min_cosine - margins)[:, None]

@@ -109,3 +109,8 @@ def test_empty_table(spark):
 def test_sample_table_equals_brute_force(spark, sample_dir):
     data = [(row["vec_id"], row["embedding"]) for row in read_sample(sample_dir, "embeddings")]
     assert rows(queries.duplicate_embeddings(spark, sample_dir)) == brute_force(data)
+
+
+def test_buckets_wider_than_a_byte_count_each_link_once(spark, planted, monkeypatch):
+    monkeypatch.setattr(Nearness, "banding", lambda self, n_nodes: (28, 9))
+    assert rows(near_duplicate_vectors(table_of(spark, planted[690:760]))) == brute_force(planted[690:760])
