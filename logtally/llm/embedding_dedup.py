@@ -140,10 +140,10 @@ def _compare(nodes: DataFrame, nearness: Nearness) -> DataFrame:
     # Adaptive execution would merge the partitions by their bytes, which say little about the work in them.
     n_tasks, suspect = shuffle_partitions(nodes), members.select(*_PLACE, "block", "node").schema
     suspects = members.repartition(n_tasks, *_PLACE).groupBy(*_PLACE).applyInArrow(screen, suspect.toNullable())
-    suspects = materialize(suspects)
-    wanted = materialize(suspects.select("node").distinct())
+    suspects = materialize(suspects.groupBy("node").agg(F.collect_list(F.struct(*_PLACE, "block")).alias("places")))
+    wanted = suspects.select("node")
     codes, vectors = (join_lookup(table, wanted, ["node"], "left_semi") for table in (index, nodes))
-    full = suspects.join(codes.drop("n_dimensions").join(vectors, "node"), "node")
+    full = suspects.join(codes.drop("n_dimensions").join(vectors, "node"), "node").select("*", F.inline("places"))
     full = full.select(*_PLACE, "block", *carried, "copies", "vector").repartition(n_tasks, *_PLACE)
     return full.groupBy(*_PLACE).applyInArrow(verify, "node bigint, partners bigint, root bigint")
 
