@@ -8,7 +8,9 @@
 3. Only the nodes of the remaining pairs fetch their vectors, and those pairs are recomputed exactly.
    A tile reports one count and one spanning edge per node, so no pair ever becomes a row.
 
-Counting the links among ``m`` different near copies takes ``m * m / 2`` comparisons, spread over the tiles.
+The links within a large clump of near copies (see :mod:`logtally.llm.clumps`) follow from its size. Its
+members are compared only with the other vectors of their buckets, so its cost grows in step with it. A
+group of ``m`` vectors too loose for a clump takes up to ``m * m / 2`` comparisons, spread over the tiles.
 """
 
 from __future__ import annotations
@@ -26,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from logtally.llm.binary_codes import Codes, Quantiser, random_axes, unit_vectors
-from logtally.llm.tiles import TILE, sides_of, with_tiles
+from logtally.llm.clumps import NO_CLUMP, Clumps
+from logtally.llm.tiles import TILE, repeat_for_tiles, sides_of
 from logtally.operators.components import connected_components
 from logtally.operators.joins import join_lookup, shuffle_partitions
 from logtally.sources.scratch import materialize, materialize_columns
@@ -44,12 +47,14 @@ class Nearness:
 
     A link right at that cosine is missed with at most ``miss_chance``, and a closer one far more rarely.
     ``bucket_rows`` is the usual size of a bucket: larger ones mean more arithmetic and less shuffling.
+    Clumps larger than that are sought in about ``sample_rows`` vectors, the only ones that reach the driver.
     """
 
     min_cosine: float = 0.95
     miss_chance: float = 1e-4
     bucket_rows: int = 2048
     seed: int = 0
+    sample_rows: int = 2048
 
     def __post_init__(self) -> None:
         if not (0 < self.min_cosine < 1 and 0 < self.miss_chance < 1 and self.bucket_rows > 0):
@@ -115,18 +120,36 @@ def _linked_nodes(nodes: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def _compare(nodes: DataFrame, nearness: Nearness) -> DataFrame:
-    """Per tile and linked ``node``, how many rows are its ``partners`` there, and the ``root`` of its group there."""
-    n_bands, n_planes = nearness.banding(nodes.count())
-    index = materialize_columns(_encode(nodes, n_bands, n_planes, nearness.seed))
+    """Per tile or clump and linked ``node``, how many rows are its ``partners`` there, and its group's ``root``."""
+    n_nodes = nodes.count()
+    (n_bands, n_planes), clumps = nearness.banding(n_nodes), _find_clumps(nodes, n_nodes, nearness)
+    index = materialize_columns(_encode(nodes, clumps, n_bands, n_planes, nearness.seed))
+    in_tiles = _links_in_tiles(nodes, index, n_bands, n_planes, nearness)
+    return in_tiles.union(_links_in_clumps(nodes, index)) if clumps else in_tiles
+
+
+def _find_clumps(nodes: DataFrame, n_nodes: int, nearness: Nearness) -> Clumps:
+    share = min(nearness.sample_rows / max(n_nodes, 1), 1.0)
+    sample = nodes.select("vector").sample(share, nearness.seed).toArrow()["vector"]
+    lengths = pc.list_value_length(sample).to_numpy()
+    by_length = (unit_vectors(_matrix(sample.filter(lengths == length))) for length in np.unique(lengths))
+    return Clumps(by_length, nearness.min_cosine, nearness.bucket_rows * share)
+
+
+def _links_in_clumps(nodes: DataFrame, index: DataFrame) -> DataFrame:
+    clump, copies = ["n_dimensions", "clump"], nodes.select("node", "copies")
+    members = index.where(F.col("clump") != NO_CLUMP).select("node", *clump).join(copies, "node")
+    totals = materialize(members.groupBy(*clump).agg(F.sum("copies").alias("n_rows"), F.min("node").alias("root")))
+    return join_lookup(members, totals, clump).selectExpr("node", "n_rows - copies AS partners", "root")
+
+
+def _links_in_tiles(nodes: DataFrame, index: DataFrame, n_bands: int, n_planes: int, nearness: Nearness) -> DataFrame:
     band_start, width = F.col("band") * _bucket_bytes(n_planes), _bucket_bytes(n_planes)
-    carried = ["node", *Codes._fields, F.substring("buckets", 1, band_start).alias("earlier_buckets")]
+    carried = ["node", "clump", *Codes._fields, F.substring("buckets", 1, band_start).alias("earlier_buckets")]
 
     banded = index.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
     placed = banded.withColumn("bucket", F.substring("buckets", band_start + 1, width))
-    n_blocks = F.ceil(F.count("*") / (2 * nearness.bucket_rows)).alias("n_blocks")
-    crowded = materialize(placed.groupBy(*_BUCKET).agg(n_blocks).where("n_blocks > 1"))
-    members = join_lookup(placed.select(*_BUCKET, *carried), crowded, _BUCKET, "left").fillna({"n_blocks": 1})
-    members = with_tiles(members, "node")
+    members = _with_tiles(placed.select(*_BUCKET, *carried), 2 * nearness.bucket_rows)
 
     def screen(tile: pa.Table) -> pa.Table:
         tile, is_suspect = tile.sort_by("node"), np.zeros(len(tile), bool)
@@ -148,13 +171,32 @@ def _compare(nodes: DataFrame, nearness: Nearness) -> DataFrame:
     return full.groupBy(*_PLACE).applyInArrow(verify, "node bigint, partners bigint, root bigint")
 
 
+def _with_tiles(placed: DataFrame, block_rows: int) -> DataFrame:
+    """Split crowded buckets. The largest clump in one gets the last blocks to itself, and those never meet."""
+    largest = F.max(F.when(F.col("clump") != NO_CLUMP, F.struct("count", "clump"))).alias("largest")
+    sizes = placed.groupBy(*_BUCKET, "clump").count().groupBy(*_BUCKET).agg(F.sum("count").alias("n_rows"), largest)
+    n_clumped = F.coalesce("largest.count", F.lit(0))
+    crowded = sizes.where(F.col("n_rows") > block_rows).select(
+        *_BUCKET,
+        F.col("largest.clump").alias("largest"),
+        F.ceil(n_clumped / block_rows).alias("clump_blocks"),
+        F.ceil((F.col("n_rows") - n_clumped) / block_rows).alias("open_blocks"),
+    )
+    rows = join_lookup(placed, materialize(crowded), _BUCKET, "left").fillna({"clump_blocks": 0, "open_blocks": 1})
+    is_clumped, n_open, drawn = F.col("clump") == F.col("largest"), F.col("open_blocks"), F.xxhash64("node")
+    block = F.when(is_clumped, n_open + F.pmod(drawn, "clump_blocks")).otherwise(F.pmod(drawn, n_open))
+    n_blocks = F.when(is_clumped, n_open).otherwise(n_open + F.col("clump_blocks"))
+    dealt = rows.select(*placed.columns, block.cast("int").alias("block"), n_blocks.alias("n_blocks"))
+    return repeat_for_tiles(dealt.where("n_blocks > 0"))
+
+
 def _bucket_bytes(n_planes: int) -> int:
     """A code takes the buckets of all earlier bands along to each band, so they are packed into the fewest bytes."""
     return max(math.ceil(n_planes / 8), 1)
 
 
-def _encode(nodes: DataFrame, n_bands: int, n_planes: int, seed: int) -> DataFrame:
-    """Each ``node`` with its ``n_dimensions``, its codes, and its packed ``buckets`` band after band."""
+def _encode(nodes: DataFrame, clumps: Clumps, n_bands: int, n_planes: int, seed: int) -> DataFrame:
+    """Each ``node`` with its ``n_dimensions``, its ``clump``, its codes, and its packed ``buckets`` band after band."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @cache
@@ -173,6 +215,7 @@ def _encode(nodes: DataFrame, n_bands: int, n_planes: int, seed: int) -> DataFra
                 columns = {
                     "node": alike["node"],
                     "n_dimensions": alike["vector"].value_lengths(),
+                    "clump": clumps.of(units),
                     "code": list(map(bytes, code)),
                     "factor": factor,
                     "probe": list(map(bytes, probe)),
@@ -181,7 +224,7 @@ def _encode(nodes: DataFrame, n_bands: int, n_planes: int, seed: int) -> DataFra
                 }
                 yield pa.record_batch(columns)
 
-    columns = f"node bigint, n_dimensions int, {_CODES}, buckets binary"
+    columns = f"node bigint, n_dimensions int, clump int, {_CODES}, buckets binary"
     return nodes.select("node", "vector").mapInArrow(encode, columns)
 
 
@@ -214,14 +257,16 @@ def _earlier_buckets(tile: pa.Table) -> np.ndarray:
 
 
 def _undecided_pairs(tile: pa.Table, nearness: Nearness) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of the pairs that meet here first and that their estimate cannot dismiss, some at a time."""
+    """Some at a time, the pairs of rows that meet here first, share no clump and could link by their estimate."""
     codes, earlier_buckets, (low, high) = _codes_of(tile), _earlier_buckets(tile), sides_of(tile)
     corrected, probes, is_one_block = codes.corrected_codes(), codes.take(high).probes(), len(low) == len(tile)
-    margins = codes.margins(nearness.min_cosine, codes.step[high].max(), nearness.miss_chance / 2)
-    least_estimate = (nearness.min_cosine - margins)[:, None]
+    margins = codes.margins(nearness.min_cosine, codes.step[high].max(initial=0), nearness.miss_chance / 2)
+    least_estimate, clumps = (nearness.min_cosine - margins)[:, None], tile["clump"].to_numpy()
     for start in range(0, len(low), _ROWS_AT_ONCE):
         some, skipped = low[start : start + _ROWS_AT_ONCE], start * is_one_block
         could_link = corrected[some] @ probes[skipped:].T >= least_estimate[some]
+        clumped = np.flatnonzero(clumps[some] != NO_CLUMP)
+        could_link[clumped] &= clumps[some[clumped], None] != clumps[high[skipped:]]
         row, column = np.divmod(np.flatnonzero(could_link), could_link.shape[1])
         first, second = some[row], high[skipped + column]
         if is_one_block:

@@ -15,8 +15,12 @@ TILE = ["low_block", "high_block"]
 
 def with_tiles(rows: DataFrame, member: str) -> DataFrame:
     """Deal rows into their group's ``n_blocks`` by the column ``member``, and repeat each for its ``block``'s tiles."""
-    block, other = F.pmod(F.xxhash64(member), "n_blocks").cast("int"), F.col("other_block")
-    dealt = rows.withColumn("block", block)
+    return repeat_for_tiles(rows.withColumn("block", F.pmod(F.xxhash64(member), "n_blocks").cast("int")))
+
+
+def repeat_for_tiles(dealt: DataFrame) -> DataFrame:
+    """Repeat each row for the tiles in which its ``block`` meets the first ``n_blocks``, which must not be 0."""
+    block, other = F.col("block"), F.col("other_block")
     repeated = dealt.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks").cast("int") - 1)))
     tiles = repeated.withColumns({"low_block": F.least("block", other), "high_block": F.greatest("block", other)})
     return tiles.drop("n_blocks", "other_block")

@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from logtally.llm import queries
+from logtally.llm import embedding_dedup, queries
 from logtally.llm.binary_codes import Quantiser, unit_vectors
+from logtally.llm.clumps import NO_CLUMP, Clumps
 from logtally.llm.embedding_dedup import Nearness, near_duplicate_vectors
 from tests.llm.support import in_order, read_sample, with_clashing_columns
 from tests.support import rows
@@ -114,3 +115,32 @@ def test_sample_table_equals_brute_force(spark, sample_dir):
 def test_buckets_wider_than_a_byte_count_each_link_once(spark, planted, monkeypatch):
     monkeypatch.setattr(Nearness, "banding", lambda self, n_nodes: (28, 9))
     assert rows(near_duplicate_vectors(table_of(spark, planted[690:760]))) == brute_force(planted[690:760])
+
+
+def test_a_clump_ends_at_half_the_linking_angle():
+    half = math.acos(0.95) / 2
+    clumps = Clumps([np.array([[1.0, 0.0]] * 5 + [[0.0, 1.0]] * 4)], 0.95, min_sampled=5)
+    angles = np.array([0, half - 1e-6, 1e-6 - half, half + 1e-6, math.pi / 2])
+    assert clumps.of(np.stack([np.cos(angles), np.sin(angles)], axis=1)).tolist() == [0, 0, 0, NO_CLUMP, NO_CLUMP]
+    assert clumps.of(np.eye(3)).tolist() == [NO_CLUMP] * 3
+
+
+@pytest.mark.parametrize("sample_rows", [0, 300])
+def test_neighbouring_clumps_and_their_fringes_equal_brute_force(spark, sample_rows):
+    rng = np.random.default_rng(5)
+    vectors = list(rng.standard_normal((300, 32)))
+    for centre in (vectors[0], at_cosine(vectors[0], 0.94, rng), vectors[1]):
+        vectors += [at_cosine(centre, cosine, rng) for cosine in [*rng.uniform(0.99, 1, 200), *rng.uniform(0.9, 1, 60)]]
+    data = list(enumerate(np.array([*vectors, *vectors[290:320]], np.float32)))
+    found = near_duplicate_vectors(table_of(spark, data), Nearness(bucket_rows=50, sample_rows=sample_rows))
+    assert rows(found) == brute_force(data)
+
+
+def test_a_large_clump_goes_to_about_one_tile_per_band(spark, monkeypatch):
+    rng, tiled, with_tiles = np.random.default_rng(6), [], embedding_dedup._with_tiles
+    monkeypatch.setattr(embedding_dedup, "_with_tiles", lambda *args: tiled.append(with_tiles(*args)) or tiled[0])
+    vectors, nearness = list(rng.standard_normal((2000, 64))), Nearness(bucket_rows=100)
+    vectors += [at_cosine(vectors[0], 0.995, rng) for _ in range(4000)]
+    found = near_duplicate_vectors(table_of(spark, enumerate(vectors)), nearness)
+    assert rows(found.where("n_links > 0").groupBy("n_links", "component_id").count()) == [(4000, 0, 4001)]
+    assert tiled[0].count() < 1.5 * len(vectors) * nearness.banding(len(vectors))[0]
