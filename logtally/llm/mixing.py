@@ -30,6 +30,8 @@ Weights = Callable[[DataFrame], DataFrame]
 _TOLERANCE = 1e-6
 _MOST_STEPS = 200
 _TICKET_BINS = 4096
+_FINEST_BINS = 2**48
+_SORTED_ROWS = 200_000
 
 
 def named_weights(weights: Mapping[str | None, float]) -> Weights:
@@ -183,28 +185,43 @@ def _with_rates(sized: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
 def _last_tickets(rated: DataFrame) -> DataFrame:
     """Per ``group``, the ``last_ticket`` to round up so that its words come nearest to the target.
 
-    Totals per bin of tickets show in which bin the target is reached. Only that bin is sorted, so a
-    large source never passes through one task.
+    Totals per bin of tickets show in which bin the target is reached. While that bin is large it is cut into
+    finer ones. Only the last is sorted, so no task gets more of a source however large that is. All tickets
+    ``below`` that bin are rounded up too.
     """
-    binned = rated.withColumn("bin", F.floor(F.col("ticket") * _TICKET_BINS))
+    n_bins, ticket = _TICKET_BINS, F.col("ticket")
+    while True:
+        binned = rated.withColumn("bin", F.floor(ticket * n_bins))
+        last_bins = materialize(_last_bins(binned))
+        inside = join_lookup(binned, last_bins, ["group", "bin"])
+        if n_bins >= _FINEST_BINS or last_bins.where(F.col("n_rows") > _SORTED_ROWS).isEmpty():
+            break
+        # The whole parts of the rates are already taken off what is missing.
+        rated = inside.selectExpr("group", "ticket", "size", "missing AS target", "0 AS rate")
+        n_bins *= _TICKET_BINS
+
+    tickets = inside.groupBy("group", "bin", "missing", "ticket").agg(F.sum("size").alias("words"))
+    midpoint = F.sum("words").over(Window.partitionBy("group").orderBy("ticket")) - F.col("words") / 2
+    judged = tickets.withColumn("helps", midpoint < F.col("missing"))
+    below, last = F.max("bin") / n_bins, F.max(F.when(F.col("helps"), ticket))
+    return judged.groupBy("group").agg(F.struct(below.alias("below"), last.alias("ticket")).alias("last_ticket"))
+
+
+def _last_bins(binned: DataFrame) -> DataFrame:
+    """Per ``group``, the ``bin`` that reaches its target, the words ``missing`` before it, and its ``n_rows``."""
     bins = binned.groupBy("group", "target", "bin").agg(
         F.sum(F.floor("rate") * F.col("size")).alias("certain"),
         F.sum(F.when(F.col("ticket").isNotNull(), F.col("size"))).alias("optional"),
+        F.count("*").alias("n_rows"),
     )
     source = Window.partitionBy("group")
     taken_before = F.sum("certain").over(source) + F.sum("optional").over(source.orderBy("bin")) - F.col("optional")
     bins = bins.withColumn("missing", F.col("target") - taken_before).where("missing > 0")
-    last_bins = materialize(bins.groupBy("group").agg(F.max("bin").alias("bin"), F.min("missing").alias("missing")))
-
-    tickets = join_lookup(binned, last_bins, ["group", "bin"]).groupBy("group", "bin", "missing", "ticket")
-    midpoint = F.sum("words").over(source.orderBy("ticket")) - F.col("words") / 2
-    judged = tickets.agg(F.sum("size").alias("words")).withColumn("helps", midpoint < F.col("missing"))
-    last_ticket = F.struct(F.max("bin").alias("bin"), F.max(F.when(F.col("helps"), F.col("ticket"))).alias("ticket"))
-    return judged.groupBy("group").agg(last_ticket.alias("last_ticket"))
+    return bins.groupBy("group").agg(F.max(F.struct("bin", "missing", "n_rows")).alias("last")).select("group", "last.*")
 
 
 def _with_copies(sized: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
     ticket, last = F.col("ticket"), F.col("last_ticket")
-    rounded_up = (F.floor(ticket * _TICKET_BINS) < last["bin"]) | (ticket <= last["ticket"])
+    rounded_up = (ticket < last["below"]) | (ticket <= last["ticket"])
     copies = F.floor("rate") + F.when(rounded_up, 1).otherwise(0)
     return _with_rates(sized, sources, mix).withColumn("copies", copies.cast("int"))

@@ -63,6 +63,14 @@ def test_documents_are_repeated_as_planned_in_any_partitioning(spark, docs):
     assert (mixed.columns, rows(mixed, "doc_id")) == (table.columns, planned)
 
 
+def test_cutting_a_large_last_bin_into_finer_ones_changes_no_copy(spark, docs, monkeypatch):
+    table = docs_of(spark, docs, SCHEMA)
+    expected = rows(plan_mix(table, MIX), "doc_id", "copies")
+    monkeypatch.setattr("logtally.llm.mixing._TICKET_BINS", 4)
+    monkeypatch.setattr("logtally.llm.mixing._SORTED_ROWS", 3)
+    assert rows(plan_mix(table, MIX), "doc_id", "copies") == expected
+
+
 def test_named_weights_with_one_rate_per_source(spark):
     docs = [(3 * size + place, "w " * size, source) for size in range(1, 30) for place, source in enumerate("abc")]
     mix = Mix(named_weights({"a": 5, "b": 1, "absent": 9}), max_copies=4, tilt_by_size=False)
