@@ -217,7 +217,8 @@ def _last_bins(binned: DataFrame) -> DataFrame:
     source = Window.partitionBy("group")
     taken_before = F.sum("certain").over(source) + F.sum("optional").over(source.orderBy("bin")) - F.col("optional")
     bins = bins.withColumn("missing", F.col("target") - taken_before).where("missing > 0")
-    return bins.groupBy("group").agg(F.max(F.struct("bin", "missing", "n_rows")).alias("last")).select("group", "last.*")
+    last = F.max(F.struct("bin", "missing", "n_rows")).alias("last")
+    return bins.groupBy("group").agg(last).select("group", "last.*")
 
 
 def _with_copies(sized: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:

@@ -47,6 +47,7 @@ def judge_urls(
     context_chars: int = CONTEXT_CHARS,
     calibration_share: float = CALIBRATION_SHARE,
     threshold: float = 0.5,
+    examples: DataFrame | None = None,
 ) -> DataFrame:
     """One row per row of ``pages`` (``page_id``, ``url``) with the ``verdict`` on its url.
 
@@ -54,14 +55,19 @@ def judge_urls(
     decide teach the models, and any other url is blocked if its ``block_probability`` is above the
     threshold. Further columns are ``page_id``, ``host``, ``path`` and the uncalibrated ``log_ratio``.
 
+    ``examples`` (``url``, ``verdict``), such as a block list and a list of trusted links, teach the models
+    too. A rule overrules an example on a page's url, a url given both verdicts counts as blocked, and
+    examples without a url or with another verdict are ignored.
+
     A null url is judged as the empty one, and without ``://`` host and path are empty. Repeated rows
-    stay repeated, but teach the models once. If no rule fits any url, all are allowed. An empty table
+    stay repeated, but teach the models once. With nothing to learn from, all are allowed. An empty table
     gives no rows.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW} or {BLOCK}")
     ruled = _apply_rules(pages.select("page_id", F.coalesce("url", F.lit("")).alias("url")), rules)
-    scores = score_urls(ruled.select("url", "label").distinct(), context_chars, calibration_share)
+    urls = ruled.select("url", "label").distinct() if examples is None else _with_examples(ruled, examples)
+    scores = score_urls(urls, context_chars, calibration_share)
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("label", by_model).alias("verdict")
     judged = join_lookup(ruled, scores, ["url"])
@@ -107,6 +113,13 @@ def _apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return located.withColumn("decision", decision).select(*located.columns, "decision.*")
 
 
+def _with_examples(ruled: DataFrame, examples: DataFrame) -> DataFrame:
+    """Each distinct ``url`` of the pages and the examples, with its ``label``."""
+    usable = examples.select("url", "verdict").where(F.isnotnull("url") & F.col("verdict").isin(ALLOW, BLOCK))
+    both = ruled.select("url", "label").unionByName(usable, allowMissingColumns=True)
+    return both.groupBy("url").agg(F.coalesce(F.max("label"), F.max("verdict")).alias("label"))
+
+
 def _grams(url: Column, context_chars: int) -> Column:
     """Each character of a url, and its end, together with the characters before it."""
 

@@ -91,3 +91,13 @@ def test_of_equally_long_rules_the_first_given_decides(spark, order):
     rules = [Rule(BLOCK, "a.test", "/"), Rule(ALLOW, "test", "/b/")][::order]
     judged = judge_urls(docs_of(spark, [(1, "http://a.test/b/c")], PAGES), rules)
     assert rows(judged, "rule", "verdict") == [(rules[0].host + rules[0].path, rules[0].verdict)]
+
+
+def test_labelled_examples_teach_the_models_but_yield_to_rules(spark):
+    writer, topics = Writer(10), {ALLOW: "library", BLOCK: "jackpot"}
+    taught = [(f"http://{host}.test/{topics[verdict]}", verdict) for verdict in topics for host in writer.words(80)]
+    ruled = "http://a.invalid/jackpot"
+    examples = frame(spark, "url string, verdict string", [*taught, (ruled, BLOCK), (None, BLOCK), ("x", "unsure")])
+    pages = docs_of(spark, enumerate(["http://b.example/jackpot", "http://b.example/library", ruled]), PAGES)
+    judged = judge_urls(pages, [Rule(ALLOW, "invalid", "/")], examples=examples)
+    assert rows(judged, "page_id", "verdict") == [(0, BLOCK), (1, ALLOW), (2, ALLOW)]
