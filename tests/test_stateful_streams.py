@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from logtally.functions.times import DAY, HOUR
 from logtally.models.cusum import Level, Sensitivity
+from logtally.models.level_history import past_level_shifts
 from logtally.sources.files import list_names
 from logtally.sources.snapshots import TableSet
 from logtally.sources.tables import SCHEMAS
@@ -104,6 +105,24 @@ def test_waking_a_url_only_when_it_asks_equals_judging_every_day():
         assert (found, level) == (list(plain_shifts(daily)), None)
 
 
+def test_a_backtest_finds_what_the_live_rule_would_under_each_setting(spark):
+    rng = random.Random(4)
+    rules = {"usual": Sensitivity(), "short": Sensitivity(1, 0, 0.25, 6), "even": Sensitivity(4, 0.125, 0.5, 0)}
+    peaks = {f"url {number}": rng.choices([0, 0, 0, 1, 3, 12], k=6) for number in range(40)}
+    daily = {url: [rng.randint(0, peak) for peak in peaks[url] for _ in range(rng.randint(1, 14))] for url in peaks}
+    daily |= {"": [1], "slow to fade": [5, *[0] * 11, 5], "still open": [*[0] * 90, 99]}
+    counts = {url: dict(enumerate(hits, -30)) for url, hits in daily.items()}
+    hits = [(day * DAY + n, url) for url in counts for day in counts[url] for n in range(counts[url][day])]
+    expected = [
+        (name, url, moment(day * DAY).date(), *shift)
+        for name, rule in rules.items()
+        for url in counts
+        for day, *shift in Level(-30, hits=dict(counts[url])).judge_until(60, rule)
+    ]
+    assert {(row[0], row[3]) for row in expected} == {(name, way) for name in rules for way in ("up", "down")}
+    assert rows(past_level_shifts(log_of(spark, hits), rules)) == sorted(expected)
+
+
 def test_level_shifts_equal_a_plain_loop_across_stops_of_either_query(spark, site, folder):
     rng = random.Random(2)
     levels = {
