@@ -28,7 +28,7 @@ from logtally.store import build, maintenance, queries
 from logtally.store.audit import audit
 from logtally.store.reader import StoreReader
 from logtally.store.tables import open_store
-from logtally.store.url_sets import add_url_sets, count_sets
+from logtally.store.url_sets import add_url_sets, cohort_returns, count_sets
 from logtally.streaming.ingest import start_file_ingest
 from logtally.streaming.tails import load_tails, start_following
 
@@ -122,6 +122,10 @@ def _count_sets(spark: SparkSession, args: Arguments) -> None:
         print(f"{size}\t{args.expressions[number - 1]}")
 
 
+def _cohorts(spark: SparkSession, args: Arguments) -> None:
+    write_table(cohort_returns(spark, args.sets), args.output)
+
+
 def _audit(spark: SparkSession, args: Arguments) -> None:
     counts = ("n_rows", "rows_outside", "order_breaks", "unknown_rows")
     by_state = audit(open_store(spark, args.store)).groupBy("header_state")
@@ -185,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     find = command("find", _find, "count the urls that contain each of some texts, and their hits", "store")
     command("add-sets", _add_sets, "add a store's urls to the stored sets of each hour", "store", "sets")
     sets = command("count-sets", _count_sets, "count expressions such as '[2024-12] EXCEPT [2024-11]'", "sets")
+    command("cohorts", _cohorts, "count how many of each day's new urls return on each later day", "sets", "output")
     check = command("check", _check_responses, "audit JSON responses", "store", "requests", "responses", "output")
     compact = command("compact", _compact, "merge a store's chunks into full, sorted ones", "store")
     command("expire", _expire, "delete the rows before the start of a period", "store", "before")

@@ -1,15 +1,16 @@
-"""As-of joins: giving each row the latest earlier row of another table that has its key.
+"""As-of joins: giving each row the previous, the next or the nearest row of another table that has its key.
 
 Both tables are merged by key and time, and the latest row of the right one is carried forward. That
 takes one shuffle and never pairs rows up. A frequent key is cut into slices of time, within a second if
 need be, that go to different tasks. Each slice is handed the one row that it inherits from those before it.
+Looking forward is the same with time mirrored, and the nearest row takes one look each way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.times import from_epoch
@@ -27,23 +28,33 @@ def as_of_join(
     time: str,
     allow_equal: bool = False,
     tolerance: int | None = None,
+    direction: str = "backward",
 ) -> DataFrame:
     """Add ``match`` to every row of ``left``: the row of ``right`` with its keys and the latest earlier ``time``.
 
+    In the ``direction`` ``forward`` it has the earliest later time instead. With ``nearest`` it is the nearer
+    of those two, and the earlier if they are equally near.
+
     ``time`` is an integer column of both tables. ``match`` is a struct of it and the other columns of
     ``right``, whose largest values, in order, break a tie. It is null if there is no such row, or if that
-    lies more than ``tolerance`` back. With ``allow_equal``, the very same time counts as earlier. Null
+    lies more than ``tolerance`` away. With ``allow_equal``, the very same time matches too. Null
     keys and times match nothing. Rows that are equal in every column are never parted, so give them an id.
     """
-    payload = F.struct(time, *right.drop(*on, time).columns)
-    probes = left.withColumn("_turn", F.lit(int(allow_equal)))
-    offers = right.dropna(subset=[*on, time]).select(*on, time, payload.alias("_offer"))
-    events = probes.unionByName(offers.withColumn("_turn", F.lit(int(not allow_equal))), allowMissingColumns=True)
 
-    in_order = Window.partitionBy(*on, "_slice").orderBy(time, "_turn")
-    latest = F.max("_offer").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = _sliced(events, on, time).withColumn("match", latest).where("_offer IS NULL")
-    is_near = F.lit(True) if tolerance is None else F.col(time) - F.col("match")[time] <= tolerance
+    def gap(match: str) -> Column:
+        return F.abs(F.col(time) - F.col(match)[time])
+
+    if direction == "backward":
+        matched = _look_back(left, right, on, time, allow_equal)
+    elif direction == "forward":
+        matched = _look_ahead(left, right, on, time, allow_equal)
+    elif direction == "nearest":
+        before = materialize(_look_back(left, right, on, time, allow_equal).withColumnRenamed("match", "_before"))
+        nearer = F.when(gap("match") < gap("_before"), F.col("match")).otherwise(F.coalesce("_before", "match"))
+        matched = _look_ahead(before, right, on, time, allow_equal).withColumn("match", nearer)
+    else:
+        raise ValueError(f"unknown direction {direction!r}; expected backward, forward or nearest")
+    is_near = F.lit(True) if tolerance is None else gap("match") <= tolerance
     return matched.select(*left.columns, F.when(is_near, F.col("match")).alias("match"))
 
 
@@ -64,6 +75,37 @@ def previous_hits(log: DataFrame, other: DataFrame, name: str) -> DataFrame:
     )
 
 
+def next_hits(log: DataFrame, other: DataFrame, name: str) -> DataFrame:
+    """Like :func:`previous_hits`, with the other log's first hit from the same second on, the first to arrive."""
+    own = hits_of(log).select("url", "epoch_s", "seq")
+    others = hits_of(other).select("url", "epoch_s", F.bitwise_not("seq").alias("earliness"))
+    return as_of_join(own, others, ["url"], "epoch_s", allow_equal=True, direction="forward").select(
+        "seq",
+        from_epoch("epoch_s").alias("ts"),
+        "url",
+        F.bitwise_not("match.earliness").alias(f"{name}_seq"),
+        from_epoch("match.epoch_s").alias(f"{name}_ts"),
+        F.expr("match.epoch_s - epoch_s AS gap_s"),
+    )
+
+
+def _look_back(left: DataFrame, right: DataFrame, on: Sequence[str], time: str, allow_equal: bool) -> DataFrame:
+    payload = F.struct(time, *right.drop(*on, time).columns)
+    probes = left.withColumn("_turn", F.lit(int(allow_equal)))
+    offers = right.dropna(subset=[*on, time]).select(*on, time, payload.alias("_offer"))
+    events = probes.unionByName(offers.withColumn("_turn", F.lit(int(not allow_equal))), allowMissingColumns=True)
+
+    in_order = Window.partitionBy(*on, "_slice").orderBy(time, "_turn")
+    latest = F.max("_offer").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return _sliced(events, on, time).withColumn("match", latest).where("_offer IS NULL").select(*left.columns, "match")
+
+
+def _look_ahead(left: DataFrame, right: DataFrame, on: Sequence[str], time: str, allow_equal: bool) -> DataFrame:
+    mirrored, match = F.bitwise_not(time), F.col("match")  # unlike negation, this cannot overflow
+    matched = _look_back(left.withColumn(time, mirrored), right.withColumn(time, mirrored), on, time, allow_equal)
+    return matched.withColumns({time: mirrored, "match": match.withField(time, F.bitwise_not(match[time]))})
+
+
 def _sliced(events: DataFrame, on: Sequence[str], time: str) -> DataFrame:
     """Add each event's ``_slice``, and to each slice of a frequent key the offer that it inherits.
 

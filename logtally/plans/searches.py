@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.operators.as_of import previous_hits
+from logtally.operators.as_of import next_hits, previous_hits
+from logtally.operators.dictionary import decode
 from logtally.plans.shared_sql import BOTH_LOGS, HITS, NORMAL_URLS
 from logtally.plans.staging import output_path
+from logtally.reports.lags import LAG_BOUNDS, lag_profile
 from logtally.reports.segments import heavy_traffic_cells, watch_list_hits
 from logtally.sources.tables import read_table
-from logtally.store.url_sets import add_url_sets, count_sets
+from logtally.store.url_sets import add_url_sets, cohort_returns, count_sets, urls_in
 
+BACK_AFTER_A_MONTH = "([2024-10] AND [2024-12]) EXCEPT [2024-11]"
 SET_EXPRESSIONS = (
     "[2024]",
     "[2024-10] AND [2024-11] AND [2024-12]",
     "[2024-12] EXCEPT ([2024-10] OR [2024-11])",
-    "([2024-10] AND [2024-12]) EXCEPT [2024-11]",
+    BACK_AFTER_A_MONTH,
     "[2024-12-31] EXCEPT [2024]",
     "([2024-12-12 14] OR [2024-12-12 15]) EXCEPT [2024-12-11]",
     "([2024-11] EXCEPT [2024-12 10]) OR ([2024-12 10] EXCEPT [2024-11])",
@@ -39,11 +42,54 @@ WHERE ts IS NOT NULL AND gateway_log.url IS NOT NULL
 """
 
 
-def period_set_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store each hour's set of urls, and count from the sets alone the urls that stay, come, go and return."""
+def next_gateway_hit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site search with the first gateway hit of its url from then on, to see what is picked up and how soon."""
+    site, gateway = (read_table(spark, data_dir, name) for name in ("search_log", "gateway_log"))
+    return next_hits(site, gateway, "gateway")
+
+
+_GATEWAY_SECONDS = """gateway AS (
+    SELECT url, ts AS gateway_ts, min(seq) AS gateway_seq FROM gateway_log
+    WHERE ts IS NOT NULL AND url IS NOT NULL GROUP BY ALL
+)"""
+
+NEXT_GATEWAY_HIT_SQL = f"""
+WITH {HITS}, {_GATEWAY_SECONDS}
+SELECT seq, ts, hit.url, gateway_seq, gateway_ts, date_diff('second', ts, gateway_ts) AS gap_s
+FROM hit ASOF LEFT JOIN gateway ON hit.url = gateway.url AND ts <= gateway_ts
+"""
+
+
+def gateway_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's site searches by how far before or after them the nearest gateway hit of their url lies."""
+    return lag_profile(read_table(spark, data_dir, "search_log"), read_table(spark, data_dir, "gateway_log"))
+
+
+GATEWAY_LAG_PROFILE_SQL = f"""
+WITH {HITS}, {_GATEWAY_SECONDS},
+gaps AS (
+    SELECT ts, hit.url, date_diff('second', earlier.gateway_ts, ts) AS back,
+           date_diff('second', ts, later.gateway_ts) AS ahead, least(back, ahead) AS gap
+    FROM hit ASOF LEFT JOIN gateway AS earlier ON hit.url = earlier.url AND ts >= earlier.gateway_ts
+    ASOF LEFT JOIN gateway AS later ON hit.url = later.url AND ts <= later.gateway_ts
+)
+SELECT ts::DATE AS hit_day,
+       CASE gap WHEN 0 THEN 'same' WHEN back THEN 'earlier' WHEN ahead THEN 'later' ELSE 'never' END AS side,
+       [bound FOR bound IN {list(LAG_BOUNDS)} IF gap <= bound][1]::BIGINT AS within_s,
+       count(*) AS hits, count(DISTINCT url) AS distinct_urls
+FROM gaps GROUP BY 1, 2, 3
+"""
+
+
+def _stored_sets(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
     folder = output_path(spark, output_dir, "url_sets")
     add_url_sets(read_table(spark, data_dir, "store_hits"), folder)
-    return count_sets(spark, folder, SET_EXPRESSIONS)
+    return folder
+
+
+def period_set_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store each hour's set of urls, and count from the sets alone the urls that stay, come, go and return."""
+    return count_sets(spark, _stored_sets(spark, data_dir, output_dir), SET_EXPRESSIONS)
 
 
 PERIOD_SET_COUNTS_SQL = """
@@ -65,6 +111,38 @@ UNION ALL SELECT 8, count(*) FROM (FROM nov INTERSECT SELECT url_id FROM hit WHE
 """
 
 
+def period_set_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The urls that came back in December after a silent November, listed from the stored sets and the dictionary."""
+    members = urls_in(spark, _stored_sets(spark, data_dir, output_dir), BACK_AFTER_A_MONTH)
+    return decode(members, read_table(spark, data_dir, "store_urls"))
+
+
+PERIOD_SET_MEMBERS_SQL = """
+WITH member AS (
+    SELECT url_id FROM (SELECT url_id, strftime(make_timestamp(epoch_s * 1000000), '%Y-%m') AS month FROM store_hits)
+    GROUP BY url_id HAVING bool_or(month = '2024-10') AND bool_or(month = '2024-12') AND bool_and(month <> '2024-11')
+)
+SELECT url_id, coalesce(store_urls.url, 'ERROR') AS url, store_urls.url IS NOT NULL AS is_known
+FROM member LEFT JOIN store_urls USING (url_id)
+"""
+
+
+def url_cohorts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many of each day's new urls are searched again on every later day, from the stored sets alone."""
+    return cohort_returns(spark, _stored_sets(spark, data_dir, output_dir))
+
+
+URL_COHORTS_SQL = """
+WITH seen AS (SELECT DISTINCT url_id, make_timestamp(epoch_s * 1000000)::DATE AS hit_day FROM store_hits),
+cohort AS (
+    SELECT url_id, min(hit_day) AS cohort_day, count(*) OVER (PARTITION BY min(hit_day)) AS cohort_urls
+    FROM seen GROUP BY url_id
+)
+SELECT cohort_day, hit_day - cohort_day AS age_days, count(*) AS returning_urls, cohort_urls
+FROM seen JOIN cohort USING (url_id) GROUP BY ALL
+"""
+
+
 def substring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every reviewed url and some standard fragments, the searched urls that contain it and their hits."""
     reviewed = read_table(spark, data_dir, "url_reviews").select(F.col("url").alias("pattern_text"))

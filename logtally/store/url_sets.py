@@ -13,12 +13,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.periods import Period
 from logtally.functions.sets import SetExpression, on_bitmaps, parse_expression, periods_in
-from logtally.functions.times import DAY, HOUR, floor_to
+from logtally.functions.times import DAY, HOUR, day_of, floor_to
 from logtally.operators.hits import merge_periods
 from logtally.sources.snapshots import Table, TableSet, updating
 
@@ -63,6 +63,25 @@ def urls_in(spark: SparkSession, folder: str, expression: str, calendar_years: b
     return places.where("getbit(bits, place) = 1").selectExpr("shiftleft(word_no, 6) | place AS url_id")
 
 
+def cohort_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the ``cohort_urls`` first seen on each ``cohort_day``, the ``returning_urls`` seen ``age_days`` later.
+
+    At age 0 these are all of them, and an age at which none returns has no row. The 64 urls of a word
+    belong to at most 64 cohorts, so the work grows with the days and not with their pairs.
+    """
+    stored = _open(spark, folder).read(DAY_SETS).repartition("word_no")
+    words = stored.groupBy("word_no", day_of("start_s").alias("day")).agg(F.bit_or("bits").alias("bits"))
+    in_order = Window.partitionBy("word_no").orderBy("day")
+    seen = F.coalesce(F.bit_or("bits").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    marked = words.withColumn("members", F.col("bits").bitwiseAND(F.bitwise_not(seen)))
+    cohort = F.when(F.col("members") != 0, F.struct(F.col("day").alias("cohort_day"), "members"))
+    listed = marked.withColumn("cohorts", F.collect_list(cohort).over(in_order))
+    met = listed.select("day", "bits", F.inline("cohorts")).where("bits & members != 0")
+    ages = met.groupBy("cohort_day", F.date_diff("day", "cohort_day").cast("bigint").alias("age_days"))
+    returns = ages.agg(F.expr("sum(bit_count(bits & members)) AS returning_urls"))
+    return returns.withColumn("cohort_urls", F.max("returning_urls").over(Window.partitionBy("cohort_day")))
+
+
 def _united(words: DataFrame, width_s: int) -> DataFrame:
     """The words of the sets of longer periods, in time order so that a scan skips the periods not asked for."""
     periods = words.groupBy(floor_to("start_s", width_s).alias("start_s"), "word_no")

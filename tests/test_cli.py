@@ -48,6 +48,15 @@ def test_files_reach_a_hit_table(spark, run, tmp_path, command):
     assert rows(TableSet(spark, str(tmp_path / "tables")).read(HIT_TABLE), "file_name", "url") == [("a.tsv", "u")]
 
 
+def test_a_rotated_file_is_not_loaded_again(spark, run, tmp_path):
+    logs, tables = tmp_path / "logs", tmp_path / "tables"
+    run("tail", write_files(logs, {"site.log": "2024-03-01\tu\n"}), tables, "--rotated", 1)
+    (logs / "site.log").rename(logs / "site.log.1")
+    (logs / "site.log").write_text("2024-03-02\tv\n")
+    run("tail", logs, tables, "--rotated", 1)
+    assert rows(TableSet(spark, str(tables)).read(HIT_TABLE), "url") == [("u",), ("v",)]
+
+
 def test_store_is_explored_and_its_responses_are_checked(spark, run, tmp_path):
     logs = write_files(tmp_path / "logs", {"a.tsv": "2024-03-01\thot dog\n2024-03-01\thot dog\n2024-04-01\tdogma\n"})
     store, sets, requests = tmp_path / "store", tmp_path / "sets", tmp_path / "requests"
@@ -56,6 +65,8 @@ def test_store_is_explored_and_its_responses_are_checked(spark, run, tmp_path):
     assert "|dog|2|3|hotdog|" in run("find", store, "dog", "cat").replace(" ", "")
     run("add-sets", store, sets)
     assert run("count-sets", sets, "[2024]", "[2024] EXCEPT [2024-04]") == "2\t[2024]\n1\t[2024] EXCEPT [2024-04]\n"
+    run("cohorts", sets, tmp_path / "cohorts")
+    assert rows(spark.read.parquet(str(tmp_path / "cohorts")), "age_days", "returning_urls") == [(0, 1), (0, 1)]
     assert "malformed expression" in run("count-sets", sets, "[2024] XOR [2025]", status=1)
 
     requests_of(spark, ["/count/2024"]).write.parquet(str(requests))

@@ -1,7 +1,7 @@
 """As-of joins, set expressions, substring joins and iceberg cubes against plain Python."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import product
 
@@ -13,27 +13,32 @@ from logtally.functions.times import DAY
 from logtally.operators.as_of import as_of_join
 from logtally.operators.cubes import iceberg_cube
 from logtally.operators.substrings import join_containing
+from logtally.reports.lags import lag_profile
 from logtally.reports.segments import heavy_traffic_cells, watch_list_hits
-from logtally.store.url_sets import add_url_sets, count_sets, urls_in
-from tests.support import executed_plan, frame, largest_partition_share, log_of, rows, seconds
+from logtally.store.url_sets import add_url_sets, cohort_returns, count_sets, urls_in
+from tests.support import executed_plan, frame, largest_partition_share, log_of, moment, rows, seconds
 
 EVENTS = "id bigint, key string, time bigint"
 ENCODED = "epoch_s bigint, url_id bigint"
 
 
+@pytest.mark.parametrize("direction", ["backward", "forward", "nearest"])
 @pytest.mark.parametrize(("allow_equal", "tolerance"), [(False, None), (True, 3)])
-def test_as_of_join_equals_brute_force(spark, either_route, allow_equal, tolerance):
+def test_as_of_join_equals_brute_force(spark, either_route, allow_equal, tolerance, direction):
     rng = random.Random(1)
     keys, times = ["hot"] * 20 + ["", None, *"abcdefghijklmnop"], [None, -(2**61), 2**61, *[7] * 20, *range(-40, 40)]
     left, right = ([(number, rng.choice(keys), rng.choice(times)) for number in range(n)] for n in (500, 90))
 
     def match(key, time):
-        earlier = [(other, number) for number, same, other in right if None not in (key, time, other) and same == key]
-        latest = max((offer for offer in earlier if offer[0] < time + allow_equal), default=None)
-        return latest if latest and (tolerance is None or time - latest[0] <= tolerance) else (None, None)
+        offers = [(other, number) for number, same, other in right if None not in (key, time, other) and same == key]
+        earlier = [offer for offer in offers if offer[0] < time + allow_equal]
+        later = [offer for offer in offers if offer[0] > time - allow_equal]
+        allowed = {"backward": earlier, "forward": later, "nearest": earlier + later}[direction]
+        best = min(allowed, key=lambda offer: (abs(offer[0] - time), offer[0], -offer[1]), default=None)
+        return best if best and (tolerance is None or abs(time - best[0]) <= tolerance) else (None, None)
 
     tables = frame(spark, EVENTS, left), frame(spark, EVENTS, right)
-    joined = as_of_join(*tables, ["key"], "time", allow_equal, tolerance)
+    joined = as_of_join(*tables, ["key"], "time", allow_equal, tolerance, direction)
     assert rows(joined, "id", "key", "time", "match.*") == [(*row, *match(*row[1:])) for row in left]
 
 
@@ -45,6 +50,32 @@ def test_as_of_join_spreads_even_one_second_of_one_key(spark, settings):
     assert joined.count() == 20_000 and largest_partition_share(joined) < 0.4
 
 
+def test_lag_profile_by_hand(spark):
+    site = log_of(spark, [*((time, "a") for time in (100, 100, 110, 115, 900)), (95, ""), (100, "b"), (None, "a")])
+    gateway = log_of(spark, [(100, "a"), (120, "a"), (120, "a"), (100, ""), (100, None)])
+    assert rows(lag_profile(site, gateway, [10, 0]).drop("hit_day")) == [
+        ("earlier", None, 1, 1),
+        ("earlier", 10, 1, 1),
+        ("later", 10, 2, 2),
+        ("never", None, 1, 1),
+        ("same", 0, 2, 1),
+    ]
+    with pytest.raises(ValueError, match="unknown direction"):
+        as_of_join(site, gateway, ["url"], "seq", direction="sideways")
+
+
+def test_cohorts_equal_python_sets_even_if_earlier_hits_are_added_later(spark, tmp_path):
+    rng, folder = random.Random(5), str(tmp_path / "sets")
+    hits = [(rng.randrange(-9 * DAY, 9 * DAY), rng.choice([-(2**63), 2**63 - 1, *range(-70, 90)])) for _ in range(600)]
+    for some in (hits[:400], hits[300:]):
+        add_url_sets(frame(spark, ENCODED, some), folder)
+    seen = sorted({(time // DAY, url_id) for time, url_id in hits}, reverse=True)
+    first_day = {url_id: day for day, url_id in seen}
+    returns = Counter((first_day[url_id], day - first_day[url_id]) for day, url_id in seen)
+    expected = [(moment(first * DAY).date(), age, n, returns[first, 0]) for (first, age), n in returns.items()]
+    assert rows(cohort_returns(spark, folder)) == sorted(expected)
+
+
 def test_set_expressions_equal_python_sets(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("logtally.store.url_sets.PERIODS_PER_PASS", 9)
     rng, folder = random.Random(2), str(tmp_path / "sets")
