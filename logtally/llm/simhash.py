@@ -2,7 +2,7 @@
 
 Fingerprints within ``d`` bits of each other, cut into ``d // 2 + 1`` segments, have a segment that
 differs in at most one bit (Zhang et al., "HmSearch", 2013). Two such segment values are equal, or
-become equal when that bit is replaced by a wildcard. An equality join of one-wildcard variants
+become equal when that bit is replaced by a wildcard. Matching equal one-wildcard variants
 therefore finds every candidate, and counting the differing bits verifies it.
 
 Copies cost nothing extra, because only distinct fingerprints are searched. A *bucket* is the set of
@@ -34,6 +34,7 @@ BUCKET_SIZE = 256
 
 _SEED = 42
 _BUCKET = ["known", "pattern"]
+_FIELD_BITS = 16
 
 
 def signed(bits: int) -> int:
@@ -138,28 +139,37 @@ def _per_shared_group(grouped: DataFrame, aggregate: Column) -> DataFrame:
 
 
 def _variant_buckets(prints: DataFrame, max_distance: int) -> DataFrame:
-    """``known`` and ``fingerprint`` for every segment or one-wildcard variant that fingerprints share.
-
-    Variants are made of distinct segment values. So each key of their join has at most one row on
-    either side: the value with a 0 under the wildcard, and the value with a 1.
-    """
-    masks = [signed(sum(1 << bit for bit in segment)) for segment in bit_ranges(max_distance // 2 + 1)]
-    segments = prints.select("fingerprint", F.explode(long_array(masks)).alias("segment"))
+    """``known`` and ``fingerprint`` for every segment or one-wildcard variant that fingerprints share."""
+    segments = prints.select("fingerprint", F.explode(_masks(max_distance // 2 + 1)).alias("segment"))
     segments = segments.withColumn("value", F.expr("fingerprint & segment"))
     values = materialize_columns(segments.groupBy("segment", "value").count())
 
-    variants = (
-        values.select("segment", "value", F.explode(long_array(signed(1 << bit) for bit in range(64))).alias("bit"))
-        .where("segment & bit != 0")
-        .selectExpr("segment", "bit", "value & ~bit AS variant", "value & bit != 0 AS is_set")
-    )
-    matched = variants.where("is_set").join(variants.where("NOT is_set"), ["variant", "bit"], "left_semi")
+    matched = _shared_variants(values)
     one_bit_apart = matched.selectExpr("segment", "explode(array(variant, variant | bit)) AS value", "segment ^ bit")
     equal = values.where("count > 1").select("segment", "value", F.col("segment").alias("known"))
     shared = materialize(equal.union(one_bit_apart))
     return join_lookup(segments, shared, ["segment", "value"]).select("known", "fingerprint")
 
 
+def _masks(n_ranges: int) -> Column:
+    return long_array(signed(sum(1 << bit for bit in bits)) for bits in bit_ranges(n_ranges))
+
+
+def _shared_variants(values: DataFrame) -> DataFrame:
+    """Each ``variant`` that two distinct values of a ``segment`` have, with a 0 at the wildcard's ``bit``.
+
+    Such values agree outside the 16-bit field that holds the wildcard. They are gathered by those other
+    bits, at most 65,536 to a group, and only then are their variants made and matched. A table of all
+    variants would have 64 rows per fingerprint, yet Spark would judge it as small as ``values`` and broadcast it.
+    """
+    fields = values.withColumn("field", F.explode(_masks(64 // _FIELD_BITS))).where("segment & field != 0")
+    groups = fields.groupBy("segment", "field", F.expr("value & ~field")).agg(F.collect_list("value").alias("alike"))
+    places = groups.where("size(alike) > 1").withColumn("place", F.explode(F.lit(list(range(_FIELD_BITS)))))
+    wildcards = places.withColumn("bit", F.expr("shiftleft(field & -field, place)")).where("segment & bit != 0")
+    variants = F.expr("transform(filter(alike, value -> value & bit != 0), value -> value ^ bit)")
+    return wildcards.select("segment", "bit", F.explode(F.array_intersect("alike", variants)).alias("variant"))
+
+
 def _gather_buckets(members: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
     """The ``fingerprints`` of each bucket, after cutting up crowded buckets without losing a close pair.
 

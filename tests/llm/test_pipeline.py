@@ -5,8 +5,8 @@ import pytest
 import corpus_pipeline
 from logtally.llm.token_files import read_token_files
 from logtally.sources.tables import write_table
-from tests.llm.support import Writer, with_clashing_columns, write_corpus
-from tests.support import rows
+from tests.llm.support import Writer, docs_of, with_clashing_columns, write_corpus
+from tests.support import broadcast_rows, recorded_plans, rows
 
 TOXIC, COPIES, LEAKS = set(range(0, 200, 10)), {300, 301, 401}, {302}
 
@@ -47,3 +47,12 @@ def test_empty_corpus_gives_empty_token_files(spark, tmp_path):
     folder = str(tmp_path / "tokens")
     assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path), folder)) == []
     assert rows(read_token_files(spark, folder)) == []
+
+
+def test_near_duplicate_stage_broadcasts_fewer_rows_than_it_has_documents(spark):
+    writer = Writer(22)
+    texts = [writer.text(21) for _ in range(300)]
+    with recorded_plans(spark) as tables:
+        kept = corpus_pipeline.remove_near_duplicates(spark, docs_of(spark, enumerate(texts + texts[:5])), "")
+    assert ids_of(kept) == list(range(300))
+    assert tables and all(n_rows < 300 for table in tables for n_rows in broadcast_rows(table))

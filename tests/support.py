@@ -145,3 +145,33 @@ def executed_plan(df):
 def largest_partition_share(df):
     sizes = [size for _, size in rows(df.groupBy(F.spark_partition_id()).count())]
     return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def recorded_plans(spark):
+    """Gather the tables that the block checkpoints, so that their finished plans can be looked at."""
+    frame_type, tables = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def record(table):
+        tables.append(table)
+        return checkpoint(table)
+
+    with patch.object(frame_type, "checkpoint", record):
+        yield tables
+
+
+def broadcast_rows(df):
+    """How many rows each broadcast had in the plan of a DataFrame that has run."""
+
+    def below(node):
+        if node.nodeName() == "BroadcastExchange":
+            yield node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            yield from below(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for number in range(node.children().size()):
+            yield from below(node.children().apply(number))
+
+    return list(below(df._jdf.queryExecution().executedPlan()))
