@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from logtally.llm import queries
-from logtally.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups, signed, simhash
+from logtally.llm.simhash import (
+    bit_ranges,
+    drop_near_duplicates,
+    link_fingerprints,
+    near_duplicate_groups,
+    signed,
+    simhash,
+)
 from tests.llm.support import Writer, docs_of, in_order, read_sample
-from tests.support import frame, rows
+from tests.support import broadcast_rows, frame, recorded_plans, rows
 
 
 def plain_simhash(text):
@@ -80,6 +87,18 @@ def test_links_lose_no_close_pair_even_from_crowded_buckets(spark, max_distance,
     assert groups_of(prints, edges) == close_groups(prints, max_distance)
 
 
+@pytest.mark.parametrize("max_distance", [1, 3, 5, 9])
+def test_a_wildcard_at_any_bit_links_without_broadcasting_the_variants(spark, max_distance):
+    rng, segments, prints = Writer(4), bit_ranges(max_distance // 2 + 1), []
+    for place in range(64):
+        bits = rng.getrandbits(64)
+        prints += [signed(bits), signed(bits ^ sum(1 << segment[place % len(segment)] for segment in segments))]
+    with recorded_plans(spark) as tables:
+        edges = rows(link_fingerprints(frame(spark, "fingerprint bigint", zip(prints)), max_distance))
+    assert groups_of(prints, edges) == close_groups(prints, max_distance)
+    assert tables and all(n_rows <= len(prints) for table in tables for n_rows in broadcast_rows(table))
+
+
 def test_very_long_text_is_fingerprinted_whole(spark):
     text = Writer(3).text(200_000)
     assert rows(docs_of(spark, [(1, text)]).select(simhash(F.col("text")))) == [(signed(plain_simhash(text)),)]
