@@ -64,9 +64,11 @@ class Level:
         """Judge all days before ``end_day``. Days on which nothing can happen are skipped, however many."""
         shifts = []
         while self.day < end_day:
-            shifts += self._judge_day(rule)
-            if not (self.up or self.down):
-                self.day = max(self.day, min([end_day, *self.hits]))
+            if self.up or self.down or self.day in self.hits or self._has_usual_level(rule):
+                shifts += self._judge_day(rule)
+            else:
+                self.day = min([end_day] + [day for day in self.hits if day > self.day])
+                self.hits = {day: hits for day, hits in self.hits.items() if day >= self.day - rule.baseline_days}
         return shifts
 
     def next_eventful_day(self, rule: Sensitivity) -> int:
@@ -76,6 +78,10 @@ class Level:
             pass
         return future.day - 1
 
+    def _has_usual_level(self, rule: Sensitivity) -> bool:
+        """Whether the usual level is above 0. If not, silence can raise neither it nor a sum."""
+        return len([day for day in self.hits if day < self.day]) > rule.baseline_days // 2
+
     def _judge_day(self, rule: Sensitivity) -> Iterator[Shift]:
         hits, first_day = self.hits.get(self.day, 0), self.day - rule.baseline_days
         usual = median_low([self.hits.get(day, 0) for day in range(first_day, self.day)])

@@ -181,6 +181,29 @@ def test_a_live_stream_closes_a_day_on_the_second_and_forgets_idle_urls(spark, s
         shifts.start_level_shifts(site.stream(), folder, grace_s=0).awaitTermination()
 
 
+def test_many_urls_share_a_few_groups_of_state_and_each_is_judged_on_its_own(spark, site, folder):
+    rng = random.Random(5)
+    peaks = {f"url {number}": rng.choices([0, 0, 1, 2, 14], k=4) for number in range(120)}
+    daily = {url: [rng.randint(peak // 2, peak) for peak in peaks[url] for _ in range(9)] for url in peaks}
+    counts = ((url, day, count) for url in daily for day, count in enumerate(daily[url]))
+    hits = sorted((START + day * DAY + n * 600, url) for url, day, count in counts for n in range(count))
+    within_grace = hits.index(next(hit for hit in hits if hit[0] == START + 20 * DAY + 600))
+    for batch in (hits[:within_grace], [*hits[within_grace:], (START + 36 * DAY + HOUR, "last")]):
+        site.add(batch)
+        query = shifts.start_level_shifts(site.stream(), folder, shards=4)
+        query.awaitTermination()
+
+    found = ((url, *shift) for url in daily for shift in plain_shifts(daily[url]))
+    expected = [(url, moment(START + day * DAY).date(), *shift) for url, day, *shift in found]
+    assert rows(TableSet(spark, folder).read(shifts.SHIFTS)) == sorted(expected) != []
+    assert query.queries[-1].lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    searched_lately = ["last", *(url for url in daily if any(daily[url][-7:]))]
+    assert rows(shifts.watched_urls(spark, folder), "url") == sorted(zip(searched_lately))
+    site.add([(START + 37 * DAY, "last")])
+    with pytest.raises(StreamingQueryException, match="started with the settings"):
+        shifts.start_level_shifts(site.stream(), folder, shards=5).awaitTermination()
+
+
 def test_repeats_equal_a_plain_join_however_the_logs_interleave(spark, site, gateway, folder):
     rng = random.Random(3)
 
