@@ -56,6 +56,17 @@ def test_running_max_is_carried_across_slices(spark, initial):
     assert rows(with_running_max(table, "key", "value", "top", initial), "key", "top") == list(zip(keys, expected))
 
 
+@pytest.mark.parametrize("n_rows", [1200, 3600])
+def test_running_max_takes_more_tasks_for_more_rows(spark, settings, n_rows):
+    settings({"spark.logtally.rowsPerTask": "100"})
+    rng = random.Random(6)
+    values = [rng.randrange(number + 1) for number in range(n_rows)]
+    result = with_running_max(frame(spark, "key bigint, value bigint", enumerate(values)), "key", "value", "top")
+    tasks = result.select("key", "top").rdd.glom().collect()
+    assert sorted(row for task in tasks for row in task) == list(enumerate(accumulate(values, max)))
+    assert max(map(len, tasks)) <= 110
+
+
 def test_slices_are_even_although_keys_are_not(skewed):
     sizes = [size for _, size in rows(with_slices(skewed[1], "id", "slice").groupBy("slice").count())]
     assert max(sizes) < 0.06 * sum(sizes)
