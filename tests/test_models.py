@@ -15,10 +15,11 @@ from logtally.models.forecast import fit_dictionary_growth, forecast_week
 from logtally.models.returns import fit_return_model, predict_returns
 from logtally.models.rhythms import cluster_rhythms
 from logtally.models.spelling import group_spellings
+from logtally.models.timing import timing_features
 from logtally.plans import models
 from logtally.plans.shared_sql import HITS
 from logtally.sources.tables import read_table
-from tests.support import duck, frame, log_of, ranking, rows, seconds, tuples
+from tests.support import assert_same_table, duck, frame, log_of, ranking, rows, seconds, tuples
 
 CUTOFF = seconds(models.HOLDOUT_START)
 
@@ -207,3 +208,20 @@ def test_model_learned_from_reviews_on_held_out_urls(spark, sample_dir):
 
 def test_nothing_is_flagged_in_a_log_without_scripts(spark, people):
     assert classify_urls(log_of(spark, people)).where("is_automated").isEmpty()
+
+
+@pytest.fixture
+def many_urls(spark, people):
+    """A made-up log with hundreds of rare urls, some in bursts, and one url that fills a single second."""
+    rng = random.Random(12)
+    spans = {f"rare {number}": rng.choice([60, HOUR, 3 * DAY]) for number in range(600)}
+    rare = [(rng.randrange(span), url) for url, span in spans.items() for _ in range(rng.randint(1, 16))]
+    return log_of(spark, people + rare + [(7, "flood")] * 900)
+
+
+def test_timing_of_a_large_log_is_spread_beyond_the_sessions_partitions(many_urls, settings):
+    expected = timing_features(many_urls).toArrow()
+    settings({"spark.logtally.rowsPerTask": "600", "spark.logtally.rowsPerSalt": "100"})
+    features = timing_features(many_urls)
+    assert_same_table(features.toArrow(), expected)
+    assert features.rdd.glom().map(len).max() < len(expected) / 12
