@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.times import from_epoch
 from logtally.operators.hits import hits_of
-from logtally.operators.joins import content_hash, hot_keys_in, sample_keys
+from logtally.operators.joins import content_hash, hot_keys_in, in_portions, rows_behind, sample_keys
 from logtally.operators.ordering import with_slices
 from logtally.sources.scratch import materialize
 from logtally.sources.sizes import measure
@@ -110,20 +110,22 @@ def _sliced(events: DataFrame, on: Sequence[str], time: str) -> DataFrame:
     """Add each event's ``_slice``, and to each slice of a frequent key the offer that it inherits.
 
     A sample finds those keys and places the cuts. It steers where rows go, never which rows match.
+    It also tells how many events there are, by which the slices of a large table are dealt to enough tasks.
     """
     within_turn = F.pmod(content_hash(events), 2**20) / 2**20
     placed = events.withColumn("_place", F.col(time).cast("double") + (F.col("_turn") + within_turn) / 2)
     sample = materialize(sample_keys(placed.dropna(subset=time), on, "_place"))
-    hot_keys = hot_keys_in(sample)
+    hot_keys, n_rows = hot_keys_in(sample), rows_behind(sample)
     if not measure(hot_keys).rows:
-        return events.withColumn("_slice", F.lit(0))
+        return in_portions(events, n_rows, *on).withColumn("_slice", F.lit(0))
 
     marked = placed.withColumn("_hot_key", F.xxhash64(*on)).join(F.broadcast(hot_keys), "_hot_key", "left")
-    sliced = with_slices(marked, "_place", "_slice", like=sample.join(F.broadcast(hot_keys), "_hot_key"))
+    sliced = with_slices(marked, "_place", "_slice", like=sample.join(F.broadcast(hot_keys), "_hot_key"), n_rows=n_rows)
     sliced = sliced.select(*events.columns, F.when(F.isnotnull("_salts"), F.col("_slice")).alias("_slice"))
 
     last_offer = F.max(F.when(F.isnotnull("_offer"), F.struct("_offer", time, "_turn"))).alias("_last")
     slices = sliced.dropna(subset="_slice").groupBy(*on, "_slice").agg(last_offer)
     before = Window.partitionBy(*on).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     inherited = slices.withColumn("_last", F.max("_last").over(before)).dropna(subset="_last")
-    return sliced.unionByName(inherited.select(*on, "_slice", "_last.*"), allowMissingColumns=True)
+    completed = sliced.unionByName(inherited.select(*on, "_slice", "_last.*"), allowMissingColumns=True)
+    return in_portions(completed, n_rows, *on, "_slice")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from logtally.functions.times import DAY, HOUR, MINUTE, WEEK, day_of
 from logtally.operators.as_of import as_of_join
 from logtally.operators.hits import hit_count, hit_sum, hits_of
+from logtally.operators.joins import aggregate_in_portions, in_portions
 from logtally.sources.scratch import materialize
+from logtally.sources.sizes import measure
 
 LAG_BOUNDS = (0, 1, 10, MINUTE, 10 * MINUTE, HOUR, DAY, WEEK)
 
@@ -23,11 +25,13 @@ def lag_profile(log: DataFrame, other: DataFrame, bounds_s: Sequence[int] = LAG_
     excess of later hits shows that the other log repeats this one, and within what time repeats should be sought.
     """
     seconds, other_seconds = (
-        materialize(hits_of(hits).groupBy("url", "epoch_s").agg(hit_count())) for hits in (log, other)
+        materialize(aggregate_in_portions(hits_of(hits), hits.count(), ["url", "epoch_s"], hit_count()))
+        for hits in (log, other)
     )
     matched = as_of_join(seconds, other_seconds.drop("hits"), ["url"], "epoch_s", allow_equal=True, direction="nearest")
     lag = F.col("match.epoch_s") - F.col("epoch_s")
     side = F.when(lag < 0, "earlier").when(lag == 0, "same").when(lag > 0, "later").otherwise("never")
     within = F.coalesce(*(F.when(F.abs(lag) <= bound, bound) for bound in sorted(bounds_s)), F.lit(None)).cast("bigint")
-    classes = matched.groupBy(day_of("epoch_s").alias("hit_day"), side.alias("side"), within.alias("within_s"))
+    classified = matched.withColumns({"hit_day": day_of("epoch_s"), "side": side, "within_s": within})
+    classes = in_portions(classified, measure(seconds).rows, "url", "hit_day").groupBy("hit_day", "side", "within_s")
     return classes.agg(hit_sum(), F.count_distinct("url").alias("distinct_urls"))

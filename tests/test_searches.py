@@ -64,6 +64,29 @@ def test_lag_profile_by_hand(spark):
         as_of_join(site, gateway, ["url"], "seq", direction="sideways")
 
 
+@pytest.mark.parametrize("key", ["id % 999", "if(id % 3 = 0, 0, id % 999)"])
+def test_as_of_join_of_large_tables_takes_more_tasks_than_the_session_has_partitions(spark, settings, key):
+    settings({"spark.logtally.rowsPerSalt": "200", "spark.logtally.rowsPerTask": "500"})
+    events = spark.range(6000).selectExpr("id", f"{key} AS key", "id AS time")
+    tasks = as_of_join(events, events, ["key"], "time").select("id", "key", "match.id").rdd.glom().collect()
+    last_of_key, expected = {}, []
+    for number, same in rows(events, "id", "key"):
+        expected.append((number, same, last_of_key.get(same)))
+        last_of_key[same] = number
+    assert sorted(row for task in tasks for row in task) == expected
+    assert max(map(len, tasks)) <= 500
+
+
+def test_lag_profile_is_the_same_in_portions(spark, settings):
+    rng = random.Random(7)
+    urls = ["hot"] * 20 + ["", None, *"abcdefghijklmnop"]
+    hits = [(rng.choice([DAY, rng.randrange(3 * DAY)]), rng.choice(urls)) for _ in range(1500)]
+    site, gateway = log_of(spark, hits[:1000]), log_of(spark, hits[1000:])
+    expected = rows(lag_profile(site, gateway))
+    settings({"spark.logtally.rowsPerSalt": "50", "spark.logtally.rowsPerTask": "50"})
+    assert rows(lag_profile(site, gateway)) == expected
+
+
 def test_cohorts_equal_python_sets_even_if_earlier_hits_are_added_later(spark, tmp_path):
     rng, folder = random.Random(5), str(tmp_path / "sets")
     hits = [(rng.randrange(-9 * DAY, 9 * DAY), rng.choice([-(2**63), 2**63 - 1, *range(-70, 90)])) for _ in range(600)]
