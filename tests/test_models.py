@@ -225,3 +225,10 @@ def test_timing_of_a_large_log_is_spread_beyond_the_sessions_partitions(many_url
     features = timing_features(many_urls)
     assert_same_table(features.toArrow(), expected)
     assert features.rdd.glom().map(len).max() < len(expected) / 12
+
+
+def test_scripts_are_found_in_a_log_that_is_judged_in_portions(spark, people, settings):
+    settings({"spark.logtally.rowsPerTask": "700"})
+    verdicts = classify_urls(log_of(spark, people + [(time, "beat") for time in range(0, 3 * DAY, 100)]))
+    assert dict(rows(verdicts, "url", "is_automated")) == {url: False for _, url in people} | {"beat": True}
+    assert verdicts.rdd.getNumPartitions() >= len(people) / 700
