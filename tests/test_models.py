@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.functions.times import DAY, HOUR, WEEK, to_epoch
-from logtally.models.automation import classify_urls, daily_top_without_scripts
+from logtally.models.automation import classify_urls, daily_top_without_scripts, learn_from_reviews
 from logtally.models.forecast import fit_dictionary_growth, forecast_week
 from logtally.models.returns import fit_return_model, predict_returns
 from logtally.models.rhythms import cluster_rhythms
@@ -232,3 +232,15 @@ def test_scripts_are_found_in_a_log_that_is_judged_in_portions(spark, people, se
     verdicts = classify_urls(log_of(spark, people + [(time, "beat") for time in range(0, 3 * DAY, 100)]))
     assert dict(rows(verdicts, "url", "is_automated")) == {url: False for _, url in people} | {"beat": True}
     assert verdicts.rdd.getNumPartitions() >= len(people) / 700
+
+
+def test_reviews_teach_a_model_of_a_log_that_is_judged_in_portions(spark, people, settings):
+    settings({"spark.logtally.rowsPerTask": "700"})
+    beats = [(time, f"beat {number}") for number in range(20) for time in range(0, DAY, 500 + number)]
+    opinions = [(f"{kind} {number}", kind == "beat") for kind in ("beat", "steady") for number in range(15)]
+    reviews = frame(spark, "url string, is_scripted boolean", opinions)
+    scored = learn_from_reviews(log_of(spark, people + beats), reviews)
+    probability = dict(rows(scored, "url", "probability"))
+    assert probability.keys() == {url for _, url in people + beats}
+    assert all(probability[f"steady {number}"] < 0.5 < probability[f"beat {number}"] for number in range(15, 20))
+    assert scored.rdd.getNumPartitions() >= len(people) / 700
