@@ -1,4 +1,4 @@
-"""Deleting lines and passages that have occurred before.
+"""Deleting lines and passages that have occurred before, with DataFrame functions only.
 
 Repeats are found by winnowing over the hashes of lines, and likewise of clauses and words (see
 :mod:`logtally.llm.winnowing`). All are sought in the original texts, so deleting one never hides
@@ -7,18 +7,13 @@ another. Their ranges are then united, and each text is cut once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from itertools import islice
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
+from logtally.functions.columns import bind
 from logtally.llm.corpus import document_key
-from logtally.llm.text import each_value, utf8
-from logtally.llm.text_units import CLAUSES, LINES, WORDS, Rule
+from logtally.llm.spans import remeasured, united
+from logtally.llm.text_units import CLAUSES, LINES, WORDS, Rule, in_bytes
 from logtally.llm.winnowing import later_runs
 from logtally.operators.joins import join_lookup
 
@@ -27,9 +22,6 @@ MIN_WRAPPED_LINES = 16
 MIN_CHARS = 200
 MIN_WORDS = 51
 
-_OUTCOME = """text binary, n_lines int, removed_lines int, removed_runs array<struct<first: int, last: int, n: int>>,
-    removed_passages int, removed_chars int"""
-
 
 def remove_repeated_runs(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS, boilerplate_docs: int | None = None
@@ -47,7 +39,7 @@ def remove_repeated_runs(
     ``last`` line number from 0 and its ``n`` lines. A null text stays null with 0 lines, and a text
     that loses all lines becomes empty. Rows with the same id and text are one document and get the
     same result; different texts under one id are ordered by their hash. A very long text is searched
-    whole, in about thirty times its size in memory. An empty table gives no rows.
+    whole, with all its units in one task's memory. An empty table gives no rows.
     """
     cleaned = _without_repeats(docs, [Rule(LINES, min_lines, min_chars)], boilerplate_docs)
     return cleaned.drop("removed_passages", "removed_chars")
@@ -79,44 +71,68 @@ def remove_repeated_passages(
 
 
 def _without_repeats(docs: DataFrame, rules: list[Rule], boilerplate_docs: int | None) -> DataFrame:
-    runs = later_runs(docs.select(document_key(), utf8(F.col("text")).alias("text")), rules, boilerplate_docs)
+    runs = later_runs(docs.select(document_key(), "text"), rules, boilerplate_docs)
     found = join_lookup(docs.select("doc_id", "text", document_key()), runs, ["key"], "left")
-    outcome = StructType.fromDDL(_OUTCOME)
-
-    @F.arrow_udf(outcome)
-    def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        listed = zip(*(field.to_numpy().tolist() for field in ranges.flatten().flatten()))
-        per_text = (list(islice(listed, n)) for n in ranges.value_lengths().fill_null(0).to_numpy())
-        return pa.array(map(_cut, each_value(texts), per_text), to_arrow_type(outcome))
-
-    cleaned = found.select("doc_id", cut(F.col("text").cast("binary"), "ranges").alias("outcome"))
-    return cleaned.select("doc_id", "outcome.*").withColumn("text", F.col("text").cast("string"))
-
-
-def _cut(text: bytes | None, ranges: list[tuple[int, int, int]]) -> tuple:
-    """The outcome for a text, given the kind, start and end of each range of bytes that goes."""
-    if not ranges:
-        return text, 0 if text is None else text.count(b"\n") + 1, 0, [], 0, 0
-    ended = text + b"\n"  # so that the last line too has a line feed to take along
-    whole_lines, cuts = [(start, end) for kind, start, end in ranges if kind == LINES], _united(ranges)
-    bounds = [0, *(bound for one in cuts for bound in one), len(ended)]
-    kept = b"".join(ended[start:end] for start, end in zip(bounds[::2], bounds[1::2])).removesuffix(b"\n")
-
-    runs, line_no, position = [], 0, 0
-    for start, end in whole_lines:
-        first, n_lines = line_no + ended.count(b"\n", position, start), ended.count(b"\n", start, end)
-        runs.append((first, first + n_lines - 1, n_lines))
-        line_no, position = first + n_lines, end
-    n_chars = len(text.decode(errors="replace")) - len(kept.decode(errors="replace"))
-    n_passages = len(set(cuts) - set(whole_lines))
-    return kept, line_no + ended.count(b"\n", position), sum(run[2] for run in runs), runs, n_passages, n_chars
-
-
-def _united(ranges: Iterable[tuple[int, int, int]]) -> list[tuple[int, int]]:
-    united = []
-    for start, end in sorted((start, end) for _, start, end in ranges):
-        if united and start <= united[-1][1]:
-            united[-1] = united[-1][0], max(united[-1][1], end)
-        else:
-            united.append((start, end))
-    return united
+
+    text, kept, cuts = F.col("text"), F.col("kept"), F.col("cuts")
+    ended = F.concat(text, F.lit("\n"))  # so that the last line too has a line feed to take along
+    located = found.withColumns({rule.name: in_bytes(ended, rule.kind, F.col(rule.name)) for rule in rules})
+    all_spans = F.concat(*(rule.name for rule in rules))
+    cleaned = located.withColumns({"lines": united(F.col("lines")), "cuts": united(all_spans)}).withColumns(
+        {
+            "kept": F.when(F.size(cuts) > 0, bind(ended.cast("binary"), lambda data: _remaining(data, cuts))),
+            "removed_runs": bind(ended.cast("binary"), lambda data: _line_runs(data, F.col("lines"))),
+        }
+    )
+    removed_bytes = F.octet_length(text) - F.octet_length(kept)
+    removed_chars = removed_bytes - bind(text.cast("binary"), lambda data: _continuing_bytes(data, cuts))
+    return cleaned.select(
+        "doc_id",
+        F.coalesce(kept, text).alias("text"),
+        F.coalesce(_n_lines(text), F.lit(0)).alias("n_lines"),
+        F.aggregate("removed_runs.n", F.lit(0), lambda total, n: total + n).alias("removed_lines"),
+        "removed_runs",
+        F.size(F.array_except(_packed(cuts), _packed(F.col("lines")))).alias("removed_passages"),
+        F.when(kept.isNotNull(), removed_chars).otherwise(0).alias("removed_chars"),
+    )
+
+
+def _n_lines(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"))) + 1
+
+
+def _continuing_bytes(data: Column, cuts: Column) -> Column:
+    """How many more bytes than characters the cuts have."""
+
+    def add(total: Column, cut: Column) -> Column:
+        part = F.substring(data, cut["start"] + 1, cut["end"] - cut["start"]).cast("string")
+        return total + F.octet_length(part) - F.length(F.make_valid_utf8(part))
+
+    return F.aggregate(cuts, F.lit(0), add)
+
+
+def _packed(spans: Column) -> Column:
+    """Each span as one number. Spark looks numbers up in a hash set, but compares structs each with each."""
+    return F.transform(spans, lambda one: F.shiftleft(one["start"].cast("bigint"), 32) + one["end"])
+
+
+def _line_runs(data: Column, whole_lines: Column) -> Column:
+    """The ``first`` and ``last`` line number and the ``n`` lines of each span of bytes."""
+
+    def described(run: Column) -> Column:
+        start, end = run["start"], run["end"]
+        return F.struct(start.alias("first"), (end - 1).alias("last"), (end - start).alias("n"))
+
+    runs = remeasured(whole_lines, lambda start, n: _n_lines(F.substring(data, start + 1, n).cast("string")) - 1)
+    return F.transform(runs, described)
+
+
+def _remaining(data: Column, cuts: Column) -> Column:
+    """The text between the cuts, less the line feed that was put after its last line."""
+
+    def unended(kept: Column) -> Column:
+        return F.substring(kept, 1, F.length(kept) - F.endswith(kept, F.lit(b"\n")).cast("int")).cast("string")
+
+    starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.length(data))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+    return bind(F.array_join(parts, "").cast("binary"), unended)

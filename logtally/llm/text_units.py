@@ -1,30 +1,23 @@
-"""The lines, clauses and words of a batch of texts as arrays, and the windows over them.
-
-A *window* is the shortest run of units, from some unit on, that is long enough to count as a repeat.
-The texts of a batch lie end to end, so each step is a few array operations for all of them.
-"""
+"""The lines, clauses and words of a text, and the bytes that go with them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
 
-import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from logtally.functions.columns import bind
+from logtally.llm.spans import remeasured, span
 
 LINES, CLAUSES, WORDS = range(3)
 
 # The punctuation that ends a clause if a space follows, and the East Asian marks that end one, and a word, without.
-_CLAUSE_ENDS = np.isin(np.arange(256), list(b".,;:!?"))
-_UNSPACED_ENDS = [int.from_bytes(mark.encode(), "little") for mark in "。、，！？"]
-
-_TELLING_BYTES = 24
-_GRAM_WORDS = 6
-_LOW_BYTES = np.array([2 ** (8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
+_CLAUSE_ENDS = ".,;:!?"
+_UNSPACED_ENDS = [mark.encode() for mark in "。、，！？"]
 
-# The constants of the SplitMix64 generator.
-_STEP, _MULTIPLIERS = 0x9E3779B97F4A7C15, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+_BYTEWISE = "ISO-8859-1"
 
 
 @dataclass(frozen=True)
@@ -39,184 +32,76 @@ class Rule:
         if self.min_units < 1:
             raise ValueError("a run must have at least one line, clause or word")
 
+    @property
+    def name(self) -> str:
+        """What its units, and the column that holds spans of them, are called."""
+        return ("lines", "clauses", "words")[self.kind]
+
+
+def units(text: Column, kind: int) -> Column:
+    """A text's units without the white space around them. Blank ones are left out."""
+    if kind != WORDS:
+        return _matches(text, kind, 1)
+    spaced = F.replace(text, F.lit("\n"), F.lit(" "))
+    for space in "\t\v\f\r":
+        # Looking for a text is several times quicker than replacing it, and replacing an empty one takes no time.
+        spaced = F.replace(spaced, F.when(text.contains(space), space).otherwise(""), F.lit(" "))
+    words = F.array_remove(F.split(spaced, " "), "")
+    return F.when(_is_plain(text, kind), words).otherwise(_bytewise_matches(text, kind, 1))
+
+
+def in_bytes(text: Column, kind: int, runs: Column) -> Column:
+    """The spans of bytes that go with rising, disjoint spans of units, in a text that ends with a line feed."""
+
+    def locate(pieces: Column) -> Column:
+        def without_gap(run: Column, found: Column) -> Column:
+            gap = F.regexp_extract(pieces[run["start"]], f"^{_gap(kind)}", 0)
+            return span(found["start"] + F.octet_length(gap), found["end"])
+
+        with_gaps = remeasured(runs, lambda start, n: F.octet_length(F.array_join(F.slice(pieces, start + 1, n), "")))
+        return F.zip_with(runs, with_gaps, without_gap)
+
+    return F.when(F.size(runs) > 0, bind(_matches(text, kind, 0), locate)).otherwise(F.array())
+
+
+def _gap(kind: int) -> str:
+    """A pattern for the white space before a unit that stays when the unit goes."""
+    return r"\s*+" if kind == WORDS else r"(?:\s*\n)?+"
+
+
+def _pattern(kind: int, marks: Sequence[str] = ()) -> str:
+    """A pattern for the next gap and all that goes with the unit after it. Its group is the unit itself.
+
+    A unit is taken in stretches, each up to the next character that may end it.
+    """
+    mark_ends = "".join(mark[-1] for mark in marks)
+    after_mark = f"(?<={'|'.join(marks)})" if marks else "(?!)"
+    if kind == LINES:
+        unit, tail = r"[^\n]*\S", r"[^\n]*+\n?"
+    elif kind == CLAUSES:
+        stretch, end = rf"[^\n{_CLAUSE_ENDS}{mark_ends}]*\S", f"(?<=[{_CLAUSE_ENDS}]) |{after_mark}"
+        unit, tail = f"{stretch}(?:(?!{end}){stretch})*+", rf"{end}|[^\n]*+"
+    else:
+        stretch, tail = rf"[^\s{mark_ends}]*\S", rf"{after_mark}|[^\S\r\n]?"
+        unit = f"{stretch}(?:(?!{after_mark}){stretch})*+" if marks else r"\S++"
+    return rf"\G{_gap(kind)}\s*+({unit})(?:{tail})"
+
+
+def _is_plain(text: Column, kind: int) -> Column:
+    """Whether a text can be decoded without loss, and is sure to have no East Asian mark that ends a unit."""
+    is_plain = F.is_valid_utf8(text)
+    for lead in sorted({mark[:2] for mark in _UNSPACED_ENDS if kind != LINES}):
+        is_plain &= ~text.contains(F.lit(lead).cast("string"))
+    return is_plain
+
+
+def _matches(text: Column, kind: int, group: int) -> Column:
+    plain = F.regexp_extract_all(text, F.lit(_pattern(kind)), group)
+    return F.when(_is_plain(text, kind), plain).otherwise(_bytewise_matches(text, kind, group))
+
 
-class Spans(NamedTuple):
-    """Ranges from each ``start`` up to each ``end``."""
-
-    start: np.ndarray
-    end: np.ndarray
-
-    def members(self) -> tuple[np.ndarray, np.ndarray]:
-        """All numbers in the ranges, and which range each is from."""
-        lengths = self.end - self.start
-        owners = np.repeat(np.arange(len(lengths)), lengths)
-        return np.arange(len(owners)) + (self.end - np.cumsum(lengths))[owners], owners
-
-    def merged(self, owners: np.ndarray) -> tuple[np.ndarray, Spans]:
-        """Make one of those ranges of an owner that overlap or touch, given that their starts and ends rise."""
-        is_apart = np.ones(len(owners) + 1, bool)
-        is_apart[1:-1] = (self.start[1:] > self.end[:-1]) | (owners[1:] != owners[:-1])
-        return owners[is_apart[:-1]], Spans(self.start[is_apart[:-1]], self.end[is_apart[1:]])
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        values ^= values >> shift
-        values *= np.uint64(multiplier)
-    return values ^ (values >> 31)
-
-
-class Texts:
-    """Some texts, each with a line feed after its last line too. ``offsets`` says where each begins."""
-
-    def __init__(self, texts: Sequence[bytes]) -> None:
-        padded = b"\n".join([*texts, bytes(8)])
-        self.offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
-        self._data = data = np.frombuffer(padded, np.uint8)[:-8]
-        self._eight_bytes = np.ndarray(len(data), "<u8", padded, strides=(1,))
-
-        leads, self._is_after_mark = np.flatnonzero(data >= 0xE3), np.zeros(len(data), bool)
-        self._is_after_mark[leads[np.isin(self._eight_bytes[leads] & _LOW_BYTES[3], _UNSPACED_ENDS)] + 3] = True
-        is_visible = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-        was_visible = np.roll(is_visible, 1)
-        starts, ends = is_visible & (~was_visible | self._is_after_mark), was_visible & ~is_visible
-        self._words = Spans(np.flatnonzero(starts), np.flatnonzero(ends | self._is_after_mark))
-        self._line_starts = np.concatenate([[0], np.flatnonzero(data == ord("\n")) + 1])
-
-    def units(self, kind: int) -> tuple[Spans, Spans]:
-        """The bytes that each unit is compared by, without white space around them, and those that go with it."""
-        words = self._words
-        if kind == WORDS:
-            following = self._data[words.end]
-            stays = (following == ord("\n")) | (following == ord("\r")) | self._is_after_mark[words.end]
-            return words, Spans(words.start, words.end + ~stays)
-
-        is_first = np.zeros(len(words.start) + 1, bool)
-        is_first[np.searchsorted(words.start, self._line_starts)] = True
-        if kind == CLAUSES:
-            is_spaced = _CLAUSE_ENDS[self._data[words.end - 1]] & (self._data[words.end] == ord(" "))
-            is_first[1:] |= (is_punctuated := is_spaced | self._is_after_mark[words.end])
-        bounds = np.flatnonzero(is_first)
-        last_words = bounds[1:] - 1
-        compared = Spans(words.start[bounds[:-1]], words.end[last_words])
-        next_lines = np.searchsorted(self._line_starts, compared.start, "right")
-        start, end = self._line_starts[next_lines - 1], self._line_starts[next_lines]
-        if kind == CLAUSES:
-            end = np.where(is_punctuated[last_words], compared.end + is_spaced[last_words], end - 1)
-            start[1:] = np.maximum(start[1:], end[:-1])
-        return compared, Spans(start, end)
-
-    def hashes(self, spans: Spans) -> np.ndarray:
-        """64 bits for the bytes of each span: the sum over its blocks of eight, each mixed with how many are left."""
-        left = spans.end - spans.start
-        hashes = self._block_hashes(spans.start, left)
-        long = np.flatnonzero(left > 8)
-        numbers, owners = Spans(np.ones(len(long), int), (left[long] + 7) >> 3).members()
-        owners, skipped = long[owners], numbers << 3
-        np.add.at(hashes, owners, self._block_hashes(spans.start[owners] + skipped, left[owners] - skipped))
-        return hashes
-
-    def n_chars(self, spans: Spans) -> np.ndarray:
-        """The characters in each span."""
-        continuing = np.flatnonzero(self._data & 0xC0 == 0x80)
-        return spans.end - spans.start - np.diff(np.searchsorted(continuing, spans), axis=0)[0]
-
-    def locate(self, spans: Spans) -> tuple[np.ndarray, Spans]:
-        """The number of the text that each span is in, and the span within that text."""
-        numbers = np.searchsorted(self.offsets, spans.start, "right") - 1
-        return numbers, Spans(*(bound - self.offsets[numbers] for bound in spans))
-
-    def _block_hashes(self, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-        blocks = self._eight_bytes[starts] & _LOW_BYTES[np.minimum(left, 8)]
-        return _mixed(blocks + left.astype(np.uint64) * np.uint64(_STEP))
-
-
-class Contexts(NamedTuple):
-    """For each selected ``fingerprint``, the ``starts`` of the windows that selected it, and the ``units`` in them."""
-
-    fingerprint: np.ndarray
-    starts: Spans
-    units: Spans
-
-
-class Windows:
-    """The windows of one rule over some texts. Runs are given as :class:`Spans` of the numbers of units."""
-
-    def __init__(self, texts: Texts, rule: Rule) -> None:
-        self._texts, self._rule = texts, rule
-        self._compared, self.extents = texts.units(rule.kind)
-        self._ends = np.arange(len(self.extents.start) + 1) + rule.min_units
-        if rule.min_chars is not None:
-            chars_before = np.concatenate([[0], np.cumsum(texts.n_chars(self._compared))])
-            self._ends = np.minimum(self._ends, np.searchsorted(chars_before, chars_before + max(rule.min_chars, 1)))
-        bounds = np.searchsorted(self.extents.start, texts.offsets)
-        self._text_ends = np.repeat(bounds[1:], np.diff(bounds))
-
-    @cached_property
-    def hashes(self) -> np.ndarray:
-        """The hash of each unit."""
-        return self._texts.hashes(self._compared)
-
-    def winnow(self) -> Contexts:
-        """Let each window select its smallest hash, the leftmost on a tie.
-
-        Texts share single words and short lines by chance. So a word's fingerprint covers the next few
-        too, and a short line or clause is selected only if the window has no long one.
-        """
-        gram, ranks = 1, self.hashes >> 33
-        if self._rule.kind == WORDS:
-            gram = min(_GRAM_WORDS, self._rule.min_units)
-        else:
-            ranks[self._compared.end - self._compared.start < _TELLING_BYTES] |= 2**31
-        starts = np.flatnonzero(self._ends[:-1] <= self._text_ends)
-        anchors = _places_of_minima(ranks, Spans(starts, self._ends[starts] - (gram - 1)))
-        changes = np.flatnonzero(np.diff(anchors, prepend=-1, append=-1))
-        first, last, anchors = starts[changes[:-1]], starts[changes[1:] - 1], anchors[changes[:-1]]
-        fingerprints = self.run_hashes(Spans(anchors, anchors + gram))
-        return Contexts(fingerprints, Spans(first, last + 1), Spans(first, self._furthest_ends(last)))
-
-    def runs_from(self, starts: np.ndarray) -> Spans:
-        """The windows from some units on, each followed by its extensions."""
-        ends, owners = Spans(self._ends[starts], self._furthest_ends(starts) + 1).members()
-        return Spans(starts[owners], ends)
-
-    def run_hashes(self, runs: Spans) -> np.ndarray:
-        """64 bits for the units of each run, from a polynomial whose running sums are kept."""
-        sums, inverse_powers = self._polynomial
-        shifted = (sums[runs.end] - sums[runs.start]) * inverse_powers[runs.start]
-        return _mixed(shifted + self._rule.kind).view(np.int64)
-
-    def spot_checks(self, runs: Spans) -> np.ndarray:
-        """Another 64 bits for each run, from its first, middle and last unit."""
-        first, middle, last = (self.hashes[n] for n in (runs.start, (runs.start + runs.end) >> 1, runs.end - 1))
-        return (_mixed(_mixed(first) + middle) + last).view(np.int64)
-
-    def in_bytes(self, runs: Spans) -> Spans:
-        """The bytes that go with each run."""
-        return Spans(self.extents.start[runs.start], self.extents.end[runs.end - 1])
-
-    def _furthest_ends(self, starts: np.ndarray) -> np.ndarray:
-        """How far windows are extended: to just before the next one ends, since a repeat may stop short of that.
-
-        They reach at least the next unit, so that blank lines between two long ones go with them.
-        """
-        at_least = np.maximum(self._ends[starts], starts + min(self._rule.min_units, 2))
-        return np.minimum(np.maximum(at_least, self._ends[starts + 1] - 1), self._text_ends[starts])
-
-    @cached_property
-    def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
-        powers, inverses = (np.full(len(self.hashes), pow(_STEP, n, 2**64), np.uint64).cumprod() for n in (1, -1))
-        return np.concatenate([np.zeros(1, np.uint64), (self.hashes * powers).cumsum()]), inverses
-
-
-def _places_of_minima(ranks: np.ndarray, spans: Spans) -> np.ndarray:
-    """Where each span has its first smallest 32-bit rank. Two stretches whose width is a power of two cover a span."""
-    minima, found = ranks << 32 | np.arange(len(ranks), dtype=np.uint64), np.empty(len(spans.start), np.uint64)
-    width, lengths = 1, spans.end - spans.start
-    shortest, longest = lengths.min(initial=2**32), lengths.max(initial=0)
-    while width <= longest:
-        if 2 * width > shortest:
-            some = slice(None) if shortest == longest else np.flatnonzero((width <= lengths) & (lengths < 2 * width))
-            found[some] = np.minimum(minima[spans.start[some]], minima[spans.end[some] - width])
-        minima, width = np.minimum(minima[:-width], minima[width:]), 2 * width
-    return (found & (2**32 - 1)).view(np.int64)
+def _bytewise_matches(text: Column, kind: int, group: int) -> Column:
+    """Match with each byte read as a character, which also keeps the bytes that are not valid UTF-8."""
+    pattern = _pattern(kind, [mark.decode(_BYTEWISE) for mark in _UNSPACED_ENDS])
+    matches = F.regexp_extract_all(F.decode(text.cast("binary"), _BYTEWISE), F.lit(pattern), group)
+    return F.transform(matches, lambda match: F.encode(match, _BYTEWISE).cast("string"))

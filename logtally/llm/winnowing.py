@@ -1,6 +1,6 @@
 """Finding the runs of lines, clauses or words that have occurred before, anywhere in a corpus.
 
-Each window (see :mod:`logtally.llm.text_units`) selects its smallest hash as a fingerprint (Schleimer,
+Each window (see :mod:`logtally.llm.windows`) selects its smallest hash as a fingerprint (Schleimer,
 Wilkerson and Aiken, 2003). A repeated run holds a whole window, so all its occurrences are sure to share one.
 
 Positions that share a fingerprint are never paired with each other, since a common line would make that
@@ -12,51 +12,49 @@ of a repeat, are they extended and compared unit by unit.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import pairwise
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.columns import bind
-from logtally.llm.text_units import LINES, Rule, Spans, Texts, Windows
-from logtally.operators.joins import broadcast_if_small, join_lookup
+from logtally.llm.spans import span, united
+from logtally.llm.text_units import LINES, Rule, units
+from logtally.llm.windows import all_runs, hashed, winnow
+from logtally.operators.joins import join_lookup
 from logtally.operators.ordering import number_rows
-from logtally.sources.scratch import materialize_columns, scratch_scope, work_folder
+from logtally.sources.scratch import materialize, materialize_columns, scratch_scope, work_folder
 from logtally.sources.tables import write_table
 
-PORTION_BYTES = 2**18
-
 _SINGLE_LINE = -1
+_RUN = ["key", "kind", "start", "end"]
 _SAME_RUN = ["fingerprint", "content"]
-_KEY = "key struct<id: bigint, text_hash: bigint>"
-_RANGES = f"{_KEY}, kind int, start int, end int"
-_CONTEXTS = f"{_RANGES}, first_window int, n_windows int, fingerprint bigint, content bigint"
-_RUN_LISTS = f"{_KEY}, text_no bigint, kind int, hashes binary, spans binary"
 
-# A run's place packs, from the top, the number of its text, its kind, and its number in the text.
-_KIND_BITS, _RUN_BITS = 2, 26
+# A run's place packs, from the top, the number of its text, its kind, and the sum of its start and end.
+# That sum fits, since an array holds fewer than 2**28 hashes.
+_KIND_BITS, _RUN_BITS = 2, 29
 
 
 def later_runs(texts: DataFrame, rules: Sequence[Rule], boilerplate_docs: int | None = None) -> DataFrame:
-    """Per ``key`` whose binary ``text`` has runs that also start earlier, their ``ranges`` of bytes by ``kind``.
+    """Per ``key`` whose ``text`` has runs that also start earlier, their spans of units, in a column for each rule.
 
     Earlier means under a smaller key, or further up in the same text. With ``boilerplate_docs``, every
     single line that so many keys have is a run. All scratch data but the result is gone on return.
     """
 
-    def find() -> DataFrame:
+    def judge() -> DataFrame:
         contexts = _without_workings(texts, lambda: _shared_contexts(texts, rules, boilerplate_docs))
         place = F.struct("key", "start")
-        alike = contexts.dropna(subset="fingerprint").groupBy(*_SAME_RUN)
+        alike = contexts.groupBy(*_SAME_RUN)
         repeated = alike.agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1").drop("n")
         joined = join_lookup(contexts, materialize_columns(repeated), _SAME_RUN, "left")
-        is_later = F.coalesce(place > F.col("earliest"), F.isnull("fingerprint"))
-        windows = _later_windows(texts, joined.where(F.col("differs") & ~is_later), rules)
-        return _united(windows.union(joined.where(is_later).select(windows.columns)))
+        is_later = F.coalesce(place > F.col("earliest"), F.lit(False))
+        return joined.where(F.col("differs") | is_later).select(*_RUN, is_later.alias("later"))
+
+    def find() -> DataFrame:
+        judged = _without_workings(texts, judge)
+        windows = _later_windows(texts, judged.where("NOT later"), rules)
+        return _spans_by_rule(windows.union(judged.where("later").select(_RUN)), rules)
 
     return _without_workings(texts, find)
 
@@ -68,156 +66,76 @@ def _without_workings(texts: DataFrame, compute: Callable[[], DataFrame]) -> Dat
         return write_table(compute(), path)
 
 
-def _portions(batches: Iterator[pa.RecordBatch], sized_by: str) -> Iterator[pa.RecordBatch]:
-    """A few rows at a time, so that the arrays made from them stay in the CPU's cache."""
-    for batch in batches:
-        numbers = np.cumsum(pc.binary_length(batch[sized_by]).to_numpy(), dtype=np.int64) // PORTION_BYTES
-        yield from (batch[slice(*rows)] for rows in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(batch)]))
-
-
-def _map_portions(texts: DataFrame, work: Callable[[pa.RecordBatch, Texts], Iterator[dict]], columns: str) -> DataFrame:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _portions(batches, "text"):
-            yield pa.concat_batches(map(pa.record_batch, work(rows, Texts(rows["text"].to_pylist()))))
-
-    return texts.mapInArrow(apply, columns)
-
-
-def _as_ranges(rows: pa.RecordBatch, texts: Texts, kind: int, spans: Spans) -> dict:
-    numbers, (start, end) = texts.locate(spans)
-    kinds = np.full(len(numbers), kind, np.int32)
-    return {"key": rows["key"].take(numbers), "kind": kinds, "start": np.int32(start), "end": np.int32(end)}
-
-
-def _winnow(texts: DataFrame, rules: Sequence[Rule], with_single_lines: bool) -> DataFrame:
-    """Each context. Those that repeat one in their own text are merged, and have no ``fingerprint``."""
-
-    def describe(rows: pa.RecordBatch, some: Texts) -> Iterator[dict]:
-        def contexts(kind: int, spans: Spans, **known: np.ndarray) -> dict:
-            numbers, hashes = (pa.nulls(len(spans.start), width) for width in (pa.int32(), pa.int64()))
-            unknown = {"first_window": numbers, "n_windows": numbers, "fingerprint": hashes, "content": hashes}
-            return _as_ranges(rows, some, kind, spans) | unknown | known
-
-        for rule in rules:
-            windows = Windows(some, rule)
-            fingerprint, starts, units = windows.winnow()
-            content, spans = windows.run_hashes(units), windows.in_bytes(units)
-            numbers, is_new = some.locate(spans)[0], np.zeros(len(content), bool)
-            is_new[np.unique(content + numbers, return_index=True)[1]] = True
-            units_before = np.searchsorted(windows.extents.start, some.offsets)[numbers]
-            yield contexts(rule.kind, Spans(spans.start[~is_new], spans.end[~is_new]).merged(numbers[~is_new])[1])
-            yield contexts(
-                rule.kind,
-                Spans(spans.start[is_new], spans.end[is_new]),
-                first_window=np.int32(starts.start - units_before)[is_new],
-                n_windows=np.int32(starts.end - starts.start)[is_new],
-                fingerprint=fingerprint[is_new],
-                content=content[is_new],
-            )
-            if rule.kind == LINES and with_single_lines:
-                yield contexts(_SINGLE_LINE, windows.extents, **dict.fromkeys(_SAME_RUN, windows.hashes.view(np.int64)))
-
-    return _map_portions(texts, describe, _CONTEXTS)
+def _contexts(texts: DataFrame, rules: Sequence[Rule], with_single_lines: bool) -> Iterator[DataFrame]:
+    for rule in rules:
+        split = texts.select("key", units(F.col("text"), rule.kind).alias("units"))
+        hashes = split.select("key", F.lit(rule.kind).alias("kind"), *hashed(F.col("units"), rule))
+        if rule.kind == LINES and with_single_lines:
+            hashes = materialize(hashes)
+            lines = hashes.selectExpr("key", f"{_SINGLE_LINE} AS kind", "posexplode(hashes) AS (start, line)")
+            yield lines.withColumns({"end": F.col("start") + 1, **dict.fromkeys(_SAME_RUN, F.col("line"))}).drop("line")
+        yield winnow(hashes, rule)
 
 
 def _shared_contexts(texts: DataFrame, rules: Sequence[Rule], boilerplate_docs: int | None) -> DataFrame:
     """The contexts that may hold a repeat, and whether another one with their fingerprint ``differs`` from them."""
-    selected = materialize_columns(_winnow(texts, rules, boilerplate_docs is not None))
+    selected = materialize_columns(reduce(DataFrame.union, _contexts(texts, rules, boilerplate_docs is not None)))
     is_single = F.col("kind") == _SINGLE_LINE
     differs = (F.min("content") != F.max("content")).alias("differs")
-    counted = selected.dropna(subset="fingerprint").groupBy("fingerprint", "kind").agg(F.count("*").alias("n"), differs)
+    counted = selected.groupBy("fingerprint", "kind").agg(F.count("*").alias("n"), differs)
     shared = materialize_columns(counted.where(F.col("n") >= F.when(is_single, boilerplate_docs).otherwise(2)))
     if boilerplate_docs is not None:
         # Only the lines that occur often enough have their documents counted.
         lines = join_lookup(selected.where(is_single), shared.where(is_single), ["fingerprint"], "left_semi")
         rare = lines.groupBy("fingerprint").agg(F.count_distinct("key").alias("n")).where(F.col("n") < boilerplate_docs)
         shared = join_lookup(shared, materialize_columns(rare), ["fingerprint"], "left_anti")
-    matched = join_lookup(selected, shared.select("fingerprint", "differs"), ["fingerprint"], "left")
-    return matched.where("differs IS NOT NULL OR fingerprint IS NULL").replace(_SINGLE_LINE, LINES, "kind")
+    matched = join_lookup(selected, shared.select("fingerprint", "differs"), ["fingerprint"])
+    return matched.replace(_SINGLE_LINE, LINES, "kind")
 
 
 def _later_windows(texts: DataFrame, unsettled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """The ranges of the runs that also start earlier, among those in the given contexts.
+    """The runs that also start earlier, among those in the given contexts.
 
-    Each distinct run names its earliest place. Those go back to their texts as bitmaps, which are far
+    Each distinct run names its earliest place. Those go back to the runs as bitmaps, which are far
     smaller than a table of the runs' hashes would be.
     """
-    starts = unsettled.selectExpr("key", "kind", "first_window AS start", "first_window + n_windows AS end")
-    numbered = number_rows(materialize_columns(_united(starts)), ["key"], "text_no")
-    listed = _map_portions(join_lookup(texts, numbered, ["key"]), partial(_list_runs, rules), _RUN_LISTS)
-    listed = materialize_columns(listed, compression="none")  # hashes do not compress
-
-    runs = listed.drop("key", "spans").mapInArrow(_each_run, "fingerprint bigint, content bigint, place bigint")
-    places = runs.groupBy(*_SAME_RUN).agg(F.min("place").alias("place")).groupBy(F.shiftright("place", 6).alias("word"))
-    words = places.agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS bits"))
-    owner = F.shiftright("word", _RUN_BITS - 6)
-    lists = words.groupBy(F.shiftright(owner, _KIND_BITS).alias("text_no"), (owner % 2**_KIND_BITS).alias("kind"))
-    bitmaps = materialize_columns(lists.agg(F.collect_list(F.struct("word", "bits")).alias("bitmap")))
-    marked = listed.drop("hashes").join(broadcast_if_small(bitmaps), ["text_no", "kind"], "left")
-    return marked.mapInArrow(_unmarked_ranges, _RANGES)
-
-
-def _list_runs(rules: Sequence[Rule], rows: pa.RecordBatch, texts: Texts) -> Iterator[dict]:
-    """Per text and kind, the two ``hashes`` and the ``spans`` of bytes of the runs from the units in its ``ranges``."""
-    kinds, *bounds = (field.to_numpy() for field in rows["ranges"].flatten().flatten())
-    owners = np.repeat(np.arange(len(rows)), rows["ranges"].value_lengths())
-    for rule in rules:
-        windows, wanted = Windows(texts, rule), kinds == rule.kind
-        units_before, numbers = np.searchsorted(windows.extents.start, texts.offsets), np.unique(owners[wanted])
-        starts, _ = Spans(*(bound[wanted] + units_before[owners[wanted]] for bound in bounds)).members()
-        runs = windows.runs_from(starts)
-        runs_before = np.searchsorted(runs.start, units_before)
-        if np.diff(runs_before).max() > 2**_RUN_BITS:
-            raise ValueError(f"a text has over {2**_RUN_BITS} words in passages that others nearly repeat; split it")
-        columns = {name: rows[name].take(numbers) for name in ("key", "text_no")}
-        columns["kind"] = np.full(len(numbers), rule.kind, np.int32)
-        hashes = np.stack([windows.spot_checks(runs), windows.run_hashes(runs)], axis=1)
-        spans = np.stack(texts.locate(windows.in_bytes(runs))[1], axis=1).astype(np.int32)
-        for name, pairs in (("hashes", hashes), ("spans", spans)):
-            columns[name] = pa.array([pairs[slice(*runs_before[n : n + 2])].tobytes() for n in numbers], pa.binary())
-        yield columns
-
-
-def _unpacked(lists: pa.Array, width: type) -> tuple[np.ndarray, np.ndarray]:
-    """The first and the second values of the pairs in all packed lists, and how many pairs each list has."""
-    pairs = np.frombuffer(b"".join(lists.to_pylist()), width).reshape(-1, 2)
-    return pairs.T, pc.binary_length(lists).to_numpy() // (2 * pairs.itemsize)
-
-
-def _each_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lists in _portions(batches, "hashes"):
-        (fingerprint, content), n_runs = _unpacked(lists["hashes"], np.int64)
-        first_places = (lists["text_no"].to_numpy() << _KIND_BITS | lists["kind"].to_numpy()) << _RUN_BITS
-        places, _ = Spans(first_places, first_places + n_runs).members()
-        yield pa.record_batch({"fingerprint": fingerprint, "content": content, "place": places})
-
-
-def _unmarked_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ranges that are covered by the runs which their list's ``bitmap`` does not mark as the earliest."""
-    for lists in _portions(batches, "spans"):
-        spans, n_runs = _unpacked(lists["spans"], np.int32)
-        words, bits = (field.to_numpy() for field in lists["bitmap"].flatten().flatten())
-        runs_before = np.repeat(np.cumsum(n_runs) - n_runs, lists["bitmap"].value_lengths().fill_null(0))
-        entries, bit_numbers = np.divmod(np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")), 64)
-        is_later = np.ones(n_runs.sum(), bool)
-        is_later[(runs_before + (words << 6) % 2**_RUN_BITS)[entries] + bit_numbers] = False
-        owners, (start, end) = Spans(*spans[:, is_later]).merged(np.repeat(np.arange(len(lists)), n_runs)[is_later])
-        named = {name: lists[name].take(owners) for name in ("key", "kind")}
-        yield pa.record_batch({**named, "start": start, "end": end})
-
-
-def _united(ranges: DataFrame) -> DataFrame:
-    """Per ``key``, its ``ranges``, with those of one ``kind`` that overlap or touch made one."""
-
-    def unite(starts: Column, ends: Column) -> Column:
-        def as_range(start: Column, end: Column) -> Column:
-            return F.struct("kind", start.alias("start"), end.alias("end"))
-
-        opening = F.filter(starts, lambda start, n: F.coalesce(start > F.get(ends, n - 1), F.lit(True)))
-        closing = F.filter(ends, lambda end, n: F.coalesce(F.get(starts, n + 1) > end, F.lit(True)))
-        return F.zip_with(opening, closing, as_range)
-
-    starts, ends = (F.sort_array(F.collect_list(bound)) for bound in ("start", "end"))
-    of_kind = bind(starts, lambda rising: bind(ends, lambda also_rising: unite(rising, also_rising)))
-    kinds = ranges.repartition("key").groupBy("key", "kind").agg(of_kind.alias("ranges"))
-    return kinds.groupBy("key").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    numbered = number_rows(materialize_columns(_spans_by_rule(unsettled, rules)), ["key"], "text_no")
+    suspects = join_lookup(texts, numbered, ["key"])
+    excerpts = materialize(suspects.select("key", "text_no", F.inline(F.concat(*map(_excerpts, rules)))))
+    runs = reduce(DataFrame.union, (all_runs(excerpts.where(F.col("kind") == rule.kind), rule) for rule in rules))
+    runs = runs.withColumns({bound: F.col("offset") + F.col(bound) for bound in ("start", "end")})
+    owner = F.shiftleft("text_no", _KIND_BITS) + F.col("kind")
+    runs = runs.withColumn("place", F.shiftleft(owner, _RUN_BITS) + F.col("start") + F.col("end"))
+
+    word, bit = F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, int(place & 63))")
+    earliest = runs.groupBy(*_SAME_RUN).agg(F.min("place").alias("place"))
+    bitmaps = materialize_columns(earliest.groupBy(word).agg(F.bit_or(bit).alias("bits")))
+    marked = join_lookup(runs.select(*_RUN, "place", word), bitmaps, ["word"], "left")
+    return marked.where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0).select(_RUN)
+
+
+def _excerpts(rule: Rule) -> Column:
+    """The hashed units of each span in a rule's column, with their ``kind`` and their ``offset`` in the text."""
+
+    def cut_out(all_units: Column) -> Column:
+        def excerpt(wanted: Column) -> Column:
+            known = F.lit(rule.kind).alias("kind"), wanted["start"].alias("offset")
+            some = F.slice(all_units, wanted["start"] + 1, wanted["end"] - wanted["start"])
+            return bind(some, lambda own: F.struct(*known, *hashed(own, rule)))
+
+        return F.transform(rule.name, excerpt)
+
+    return F.when(F.size(rule.name) > 0, bind(units(F.col("text"), rule.kind), cut_out)).otherwise(F.array())
+
+
+def _spans_by_rule(runs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per ``key``, in a column for each rule, the spans of its runs, with those that share a unit made one.
+
+    Runs that cover the same multiple of a power of two overlap, so most are merged before the shuffle.
+    """
+    power = F.floor(F.log2(F.col("end") - F.col("start"))).cast("int")
+    covered = F.call_function("shiftleft", F.call_function("shiftright", F.col("end") - 1, power), power)
+    merged = runs.groupBy("key", "kind", covered).agg(span(F.min("start"), F.max("end")).alias("span"))
+    lists = {rule.name: F.collect_list(F.when(F.col("kind") == rule.kind, F.col("span"))) for rule in rules}
+    columns = (united(spans, min_overlap=1).alias(name) for name, spans in lists.items())
+    return merged.repartition("key").groupBy("key").agg(*columns)

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from logtally.llm import queries
 from logtally.llm.line_dedup import (
@@ -17,7 +18,7 @@ from logtally.llm.line_dedup import (
     remove_repeated_runs,
 )
 from tests.llm.support import Writer, docs_of, read_sample, write_corpus
-from tests.support import rows
+from tests.support import frame, recorded_plans, rows
 
 
 def later_lines(line_lists, min_lines, min_chars, min_docs=math.inf):
@@ -206,3 +207,36 @@ def test_a_deleted_line_does_not_hide_the_passage_around_it_and_kept_text_is_unt
     docs = [(0, "A line that many documents hold."), (1, f"One, {passage}End"), (2, f"\ufdd0 \x80, {passage}\ufdd1")]
     cleaned = remove_repeated_passages(docs_of(spark, docs), min_chars=110, boilerplate_docs=3)
     assert rows(cleaned, "doc_id", "text")[2] == (2, "\ufdd0 \x80, \ufdd1")
+
+
+def test_no_step_runs_python_on_the_executors(spark, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **options):
+        written.append(writer._df)
+        write(writer, *args, **options)
+
+    docs = spark.sql(r"SELECT id AS doc_id, concat('a\nb\nc\nown ', id) AS text FROM range(2)")
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with recorded_plans(spark) as checkpointed:
+        cleaned = remove_repeated_passages(docs, boilerplate_docs=20)
+    assert rows(cleaned, "doc_id", "text") == [(0, "a\nb\nc\nown 0"), (1, "own 1")]
+    plans = "".join(str(step._jdf.queryExecution().optimizedPlan()) for step in [*written, *checkpointed, cleaned])
+    assert written and not re.findall("EvalPython|InArrow|InPandas|PythonUDF", plans)
+
+
+def test_all_kinds_of_white_space_and_marks_equal_brute_force(spark):
+    rng = Writer(11)
+    pieces = ["a,\t", "b. ", "é ", "語、", "！", "「文」 ", "c\r\n", "\x0b\n", "d\x0c", "e?  ", "a rather long clause: "]
+    passages = ["".join(rng.choices(pieces, k=rng.randrange(1, 12))) for _ in range(25)]
+    docs = [(doc_id, "".join(rng.choices(passages, k=rng.randrange(6)))) for doc_id in range(60)]
+    cleaned = remove_repeated_passages(docs_of(spark, docs), 2, 40, 5, 8)
+    assert rows(cleaned.drop("removed_runs", "removed_passages")) == brute_force_passages(docs, 2, 40, 5, 8)
+
+
+def test_bytes_that_are_not_utf8_are_told_apart_and_kept(spark):
+    # The broken encodings are made up for the test.
+    texts = [b"caf\xe9\nb\nc", b"caf\xe8\nb\nc", b"\xff\xe3\x80 own\ncaf\xe9\nb\nc\n\xfe"]
+    docs = frame(spark, "doc_id bigint, text binary", enumerate(texts)).selectExpr("doc_id", "string(text) AS text")
+    cleaned = remove_repeated_passages(docs).selectExpr("doc_id", "binary(text)", "removed_chars")
+    assert rows(cleaned) == [(0, texts[0], 0), (1, texts[1], 0), (2, b"\xff\xe3\x80 own\n\xfe", 9)]
