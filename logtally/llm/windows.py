@@ -14,6 +14,7 @@ from logtally.llm.text_units import WORDS, Rule
 
 _GRAM_WORDS = 6
 _FIRST_LOOK, _SECOND_LOOK = 6, 20
+_STUTTER_WINDOWS = 32
 
 
 def hashed(units: Column, rule: Rule) -> list[Column]:
@@ -38,26 +39,31 @@ def winnow(texts: DataFrame, rule: Rule) -> DataFrame:
 
     Each selection gives a ``fingerprint``, and the ``start``, ``end`` and hashed ``content`` of a *context*
     that holds all windows which may select it. A word's fingerprint covers the next few words too.
+
+    Where a word stands three or more times in a row, each window would select its own first word. Such a
+    ``stutter`` gives one context for many windows instead, and its fingerprint covers that word alone.
     """
-    start, anchor, hashes = F.col("start"), F.col("anchor"), F.col("hashes")
+    start, anchor, hashes, stutter = F.col("start"), F.col("anchor"), F.col("hashes"), F.col("stutter")
     gram = min(_GRAM_WORDS, rule.min_units) if rule.min_chars is None else 1
     windows = _windows(texts, rule)
     if rule.min_chars is None:
         anchored = _with_anchor(windows.where(_selects_anew(rule.min_units - gram)), gram)
-        last_start = anchor
+        anchored = _joining_stutters(anchored, gram)
+        last_start = F.when(stutter, anchor + (_STUTTER_WINDOWS - 1)).otherwise(anchor)
     else:
         windows = _with_anchor(_with_end(windows, rule, start - 1, "end_before"), gram)
         is_new = (start == 0) | (anchor >= F.col("end_before")) | (F.get(hashes, start - 1) <= F.get(hashes, anchor))
         # A filter would be pushed down, and would then compute these columns anew wherever it names them.
         selected = F.when((F.col("end") <= F.size(hashes)) & is_new, F.array(anchor))
-        anchored = windows.withColumn("anchor", F.explode(selected))
+        anchored = windows.withColumn("anchor", F.explode(selected)).withColumn("stutter", F.lit(False))
         last_start = anchor + min(rule.min_units - 1, 1)  # the next window holds all extensions of this one
     contexts = _with_end(anchored, rule, last_start, "end").withColumn("end", F.least("end", F.size(hashes)))
-    return _identified(contexts, texts, rule, F.slice(hashes, anchor + 1, gram) if gram > 1 else F.get(hashes, anchor))
+    covered = F.slice(hashes, anchor + 1, F.when(stutter, 1).otherwise(gram)) if gram > 1 else F.get(hashes, anchor)
+    return contexts.select(*_identified(texts, rule, covered), stutter)
 
 
 def all_runs(texts: DataFrame, rule: Rule) -> DataFrame:
-    """Every window of some :func:`hashed` texts and its extensions, with the same columns as from :func:`winnow`.
+    """Every window of some :func:`hashed` texts and its extensions, as from :func:`winnow` but without ``stutter``.
 
     A window is extended to just before the next one ends, since a repeat may stop short of that.
     It reaches at least the next unit, so that blank lines between two long ones go with them.
@@ -69,18 +75,18 @@ def all_runs(texts: DataFrame, rule: Rule) -> DataFrame:
         ends = F.when(end <= n_units, F.sequence(end, furthest))
         runs = _with_end(runs, rule, start + 1, "next_end").withColumn("end", F.explode(ends))
     spot_checks = (F.get("hashes", number) for number in (start, F.shiftright(start + end, 1), end - 1))
-    return _identified(runs, texts, rule, *spot_checks)
+    return runs.select(_identified(texts, rule, *spot_checks))
 
 
-def _identified(runs: DataFrame, texts: DataFrame, rule: Rule, *fingerprinted: Column) -> DataFrame:
+def _identified(texts: DataFrame, rule: Rule, *fingerprinted: Column) -> list[Column | str]:
     start, end = F.col("start"), F.col("end")
-    return runs.select(
+    return [
         *texts.drop("hashes", "lengths").columns,
         start,
         end,
         F.xxhash64(F.lit(rule.kind), *fingerprinted).alias("fingerprint"),
         F.xxhash64(F.slice("hashes", start + 1, end - start)).alias("content"),
-    )
+    ]
 
 
 def _windows(texts: DataFrame, rule: Rule) -> DataFrame:
@@ -127,6 +133,15 @@ def _with_anchor(windows: DataFrame, gram: int) -> DataFrame:
     return windows.withColumn("anchor", start + F.array_position("choices", F.array_min("choices")).cast("int") - 1)
 
 
+def _joining_stutters(anchored: DataFrame, gram: int) -> DataFrame:
+    """Add whether each anchor is in a ``stutter``, and drop most of the windows that only move on within one."""
+    start, anchor = F.col("start"), F.col("anchor")
+    before, word, second, third = (F.get("hashes", anchor + step) for step in range(-1, 3))
+    stutter = F.lit(gram >= 3) & (second == word) & (third == word)  # it must show within every window that selects it
+    moves_on = stutter & (anchor == start) & (start % _STUTTER_WINDOWS != 0) & (before == word)
+    return anchored.withColumn("stutter", F.explode(F.when(~moves_on, F.array(stutter))))
+
+
 def _selects_anew(n_between: int) -> Column:
     """Whether the hash that has just left a window of fixed size, or has just entered it, is the smallest."""
     if not n_between:

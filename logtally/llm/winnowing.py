@@ -73,17 +73,22 @@ def _contexts(texts: DataFrame, rules: Sequence[Rule], with_single_lines: bool)
         if rule.kind == LINES and with_single_lines:
             hashes = materialize(hashes)
             lines = hashes.selectExpr("key", f"{_SINGLE_LINE} AS kind", "posexplode(hashes) AS (start, line)")
-            yield lines.withColumns({"end": F.col("start") + 1, **dict.fromkeys(_SAME_RUN, F.col("line"))}).drop("line")
+            lines = lines.withColumns({"end": F.col("start") + 1, **dict.fromkeys(_SAME_RUN, F.col("line"))})
+            yield lines.drop("line").withColumn("stutter", F.lit(False))
         yield winnow(hashes, rule)
 
 
 def _shared_contexts(texts: DataFrame, rules: Sequence[Rule], boilerplate_docs: int | None) -> DataFrame:
-    """The contexts that may hold a repeat, and whether another one with their fingerprint ``differs`` from them."""
+    """The contexts that may hold a repeat, and whether another one with their fingerprint ``differs`` from them.
+
+    A stutter always counts as differing, since its windows may repeat each other within a single context.
+    """
     selected = materialize_columns(reduce(DataFrame.union, _contexts(texts, rules, boilerplate_docs is not None)))
     is_single = F.col("kind") == _SINGLE_LINE
-    differs = (F.min("content") != F.max("content")).alias("differs")
+    differs = ((F.min("content") != F.max("content")) | F.bool_or("stutter")).alias("differs")
     counted = selected.groupBy("fingerprint", "kind").agg(F.count("*").alias("n"), differs)
-    shared = materialize_columns(counted.where(F.col("n") >= F.when(is_single, boilerplate_docs).otherwise(2)))
+    is_frequent = F.col("n") >= F.when(is_single, boilerplate_docs).otherwise(2)
+    shared = materialize_columns(counted.where(is_frequent | F.col("differs")))
     if boilerplate_docs is not None:
         # Only the lines that occur often enough have their documents counted.
         lines = join_lookup(selected.where(is_single), shared.where(is_single), ["fingerprint"], "left_semi")

@@ -17,6 +17,8 @@ from logtally.llm.line_dedup import (
     remove_repeated_passages,
     remove_repeated_runs,
 )
+from logtally.llm.text_units import WORDS, Rule
+from logtally.llm.windows import winnow
 from tests.llm.support import Writer, docs_of, read_sample, write_corpus
 from tests.support import frame, recorded_plans, rows
 
@@ -240,3 +242,20 @@ def test_bytes_that_are_not_utf8_are_told_apart_and_kept(spark):
     docs = frame(spark, "doc_id bigint, text binary", enumerate(texts)).selectExpr("doc_id", "string(text) AS text")
     cleaned = remove_repeated_passages(docs).selectExpr("doc_id", "binary(text)", "removed_chars")
     assert rows(cleaned) == [(0, texts[0], 0), (1, texts[1], 0), (2, b"\xff\xe3\x80 own\n\xfe", 9)]
+
+
+def test_one_word_said_over_and_over_gives_few_contexts_that_hold_every_window(spark):
+    texts = spark.sql("SELECT array_repeat(7L, 5000) AS hashes, CAST(NULL AS array<int>) AS lengths")
+    contexts = rows(winnow(texts, Rule(WORDS, MIN_WORDS)), "start", "end")
+    assert {first for start, end in contexts for first in range(start, end - MIN_WORDS + 1)} == set(range(4950))
+    assert len(contexts) < 200
+
+
+@pytest.mark.parametrize("min_words", [3, MIN_WORDS])
+def test_stutters_equal_brute_force(spark, min_words):
+    rng = Writer(12)
+    stutters = [word * times for word in ("a ", "b ", "c, ") for times in (1, 2, 3, 9, 33, 90)]
+    texts = ["".join(rng.choices(stutters, k=9)) for _ in range(40)]
+    docs = list(enumerate([*texts, "just " * min_words, "beyond " * (min_words + 1)]))
+    cleaned = remove_repeated_passages(docs_of(spark, docs), 3, 200, 16, min_words)
+    assert rows(cleaned.drop("removed_runs", "removed_passages")) == brute_force_passages(docs, 3, 200, 16, min_words)
